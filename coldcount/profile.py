@@ -1,0 +1,51 @@
+"""The business rules that differ from one cold store to the next."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from pathlib import Path
+
+# Keyword found in a warehouse cell -> the name of the external site.
+_EXTERNAL_SITES = {"MARBRUMA": "MARBRUMA", "GELIDOR": "GELIDOR FRIO"}
+
+# Product families, in order of precedence.
+_FAMILIES = ("MANGO", "PALTA", "FRESA", "PIÑA", "MARACUYA", "GRANADA")
+
+# Chamber as operators type it -> its standard name.
+_CHAMBER_RECODES = {
+    "01": "CÁMARA 01",
+    "02": "CÁMARA 02",
+    "03": "CÁMARA 03",
+    "RECEPCION": "RECEPCIÓN",
+    "Recepcion": "RECEPCIÓN",
+}
+
+# Cell texts that exports use for "no value".
+_NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
+
+
+@dataclass(frozen=True)
+class SiteProfile:
+    """Keywords and recodes used to read and classify reports.
+
+    Keywords match anywhere in a cell, ignoring case but not accents, and the first one listed
+    wins. The own site is tried before the external ones. `extra_date_formats` are Spark datetime
+    patterns, such as `d/M/yy`, tried on dates that have none of the standard forms.
+    """
+
+    own_site: str = "ZORVALIN"
+    external_sites: Mapping[str, str] = field(default_factory=_EXTERNAL_SITES.copy)
+    families: Sequence[str] = _FAMILIES
+    chamber_recodes: Mapping[str, str] = field(default_factory=_CHAMBER_RECODES.copy)
+    null_tokens: Sequence[str] = _NULL_TOKENS
+    extra_date_formats: Sequence[str] = ()
+
+    @classmethod
+    def from_file(cls, path: str) -> SiteProfile:
+        """Read a JSON object with any of this class's fields; the rest keep their defaults."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+DEFAULT_PROFILE = SiteProfile()
