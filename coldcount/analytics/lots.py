@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coldcount.analytics.stock import stock_by
 from coldcount.functions.measures import stock_measures, total
+from coldcount.functions.text import first_match
 from coldcount.operators.calendar import with_calendar
 from coldcount.operators.lookups import lookup
 from coldcount.scratch import checkpoint
@@ -91,12 +92,11 @@ def lot_trace(fact: DataFrame) -> DataFrame:
 def expiry_exposure(fact: DataFrame) -> DataFrame:
     """Each customer's stock by family and by how many days it had left on the snapshot date."""
     days_left = F.datediff("fecha_caducidad", "fecha_corte")
-    band = F.when(days_left.isNull(), "UNKNOWN")
-    for name, most_days in _EXPIRY_BANDS.items():
-        band = band.when(days_left <= most_days, name)
-    return fact.groupBy(
-        "fecha_corte", "cliente_key", "producto", band.otherwise("LATER").alias("band")
-    ).agg(*stock_measures(), F.min("fecha_caducidad").alias("earliest_expiry"))
+    near = first_match((days_left <= most, name) for name, most in _EXPIRY_BANDS.items())
+    band = near.when(days_left.isNull(), "UNKNOWN").otherwise("LATER").alias("band")
+    return fact.groupBy("fecha_corte", "cliente_key", "producto", band).agg(
+        *stock_measures(), F.min("fecha_caducidad").alias("earliest_expiry")
+    )
 
 
 def expiry_order_breaches(fact: DataFrame) -> DataFrame:

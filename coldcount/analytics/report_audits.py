@@ -15,6 +15,7 @@ from coldcount.operators.validation import Reports, accepted
 from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import INVENTORY, RAW_CELLS
 from coldcount.scratch import checkpoint
+from coldcount.session import spread
 
 
 def cell_quality_profile(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -36,7 +37,8 @@ def cell_quality_profile(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
     ok, cell, tally = F.col("ok"), F.col("cell"), F.col("count")
     unreadable = cell.isNotNull()
     return (
-        rows.withColumns({f"{name}_ok": value.isNotNull() for name, value in values.items()})
+        spread(rows)
+        .withColumns({f"{name}_ok": value.isNotNull() for name, value in values.items()})
         .select("source_file", F.inline(F.array(*cells)))
         .withColumn("cell", F.when(~ok & (strip(cell) != ""), cell))
         .groupBy("source_file", "column_name", ok, cell)
@@ -128,7 +130,8 @@ def load_reconciliation(
 ) -> DataFrame:
     """For each accepted report, the rows and kilograms that cleaning drops, nulls or rounds."""
     files = checkpoint(accepted(outcomes).select("source_file", "fecha_corte", "rows_seen"))
-    clean = cleaning.with_clean_columns(cleaning.kept_rows(rows, broadcast_if_small(files)), profile)
+    coded = cleaning.kept_rows(spread(rows), broadcast_if_small(files))
+    clean = cleaning.with_clean_columns(coded, profile)
     alike = clean.groupBy("source_file", "rows_seen", *INVENTORY.names).agg(
         F.count("*").alias("rows"),
         F.sum("kg").alias("kg"),

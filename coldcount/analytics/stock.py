@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldcount.functions.dates import year_month
 from coldcount.functions.measures import hundredths, stock_measures, total, total_tonnes
+from coldcount.functions.text import first_match
 from coldcount.operators.calendar import on_every_date, snapshot_calendar, snapshot_dates
 from coldcount.operators.numbering import running_totals
 from coldcount.scratch import checkpoint
@@ -144,16 +145,14 @@ def product_abc(fact: DataFrame) -> DataFrame:
         }
     )
     weight, cumulative, whole = F.col("weight"), F.col("cumulative"), F.col("whole")
-    classes = [
-        F.when((cumulative - weight) * 100 < whole * percent, name)
-        for name, percent in _ABC_LIMITS.items()
-    ]
+    ahead = cumulative - weight
+    classes = first_match((ahead * 100 < whole * limit, name) for name, limit in _ABC_LIMITS.items())
     return ranked.select(
         "producto_key",
         (weight.cast("double") / 100 / F.col("snapshots")).alias("average_toneladas"),
         "stock_rank",
         F.try_divide(cumulative.cast("double"), whole).alias("cumulative_share"),
-        F.coalesce(*classes, F.lit("C")).alias("abc_class"),
+        classes.otherwise("C").alias("abc_class"),
     )
 
 

@@ -19,13 +19,13 @@ def _read_date(cell: Column, layouts: Sequence[str], extra_formats: Sequence[str
     """Rewrite the first layout that fits as year-month-day, in one pass, and cast that.
 
     Month and day ranges are part of the pattern, so `13/03/2026` falls through to the layout that
-    suits it without the cost of a failed parse. Groups of the other layouts stay empty.
+    suits it. Groups of the other layouts stay empty, and any other text becomes `--`.
     """
     forms = "|".join(_SEPARATORS[each].join(_FIELDS[part] for part in each) for each in layouts)
     pattern = rf"(?s)\A(?:{SPACE_PATTERN}*+(?:{forms}){_TIME}{SPACE_PATTERN}*+|.*)\z"
     groups = list(enumerate("".join(layouts), start=1))
     template = "-".join("".join(f"${n}" for n, held in groups if held == part) for part in "ymd")
-    standard = F.nullif(F.regexp_replace(cell, pattern, template), F.lit("--")).try_cast("date")
+    standard = F.regexp_replace(cell, pattern, template).try_cast("date")
     return F.coalesce(standard, *(F.try_to_date(strip(cell), each) for each in extra_formats))
 
 

@@ -1,10 +1,10 @@
-"""Where stock is: site, state, chamber and slot."""
+"""Where stock is: site, state, chamber and slot. `capitals` is always upper-cased text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coldcount.functions.numbers import number
-from coldcount.functions.text import first_keyword, strip, zero_pad
+from coldcount.functions.text import first_keyword, first_match, strip, zero_pad
 from coldcount.profile import SiteProfile
 
 CHAMBER = "CÁMARA"
@@ -14,15 +14,13 @@ EXTERNAL_GROUP = "EXTERNOS"
 IN_SLOT = "POSICION"
 
 
-def warehouse_name(cell: Column, profile: SiteProfile) -> Column:
-    """The site whose keyword the cell contains, or else the stripped cell."""
-    sites = {profile.own_site: profile.own_site, **profile.external_sites}
-    return first_keyword(cell, sites, strip(cell))
+def known_site(capitals: Column, profile: SiteProfile) -> Column:
+    """The first site whose keyword a warehouse cell contains, or null."""
+    return first_keyword(capitals, {profile.own_site: profile.own_site, **profile.external_sites})
 
 
-def stock_state(cell: Column, profile: SiteProfile) -> Column:
+def stock_state(capitals: Column, profile: SiteProfile) -> Column:
     """REEMPAQUE for stock being repacked at the own site, DISPONIBLE for all other stock."""
-    capitals = F.upper(cell)
     repacking = capitals.contains(REPACKING) & capitals.contains(profile.own_site.upper())
     return F.when(repacking, REPACKING).otherwise("DISPONIBLE")
 
@@ -37,11 +35,15 @@ def is_own_stock(profile: SiteProfile) -> Column:
     return F.col("almacen_grupo") == profile.own_site
 
 
-def chamber(cell: Column, profile: SiteProfile) -> Column:
-    """The first piece of `chamber,rack,level,position`, recoded if the profile lists it."""
-    typed = strip(F.substring_index(cell, ",", 1))
-    recodes = [F.when(typed == old, new) for old, new in profile.chamber_recodes.items()]
-    return F.coalesce(*recodes, typed)
+def typed_chamber(cell: Column) -> Column:
+    """The first piece of `chamber,rack,level,position`."""
+    return strip(F.substring_index(cell, ",", 1))
+
+
+def recode_chamber(typed: Column, profile: SiteProfile) -> Column:
+    """The standard name of a chamber typed exactly as the profile lists it; others stay."""
+    recodes = profile.chamber_recodes.items()
+    return first_match((typed == old, new) for old, new in recodes).otherwise(typed)
 
 
 def coordinates(cell: Column) -> list[Column]:
@@ -50,9 +52,8 @@ def coordinates(cell: Column) -> list[Column]:
     return [number(F.get(pieces, place)) for place in (1, 2, 3)]
 
 
-def slot_key(camara: Column, rack: Column, level: Column, position: Column) -> Column:
+def slot_key(capitals: Column, rack: Column, level: Column, position: Column) -> Column:
     """A key like CAM02-R007-N03-P01; null outside a chamber or without all three coordinates."""
-    capitals = F.upper(camara)
     parts = {
         "CAM": zero_pad(strip(F.replace(capitals, F.lit(CHAMBER))), 2),
         "-R": zero_pad(rack, 3),
@@ -63,11 +64,11 @@ def slot_key(camara: Column, rack: Column, level: Column, position: Column) -> C
     return F.when(capitals.startswith(CHAMBER) & (rack >= 0) & (level >= 0) & (position >= 0), key)
 
 
-def location_kind(key: Column, camara: Column, group: Column) -> Column:
+def location_kind(key: Column, capitals: Column, group: Column) -> Column:
     """The first that applies: in a slot, in the receiving area, external, or unlocated."""
     return (
         F.when(key.isNotNull(), IN_SLOT)
-        .when(F.upper(camara) == RECEIVING_AREA, "RECEPCION")
+        .when(capitals == RECEIVING_AREA, "RECEPCION")
         .when(group == EXTERNAL_GROUP, "EXTERNO")
         .otherwise("SIN_UBICACION")
     )

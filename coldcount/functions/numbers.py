@@ -1,34 +1,43 @@
 """Reading numbers from cell text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coldcount.functions.text import SPACE_PATTERN
+from coldcount.functions.text import WHITE_SPACE, strip
 
-_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
-_ASCII_SPACE = r"\s"
+_NUMBER_CHARACTERS = "0123456789+-.eE"
 _LONG_LIMIT = 2.0**63
 
 
-def number(text: Column, padding: str = SPACE_PATTERN) -> Column:
-    """The finite decimal number in `text`, which `padding` may surround; otherwise null.
+def _decimal_number(cell: Column, unpadded: Column) -> Column:
+    """`cell`, or else the costlier `unpadded`, as a finite double.
 
-    A plain cast would also accept `12d`, `3F`, `NaN` and `inf`.
+    The characters are checked first, as a cast would also accept `12d`, `0x1p3`, `NaN` and `inf`.
     """
-    digits = F.regexp_extract(text, rf"\A{padding}*+({_NUMBER}){padding}*+\z", 1)
-    value = F.nullif(digits, F.lit("")).cast("double")
+    value = (
+        F.when(F.btrim(cell, F.lit(_NUMBER_CHARACTERS)) == "", cell)
+        .when(F.btrim(unpadded, F.lit(_NUMBER_CHARACTERS)) == "", unpadded)
+        .try_cast("double")
+    )
     # `value - value` is 0, or NaN after an overflow. Adding 0 also turns minus zero into zero.
     return F.nanvl(value - value + value, F.lit(None))
 
 
+def number(cell: Column) -> Column:
+    """A number with optional sign, point and exponent, which white space may surround."""
+    return _decimal_number(cell, strip(cell))
+
+
 def quantity(cell: Column) -> Column:
-    """A box count, in which white space may separate the thousands: `1 200`."""
-    return number(F.regexp_replace(cell, f"{SPACE_PATTERN}+", ""))
+    """A box count, in which white space may also separate the thousands: `1 200`."""
+    return _decimal_number(cell, F.translate(cell, WHITE_SPACE, ""))
 
 
 def kilograms(cell: Column) -> Column:
     """A weight. Only surrounding ASCII white space is ignored, so `1 200` is unreadable."""
-    return number(cell, _ASCII_SPACE)
+    return _decimal_number(cell, F.btrim(cell, F.lit(string.whitespace)))
 
 
 def is_fraction(value: Column) -> Column:
@@ -38,7 +47,7 @@ def is_fraction(value: Column) -> Column:
 
 def whole(value: Column) -> Column:
     """A double as a 64-bit integer; null if it has a fractional part or doesn't fit."""
-    return F.when(~is_fraction(value) & (value < _LONG_LIMIT), value.try_cast("long"))
+    return F.when((value == F.rint(value)) & (value < _LONG_LIMIT), value.try_cast("long"))
 
 
 def tonnes(kg: Column) -> Column:

@@ -1,4 +1,4 @@
-"""What stock is: product code, family, production type and pack."""
+"""What stock is: product code, family, production type and pack. `capitals` is upper-cased text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,21 +19,19 @@ def has_code(cell: Column) -> Column:
     return cell.isNotNull() & ~strip(cell).isin(*_NO_CODE)
 
 
-def product_family(text: Column, profile: SiteProfile) -> Column:
+def product_family(capitals: Column, profile: SiteProfile) -> Column:
     """The first of the profile's families that the text names, or OTROS."""
-    return first_keyword(text, {name: name for name in profile.families}, F.lit(OTHER_FAMILY))
+    return first_keyword(capitals, {name: name for name in profile.families}).otherwise(OTHER_FAMILY)
 
 
-def production_type(text: Column) -> Column:
+def production_type(capitals: Column) -> Column:
     """ORGÁNICO if the text says so anywhere, with or without the accent; else CONVENCIONAL."""
-    capitals = F.upper(text)
     organic = capitals.contains("ORGANICO") | capitals.contains("ORGÁNICO")
     return F.when(organic, "ORGÁNICO").otherwise("CONVENCIONAL")
 
 
-def pack_description(text: Column, family: Column) -> Column:
-    """The text without a leading `family` and without the production type, case kept."""
-    stripped, width = strip(text), F.length(family)
-    leads = F.upper(F.left(stripped, width)) == F.upper(family)
-    rest = F.substr(stripped, F.when(leads, width + 1).otherwise(1))
+def pack_description(text: Column, capitals: Column, family: Column) -> Column:
+    """A stripped text without a leading `family` and without the production type, case kept."""
+    leads = capitals.startswith(F.upper(family))
+    rest = F.substr(text, F.when(leads, F.length(family) + 1).otherwise(1))
     return squeeze(F.regexp_replace(rest, _TYPE_WORDS, ""))

@@ -1,6 +1,6 @@
 """White space, keyword rules and padding."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,14 +20,21 @@ def strip(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Turn each run of white space into one plain space, and strip."""
-    return F.trim(F.regexp_replace(text, f"{SPACE_PATTERN}+", " "))
+    # Single plain spaces, by far the commonest run, are passed over instead of being rewritten.
+    return F.trim(F.regexp_replace(text, f"{SPACE_PATTERN}(?:{SPACE_PATTERN}+|(?<! ))", " "))
 
 
-def first_keyword(text: Column, labels: Mapping[str, str], otherwise: Column) -> Column:
-    """The label of the first listed keyword that `text` contains, ignoring case but not accents."""
-    capitals = F.upper(text)
-    hits = [F.when(capitals.contains(word.upper()), label) for word, label in labels.items()]
-    return F.coalesce(*hits, otherwise)
+def first_match(rules: Iterable[tuple[Column, Column | str]]) -> Column:
+    """The result of the first rule whose condition holds; null unless `otherwise` is added."""
+    chain = F.when(F.lit(False), None)
+    for condition, result in rules:
+        chain = chain.when(condition, result)
+    return chain
+
+
+def first_keyword(capitals: Column, labels: Mapping[str, str]) -> Column:
+    """The label of the first listed keyword that an upper-cased text contains."""
+    return first_match((capitals.contains(word.upper()), label) for word, label in labels.items())
 
 
 def zero_pad(value: Column, width: int) -> Column:

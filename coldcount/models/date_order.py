@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from coldcount.analytics.lots import LOT, has_lot
 from coldcount.functions.dates import can_swap, is_year_last
 from coldcount.functions.measures import total
-from coldcount.operators.cleaning import LOT_DATES, with_clean_columns
+from coldcount.operators.cleaning import LOT_DATES, with_clean_columns, with_member_keys
 from coldcount.operators.lookups import lookup
-from coldcount.operators.snapshots import with_member_keys
 from coldcount.scratch import checkpoint
-from coldcount.session import run_together
+from coldcount.session import run_together, spread
 
 DAY_FIRST, MONTH_FIRST, _EITHER = "DAY_FIRST", "MONTH_FIRST", "EITHER"
 _EXPIRY, _MADE = LOT_DATES
@@ -151,7 +150,7 @@ def resolve_ambiguous_dates(rows: DataFrame, fact: DataFrame) -> DataFrame:
         order: _written_order(F.col(LOT_DATES[name]), F.col(name))
         for name, order in _ORDER_OF.items()
     }
-    clean = with_member_keys(with_clean_columns(rows)).withColumns(orders)
+    clean = with_member_keys(with_clean_columns(spread(rows))).withColumns(orders)
     parsed = checkpoint(clean.select("sheet_row", *LOT_DATES.values(), *_CASE))
     cases = checkpoint(parsed.select(_CASE).distinct())
     in_doubt = F.lit(_EITHER).isin(*map(F.col, orders))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.functions.dates import export_name, strict_time
+from coldcount.functions.text import first_match
 from coldcount.operators.validation import BLOCKED, FAILED, LOADED
 
 
@@ -57,7 +58,7 @@ def _note() -> Column:
         "OK": F.format_string("%d of %d row(s) kept", "coded_rows", "rows_seen"),
     }
     reason = F.col("reason")
-    detail = F.coalesce(*(F.when(reason == code, text) for code, text in details.items()))
+    detail = first_match((reason == code, text) for code, text in details.items())
     return F.concat_ws(": ", reason, detail)
 
 

@@ -1,9 +1,15 @@
-"""From raw cells to the 17 typed inventory columns.
+"""From raw cells to the typed inventory columns and their keys.
 
-Each step only adds columns, so whatever a caller doesn't select is never computed or read.
+Steps only add columns, so whatever a caller doesn't select is never computed or read. A step is a
+list of layers, each using the columns of those before it, so that a value which several
+expressions need is computed once per row. Building them takes many calls into the JVM, which is
+why they are kept for reuse.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+from itertools import zip_longest
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.functions import locations, numbers, products
@@ -12,78 +18,143 @@ from coldcount.functions.text import strip
 from coldcount.operators.lookups import lookup
 from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import INVENTORY
+from coldcount.session import spread
 
 COORDINATES = ["rack", "nivel", "posicion"]
-_IDENTIFIERS = {"cliente": "raw_company", "codigo": "raw_code", "lote": "raw_lot"}
 LOT_DATES = {"fecha_caducidad": "raw_expiry", "fecha_fabricacion": "raw_made"}
+_IDENTIFIERS = {"cliente": "raw_company", "codigo": "raw_code", "lote": "raw_lot"}
+
+_Step = list[dict[str, Column]]
+
+
+def _add(rows: DataFrame, *steps: _Step) -> DataFrame:
+    for layers in zip_longest(*steps, fillvalue={}):
+        rows = rows.withColumns({name: value for layer in layers for name, value in layer.items()})
+    return rows
+
+
+@cache
+def _identifiers() -> _Step:
+    return [{name: strip(F.col(cell)) for name, cell in _IDENTIFIERS.items()}]
+
+
+@cache
+def _measures() -> _Step:
+    return [
+        {"quantity": numbers.quantity(F.col("raw_qty")), "kg": numbers.kilograms(F.col("raw_kg"))},
+        {
+            "cantidad_cajas": numbers.whole(F.col("quantity")),
+            "toneladas": numbers.tonnes(F.col("kg")),
+        },
+    ]
+
+
+@cache
+def _lot_dates(profile: SiteProfile) -> _Step:
+    formats = profile.extra_date_formats
+    return [{name: day_first_date(F.col(cell), formats) for name, cell in LOT_DATES.items()}]
+
+
+@cache
+def _location(profile: SiteProfile) -> _Step:
+    cell = F.col("raw_location")
+    return [
+        {
+            "camara": locations.typed_chamber(cell),
+            **dict(zip(COORDINATES, locations.coordinates(cell))),
+        },
+        {
+            "camara": locations.recode_chamber(F.col("camara"), profile),
+            **{name: numbers.whole(F.col(name)) for name in COORDINATES},
+        },
+    ]
+
+
+@cache
+def _warehouse(profile: SiteProfile) -> _Step:
+    cell, capitals = F.col("raw_warehouse"), F.col("warehouse_capitals")
+    return [
+        {"warehouse_capitals": F.upper(cell)},
+        {
+            "almacen": F.coalesce(locations.known_site(capitals, profile), strip(cell)),
+            "estado_producto": locations.stock_state(capitals, profile),
+        },
+    ]
+
+
+@cache
+def _product(profile: SiteProfile) -> _Step:
+    text = strip(F.col("raw_product"))
+    capitals, family = F.col("product_capitals"), F.col("producto")
+    return [
+        {"product_text": text, "product_capitals": F.upper(text)},
+        {
+            "producto": products.product_family(capitals, profile),
+            "tipo_produccion": products.production_type(capitals),
+        },
+        {"presentacion": products.pack_description(F.col("product_text"), capitals, family)},
+    ]
+
+
+@cache
+def _slot_key() -> _Step:
+    key = locations.slot_key(*map(F.col, ["chamber_capitals", *COORDINATES]))
+    return [{"chamber_capitals": F.upper("camara")}, {"ubicacion_key": key}]
+
+
+@cache
+def _placement(profile: SiteProfile) -> _Step:
+    group = locations.warehouse_group(F.col("almacen"), profile)
+    kind = locations.location_kind(F.col("ubicacion_key"), F.col("chamber_capitals"), group)
+    return [*_slot_key(), {"almacen_grupo": group, "tipo_ubicacion": kind}]
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
     """Add `quantity` and `kg` as read, and `cantidad_cajas` and `toneladas` from them."""
-    read = {
-        "quantity": numbers.quantity(F.col("raw_qty")),
-        "kg": numbers.kilograms(F.col("raw_kg")),
-    }
-    converted = {
-        "cantidad_cajas": numbers.whole(F.col("quantity")),
-        "toneladas": numbers.tonnes(F.col("kg")),
-    }
-    return rows.withColumns(read).withColumns(converted)
+    return _add(rows, _measures())
 
 
 def with_lot_dates(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add `fecha_caducidad` and `fecha_fabricacion`."""
-    formats = profile.extra_date_formats
-    return rows.withColumns(
-        {name: day_first_date(F.col(cell), formats) for name, cell in LOT_DATES.items()}
-    )
+    return _add(rows, _lot_dates(profile))
 
 
 def with_location(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add `camara`, `rack`, `nivel` and `posicion`."""
-    cell = F.col("raw_location")
-    read = dict(zip(COORDINATES, locations.coordinates(cell)))
-    return rows.withColumns({"camara": locations.chamber(cell, profile), **read}).withColumns(
-        {name: numbers.whole(F.col(name)) for name in COORDINATES}
-    )
-
-
-def with_slot_key(located: DataFrame) -> DataFrame:
-    """Add `ubicacion_key` to rows that have a chamber and coordinates."""
-    key = locations.slot_key(*(F.col(name) for name in ["camara", *COORDINATES]))
-    return located.withColumn("ubicacion_key", key)
+    return _add(rows, _location(profile))
 
 
 def with_warehouse(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add `almacen` and `estado_producto`."""
-    cell = F.col("raw_warehouse")
-    return rows.withColumns(
-        {
-            "almacen": locations.warehouse_name(cell, profile),
-            "estado_producto": locations.stock_state(cell, profile),
-        }
-    )
+    return _add(rows, _warehouse(profile))
+
+
+def with_product(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Add `producto`, `tipo_produccion` and `presentacion`."""
+    return _add(rows, _product(profile))
+
+
+def with_clean_columns(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Add every inventory column that comes from the row's own cells."""
+    profiled = [step(profile) for step in (_lot_dates, _location, _warehouse, _product)]
+    return _add(rows, _identifiers(), _measures(), *profiled)
+
+
+def with_slot_key(located: DataFrame) -> DataFrame:
+    """Add `ubicacion_key` to rows that have a chamber and coordinates."""
+    return _add(located, _slot_key())
 
 
 def with_placement(located: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add `ubicacion_key`, `almacen_grupo` and `tipo_ubicacion` to rows with clean locations."""
-    kind = locations.location_kind(F.col("ubicacion_key"), F.col("camara"), F.col("almacen_grupo"))
-    return (
-        with_slot_key(located)
-        .withColumn("almacen_grupo", locations.warehouse_group(F.col("almacen"), profile))
-        .withColumn("tipo_ubicacion", kind)
-    )
+    return _add(located, _placement(profile))
 
 
-def with_product(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Add `producto`, `tipo_produccion` and `presentacion`."""
-    text = F.col("raw_product")
-    return rows.withColumns(
-        {
-            "producto": products.product_family(text, profile),
-            "tipo_produccion": products.production_type(text),
-        }
-    ).withColumn("presentacion", products.pack_description(text, F.col("producto")))
+def with_member_keys(inventory: DataFrame) -> DataFrame:
+    """Add the customer and product keys: name and code in upper case."""
+    return inventory.withColumns(
+        {"cliente_key": F.upper("cliente"), "producto_key": F.upper("codigo")}
+    )
 
 
 def product_texts(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -91,18 +162,6 @@ def product_texts(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Da
     return with_product(rows.groupBy("raw_product").agg(F.count("*").alias("row_count")), profile)
 
 
-def with_clean_columns(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Add every inventory column that comes from the row's own cells."""
-    return (
-        rows.withColumns({name: strip(F.col(cell)) for name, cell in _IDENTIFIERS.items()})
-        .transform(with_measures)
-        .transform(with_lot_dates, profile)
-        .transform(with_location, profile)
-        .transform(with_warehouse, profile)
-        .transform(with_product, profile)
-    )
-
-
 def kept_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The coded rows of `files`, a prepared lookup, with its columns stamped on each."""
     return rows.where(products.has_code(F.col("raw_code"))).join(files, "source_file")
@@ -112,5 +171,5 @@ def clean_inventory(
     rows: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 ) -> DataFrame:
     """The stock listed in `files`, which gives each `source_file` its `fecha_corte`."""
-    dated = kept_rows(rows, lookup(files.select("source_file", "fecha_corte")))
+    dated = kept_rows(spread(rows), lookup(files.select("source_file", "fecha_corte")))
     return with_clean_columns(dated, profile).select("source_file", "sheet_row", *INVENTORY.names)

@@ -30,7 +30,7 @@ def recode_bare_chambers(fact: DataFrame, capacity: DataFrame) -> DataFrame:
     )
     matched = fact.join(broadcast_if_small(chambers), F.col("camara") == F.col("old_camara"), "left")
     return (
-        matched.withColumn("key", slot_key(*(F.col(name) for name in ["new_camara", *COORDINATES])))
+        matched.withColumn("key", slot_key(F.upper("new_camara"), *map(F.col, COORDINATES)))
         .withColumns(
             {
                 "camara": F.coalesce("new_camara", "camara"),

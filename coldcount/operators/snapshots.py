@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.functions.dates import date_key
-from coldcount.functions.measures import total_tonnes
+from coldcount.functions.measures import total, total_tonnes
 from coldcount.operators import cleaning
 from coldcount.operators.calendar import snapshot_dates
 from coldcount.operators.lookups import broadcast_if_small
 from coldcount.operators.numbering import number_rows
 from coldcount.operators.validation import accepted
 from coldcount.profile import DEFAULT_PROFILE, SiteProfile
-from coldcount.schemas import FACT
+from coldcount.schemas import FACT, INVENTORY
 from coldcount.scratch import checkpoint
+from coldcount.session import spread
 
 _MIN_BLOCK_BITS, _MAX_BLOCK_BITS = 10, 21
 _BLOCKS_PER_CORE = 16
@@ -42,13 +43,6 @@ def recounts(outcomes: DataFrame, fact: DataFrame) -> DataFrame:
     return latest_file_per_date(outcomes).join(published, "fecha_corte", "left_semi")
 
 
-def with_member_keys(inventory: DataFrame) -> DataFrame:
-    """Add the customer and product keys: name and code in upper case."""
-    return inventory.withColumns(
-        {"cliente_key": F.upper("cliente"), "producto_key": F.upper("codigo")}
-    )
-
-
 def _sheet_block(files: DataFrame) -> Column:
     """Blocks of sheet rows: small enough to occupy every core, else large enough to fill a file.
 
@@ -65,17 +59,19 @@ def fact_snapshots(
 ) -> DataFrame:
     """One fact row per pallet of `files`, which has `source_file`, `fecha_corte` and `coded_rows`.
 
-    Kept rows are numbered from 2, as if under a header. The row id hashes only date, file and
-    that number, so loading a report again gives the same ids.
+    Kept rows are numbered from 2, as if under a header; that takes the only shuffle of the rows.
+    The row id hashes just date, file and number, so loading a report again gives the same ids.
     """
     files = checkpoint(files.select("source_file", "fecha_corte", "coded_rows"))
-    kept = cleaning.kept_rows(rows, broadcast_if_small(files.drop("coded_rows")))
-    numbered = number_rows(kept, "place", ["source_file"], ["sheet_row"], _sheet_block(files))
+    block, dates = _sheet_block(files), broadcast_if_small(files.drop("coded_rows"))
     lineage = F.concat_ws("|", "fecha_corte", "source_file", "source_row_num")
     return (
-        cleaning.with_clean_columns(numbered, profile)
+        cleaning.kept_rows(spread(rows, ["source_file", block]), dates)
+        .transform(cleaning.with_clean_columns, profile)
+        .select("source_file", "sheet_row", *INVENTORY.names)
+        .transform(number_rows, "place", ["source_file"], ["sheet_row"], block)
         .transform(cleaning.with_placement, profile)
-        .transform(with_member_keys)
+        .transform(cleaning.with_member_keys)
         .withColumns(
             {
                 "fecha_key": date_key("fecha_corte"),
@@ -88,26 +84,18 @@ def fact_snapshots(
     )
 
 
-def snapshot_guard(snapshots: DataFrame, files: DataFrame) -> DataFrame:
-    """Whether the snapshot of each of `files` can be stored: it has rows, all of one date."""
-    found = snapshots.groupBy("source_file").agg(
-        F.count("*").alias("fact_rows"),
-        F.count("fecha_corte").alias("dated_rows"),
-        F.min("fecha_corte").alias("first_date"),
-        F.max("fecha_corte").alias("last_date"),
-    )
-    one_date = (F.col("first_date") == F.col("last_date")) & (
-        F.col("dated_rows") == F.col("fact_rows")
-    )
-    return (
-        files.select("source_file")
-        .join(found, "source_file", "full")
-        .select(
-            "source_file",
-            F.when(one_date, F.col("first_date")).alias("fecha_corte"),
-            F.zeroifnull("fact_rows").alias("fact_rows"),
-            F.coalesce(one_date, F.lit(False)).alias("storable"),
-        )
+def snapshot_guard(files: DataFrame) -> DataFrame:
+    """Whether each file's snapshot is `storable`: it must have rows, and exactly one date.
+
+    `files` gives the `coded_rows` per `source_file` and `fecha_corte`, as validation counted them,
+    so the rows needn't be read again.
+    """
+    first, last, rows = F.min("fecha_corte"), F.max("fecha_corte"), total("coded_rows")
+    storable = (rows > 0) & F.bool_and(F.isnotnull("fecha_corte")) & (first == last)
+    return files.groupBy("source_file").agg(
+        F.when(storable, first).alias("fecha_corte"),
+        rows.alias("fact_rows"),
+        storable.alias("storable"),
     )
 
 

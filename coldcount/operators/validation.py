@@ -3,6 +3,7 @@
 A problem in the data is always a value, never an exception, so one bad file can't stop the rest.
 """
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,11 +39,13 @@ class Reports(NamedTuple):
     rows: DataFrame
 
 
+@cache
 def _missing_titles() -> Column:
     required = F.lit(list(REPORT_TITLES.values()))
     return F.coalesce(F.array_except(required, "header"), required)
 
 
+@cache
 def _checked_numbers() -> dict[str, Column]:
     """The five numbers of a row by column name, read only where they could be wrong.
 
@@ -117,7 +120,8 @@ def row_evidence(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
     """
     checked = _checked_numbers()
     updated = month_first_date(F.col("raw_updated"), profile.extra_date_formats)
-    parsed = rows.withColumns({"updated": updated, "coded": has_code(F.col("raw_code")), **checked})
+    coded = has_code(F.col("raw_code"))
+    parsed = rows.withColumns({"updated": updated, "coded": coded, **checked})
     dated_row = F.when(F.isnotnull("updated"), F.col("sheet_row"))
     negatives = [F.count_if(F.col(name) < 0) for name in checked]
     fractions = [
@@ -136,9 +140,9 @@ def row_evidence(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
 
 
 def cutoff_dates(reports: Reports, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Each report's cut-off date and the sheet row that gave it; null if no row has one."""
+    """Each report's cut-off date, the `dating_row` that gave it, and its `coded_rows`."""
     dated = reports.files.join(row_evidence(reports.rows, profile), "source_file", "left")
-    return dated.select("source_file", "dating_row", "fecha_corte")
+    return dated.select("source_file", "dating_row", "fecha_corte", "coded_rows")
 
 
 def decide(files: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -4,17 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.analytics.lots import restatement_diff
+from coldcount.operators import validation
 from coldcount.operators.calendar import on_dates_of
-from coldcount.operators.cleaning import clean_inventory
+from coldcount.operators.cleaning import clean_inventory, with_member_keys
 from coldcount.operators.corrections import apply_saved_rows
-from coldcount.operators.snapshots import latest_file_per_date, recounts, with_member_keys
-from coldcount.operators.validation import Reports, file_outcomes, split_by_outcome
+from coldcount.operators.snapshots import latest_file_per_date, recounts
+from coldcount.operators.validation import Reports, file_outcomes
 from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
+from coldcount.sources import csv_files
 from coldcount.sources.parquet import write_table
 from coldcount.sources.review import ReviewCopies
 
 
+def write_findings(reports: Reports, folder: str, profile: SiteProfile = DEFAULT_PROFILE) -> None:
+    """Write each report's outcome, and the cells that operators must correct, as CSV tables."""
+    findings = {
+        "outcomes": file_outcomes(reports, profile).select("source_file", *validation.VERDICT),
+        "missing_columns": validation.missing_columns(reports.files),
+        "negative_summary": validation.negative_summary(reports.rows),
+        "negative_cells": validation.negative_cells(reports.rows),
+        "fractional_cells": validation.fractional_cells(reports.rows),
+    }
+    for name, table in findings.items():
+        by_file = table.orderBy(table.columns[:2])
+        by_file.write.mode("overwrite").options(**csv_files.FORMAT).csv(f"{folder}/{name}")
+
+
 def quarantine(
     reports: Reports, path: str, profile: SiteProfile = DEFAULT_PROFILE
 ) -> tuple[DataFrame, DataFrame]:
@@ -22,7 +38,7 @@ def quarantine(
 
     Returns the accepted reports' rows, unchanged, and the stored quarantine.
     """
-    passed, rejected = split_by_outcome(reports.rows, file_outcomes(reports, profile))
+    passed, rejected = validation.split_by_outcome(reports.rows, file_outcomes(reports, profile))
     return passed, write_table(rejected, path)
 
 

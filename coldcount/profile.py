@@ -26,7 +26,7 @@ _CHAMBER_RECODES = {
 _NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SiteProfile:
     """Keywords and recodes used to read and classify reports.
 

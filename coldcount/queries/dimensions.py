@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from coldcount.analytics import aliases
 from coldcount.operators import dimensions
 from coldcount.operators.attempts import with_ledger_status
+from coldcount.operators.cleaning import with_member_keys
 from coldcount.operators.dimensions import CUSTOMERS, PRODUCTS, MemberDimension
-from coldcount.operators.snapshots import with_member_keys
 from coldcount.operators.validation import Reports
 from coldcount.plans import maintenance
 from coldcount.plans.staging import current_inventory

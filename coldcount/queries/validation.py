@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldcount.analytics import report_audits
 from coldcount.operators import snapshots, validation
-from coldcount.operators.cleaning import clean_inventory
 from coldcount.plans.staging import quarantine
 from coldcount.scratch import new_folder
 from coldcount.sources.tables import read_input, read_reports, read_rows
@@ -17,7 +16,7 @@ def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's date, from the first readable update time in its sheet."""
-    return validation.cutoff_dates(read_reports(spark, data_dir))
+    return validation.cutoff_dates(read_reports(spark, data_dir)).drop("coded_rows")
 
 
 def negative_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +42,7 @@ def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each report, whatever its other faults, gives a snapshot with rows and one date."""
-    reports = read_reports(spark, data_dir)
-    inventory = clean_inventory(reports.rows, validation.cutoff_dates(reports))
-    return snapshots.snapshot_guard(inventory, reports.files)
+    return snapshots.snapshot_guard(validation.cutoff_dates(read_reports(spark, data_dir)))
 
 
 def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The Spark session that the jobs are tuned for, and running independent jobs side by side."""
+"""The Spark session that the jobs are tuned for, and ways to keep its cores busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Results don't depend on any of these.
 _SETTINGS = {
@@ -13,11 +13,14 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle of partial aggregates.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never optimises longer methods, so have Spark generate several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark drop checkpoints that nothing uses any more; long-running streams need this.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ROW_KEY = ("source_file", "sheet_row")
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,6 +29,18 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def spread(scan: DataFrame, keys: Sequence[Column | str] = _ROW_KEY) -> DataFrame:
+    """Deal rows out by `keys` ahead of heavy parsing, if `scan` has fewer splits than cores.
+
+    Scans are split by compressed bytes, so a day's input can end up in one task. Input large
+    enough to occupy the cluster is never shuffled by this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.select().rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

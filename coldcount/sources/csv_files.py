@@ -1,7 +1,7 @@
 """Reading CSV files that each have their own header.
 
-Spark's CSV source applies one layout to all files by position, rewrites line breaks inside quotes
-and doesn't number records. Here each file's content is split with built-in expressions instead.
+Spark's CSV source applies one layout to all files by position and rewrites line breaks inside
+quotes. Here each file's content is split with built-in expressions instead.
 """
 
 from collections.abc import Mapping
@@ -13,10 +13,10 @@ from coldcount.schemas import BYTES, TEXT, schema
 from coldcount.sources import filesystem
 from coldcount.sources.parquet import empty_table
 
-# Writes standard quoting, keeps white space, and keeps every file small enough both for a
-# spreadsheet and for being read whole.
-WRITE_OPTIONS = {
+# Standard quoting, white space kept, and files small enough for a spreadsheet or a single task.
+FORMAT = {
     "header": "true",
+    "quoteAll": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -24,8 +24,7 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "100000",
 }
 
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -48,20 +47,15 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def record_count() -> Column:
-    """The number of records after the header of a file's `content`."""
-    return F.greatest(F.size(_records()) - 1, F.lit(0))
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def parse_contents(files: DataFrame, titles: Mapping[str, str]) -> DataFrame:
     """One row per record of each file's UTF-8 `content`, with the file's other columns.
 
     `titles` maps the text columns to add to their header titles. A title that a file lacks and an
-    empty field both give ''. `record_index` is the record's place in its file, from 0.
+    empty field both give ''.
     """
     carried = [name for name in files.columns if name != "content"]
     header = F.transform(_fields(F.get("records", 0)), _unquote)
@@ -71,7 +65,7 @@ def parse_contents(files: DataFrame, titles: Mapping[str, str]) -> DataFrame:
         files.withColumn("records", _records())
         .withColumn("header", header)
         .withColumns(places)
-        .select(*carried, *titles, F.posexplode(data).alias("record_index", "record"))
+        .select(*carried, *titles, F.explode(data).alias("record"))
         .withColumn("fields", _fields(F.col("record")))
         .withColumns({name: F.get("fields", F.col(name) - 1) for name in titles})
         .withColumns({name: _unquote(F.col(name)) for name in titles})

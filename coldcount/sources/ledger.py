@@ -11,8 +11,7 @@ from coldcount.sources import csv_files, filesystem
 
 def parse_ledger_files(files: DataFrame) -> DataFrame:
     """The entries in each file's `content` as the seven ledger columns, whatever its layout."""
-    entries = csv_files.parse_contents(files, {name: name for name in LEDGER.names})
-    return entries.drop("record_index")
+    return csv_files.parse_contents(files, {name: name for name in LEDGER.names})
 
 
 @dataclass(frozen=True)
@@ -38,5 +37,5 @@ class Ledger:
             return
         draft = f"{self.path}/_draft-{unique}"
         rows = entries.select(LEDGER.names).fillna("").hint("rebalance")
-        rows.write.options(**csv_files.WRITE_OPTIONS, quoteAll="true").csv(draft)
+        rows.write.options(**csv_files.FORMAT).csv(draft)
         filesystem.publish(self.spark, draft, target)

@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldcount.functions.dates import export_name
-from coldcount.operators.lookups import lookup
-from coldcount.schemas import DISPLAY_LABELS, INVENTORY
-from coldcount.sources import csv_files
+from coldcount.operators.numbering import number_rows
+from coldcount.schemas import DISPLAY_LABELS, INVENTORY, LONG, TEXT, schema
+from coldcount.sources import csv_files, filesystem
+from coldcount.sources.parquet import empty_table
 
-_PART_PATH = r"/export_name=([^/]+)/part-(\d+)-[^/]*c(\d+)\.csv\z"
+_PART_NAME = r"part-(\d+)-.*c(\d+)\.csv"
+_RECORDS = schema(schema(export_name=TEXT, record_number=LONG), INVENTORY)
 
 
 @dataclass(frozen=True)
@@ -36,28 +38,25 @@ class ReviewCopies:
             .sortWithinPartitions("export_name", position)
             .select("export_name", *labelled)
             .write.mode("overwrite")
-            .options(**csv_files.WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+            .options(**csv_files.FORMAT, partitionOverwriteMode="dynamic")
             .partitionBy("export_name")
             .csv(self.path)
         )
 
     def read(self) -> DataFrame:
         """All copies as typed inventory rows, each with its `export_name` and `record_number`."""
-        name, task, sequence = (F.regexp_extract("path", _PART_PATH, group) for group in (1, 2, 3))
-        parts = csv_files.read_contents(self.spark, self.path).where(F.col("path").rlike(_PART_PATH))
-        earlier = (
-            Window.partitionBy("export_name")
-            .orderBy(task.cast("long"), sequence.cast("long"))
-            .rowsBetween(Window.unboundedPreceding, -1)
+        if not filesystem.exists(self.spark, self.path):
+            return empty_table(self.spark, _RECORDS)
+        reader = self.spark.read.schema(schema(INVENTORY, export_name=TEXT))
+        records = reader.options(**csv_files.FORMAT, multiLine="true").csv(
+            filesystem.literal(self.path)
         )
-        sizes = parts.select("path", name.alias("export_name"), csv_files.record_count().alias("n"))
-        starts = sizes.select(
-            "path", "export_name", (F.zeroifnull(F.sum("n").over(earlier)) + 1).alias("start")
+        task, sequence = (
+            F.regexp_extract("_metadata.file_name", _PART_NAME, group).cast("long") for group in (1, 2)
         )
-        records = csv_files.parse_contents(parts.join(lookup(starts), "path"), DISPLAY_LABELS)
-        typed = [
-            F.nullif(column.name, F.lit("")).cast(column.dataType).alias(column.name)
-            for column in INVENTORY
-        ]
-        number = (F.col("start") + F.col("record_index")).alias("record_number")
-        return records.select("export_name", number, *typed)
+        # A multi-line file is read whole by one task, so these ids follow its records' order.
+        placed = records.withColumns(
+            {"part": F.struct(task, sequence), "line": F.monotonically_increasing_id()}
+        )
+        numbered = number_rows(placed, "record_number", ["export_name"], ["line"], F.col("part"))
+        return numbered.select(_RECORDS.names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldcount.operators.dimensions import Dimensions
 from coldcount.operators.snapshots import snapshot_guard
-from coldcount.schemas import FACT
+from coldcount.schemas import DISPLAY_LABELS, FACT, schema
 from coldcount.session import run_together
 from coldcount.sources import filesystem, parquet
 
@@ -20,6 +20,18 @@ class SnapshotError(ValueError):
     """A snapshot that would damage the stored history."""
 
 
+def read_labelled_history(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshots in `fecha_corte=YYYY-MM-DD` folders whose files use the display labels.
+
+    Desktop tools store them that way. The date is taken from the folder's name.
+    """
+    stored_as = {name: DISPLAY_LABELS.get(name, name) for name in FACT.names}
+    stored_as["fecha_corte"] = "fecha_corte"
+    labelled = schema(**{stored_as[column.name]: column.dataType for column in FACT})
+    stored = spark.read.schema(labelled).parquet(filesystem.literal(path))
+    return stored.select(labelled.names).toDF(*FACT.names)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables below `root`. Plain Parquet has no locks, so only one job may write at a time."""
@@ -46,7 +58,7 @@ class Warehouse:
         Nothing is written if a snapshot is empty, lacks exactly one date or shares it with another.
         """
         per_date = (
-            snapshot_guard(snapshots, files)
+            snapshot_guard(files)
             .groupBy("fecha_corte")
             .agg(F.count("*").alias("files"), F.min("source_file").alias("example"))
             .collect()

@@ -19,6 +19,7 @@ from coldcount.operators.validation import Reports
 from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import REPORT_FILES, REPORT_ROWS, REPORT_TITLES, TEXT, schema
 from coldcount.scratch import checkpoint
+from coldcount.session import spread
 from coldcount.sources import xlsx
 
 _HEADER_ROW = 1
@@ -70,11 +71,7 @@ def _decode_batches(
 
 
 def _decode(workbooks: DataFrame, profile: SiteProfile) -> DataFrame:
-    contents = workbooks.select("source_file", "content")
-    # Scans are split by bytes, which leaves cores idle on work this heavy per byte.
-    cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if contents.rdd.getNumPartitions() < cores:
-        contents = contents.repartition(cores, "source_file")
+    contents = spread(workbooks.select("source_file", "content"), ["source_file"])
     decoder = partial(
         _decode_batches, null_tokens=frozenset(profile.null_tokens), layout=to_arrow_schema(_RECORDS)
     )

@@ -48,7 +48,9 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_statement(frame, connection, name):
-    """`frame` has the columns and rows of the SQL statement called `name`."""
+    """`frame` has the columns and rows of the SQL statement called `name`; returns the rows."""
     result = connection.execute(statement(name))
     assert frame.columns == [column[0] for column in result.description]
-    assert_same_rows(frame.collect(), result.fetchall())
+    rows = frame.collect()
+    assert_same_rows(rows, result.fetchall())
+    return rows
