@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The two helpers that run inside tasks travel with their jobs, so executors need no install.
+# The few helpers that run inside tasks travel with their jobs, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,10 +19,11 @@ from coldcount.schemas import CAPACITY
 from coldcount.scratch import checkpoint
 from coldcount.session import build_session
 from coldcount.sources.inbox import Inbox, StagedReports, WorkbookFolder
+from coldcount.sources.labelled_history import read_labelled_history
 from coldcount.sources.ledger import Ledger
 from coldcount.sources.review import ReviewCopies
 from coldcount.sources.tables import read_reports
-from coldcount.sources.warehouse import Warehouse, read_labelled_history
+from coldcount.sources.warehouse import Warehouse
 from coldcount.streaming.workbook_load import WorkbookLoad
 
 

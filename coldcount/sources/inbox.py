@@ -78,11 +78,12 @@ class WorkbookFolder:
 
     def _as_entries(self, files: DataFrame) -> DataFrame:
         folder = filesystem.qualified(self.spark, self.path).rstrip("/") + "/"
+        # Taken from the metadata column, so that filters on it apply before any file is opened.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         return files.select(
-            F.substr("path", F.lit(len(folder) + 1)).alias("file_path"),
+            F.substr(path, F.lit(len(folder) + 1)).alias("file_path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
             "content",
-            F.col("_metadata.file_path").alias("uri"),
         )
 
     @cached_property
@@ -106,8 +107,8 @@ class WorkbookFolder:
         return discover(self.entries).select("source_file")
 
     def open(self, names: DataFrame, profile: SiteProfile) -> Reports:
-        workbooks = _named(discover(self.entries), broadcast_if_small(names))
-        uris = [row.uri for row in workbooks.select("uri").take(self.max_pruned + 1)]
-        if len(uris) <= self.max_pruned:
-            workbooks = discover(self.entries).where(F.col("uri").isin(uris))
+        wanted = [row.source_file for row in names.take(self.max_pruned + 1)]
+        if len(wanted) > self.max_pruned:
+            return WorkbookTable(self.entries).open(names, profile)
+        workbooks = discover(self.entries).where(F.col("source_file").isin(wanted))
         return workbook_reports(workbooks, profile)

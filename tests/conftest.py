@@ -57,11 +57,24 @@ def capacity(spark):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(settings):
     """Makes joins behave as they do when no lookup table is small enough to broadcast."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, "-1")
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    settings({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})

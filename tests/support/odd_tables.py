@@ -122,7 +122,7 @@ def _inbox(random):
         "loaded before.xlsx": workbook([raw(updated="2026-03-20")]),
         "short header.xlsx": workbook([raw()], header=["Lote", None, "Lote"]),
         "cut off.xlsx": workbook([raw()])[:-40],
-        "page.xlsx": b"<html></html>",
+        "page+1 %20.xlsx": b"<html></html>",
     }
     contents |= dict.fromkeys(["~$open.xlsx", "year=2025/old.xlsx", "x.xlsx.bak"], workbook([raw()]))
     return [
