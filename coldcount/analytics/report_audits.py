@@ -28,27 +28,25 @@ def cell_quality_profile(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
         "raw_expiry": dates.day_first_date(F.col("raw_expiry"), formats),
         "raw_made": dates.day_first_date(F.col("raw_made"), formats),
     }
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"), F.col(name).alias("cell"), F.col(f"{name}_ok").alias("ok")
-        )
-        for name in values
+    # A readable cell becomes null and a blank one '', so most rows of a file count as one.
+    lost = [
+        F.when(value.isNull(), F.when(strip(F.col(name)) != "", F.col(name)).otherwise("")).alias(name)
+        for name, value in values.items()
     ]
-    ok, cell, tally = F.col("ok"), F.col("cell"), F.col("count")
-    unreadable = cell.isNotNull()
+    cell, tally = F.col("cell"), F.col("count")
     return (
         spread(rows)
-        .withColumns({f"{name}_ok": value.isNotNull() for name, value in values.items()})
-        .select("source_file", F.inline(F.array(*cells)))
-        .withColumn("cell", F.when(~ok & (strip(cell) != ""), cell))
-        .groupBy("source_file", "column_name", ok, cell)
+        .groupBy("source_file", *lost)
         .count()
+        .unpivot(["source_file", "count"], list(values), "column_name", "cell")
+        .groupBy("source_file", "column_name", cell)
+        .agg(F.sum(tally).alias("count"))
         .groupBy("source_file", "column_name")
         .agg(
-            total(F.when(~ok & ~unreadable, tally)).alias("blank"),
-            total(F.when(ok, tally)).alias("readable"),
-            total(F.when(unreadable, tally)).alias("unreadable"),
-            F.min_by(cell, F.when(unreadable, F.struct(-tally, cell))).alias("commonest_unreadable"),
+            total(F.when(cell == "", tally)).alias("blank"),
+            total(F.when(cell.isNull(), tally)).alias("readable"),
+            total(F.when(cell != "", tally)).alias("unreadable"),
+            F.min_by(cell, F.when(cell != "", F.struct(-tally, cell))).alias("commonest_unreadable"),
         )
     )
 

@@ -1,7 +1,5 @@
 """Stock levels. Stock is a level, not a flow: it is never added across dates."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,17 +67,22 @@ def stock_by_customer(fact: DataFrame) -> DataFrame:
 def stock_cube(fact: DataFrame) -> DataFrame:
     """Every subtotal of `CUBE_COLUMNS` within each date; null stands for all values.
 
-    Rows are first reduced to one per customer and cell, so only those are expanded sixteenfold.
+    A plain cube with a distinct count would shuffle every customer's stock sixteen times over.
+    Here a customer's few cells meet in one task first, and are expanded and merged right there.
     """
-    subsets = [
-        ["fecha_corte", *chosen]
-        for size in range(len(CUBE_COLUMNS) + 1)
-        for chosen in combinations(CUBE_COLUMNS, size)
-    ]
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_COLUMNS) - 1)))
+    in_subset = {
+        name: F.when(F.bit_get("subset", F.lit(bit)) == 1, F.col(name))
+        for bit, name in enumerate(CUBE_COLUMNS)
+    }
     return (
         stock_by(fact, *CUBE_COLUMNS, "cliente_key")
-        .groupingSets(subsets, "fecha_corte", *CUBE_COLUMNS)
-        .agg(*stock_measures(), F.count_distinct("cliente_key").alias("customers"))
+        .repartition("fecha_corte", "cliente_key")
+        .withColumn("subset", subsets)
+        .withColumns(in_subset)
+        .transform(stock_by, *CUBE_COLUMNS, "cliente_key")
+        .groupBy("fecha_corte", *CUBE_COLUMNS)
+        .agg(*stock_measures(), F.count("cliente_key").alias("customers"))
     )
 
 

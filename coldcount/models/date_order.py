@@ -19,14 +19,13 @@ from coldcount.functions.measures import total
 from coldcount.operators.cleaning import LOT_DATES, with_clean_columns, with_member_keys
 from coldcount.operators.lookups import lookup
 from coldcount.scratch import checkpoint
-from coldcount.session import run_together, spread
+from coldcount.session import run_together
 
 DAY_FIRST, MONTH_FIRST, _EITHER = "DAY_FIRST", "MONTH_FIRST", "EITHER"
 _EXPIRY, _MADE = LOT_DATES
 _ORDER_OF = {_EXPIRY: "expiry_order", _MADE: "made_order"}
-_READING = [*LOT_DATES, *_ORDER_OF.values()]
-# Rows that agree on these columns are decided together.
-_CASE = ["source_file", *LOT, *_READING]
+# Rows that agree on these cells are one case, which is parsed and decided once.
+_CASE = ["source_file", "raw_code", "raw_lot", *LOT_DATES.values()]
 
 # Published dates were read day first and may be wrong themselves, so they count for less.
 _PUBLISHED_WEIGHT = 0.5
@@ -73,8 +72,8 @@ def _sightings(cases: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def _readings(cases: DataFrame) -> DataFrame:
-    """Each way to read a case's dates, with the case as it was in the struct `case`."""
-    readings = cases.withColumn("case", F.struct(*_CASE))
+    """Each way to read a case's dates."""
+    readings = cases
     for name, order in _ORDER_OF.items():
         choices = F.when(F.col(order) == _EITHER, F.lit([DAY_FIRST, MONTH_FIRST]))
         swapped = F.make_date(F.year(name), F.dayofmonth(name), F.month(name))
@@ -122,21 +121,21 @@ def _with_evidence(readings: DataFrame, cases: DataFrame, fact: DataFrame) -> Da
 def _best_readings(scored: DataFrame) -> DataFrame:
     """Per case, the best reading, its share of the likelihood, and what spoke for it most."""
     kinds, score = ["FILE_HABIT", "LOT_HISTORY", "SHELF_LIFE"], F.col("score")
-    preference = F.struct(score, *(F.col(order) == DAY_FIRST for order in _ORDER_OF.values()))
+    case = Window.partitionBy(_CASE)
     leads = [
-        F.struct((F.max_by(kind, preference) - F.min(kind)).alias("lead"), F.lit(kind).alias("kind"))
+        F.struct((F.col(kind) - F.min(kind).over(case)).alias("lead"), F.lit(kind).alias("kind"))
         for kind in kinds
     ]
+    verdict = {
+        "basis": F.greatest(*leads)["kind"],
+        "confidence": F.round(F.exp(score) / F.sum(F.exp(score)).over(case), 6),
+    }
+    place = F.row_number().over(case.orderBy(score.desc(), *_ORDER_OF.values()))
     return (
         scored.withColumn("score", sum(map(F.col, kinds)))
-        .groupBy("case")
-        .agg(
-            *(F.max_by(name, preference).alias(f"best_{name}") for name in _READING),
-            F.greatest(*leads)["kind"].alias("basis"),
-            F.round(F.exp(F.max(score)) / F.sum(F.exp(score)), 6).alias("confidence"),
-        )
-        .select("case.*", "*")
-        .drop("case")
+        .withColumns({**verdict, "place": place})
+        .where(F.col("place") == 1)
+        .select(*_CASE, *LOT_DATES, *_ORDER_OF.values(), *verdict)
     )
 
 
@@ -150,22 +149,11 @@ def resolve_ambiguous_dates(rows: DataFrame, fact: DataFrame) -> DataFrame:
         order: _written_order(F.col(LOT_DATES[name]), F.col(name))
         for name, order in _ORDER_OF.items()
     }
-    clean = with_member_keys(with_clean_columns(spread(rows))).withColumns(orders)
-    parsed = checkpoint(clean.select("sheet_row", *LOT_DATES.values(), *_CASE))
-    cases = checkpoint(parsed.select(_CASE).distinct())
-    in_doubt = F.lit(_EITHER).isin(*map(F.col, orders))
-    verdicts = _best_readings(_with_evidence(_readings(cases.where(in_doubt)), cases, fact))
+    parsed = with_member_keys(with_clean_columns(rows.select(_CASE).distinct()))
+    cases = checkpoint(parsed.select(*_CASE, *LOT, *LOT_DATES).withColumns(orders))
+    in_doubt = cases.where(F.lit(_EITHER).isin(*map(F.col, orders)))
+    verdicts = _best_readings(_with_evidence(_readings(in_doubt), cases, fact))
     same_case = [F.col(f"row.{name}").eqNullSafe(F.col(f"verdict.{name}")) for name in _CASE]
-    return (
-        parsed.where(in_doubt)
-        .alias("row")
-        .join(lookup(verdicts).alias("verdict"), same_case)
-        .select(
-            "row.source_file",
-            "sheet_row",
-            *LOT_DATES.values(),
-            *(F.col(f"best_{name}").alias(name) for name in _READING),
-            "basis",
-            "confidence",
-        )
-    )
+    shown = [f"row.{name}" for name in ("source_file", "sheet_row", *LOT_DATES.values())]
+    decided = [name for name in verdicts.columns if name not in _CASE]
+    return rows.alias("row").join(lookup(verdicts).alias("verdict"), same_case).select(shown + decided)

@@ -13,8 +13,7 @@ from coldcount.operators.calendar import snapshot_dates
 from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
 
-_REGULARISATION = 0.01
-_MAX_ITERATIONS = 30
+_TRAINING = {"regParam": 0.01, "maxIter": 30, "tol": 1e-4}
 
 
 def _features(horizon_days: int, profile: SiteProfile) -> list[Column]:
@@ -91,7 +90,7 @@ def predict_departures(
     scored = observations.where(F.col("fecha_corte") >= split)
     examples, departures = known.select(F.count("*"), F.count_if("departed")).first()
     if 0 < departures < examples:
-        model = LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS).fit(known)
+        model = LogisticRegression(**_TRAINING).fit(known)
         scored, chance = model.transform(scored), vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((departures + 1) / (examples + 2))

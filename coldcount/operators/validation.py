@@ -46,19 +46,27 @@ def _missing_titles() -> Column:
 
 
 @cache
-def _checked_numbers() -> dict[str, Column]:
-    """The five numbers of a row by column name, read only where they could be wrong.
+def _suspect_cells() -> list[Column]:
+    """Quantity, weight and location, each null unless it could hold a number that fails a file.
 
-    A number is neither negative nor fractional without a minus sign or a decimal point, and
-    looking for those costs far less than parsing.
+    That takes a minus sign or a decimal point, and looking for those costs far less than parsing.
     """
     boxes, kg, location = F.col("raw_qty"), F.col("raw_kg"), F.col("raw_location")
-    rack, level, position = coordinates(
-        F.when(location.contains("-") | location.contains("."), location)
-    )
+    return [
+        F.when(boxes.contains("-") | boxes.contains("."), boxes),
+        F.when(kg.contains("-"), kg),
+        F.when(location.contains("-") | location.contains("."), location),
+    ]
+
+
+@cache
+def _checked_numbers() -> dict[str, Column]:
+    """The five numbers of a row by column name, where they are suspect."""
+    boxes, kg, location = _suspect_cells()
+    rack, level, position = coordinates(location)
     return {
-        "Cantidad": numbers.quantity(F.when(boxes.contains("-") | boxes.contains("."), boxes)),
-        _WEIGHT: numbers.kilograms(F.when(kg.contains("-"), kg)),
+        "Cantidad": numbers.quantity(boxes),
+        _WEIGHT: numbers.kilograms(kg),
         "Rack": rack,
         "Nivel": level,
         "Posición": position,
@@ -69,7 +77,8 @@ def _checked_cells(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per checked number, with its `column_name` and that column's place in the list."""
     checked = _checked_numbers()
     by_name = F.create_map(*(part for name in checked for part in (F.lit(name), F.col(name))))
-    return rows.withColumns(checked).select(
+    suspects = rows.where(F.coalesce(*_suspect_cells()).isNotNull())
+    return suspects.withColumns(checked).select(
         "source_file",
         "sheet_row",
         F.posexplode(by_name).alias("column_order", "column_name", "value"),

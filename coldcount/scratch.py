@@ -2,11 +2,13 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
+_lock = threading.Lock()
 
 
 @functools.cache
@@ -22,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-    return _local_folder().name
+    with _lock:
+        return _local_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # Results don't depend on any of these.
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle of partial aggregates.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never optimises longer methods, so have Spark generate several short ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load compiles some hundred stages; keep them for the next run or micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Let Spark drop checkpoints that nothing uses any more; long-running streams need this.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression makes plans four times slower to build.

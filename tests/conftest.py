@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             # Clocks here skip midnight once a year, which exposes any reliance on the zone.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "4g",
             # Jobs this short finish before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
