@@ -15,7 +15,8 @@ _WILDCARD = "*"
 def product_alias_groups(fact: DataFrame) -> DataFrame:
     """Group the product keys that share a description, directly or through other keys."""
     described = checkpoint(fact.select("producto_key", *DESCRIPTION).distinct())
-    token = F.to_json(F.array("producto", F.upper("presentacion"), "tipo_produccion")).alias("token")
+    description = F.array("producto", F.upper("presentacion"), "tipo_produccion")
+    token = F.to_json(description).alias("token")
     tokens = described.where(F.col("presentacion") != "").select("producto_key", token)
     keys = described.select("producto_key").distinct()
     grouped = group_by_shared_token(keys, tokens, "producto_key")
@@ -48,7 +49,8 @@ def customer_name_clusters(fact: DataFrame, min_length: int = 10) -> DataFrame:
     """
     named = fact.where(F.isnotnull("cliente_key"))
     customers = checkpoint(named.groupBy("cliente_key").agg(F.count("*").alias("fact_rows")))
-    grouped = group_by_shared_token(customers, _spelling_tokens(customers, min_length), "cliente_key")
+    tokens = _spelling_tokens(customers, min_length)
+    grouped = group_by_shared_token(customers, tokens, "cliente_key")
     clusters = grouped.groupBy("group_key").agg(
         F.min_by("cliente_key", F.struct(-F.col("fact_rows"), "cliente_key")).alias("main_key"),
         F.count("*").alias("cluster_size"),

@@ -18,6 +18,10 @@ from coldcount.scratch import checkpoint
 from coldcount.session import spread
 
 
+def _unless_blank(cell: Column) -> Column:
+    return F.when(strip(cell) != "", cell).otherwise("")
+
+
 def cell_quality_profile(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Count each file's blank, readable and unreadable cells in the date and number columns."""
     formats = profile.extra_date_formats
@@ -30,10 +34,11 @@ def cell_quality_profile(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
     }
     # A readable cell becomes null and a blank one '', so most rows of a file count as one.
     lost = [
-        F.when(value.isNull(), F.when(strip(F.col(name)) != "", F.col(name)).otherwise("")).alias(name)
+        F.when(value.isNull(), _unless_blank(F.col(name))).alias(name)
         for name, value in values.items()
     ]
     cell, tally = F.col("cell"), F.col("count")
+    by_frequency = F.when(cell != "", F.struct(-tally, cell))
     return (
         spread(rows)
         .groupBy("source_file", *lost)
@@ -46,7 +51,7 @@ def cell_quality_profile(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
             total(F.when(cell == "", tally)).alias("blank"),
             total(F.when(cell.isNull(), tally)).alias("readable"),
             total(F.when(cell != "", tally)).alias("unreadable"),
-            F.min_by(cell, F.when(cell != "", F.struct(-tally, cell))).alias("commonest_unreadable"),
+            F.min_by(cell, by_frequency).alias("commonest_unreadable"),
         )
     )
 

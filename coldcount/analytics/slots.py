@@ -93,6 +93,7 @@ def slot_exceptions(
             F.count_distinct(F.struct("producto_key", "lote")).alias("lots"),
         )
     )
+    known_slots = lookup(slots.select("ubicacion_key", "es_operativa"))
     own, exists = F.col("own"), F.isnotnull("es_operativa")
     problems = F.array(
         F.when(own & ~exists, "UNKNOWN_SLOT"),
@@ -101,7 +102,7 @@ def slot_exceptions(
         F.when(~own & exists, "EXTERNAL_STOCK"),
     )
     return (
-        bookings.join(lookup(slots.select("ubicacion_key", "es_operativa")), "ubicacion_key", "left")
+        bookings.join(known_slots, "ubicacion_key", "left")
         .withColumn("problem", F.explode(problems))
         .where(F.isnotnull("problem"))
         .select("fecha_corte", "ubicacion_key", "problem", "pallets", "lots")

@@ -51,7 +51,8 @@ def stock_by_customer(fact: DataFrame) -> DataFrame:
     hundredths has at most sqrt(2h) + 1 of them, so that window stays small.
     """
     products = F.count_distinct("producto_key").alias("products")
-    holdings = checkpoint(fact.groupBy("fecha_corte", "cliente_key").agg(*stock_measures(), products))
+    per_customer = fact.groupBy("fecha_corte", "cliente_key")
+    holdings = checkpoint(per_customer.agg(*stock_measures(), products))
     on_date = Window.partitionBy("fecha_corte")
     heavier = on_date.orderBy(F.desc("toneladas")).rowsBetween(Window.unboundedPreceding, -1)
     whole_date = F.sum(hundredths() * F.col("count")).over(on_date)
@@ -149,7 +150,7 @@ def product_abc(fact: DataFrame) -> DataFrame:
     )
     weight, cumulative, whole = F.col("weight"), F.col("cumulative"), F.col("whole")
     ahead = cumulative - weight
-    classes = first_match((ahead * 100 < whole * limit, name) for name, limit in _ABC_LIMITS.items())
+    classes = first_match((ahead * 100 < whole * top, name) for name, top in _ABC_LIMITS.items())
     return ranked.select(
         "producto_key",
         (weight.cast("double") / 100 / F.col("snapshots")).alias("average_toneladas"),

@@ -21,7 +21,8 @@ def has_code(cell: Column) -> Column:
 
 def product_family(capitals: Column, profile: SiteProfile) -> Column:
     """The first of the profile's families that the text names, or OTROS."""
-    return first_keyword(capitals, {name: name for name in profile.families}).otherwise(OTHER_FAMILY)
+    families = {name: name for name in profile.families}
+    return first_keyword(capitals, families).otherwise(OTHER_FAMILY)
 
 
 def production_type(capitals: Column) -> Column:

@@ -10,14 +10,16 @@ log-likelihoods, by three kinds of evidence:
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldcount.analytics.lots import LOT, has_lot
 from coldcount.functions.dates import can_swap, is_year_last
 from coldcount.functions.measures import total
-from coldcount.operators.cleaning import LOT_DATES, with_clean_columns, with_member_keys
+from coldcount.functions.text import strip
+from coldcount.operators.cleaning import LOT_DATES, with_lot_dates
 from coldcount.operators.lookups import lookup
+from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
 from coldcount.session import run_together
 
@@ -139,7 +141,9 @@ def _best_readings(scored: DataFrame) -> DataFrame:
     )
 
 
-def resolve_ambiguous_dates(rows: DataFrame, fact: DataFrame) -> DataFrame:
+def resolve_ambiguous_dates(
+    rows: DataFrame, fact: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """One row per raw row with an ambiguous lot date: both dates as they were most likely meant.
 
     `expiry_order` and `made_order` are DAY_FIRST or MONTH_FIRST, or null for a cell that wasn't in
@@ -149,11 +153,13 @@ def resolve_ambiguous_dates(rows: DataFrame, fact: DataFrame) -> DataFrame:
         order: _written_order(F.col(LOT_DATES[name]), F.col(name))
         for name, order in _ORDER_OF.items()
     }
-    parsed = with_member_keys(with_clean_columns(rows.select(_CASE).distinct()))
-    cases = checkpoint(parsed.select(*_CASE, *LOT, *LOT_DATES).withColumns(orders))
+    lot = {"producto_key": F.upper(strip(F.col("raw_code"))), "lote": strip(F.col("raw_lot"))}
+    parsed = with_lot_dates(rows.select(_CASE).distinct(), profile)
+    cases = checkpoint(parsed.withColumns(lot | orders))
     in_doubt = cases.where(F.lit(_EITHER).isin(*map(F.col, orders)))
     verdicts = _best_readings(_with_evidence(_readings(in_doubt), cases, fact))
     same_case = [F.col(f"row.{name}").eqNullSafe(F.col(f"verdict.{name}")) for name in _CASE]
     shown = [f"row.{name}" for name in ("source_file", "sheet_row", *LOT_DATES.values())]
     decided = [name for name in verdicts.columns if name not in _CASE]
-    return rows.alias("row").join(lookup(verdicts).alias("verdict"), same_case).select(shown + decided)
+    matched = rows.alias("row").join(lookup(verdicts).alias("verdict"), same_case)
+    return matched.select(*shown, *decided)

@@ -30,7 +30,7 @@ def _features(horizon_days: int, profile: SiteProfile) -> list[Column]:
         F.log1p(day - first_day),
         F.sqrt(day - F.coalesce(last_drawn, first_day)),
         last_drawn.isNotNull(),
-        *(F.col("producto") == family for family in profile.families),
+        *(F.col("family") == place + 1 for place in range(len(profile.families))),
     ]
 
 
@@ -54,11 +54,13 @@ def lot_observations(
     )
     seen_again = F.min("fecha_corte").over(beyond_horizon.partitionBy(LOT))
     outcome_date = F.col("outcome_date")
+    departed = F.when(outcome_date.isNotNull(), ~seen_again.eqNullSafe(outcome_date))
+    family = F.array_position(F.lit(list(profile.families)), F.col("producto"))
     features = [F.zeroifnull(each.cast("double")) for each in _features(horizon_days, profile)]
     return (
         fact.where(has_lot())
         .groupBy("fecha_corte", *LOT)
-        .agg(total("pallets").alias("pallets"), F.min("producto").alias("producto"))
+        .agg(total("pallets").alias("pallets"), F.max(family).alias("family"))
         .join(F.broadcast(calendar), "fecha_corte")
         .withColumn(
             "was_drawn",
@@ -69,7 +71,7 @@ def lot_observations(
             *LOT,
             "pallets",
             outcome_date,
-            F.when(outcome_date.isNotNull(), ~seen_again.eqNullSafe(outcome_date)).alias("departed"),
+            departed.alias("departed"),
             F.array(*features).alias("features"),
         )
     )

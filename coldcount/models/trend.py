@@ -13,6 +13,10 @@ def _exact(value: Column) -> Column:
     return value.cast("decimal(18,0)")
 
 
+def _unless_negligible(value: Column) -> Column:
+    return F.when(F.abs(value) > _NEGLIGIBLE, value).otherwise(0)
+
+
 def stock_trend_forecast(fact: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Fit each product's pallets over all snapshot dates by least squares, counting absence as 0.
 
@@ -56,5 +60,5 @@ def stock_trend_forecast(fact: DataFrame, horizon_days: int = 14) -> DataFrame:
     }
     return centred.withColumns(results).select(
         "producto_key",
-        *(F.when(F.abs(name) > _NEGLIGIBLE, F.col(name)).otherwise(0).alias(name) for name in results),
+        *(_unless_negligible(F.col(name)).alias(name) for name in results),
     )

@@ -28,7 +28,8 @@ def recode_bare_chambers(fact: DataFrame, capacity: DataFrame) -> DataFrame:
         F.substr("camara", F.lit(len(prefix) + 1)).alias("old_camara"),
         F.col("camara").alias("new_camara"),
     )
-    matched = fact.join(broadcast_if_small(chambers), F.col("camara") == F.col("old_camara"), "left")
+    is_bare = F.col("camara") == F.col("old_camara")
+    matched = fact.join(broadcast_if_small(chambers), is_bare, "left")
     return (
         matched.withColumn("key", slot_key(F.upper("new_camara"), *map(F.col, COORDINATES)))
         .withColumns(

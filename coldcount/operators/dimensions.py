@@ -145,7 +145,12 @@ def star_view(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         .join(products, PRODUCTS.key, "left")
         .join(slots, "ubicacion_key", "left")
         .select(
-            *identity, *date_columns, *CUSTOMERS.columns, *PRODUCTS.columns, *slot_columns, *measures
+            *identity,
+            *date_columns,
+            *CUSTOMERS.columns,
+            *PRODUCTS.columns,
+            *slot_columns,
+            *measures,
         )
     )
 

@@ -155,7 +155,7 @@ def cutoff_dates(reports: Reports, profile: SiteProfile = DEFAULT_PROFILE) -> Da
 
 
 def decide(files: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Add to `files` their `row_evidence`, `missing_titles`, first `reason` to fail and `estado`."""
+    """Add to `files` their `row_evidence`, `missing_titles`, `reason` and `estado`."""
     reason = F.col("reason")
     return (
         files.join(evidence, "source_file", "left")

@@ -32,19 +32,20 @@ def write_findings(reports: Reports, folder: str, profile: SiteProfile = DEFAULT
 
 
 def quarantine(
-    reports: Reports, path: str, profile: SiteProfile = DEFAULT_PROFILE
+    reports: Reports, folder: str, profile: SiteProfile = DEFAULT_PROFILE
 ) -> tuple[DataFrame, DataFrame]:
-    """Store all rows of rejected reports at `path`, with the reason.
+    """Store all rows of rejected reports, with the reason, as the table `quarantine` in `folder`.
 
     Returns the accepted reports' rows, unchanged, and the stored quarantine.
     """
     passed, rejected = validation.split_by_outcome(reports.rows, file_outcomes(reports, profile))
-    return passed, write_table(rejected, path)
+    return passed, write_table(rejected, f"{folder}/quarantine")
 
 
-def stage_corrections(reports: Reports, saved_rows: DataFrame, path: str) -> Reports:
-    """Store at `path` a copy of the reports' rows with the operators' latest saves applied."""
-    return Reports(reports.files, write_table(apply_saved_rows(reports.rows, saved_rows), path))
+def stage_corrections(reports: Reports, saved_rows: DataFrame, folder: str) -> Reports:
+    """Store in `folder` a copy of the reports' rows with the operators' latest saves applied."""
+    corrected = apply_saved_rows(reports.rows, saved_rows)
+    return Reports(reports.files, write_table(corrected, f"{folder}/corrected_reports"))
 
 
 def current_inventory(reports: Reports, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

@@ -50,7 +50,8 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four dimensions, and return how many stored rows each key has."""
-    built = dimensions.build_dimensions(read_history(spark, data_dir), read_capacity(spark, data_dir))
+    fact = read_history(spark, data_dir)
+    built = dimensions.build_dimensions(fact, read_capacity(spark, data_dir))
     return dimensions.rows_per_key(_new_warehouse(spark).write_dimensions(built))
 
 
@@ -58,7 +59,9 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending reports into the stored customers and products; return what changed."""
     warehouse, history = _new_warehouse(spark), read_history(spark, data_dir)
     run_together(
-        spark, *(partial(_store_members, warehouse, each, history) for each in (CUSTOMERS, PRODUCTS))
+        spark,
+        partial(_store_members, warehouse, CUSTOMERS, history),
+        partial(_store_members, warehouse, PRODUCTS, history),
     )
     files, rows = read_reports(spark, data_dir)
     pending = with_ledger_status(files, read_input(spark, data_dir, "load_ledger")).where("pending")
@@ -75,7 +78,8 @@ def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pallet with the attributes of its date, customer, product and slot."""
     fact = read_history(spark, data_dir)
-    return dimensions.star_view(fact, dimensions.build_dimensions(fact, read_capacity(spark, data_dir)))
+    built = dimensions.build_dimensions(fact, read_capacity(spark, data_dir))
+    return dimensions.star_view(fact, built)
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

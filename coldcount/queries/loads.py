@@ -27,7 +27,8 @@ class _Interrupted(Exception):
 
 def _continue_history(spark: SparkSession, data_dir: str) -> Outputs:
     outputs = Outputs.under(spark, new_folder(spark, "load"))
-    adopt_history(outputs, read_history(spark, data_dir), read_input(spark, data_dir, "load_ledger"))
+    ledger = read_input(spark, data_dir, "load_ledger")
+    adopt_history(outputs, read_history(spark, data_dir), ledger)
     return outputs
 
 
@@ -85,7 +86,8 @@ def successive_loads(
 ) -> DataFrame:
     """Build a warehouse in several runs as the reports arrived, and return each run's attempts."""
     outputs = Outputs.under(spark, new_folder(spark, "load"))
-    replay_arrivals(read_reports(spark, data_dir), outputs, read_capacity(spark, data_dir), run_times)
+    capacity = read_capacity(spark, data_dir)
+    replay_arrivals(read_reports(spark, data_dir), outputs, capacity, run_times)
     return _attempts_by_run(outputs, run_times).drop("reason", "boxes_in_warehouse")
 
 
@@ -98,7 +100,7 @@ def retry_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run_load(StagedReports(reports), outputs, capacity, run_time=first_run)
 
     saved_rows = read_input(spark, data_dir, "corrected_rows")
-    corrected = stage_corrections(reports, saved_rows, f"{folder}/corrected_reports")
+    corrected = stage_corrections(reports, saved_rows, folder)
     second_run = max(datetime.now(), first_run + timedelta(seconds=1))
     run_load(StagedReports(corrected), outputs, capacity, run_time=second_run)
     return _attempts_by_run(outputs, (first_run, second_run))

@@ -25,10 +25,12 @@ pieces AS (
 SELECT
     raw_product,
     producto,
-    if(regexp_matches(upper(raw_product), 'ORG[AÁ]NICO'), 'ORGÁNICO', 'CONVENCIONAL') AS tipo_produccion,
+    if(regexp_matches(upper(raw_product), 'ORG[AÁ]NICO'), 'ORGÁNICO', 'CONVENCIONAL')
+        AS tipo_produccion,
     trim(regexp_replace(
         array_to_string(
-            [word FOR word IN words IF upper(word) NOT IN ('ORGANICO', 'ORGÁNICO', 'CONVENCIONAL')], ''
+            [word FOR word IN words IF upper(word) NOT IN ('ORGANICO', 'ORGÁNICO', 'CONVENCIONAL')],
+            ''
         ),
         ' +', ' ', 'g'
     )) AS presentacion,

@@ -12,7 +12,7 @@ WITH texts AS (
 fields AS (
     SELECT
         *,
-        [nullif(try_cast(part AS INTEGER), 0) FOR part IN regexp_split_to_array(cell, '[-/.]')] AS f,
+        [nullif(try_cast(n AS INTEGER), 0) FOR n IN regexp_split_to_array(cell, '[-/.]')] AS f,
         regexp_full_match(cell, '\d{4}-\d\d?-\d\d?') AS year_first,
         regexp_full_match(cell, '\d\d?[-/.]\d\d?[-/.]\d{4}') AS year_last
     FROM texts

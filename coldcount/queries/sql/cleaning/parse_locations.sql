@@ -26,6 +26,7 @@ SELECT
     nivel,
     posicion,
     CASE WHEN upper(camara) LIKE 'CÁMARA%' AND rack >= 0 AND nivel >= 0 AND posicion >= 0 THEN
-        printf('CAM%s%s-R%03d-N%02d-P%02d', repeat('0', 2 - length(number)), number, rack, nivel, posicion)
+        'CAM' || repeat('0', 2 - length(number)) || number
+        || printf('-R%03d-N%02d-P%02d', rack, nivel, posicion)
     END AS ubicacion_key
 FROM named JOIN {{whole_numbers}} USING (source_file, sheet_row)

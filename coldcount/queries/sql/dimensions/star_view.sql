@@ -9,7 +9,7 @@ products AS (
 SELECT
     snapshot_row_id, fecha_corte, anio_mes, trimestre, semana,
     cliente_key, customers.cliente,
-    producto_key, products.codigo, products.producto, products.presentacion, products.tipo_produccion,
+    products.*,
     ubicacion_key, slots.camara, camara_orden, es_operativa,
     toneladas, cantidad_cajas, pallets
 FROM fact_history

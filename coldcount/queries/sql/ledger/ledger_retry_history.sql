@@ -1,7 +1,8 @@
 WITH attempts AS (
     SELECT
         *,
-        min(attempted_at) FILTER (estado = 'PROCESADO') OVER (PARTITION BY archivo_original) AS loaded_at
+        min(attempted_at) FILTER (estado = 'PROCESADO') OVER (PARTITION BY archivo_original)
+            AS loaded_at
     FROM {{timed_attempts}}
     WHERE archivo_original <> ''
 )

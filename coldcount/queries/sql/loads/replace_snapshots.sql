@@ -9,7 +9,8 @@ WITH reloaded AS (
 )
 SELECT
     fecha_corte,
-    if(fecha_corte IN (SELECT fecha_corte FROM {{latest_file_per_date}}), 'REPLACED', 'KEPT') AS action,
+    if(fecha_corte IN (SELECT fecha_corte FROM {{latest_file_per_date}}), 'REPLACED', 'KEPT')
+        AS action,
     reloaded.source_file,
     published.fact_rows AS rows_before,
     reloaded.fact_rows AS rows_after,

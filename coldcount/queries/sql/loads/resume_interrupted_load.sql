@@ -1,5 +1,8 @@
 WITH logged AS (
-    SELECT fecha_corte, count(*) AS loads FROM {{pending_outcomes}} WHERE estado = 'PROCESADO' GROUP BY ALL
+    SELECT fecha_corte, count(*) AS loads
+    FROM {{pending_outcomes}}
+    WHERE estado = 'PROCESADO'
+    GROUP BY ALL
 )
 SELECT
     fecha_corte,

@@ -2,7 +2,9 @@ WITH first_run AS {{supplied_stock}},
 corrected AS (
     SELECT * EXCLUDE (saved_at)
     FROM (SELECT * FROM report_rows UNION ALL BY NAME SELECT * FROM corrected_rows)
-    QUALIFY row_number() OVER (PARTITION BY source_file, sheet_row ORDER BY saved_at DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY source_file, sheet_row ORDER BY saved_at DESC NULLS LAST
+    ) = 1
 ),
 second_run AS (
     WITH report_rows AS (SELECT * FROM corrected)

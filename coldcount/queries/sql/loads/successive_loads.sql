@@ -7,7 +7,8 @@ WITH files AS (
 ),
 attempts AS (
     SELECT
-        unnest(generate_series(first_run, if(estado = 'PROCESADO', first_run, 3)))::INTEGER AS run_number,
+        unnest(generate_series(first_run, if(estado = 'PROCESADO', first_run, 3)))::INTEGER
+            AS run_number,
         source_file,
         estado,
         fecha_corte
@@ -19,5 +20,6 @@ SELECT
     if(estado = 'PROCESADO' AND row_number() OVER latest = 1, coded_rows, 0) AS rows_in_warehouse
 FROM attempts LEFT JOIN coded USING (source_file)
 WINDOW latest AS (
-    PARTITION BY estado, fecha_corte ORDER BY run_number DESC, lower(source_file) DESC, source_file DESC
+    PARTITION BY estado, fecha_corte
+    ORDER BY run_number DESC, lower(source_file) DESC, source_file DESC
 )

@@ -1,6 +1,8 @@
 WITH lots AS (
     SELECT
-        fecha_corte, cliente_key, producto_key, lote, sum(pallets) AS pallets, min(fecha_caducidad) AS expiry
+        fecha_corte, cliente_key, producto_key, lote,
+        sum(pallets) AS pallets,
+        min(fecha_caducidad) AS expiry
     FROM fact_history
     WHERE cliente_key IS NOT NULL AND lote IS NOT NULL
     GROUP BY ALL

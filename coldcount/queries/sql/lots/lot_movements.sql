@@ -4,14 +4,19 @@ WITH lots AS (
     GROUP BY ALL
 ),
 calendar AS {{snapshot_calendar}},
-earlier AS (SELECT lots.* REPLACE (next_date AS fecha_corte) FROM lots JOIN calendar USING (fecha_corte)),
+earlier AS (
+    SELECT lots.* REPLACE (next_date AS fecha_corte) FROM lots JOIN calendar USING (fecha_corte)
+),
 compared AS (
     SELECT
         coalesce(n.fecha_corte, o.fecha_corte) AS fecha_corte,
         coalesce(n.producto_key, o.producto_key) AS producto_key,
         coalesce(n.lote, o.lote) AS lote,
-        CASE WHEN o.pallets IS NULL THEN 'ARRIVED' WHEN n.pallets IS NULL THEN 'LEFT' ELSE 'CHANGED' END
-            AS movement,
+        CASE
+            WHEN o.pallets IS NULL THEN 'ARRIVED'
+            WHEN n.pallets IS NULL THEN 'LEFT'
+            ELSE 'CHANGED'
+        END AS movement,
         (coalesce(n.pallets, 0) - coalesce(o.pallets, 0))::BIGINT AS pallets_change,
         (coalesce(n.boxes, 0) - coalesce(o.boxes, 0))::BIGINT AS cajas_change
     FROM lots AS n

@@ -1,6 +1,7 @@
 WITH daily AS (
     SELECT
-        producto_key, lote, almacen, camara, estado_producto, fecha_corte, sum(pallets)::BIGINT AS pallets
+        producto_key, lote, almacen, camara, estado_producto, fecha_corte,
+        sum(pallets)::BIGINT AS pallets
     FROM fact_history
     WHERE lote <> ''
     GROUP BY ALL

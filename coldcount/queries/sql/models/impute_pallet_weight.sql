@@ -10,7 +10,8 @@ SELECT
     fecha_corte,
     producto_key,
     cantidad_cajas,
-    CASE WHEN own_rate > 0 THEN 'PRODUCT' WHEN family_rate > 0 THEN 'FAMILY' ELSE 'NONE' END AS basis,
+    CASE WHEN own_rate > 0 THEN 'PRODUCT' WHEN family_rate > 0 THEN 'FAMILY' ELSE 'NONE' END
+        AS basis,
     cantidad_cajas * coalesce(own_rate, family_rate) AS estimated_toneladas
 FROM fact_history LEFT JOIN products USING (producto_key) LEFT JOIN families USING (producto)
 WHERE toneladas IS NULL AND cantidad_cajas > 0

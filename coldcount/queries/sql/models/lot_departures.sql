@@ -10,5 +10,7 @@ SELECT seen.*, CASE WHEN outcome_date IS NOT NULL THEN later.pallets IS NULL END
 FROM lots AS seen
 ASOF LEFT JOIN outcomes ON seen.fecha_corte + 14 <= outcome_date
 LEFT JOIN lots AS later
-    ON later.fecha_corte = outcome_date AND later.producto_key = seen.producto_key AND later.lote = seen.lote
+    ON later.fecha_corte = outcome_date
+    AND later.producto_key = seen.producto_key
+    AND later.lote = seen.lote
 WHERE seen.fecha_corte >= '2026-01-15'

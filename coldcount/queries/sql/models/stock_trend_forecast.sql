@@ -1,5 +1,7 @@
 WITH grid AS (
-    SELECT producto_key, unnest((SELECT list(DISTINCT fecha_corte) FROM fact_history)) AS fecha_corte
+    SELECT
+        producto_key,
+        unnest((SELECT list(DISTINCT fecha_corte) FROM fact_history)) AS fecha_corte
     FROM (SELECT DISTINCT producto_key FROM fact_history)
 ),
 points AS (

@@ -9,7 +9,9 @@ WITH levels AS (
     GROUP BY ALL
 ),
 months AS (
-    SELECT anio_mes, max(fecha) AS closing_date, count(*) AS snapshots FROM {{dim_date}} GROUP BY ALL
+    SELECT anio_mes, max(fecha) AS closing_date, count(*) AS snapshots
+    FROM {{dim_date}}
+    GROUP BY ALL
 )
 SELECT
     anio_mes,

@@ -14,6 +14,7 @@ SELECT fecha_corte, ubicacion_key, problem, pallets, lots
 FROM (
     SELECT *, 'UNKNOWN_SLOT' AS problem FROM bookings WHERE own AND es_operativa IS NULL
     UNION ALL SELECT *, 'CLOSED_CHAMBER' FROM bookings WHERE own AND es_operativa = 0
-    UNION ALL SELECT *, 'SHARED_SLOT' FROM bookings WHERE own AND es_operativa IS NOT NULL AND pallets > 1
+    UNION ALL SELECT *, 'SHARED_SLOT' FROM bookings
+    WHERE own AND es_operativa IS NOT NULL AND pallets > 1
     UNION ALL SELECT *, 'EXTERNAL_STOCK' FROM bookings WHERE NOT own AND es_operativa IS NOT NULL
 )

@@ -11,7 +11,8 @@ held AS (
 )
 SELECT
     *,
-    CASE WHEN count(*) OVER earlier = 7 THEN (median(pallets) OVER earlier)::BIGINT END AS usual_pallets,
+    CASE WHEN count(*) OVER earlier = 7 THEN (median(pallets) OVER earlier)::BIGINT END
+        AS usual_pallets,
     CASE
         WHEN usual_pallets IS NULL THEN 'NO_BASELINE'
         WHEN pallets < usual_pallets / 2 THEN 'LOW'
@@ -19,4 +20,6 @@ SELECT
         ELSE 'NORMAL'
     END AS finding
 FROM held
-WINDOW earlier AS (PARTITION BY almacen ORDER BY fecha_corte ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (
+    PARTITION BY almacen ORDER BY fecha_corte ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+)

@@ -1,5 +1,6 @@
 WITH attempts AS (
-    SELECT DISTINCT coalesce(archivo_original, '') AS name, estado, attempted_at FROM {{timed_attempts}}
+    SELECT DISTINCT coalesce(archivo_original, '') AS name, estado, attempted_at
+    FROM {{timed_attempts}}
 ),
 windowed AS (
     SELECT estado, attempted_at::DATE - unnest([0, 1, 2, 3, 4, 5, 6]) AS window_start FROM attempts

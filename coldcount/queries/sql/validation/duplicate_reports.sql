@@ -9,7 +9,11 @@ WITH contents AS (
     FROM report_rows
     GROUP BY source_file
 )
-SELECT source_file, min(source_file) OVER same AS first_file, count(*) OVER same AS copies, row_count
+SELECT
+    source_file,
+    min(source_file) OVER same AS first_file,
+    count(*) OVER same AS copies,
+    row_count
 FROM contents
 WINDOW same AS (PARTITION BY content)
 QUALIFY copies > 1

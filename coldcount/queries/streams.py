@@ -18,7 +18,8 @@ def stream_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged report's verdict, kept current while its rows land."""
-    job = LiveVerdicts(spark, new_folder(spark, "stream"), read_input(spark, data_dir, "report_files"))
+    files = read_input(spark, data_dir, "report_files")
+    job = LiveVerdicts(spark, new_folder(spark, "stream"), files)
     return job.catch_up(stream_input(spark, data_dir, "report_rows"))
 
 

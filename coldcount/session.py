@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # List the date folders in a few tasks rather than in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Let Spark drop checkpoints that nothing uses any more; long-running streams need this.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression makes plans four times slower to build.

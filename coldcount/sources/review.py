@@ -52,7 +52,8 @@ class ReviewCopies:
             filesystem.literal(self.path)
         )
         task, sequence = (
-            F.regexp_extract("_metadata.file_name", _PART_NAME, group).cast("long") for group in (1, 2)
+            F.regexp_extract("_metadata.file_name", _PART_NAME, group).cast("long")
+            for group in (1, 2)
         )
         # A multi-line file is read whole by one task, so these ids follow its records' order.
         placed = records.withColumns(

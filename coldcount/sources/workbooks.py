@@ -73,7 +73,9 @@ def _decode_batches(
 def _decode(workbooks: DataFrame, profile: SiteProfile) -> DataFrame:
     contents = spread(workbooks.select("source_file", "content"), ["source_file"])
     decoder = partial(
-        _decode_batches, null_tokens=frozenset(profile.null_tokens), layout=to_arrow_schema(_RECORDS)
+        _decode_batches,
+        null_tokens=frozenset(profile.null_tokens),
+        layout=to_arrow_schema(_RECORDS),
     )
     return contents.mapInArrow(decoder, _RECORDS)
 

@@ -38,7 +38,8 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that `part` refers to, by link id and also by kind."""
     folder, name = posixpath.split(part)
     targets = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    listing = archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
+    for link in ElementTree.fromstring(listing):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         targets[link.attrib["Id"]] = targets[posixpath.basename(link.attrib["Type"])] = target
     return targets

@@ -41,7 +41,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Poll at an interval such as `5 minutes`, or without one stop when caught up."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
+        updates = self.prepare(stream).writeStream.outputMode("update")
+        writer = updates.foreachBatch(self.write_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
@@ -86,7 +87,10 @@ class UpsertTable:
         self.merge(changes, batch_id, overlay)
 
     def merge(
-        self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        batch_id: int,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Replace the touched buckets with `combine(their rows, changes)`, exactly once per batch.
 

@@ -45,7 +45,8 @@ class WorkbookLoad(StreamJob):
     @cached_property
     def _suppliers(self) -> UpsertTable:
         year = F.year("fecha_corte")
-        return UpsertTable(self.spark, f"{self.folder}/suppliers", _SUPPLIERS, ["fecha_corte"], year)
+        path = f"{self.folder}/suppliers"
+        return UpsertTable(self.spark, path, _SUPPLIERS, ["fecha_corte"], year)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return discover(stream).select("source_file", "modified_at", "content")

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "4g",
             # Jobs this short finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

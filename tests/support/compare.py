@@ -14,7 +14,8 @@ def connect(folder):
     connection = duckdb.connect()
     for table in INPUT_SCHEMAS:
         path = Path(folder, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 

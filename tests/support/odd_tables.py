@@ -25,7 +25,8 @@ _HARMLESS_CELLS = {
     "expiry": [None, "05/03/2028", "03/13/2028", "31/02/2028", "5/3/28", "0001-01-01", "1/1/0000"],
     "made": [None, "2026-9-6 0:30", "29.2.2024 7:15:59", "29/2/2026", "2026/03/05", "3-5-2026\n"],
     "product": [
-        *(None, "", "MANGO", " fresas\xa0 orgánico  enteras\t", "OTROS INORGANICO", "PINA (organico)"),
+        *(None, "", "MANGO", " fresas\xa0 orgánico  enteras\t"),
+        *("OTROS INORGANICO", "PINA (organico)"),
         *("FRESA Y MANGO", "piña convencional-organico_x éorganico", "PALTA " + "muy larga " * 400),
     ],
 }
@@ -91,7 +92,8 @@ def _staged(random):
         report_file("null header.xlsx", header=None),
         report_file("two missing.xlsx", header=[None, "empresa", *HEADER[2:7], *HEADER[:1] * 2]),
     ]
-    sheets |= dict.fromkeys(["unreadable.xlsx", "two missing.xlsx", "unlisted.xlsx"], [raw(kg="-1")])
+    for name in ("unreadable.xlsx", "two missing.xlsx", "unlisted.xlsx"):
+        sheets[name] = [raw(kg="-1")]
     saves = [
         ("negative.xlsx", 2, 9, raw(qty=None)),
         ("negative.xlsx", 2, 8, raw(qty="-9")),
@@ -124,7 +126,8 @@ def _inbox(random):
         "cut off.xlsx": workbook([raw()])[:-40],
         "page+1 %20.xlsx": b"<html></html>",
     }
-    contents |= dict.fromkeys(["~$open.xlsx", "year=2025/old.xlsx", "x.xlsx.bak"], workbook([raw()]))
+    for ignored in ("~$open.xlsx", "year=2025/old.xlsx", "x.xlsx.bak"):
+        contents[ignored] = workbook([raw()])
     return [
         {"file_path": name, "modified_at": datetime(2026, 3, 20 - n), "content": content}
         for n, (name, content) in enumerate(contents.items())
@@ -151,10 +154,11 @@ def _history(random):
 def _ledger(random):
     times = [None, "", "11/03/2026 09:00", "2026-02-30 09:00:00", "2026-3-11 09:00:00"]
     times += ["2026-09-05 23:00:00", "2026-09-06 00:30:00", "2026-09-07 00:00:00"] * 2
+    states = [None, "procesado", "PROCESADO ", "PROCESADO", "ERROR", "ERROR_NEGATIVOS"]
     drawn = [
         entry(
             random.choice([None, "", "gone.xlsx", "GONE.xlsx", "other.xlsx"]),
-            random.choice([None, "procesado", "PROCESADO ", "PROCESADO", "ERROR", "ERROR_NEGATIVOS"]),
+            random.choice(states),
             random.choice(times),
             random.choice([None, "", "2026-03-11", "2026-3-12", "2026-02-30", "2026-05-01"]),
             random.choice([None, " a,b ", '"', '""', "\\", 'x\\"', "a\r\nb\rc\n", "#"]),

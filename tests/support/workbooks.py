@@ -135,7 +135,8 @@ def naive_reports(entries):
             continue
         sheet = _naive_sheet(entry["content"])
         titles = sheet.pop(1, {})
-        files.append(listed | {"header": [titles.get(n) for n in range(max(titles, default=-1) + 1)]})
+        header = [titles.get(column) for column in range(max(titles, default=-1) + 1)]
+        files.append(listed | {"header": header})
         leftmost = {title: column for column, title in reversed(titles.items())}
         for number, found in sheet.items():
             cells = {raw: found.get(leftmost.get(title)) for raw, title in REPORT_TITLES.items()}

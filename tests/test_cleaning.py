@@ -154,7 +154,8 @@ def test_numbers_agree_with_python(spark, cells):
         )
         for cell in cells
     ]
-    assert cleaned(spark, [raw(qty=cell, kg=cell) for cell in cells], ["quantity", "kg"]) == expected
+    rows = [raw(qty=cell, kg=cell) for cell in cells]
+    assert cleaned(spark, rows, ["quantity", "kg"]) == expected
 
 
 def first_real_date(year, *month_days):

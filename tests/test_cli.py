@@ -69,7 +69,8 @@ def test_adopt_takes_over_labelled_snapshots_and_their_ledger(spark, outputs, tm
     folder = tmp_path / "old" / "fecha_corte=2026-03-11"
     folder.mkdir(parents=True)
     # As pandas stores it: the cut-off is a timestamp, and a column of nulls has no type.
-    pq.write_table(pa.table(labelled | {"FECHA CORTE": [datetime(2026, 3, 11)]}), folder / "a.parquet")
+    as_stored = pa.table(labelled | {"FECHA CORTE": [datetime(2026, 3, 11)]})
+    pq.write_table(as_stored, folder / "a.parquet")
     entries = tmp_path / "entries.csv"
     entries.write_text("estado,archivo_original\nPROCESADO,a.xlsx\n", encoding="utf-8-sig")
 

@@ -134,7 +134,8 @@ def test_restating_touches_only_recounted_dates(spark, outputs):
         "new date": [raw(updated="2026-03-13")],
     }
     assert maintenance.restate(warehouse, reports_of(spark, files)) == [MARCH_11]
-    assert rows_of(warehouse.read_fact(), "source_file") == [("count 2026-03-12.xlsx",), ("recount",)]
+    stored = rows_of(warehouse.read_fact(), "source_file")
+    assert stored == [("count 2026-03-12.xlsx",), ("recount",)]
     assert files_of_date(warehouse, MARCH_12) == untouched
 
 

@@ -26,7 +26,8 @@ each_table_set = pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "em
 @each_table_set
 def test_estimated_lots_are_close_to_the_true_counts(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    estimates = {tuple(row[:3]): row.lots for row in lots.approx_distinct_lots(spark, folder).collect()}
+    rows = lots.approx_distinct_lots(spark, folder).collect()
+    estimates = {tuple(row[:3]): row.lots for row in rows}
     exact = connect(folder).execute(statement("exact_distinct_lots")).fetchall()
     assert estimates == {row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in exact}
 
@@ -136,5 +137,5 @@ def test_hidden_iso_dates_are_recovered(spark, sample_dir):
 def test_every_ambiguous_row_is_resolved_once(spark, request, tables):
     folder = request.getfixturevalue(tables)
     resolved = models.resolve_ambiguous_dates(spark, folder)
-    decided = resolved.where(F.col("confidence").between(0.25, 1)).select("source_file", "sheet_row")
+    decided = resolved.where("confidence between 0.25 and 1").select("source_file", "sheet_row")
     assert_matches_statement(decided, connect(folder), "ambiguous_rows")

@@ -87,7 +87,7 @@ def test_validation_takes_one_pass_over_the_rows(spark, sample_dir, plan_of):
     assert plan_of(QUERIES["file_outcomes"](spark, sample_dir)).count("report_rows.parquet") == 1
 
 
-def test_input_with_enough_splits_is_cleaned_without_a_shuffle(spark, sample_dir, settings, plan_of):
+def test_input_with_many_splits_is_cleaned_without_a_shuffle(spark, sample_dir, settings, plan_of):
     settings({"spark.sql.files.maxPartitionBytes": "512"})
     assert "hashpartitioning" not in plan_of(QUERIES["clean_inventory"](spark, sample_dir))
 

@@ -77,7 +77,8 @@ def test_a_long_review_copy_reads_in_sheet_order_across_its_parts(spark, outputs
     outputs.review.write(fact.orderBy("snapshot_row_id"), "source_row_num")
 
     parts = sorted(stored_files(Path(outputs.review.path, "export_name=inventario_11-03-2026")))
-    tables = [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))) for part in parts]
+    texts = [part.read_bytes().decode() for part in parts]
+    tables = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
     assert len(tables) > 1
     assert all(table[0] == list(DISPLAY_LABELS.values()) for table in tables)
     lot_column = list(DISPLAY_LABELS).index("lote")
@@ -102,7 +103,8 @@ def test_history_survives_storage_as_snappy_date_folders(spark, odd_dir, outputs
     files = stored_files(outputs.warehouse.path(FACT_TABLE))
     folders = {f"fecha_corte={day}" for (day,) in rows_of(history, "fecha_corte")}
     assert {file.parent.name for file in files} == folders
-    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"SNAPPY"}
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+    assert codecs == {"SNAPPY"}
 
 
 @pytest.mark.parametrize(
@@ -130,5 +132,6 @@ def test_dimensions_follow_the_stored_history(spark, outputs, capacity):
     for names in (["gone"], ["b", None, "a", "B"]):
         warehouse.write_dates(fact_of(spark, [pallet(cliente=name) for name in names]))
         filled = refresh_dimensions(warehouse, capacity)
-    assert pq.read_table(warehouse.path("dim_cliente"))["cliente"].to_pylist() == ["B", "a", "b", None]
+    customers = pq.read_table(warehouse.path("dim_cliente"))["cliente"]
+    assert customers.to_pylist() == ["B", "a", "b", None]
     assert [table.dtypes for table in filled] == [table.dtypes for table in empty]

@@ -63,7 +63,8 @@ def test_shuffled_batches_and_a_replay(spark, odd_dir, tmp_path, job, table, kno
     Random(1).shuffle(rows)
     inputs = [read_input(spark, odd_dir, name) for name in known]
     deliveries = [rows[:5], rows[5::2], rows[6::2]]
-    result = deliver(spark, tmp_path, table, deliveries, lambda: job(spark, f"{tmp_path}/job", *inputs))
+    new_job = partial(job, spark, f"{tmp_path}/job", *inputs)
+    result = deliver(spark, tmp_path, table, deliveries, new_job)
     assert_matches_statement(result, connect(odd_dir), expected)
 
 
@@ -81,7 +82,8 @@ def test_only_a_later_saved_accepted_workbook_replaces_a_snapshot(spark, capacit
         [saved("rejected.xlsx", 23, qty="-1"), saved("~$a.xlsx", 23)],
     ]
     fact = deliver(spark, tmp_path, "inbox_workbooks", deliveries, new_job)
-    assert rows_of(fact, "fecha_corte", "source_file") == [(MARCH_11, "a.xlsx"), (MARCH_12, "y.xlsx")]
+    suppliers = rows_of(fact, "fecha_corte", "source_file")
+    assert suppliers == [(MARCH_11, "a.xlsx"), (MARCH_12, "y.xlsx")]
     outputs = new_job().outputs
     assert rows_of(outputs.warehouse.read_table("dim_cliente"), "cliente") == [("Acme",)]
     logged = [name for (name,) in rows_of(outputs.ledger.read(), "archivo_original")]

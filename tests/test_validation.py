@@ -56,7 +56,8 @@ def test_quarantine_splits_no_file(spark, tmp_path):
 def test_the_last_accepted_name_supplies_a_date(spark):
     files = dict.fromkeys(["a.xlsx", "Z.xlsx", "z.xlsx", "É.xlsx"], [raw()])
     outcomes = file_outcomes(reports_of(spark, files | {"ü.xlsx": [raw(qty="-1")]}))
-    assert rows_of(latest_file_per_date(outcomes), "source_file", "accepted_files") == [("É.xlsx", 4)]
+    chosen = latest_file_per_date(outcomes)
+    assert rows_of(chosen, "source_file", "accepted_files") == [("É.xlsx", 4)]
 
 
 def test_kept_rows_are_dated_numbered_and_keyed(spark):

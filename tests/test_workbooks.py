@@ -78,7 +78,8 @@ def test_implied_positions_in_a_strict_workbook():
 
 
 def test_cells_are_found_by_title_and_damage_stops_no_other_workbook(spark):
-    sheet = sheet_data({1: ["Lote", None, "Lote", "Nota"], 2: ["a", "x", "b"], 3: [None, "x"], 9: ["c"]})
+    header = ["Lote", None, "Lote", "Nota"]
+    sheet = sheet_data({1: header, 2: ["a", "x", "b"], 3: [None, "x"], 9: ["c"]})
     # The damage is made up for the test.
     contents = {
         "sound.xlsx": package(sheet),
@@ -137,7 +138,8 @@ def data_dir(request):
 def naively_staged(data_dir):
     """A connection whose staged reports are the inbox workbooks, as the naive reader sees them."""
     connection = connect(data_dir)
-    files, rows = naive_reports(pq.read_table(Path(data_dir, "inbox_workbooks.parquet")).to_pylist())
+    entries = pq.read_table(Path(data_dir, "inbox_workbooks.parquet"))
+    files, rows = naive_reports(entries.to_pylist())
     connection.from_arrow(arrow_table(REPORT_FILES, files)).create_view("report_files")
     connection.from_arrow(arrow_table(REPORT_ROWS, rows)).create_view("report_rows")
     return connection
