@@ -34,8 +34,8 @@ def _add(rows: DataFrame, *steps: _Step) -> DataFrame:
 
 
 @cache
-def _identifiers() -> _Step:
-    return [{name: strip(F.col(cell)) for name, cell in _IDENTIFIERS.items()}]
+def _identifiers(*names: str) -> _Step:
+    return [{name: strip(F.col(_IDENTIFIERS[name])) for name in names}]
 
 
 @cache
@@ -137,7 +137,7 @@ def with_product(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
 def with_clean_columns(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add every inventory column that comes from the row's own cells."""
     profiled = [step(profile) for step in (_lot_dates, _location, _warehouse, _product)]
-    return _add(rows, _identifiers(), _measures(), *profiled)
+    return _add(rows, _identifiers(*_IDENTIFIERS), _measures(), *profiled)
 
 
 def with_slot_key(located: DataFrame) -> DataFrame:
@@ -167,6 +167,15 @@ def kept_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.where(products.has_code(F.col("raw_code"))).join(files, "source_file")
 
 
+def listed_members(
+    rows: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
+    """The customers and products listed in `files`. Each combination of cells is cleaned once."""
+    kept = kept_rows(rows, lookup(files.select("source_file")))
+    cells = kept.select("raw_company", "raw_code", "raw_product").distinct()
+    return with_member_keys(_add(cells, _identifiers("cliente", "codigo"), _product(profile)))
+
+
 def clean_inventory(
     rows: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 ) -> DataFrame:

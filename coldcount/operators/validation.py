@@ -121,31 +121,34 @@ def fractional_cells(rows: DataFrame) -> DataFrame:
     return cells.where(numbers.is_fraction(F.col("value")) & (F.col("column_name") != _WEIGHT))
 
 
-def row_evidence(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """All that a file's rows say about it, in one aggregation that also works on a stream.
-
-    The cut-off is the date of the first readable update time. Rows without a product code can
-    date or block a file, but a fraction in such a row does no harm.
-    """
-    checked = _checked_numbers()
-    updated = month_first_date(F.col("raw_updated"), profile.extra_date_formats)
-    coded = has_code(F.col("raw_code"))
-    parsed = rows.withColumns({"updated": updated, "coded": coded, **checked})
+@cache
+def _evidence() -> list[Column]:
     dated_row = F.when(F.isnotnull("updated"), F.col("sheet_row"))
-    negatives = [F.count_if(F.col(name) < 0) for name in checked]
+    negatives = [F.count_if(F.col(name) < 0) for name in _checked_numbers()]
     fractions = [
         F.count_if(numbers.is_fraction(F.col(name)) & F.col("coded"))
-        for name in checked
+        for name in _checked_numbers()
         if name != _WEIGHT
     ]
-    return parsed.groupBy("source_file").agg(
+    return [
         F.min(dated_row).alias("dating_row"),
         F.min_by("updated", dated_row).alias("fecha_corte"),
         F.count("*").alias("rows_seen"),
         F.count_if("coded").alias("coded_rows"),
         sum(negatives).alias("negative_cells"),
         sum(fractions).alias("fractional_cells"),
-    )
+    ]
+
+
+def row_evidence(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """All that a file's rows say about it, in one aggregation that also works on a stream.
+
+    The cut-off is the date of the first readable update time. Rows without a product code can
+    date or block a file, but a fraction in such a row does no harm.
+    """
+    updated = month_first_date(F.col("raw_updated"), profile.extra_date_formats)
+    parsed = {"updated": updated, "coded": has_code(F.col("raw_code")), **_checked_numbers()}
+    return rows.withColumns(parsed).groupBy("source_file").agg(*_evidence())
 
 
 def cutoff_dates(reports: Reports, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -154,33 +157,29 @@ def cutoff_dates(reports: Reports, profile: SiteProfile = DEFAULT_PROFILE) -> Da
     return dated.select("source_file", "dating_row", "fecha_corte", "coded_rows")
 
 
+@cache
+def _first_reason() -> Column:
+    return (
+        F.when(F.isnotnull("read_error"), "UNREADABLE")
+        .when(F.size(_missing_titles()) > 0, "MISSING_COLUMNS")
+        .when(F.isnull("fecha_corte"), "NO_DATE")
+        .when(F.col("negative_cells") > 0, "NEGATIVE")
+        .when(F.col("fractional_cells") > 0, "FRACTION")
+        .when(F.col("coded_rows") == 0, "NO_CODES")
+        .otherwise("OK")
+    )
+
+
 def decide(files: DataFrame, evidence: DataFrame) -> DataFrame:
     """Add to `files` their `row_evidence`, `missing_titles`, `reason` and `estado`."""
     reason = F.col("reason")
+    state = F.when(reason == "OK", LOADED).when(reason == "NEGATIVE", BLOCKED).otherwise(FAILED)
+    trusted_date = F.when(~reason.isin("UNREADABLE", "MISSING_COLUMNS"), F.col("fecha_corte"))
     return (
         files.join(evidence, "source_file", "left")
         .fillna(0, _COUNTS)
-        .withColumn("missing_titles", _missing_titles())
-        .withColumn(
-            "reason",
-            F.when(F.isnotnull("read_error"), "UNREADABLE")
-            .when(F.size("missing_titles") > 0, "MISSING_COLUMNS")
-            .when(F.isnull("fecha_corte"), "NO_DATE")
-            .when(F.col("negative_cells") > 0, "NEGATIVE")
-            .when(F.col("fractional_cells") > 0, "FRACTION")
-            .when(F.col("coded_rows") == 0, "NO_CODES")
-            .otherwise("OK"),
-        )
-        .withColumns(
-            {
-                "estado": F.when(reason == "OK", LOADED)
-                .when(reason == "NEGATIVE", BLOCKED)
-                .otherwise(FAILED),
-                "fecha_corte": F.when(
-                    ~reason.isin("UNREADABLE", "MISSING_COLUMNS"), F.col("fecha_corte")
-                ),
-            }
-        )
+        .withColumns({"missing_titles": _missing_titles(), "reason": _first_reason()})
+        .withColumns({"estado": state, "fecha_corte": trusted_date})
     )
 
 

@@ -134,7 +134,7 @@ def adopt_history(outputs: Outputs, fact: DataFrame, ledger: DataFrame) -> None:
     """Store snapshots and ledger entries that were made elsewhere, for loads to continue from."""
     run_together(
         fact.sparkSession,
-        lambda: outputs.warehouse.write_dates(fact),
+        lambda: outputs.warehouse.import_history(fact),
         lambda: outputs.ledger.append(ledger, run="adopted"),
     )
 

@@ -46,7 +46,7 @@ def recode_chambers(warehouse: Warehouse, capacity: DataFrame) -> DataFrame:
     identity = ["fecha_corte", "snapshot_row_id"]
     changes = checkpoint(recoded.where(F.isnotnull("old_camara")).select(*identity, "old_camara"))
     affected = on_dates_of(changes)
-    warehouse.write_dates(recoded.where(affected))
+    warehouse.write_dates(recoded.where(affected).drop("old_camara"))
     return warehouse.read_fact().where(affected).join(broadcast_if_small(changes), identity)
 
 
@@ -57,14 +57,16 @@ def store_lot_sketches(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     return read_table(warehouse.spark, path, sketches.schema)
 
 
-def merge_dimensions(warehouse: Warehouse, history: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Update the stored customers and products for `incoming` rows, which replace their dates.
+def merge_dimensions(
+    warehouse: Warehouse, history: DataFrame, incoming: DataFrame, dates: list[date]
+) -> DataFrame:
+    """Update the stored customers and products for the `incoming` ones, which replace `dates`.
 
     `history` is the fact before that replacement. The tables end up as a full rebuild would leave
     them, usually without reading the history. Returns every member with its `change`.
     """
-    incoming = checkpoint(incoming.select("fecha_corte", *CUSTOMERS.columns, *PRODUCTS.columns))
-    is_replaced = on_dates_of(incoming)
+    incoming = checkpoint(incoming.select(*CUSTOMERS.columns, *PRODUCTS.columns))
+    is_replaced = F.col("fecha_corte").isin(dates)
 
     def merge(dimension: MemberDimension) -> DataFrame:
         stored = warehouse.read_table(dimension.table)

@@ -8,6 +8,7 @@ from coldcount.operators.snapshots import fact_snapshots
 from coldcount.operators.validation import accepted, file_outcomes
 from coldcount.plans import staging
 from coldcount.scratch import new_folder
+from coldcount.session import spread
 from coldcount.sources.review import ReviewCopies
 from coldcount.sources.tables import read_reports, read_rows
 
@@ -16,25 +17,25 @@ _ROW = ("source_file", "sheet_row")
 
 def parse_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's quantity and weight as read, and as boxes and tonnes."""
-    rows = cleaning.with_measures(read_rows(spark, data_dir))
+    rows = cleaning.with_measures(spread(read_rows(spark, data_dir)))
     return rows.select(*_ROW, "quantity", "kg", "cantidad_cajas", "toneladas")
 
 
 def parse_lot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's expiry and manufacture dates, read day first."""
-    rows = cleaning.with_lot_dates(read_rows(spark, data_dir))
+    rows = cleaning.with_lot_dates(spread(read_rows(spark, data_dir)))
     return rows.select(*_ROW, *cleaning.LOT_DATES)
 
 
 def parse_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's chamber, rack, level, position and slot key."""
-    rows = cleaning.with_slot_key(cleaning.with_location(read_rows(spark, data_dir)))
+    rows = cleaning.with_slot_key(cleaning.with_location(spread(read_rows(spark, data_dir))))
     return rows.select(*_ROW, "camara", *cleaning.COORDINATES, "ubicacion_key")
 
 
 def classify_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's warehouse, stock state, own or external group and kind of location."""
-    located = cleaning.with_location(cleaning.with_warehouse(read_rows(spark, data_dir)))
+    located = cleaning.with_location(cleaning.with_warehouse(spread(read_rows(spark, data_dir))))
     rows = cleaning.with_placement(located)
     return rows.select(*_ROW, "almacen", "estado_producto", "almacen_grupo", "tipo_ubicacion")
 

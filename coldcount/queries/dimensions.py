@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from coldcount.analytics import aliases
 from coldcount.operators import dimensions
 from coldcount.operators.attempts import with_ledger_status
-from coldcount.operators.cleaning import with_member_keys
+from coldcount.operators.calendar import list_dates
+from coldcount.operators.cleaning import listed_members
 from coldcount.operators.dimensions import CUSTOMERS, PRODUCTS, MemberDimension
-from coldcount.operators.validation import Reports
+from coldcount.operators.snapshots import latest_file_per_date
+from coldcount.operators.validation import Reports, file_outcomes
 from coldcount.plans import maintenance
-from coldcount.plans.staging import current_inventory
-from coldcount.scratch import new_folder
+from coldcount.scratch import checkpoint, new_folder
 from coldcount.session import run_together
 from coldcount.sources.tables import read_capacity, read_history, read_input, read_reports
 from coldcount.sources.warehouse import Warehouse
@@ -65,8 +66,9 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     files, rows = read_reports(spark, data_dir)
     pending = with_ledger_status(files, read_input(spark, data_dir, "load_ledger")).where("pending")
-    incoming = with_member_keys(current_inventory(Reports(pending, rows)))
-    return maintenance.merge_dimensions(warehouse, history, incoming)
+    chosen = checkpoint(latest_file_per_date(file_outcomes(Reports(pending, rows))))
+    incoming = listed_members(rows, chosen)
+    return maintenance.merge_dimensions(warehouse, history, incoming, list_dates(chosen))
 
 
 def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def _continue_history(spark: SparkSession, data_dir: str) -> Outputs:
 
 def _stored_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.write_dates(read_history(spark, data_dir))
+    warehouse.import_history(read_history(spark, data_dir))
     return warehouse
 
 
@@ -168,14 +168,16 @@ def recode_chambers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as one folder per date, and catalogue the folders from what they hold."""
+    folder = F.split_part(F.input_file_name(), F.lit("/"), F.lit(-2))
     catalogue = snapshot_catalogue(
-        _stored_history(spark, data_dir).read_fact(),
+        _stored_history(spark, data_dir).read_fact().withColumn("folder", folder),
+        F.min("folder").alias("folder"),
         F.count_distinct("lote").alias("lots"),
         F.min("snapshot_row_id").alias("smallest_id"),
         F.max("snapshot_row_id").alias("largest_id"),
     )
     return catalogue.select(
-        F.concat(F.lit("fecha_corte="), F.col("fecha_corte").cast("string")).alias("folder"),
+        "folder",
         "fecha_corte",
         "source_file",
         "fact_rows",

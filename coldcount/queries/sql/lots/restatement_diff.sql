@@ -25,9 +25,11 @@ SELECT
     coalesce(n.fecha_corte, o.fecha_corte) AS fecha_corte,
     coalesce(n.producto_key, o.producto_key) AS producto_key,
     coalesce(n.lote, o.lote) AS lote,
-    CASE WHEN o.pallets IS NULL THEN 'ADDED' WHEN n.pallets IS NULL THEN 'REMOVED' ELSE 'CHANGED'
+    CASE
+        WHEN o.pallets IS NULL THEN 'ADDED'
+        WHEN n.pallets IS NULL THEN 'REMOVED'
+        ELSE 'CHANGED'
     END AS change,
-        AS change,
     (coalesce(n.pallets, 0) - coalesce(o.pallets, 0))::BIGINT AS pallets_change,
     (coalesce(n.boxes, 0) - coalesce(o.boxes, 0))::BIGINT AS cajas_change,
     (coalesce(n.tonnes, 0) - coalesce(o.tonnes, 0))::DOUBLE AS toneladas_change

@@ -36,9 +36,12 @@ class Warehouse:
         return parquet.read_table(self.spark, self.path(FACT_TABLE), FACT)
 
     def write_dates(self, fact: DataFrame) -> None:
-        """Store finished fact rows, replacing each date that they have. Large dates are split."""
-        by_date = fact.select(FACT.names).hint("rebalance", "fecha_corte")
-        parquet.replace_partitions(by_date, self.path(FACT_TABLE), "fecha_corte")
+        """Replace each date that `fact` has. Every task writes a file for each of its dates."""
+        parquet.replace_partitions(fact, self.path(FACT_TABLE), "fecha_corte")
+
+    def import_history(self, fact: DataFrame) -> None:
+        """`write_dates` for rows in any layout: they are grouped by date, and large dates split."""
+        self.write_dates(fact.select(FACT.names).hint("rebalance", "fecha_corte"))
 
     def replace_snapshots(self, snapshots: DataFrame, files: DataFrame) -> list[date]:
         """Store the `fact_snapshots` of `files`, each replacing its date, and return the dates.
@@ -57,7 +60,7 @@ class Warehouse:
             if count > 1:
                 raise SnapshotError(f"{count} snapshots are dated {day}, among them {example}.")
         if per_date:
-            parquet.replace_partitions(snapshots, self.path(FACT_TABLE), "fecha_corte")
+            self.write_dates(snapshots)
         return sorted(row.fecha_corte for row in per_date)
 
     def read_table(self, table: str) -> DataFrame:

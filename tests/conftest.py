@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from coldcount.operators.lookups import BROADCAST_SETTING
 from coldcount.plans.load import Outputs
 from coldcount.schemas import CAPACITY
 from coldcount.session import build_session
@@ -73,9 +72,3 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-@pytest.fixture
-def without_broadcasts(settings):
-    """Makes joins behave as they do when no lookup table is small enough to broadcast."""
-    settings({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})

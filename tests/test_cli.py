@@ -87,7 +87,7 @@ def test_query_shows_its_first_rows(spark, odd_dir, capsys):
 @pytest.fixture(scope="module")
 def stored(spark, odd_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-    warehouse.write_dates(read_history(spark, odd_dir))
+    warehouse.import_history(read_history(spark, odd_dir))
     refresh_dimensions(warehouse, read_capacity(spark, odd_dir))
     return warehouse
 

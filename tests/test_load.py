@@ -126,7 +126,7 @@ def test_the_later_run_wins_until_a_forced_run_restores_name_order(outputs, capa
 
 def test_restating_touches_only_recounted_dates(spark, outputs):
     warehouse = outputs.warehouse
-    warehouse.write_dates(fact_of(spark, [pallet(), pallet(), pallet(MARCH_12)]))
+    warehouse.import_history(fact_of(spark, [pallet(), pallet(), pallet(MARCH_12)]))
     untouched = files_of_date(warehouse, MARCH_12)
     files = {
         "recount": [raw()],
@@ -142,7 +142,7 @@ def test_restating_touches_only_recounted_dates(spark, outputs):
 def test_recoding_rewrites_only_affected_dates_and_only_once(spark, outputs, capacity):
     warehouse, bare = outputs.warehouse, {"ubicacion_key": None, "tipo_ubicacion": "SIN_UBICACION"}
     pallets = [pallet(camara="04", **bare), pallet(camara="4", **bare), pallet(MARCH_12)]
-    warehouse.write_dates(fact_of(spark, pallets))
+    warehouse.import_history(fact_of(spark, pallets))
     untouched = files_of_date(warehouse, MARCH_12)
 
     assert rows_of(maintenance.recode_chambers(warehouse, capacity), "old_camara") == [("04",)]
@@ -156,20 +156,20 @@ def test_merging_dimensions_equals_rebuilding_them(spark, outputs, capacity):
     warehouse = outputs.warehouse
     earlier = [pallet(cliente="gone"), pallet(cliente=None), pallet(MARCH_12, cliente=None)]
     history, incoming = fact_of(spark, earlier), fact_of(spark, [pallet(cliente="")])
-    warehouse.write_dates(history)
+    warehouse.import_history(history)
     maintenance.refresh_dimensions(warehouse, capacity)
 
-    changes = maintenance.merge_dimensions(warehouse, history, incoming)
+    changes = maintenance.merge_dimensions(warehouse, history, incoming, [MARCH_11])
     assert rows_of(changes.where("dimension = 'dim_cliente'"), "member_name", "change") == [
         ("", "ADDED"),
         ("gone", "REMOVED"),
         (None, "KEPT"),
     ]
-    again = maintenance.merge_dimensions(warehouse, history, incoming)
+    again = maintenance.merge_dimensions(warehouse, history, incoming, [MARCH_11])
     assert set(rows_of(again, "change")) == {("KEPT",)}
 
     merged = list(map(rows_of, warehouse.read_dimensions()))
-    warehouse.write_dates(incoming)
+    warehouse.import_history(incoming)
     assert list(map(rows_of, maintenance.refresh_dimensions(warehouse, capacity))) == merged
 
 

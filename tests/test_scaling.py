@@ -76,7 +76,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_report_reads_only_its_dates_and_columns(spark, outputs, plan_of):
-    outputs.warehouse.write_dates(fact_of(spark, [pallet(), pallet(MARCH_12)]))
+    outputs.warehouse.import_history(fact_of(spark, [pallet(), pallet(MARCH_12)]))
     report = stock_by(outputs.warehouse.read_fact(), "producto")
     plan = plan_of(report.where(F.col("fecha_corte") == MARCH_12))
     assert re.search(r"PartitionFilters: .*= 2026-03-12", plan)

@@ -1,7 +1,10 @@
 """Every query whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from coldcount.operators.lookups import BROADCAST_SETTING
 from coldcount.queries.catalogue import QUERIES
 from coldcount.queries.statements import has_statement
 from tests.support.compare import assert_matches_statement, connect
@@ -9,18 +12,50 @@ from tests.support.compare import assert_matches_statement, connect
 each_query = pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
 
 
+def compare_selected(request, spark, folder):
+    """The outcome of each comparison that a selected test will ask the calling fixture for.
+
+    They run side by side, because queries this small leave most cores idle.
+    """
+
+    def compare(name):
+        return len(assert_matches_statement(QUERIES[name](spark, folder), connect(folder), name))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return compare_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    """Joins behave here as they do when no lookup table is small enough to broadcast."""
+    session = spark.newSession()
+    for setting in (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+        session.conf.set(setting, "-1")
+    return compare_selected(request, session, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return compare_selected(request, spark, empty_dir)
+
+
 @each_query
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_statement(QUERIES[name](spark, sample_dir), connect(sample_dir), name)
+def test_sample_tables(on_sample_tables, name):
+    assert on_sample_tables[name].result() > 0
 
 
 @each_query
-@pytest.mark.usefixtures("without_broadcasts")
-def test_odd_rows_with_shuffled_joins(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert assert_matches_statement(result, connect(odd_dir), name), "no odd row reaches this query"
+def test_odd_rows_with_shuffled_joins(on_odd_rows, name):
+    assert on_odd_rows[name].result() > 0
 
 
 @each_query
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(QUERIES[name](spark, empty_dir), connect(empty_dir), name)
+def test_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].exception() is None

@@ -98,7 +98,7 @@ def test_a_review_copy_replaces_only_its_own_date(spark, outputs):
 
 def test_history_survives_storage_as_snappy_date_folders(spark, odd_dir, outputs):
     history = read_history(spark, odd_dir)
-    outputs.warehouse.write_dates(history)
+    outputs.warehouse.import_history(history)
     assert rows_of(outputs.warehouse.read_fact()) == rows_of(history)
     files = stored_files(outputs.warehouse.path(FACT_TABLE))
     folders = {f"fecha_corte={day}" for (day,) in rows_of(history, "fecha_corte")}
@@ -130,7 +130,7 @@ def test_dimensions_follow_the_stored_history(spark, outputs, capacity):
     assert [table.count() for table in empty] == [0, 0, 0, 14]
 
     for names in (["gone"], ["b", None, "a", "B"]):
-        warehouse.write_dates(fact_of(spark, [pallet(cliente=name) for name in names]))
+        warehouse.import_history(fact_of(spark, [pallet(cliente=name) for name in names]))
         filled = refresh_dimensions(warehouse, capacity)
     customers = pq.read_table(warehouse.path("dim_cliente"))["cliente"]
     assert customers.to_pylist() == ["B", "a", "b", None]
