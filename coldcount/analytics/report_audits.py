@@ -12,10 +12,10 @@ from coldcount.functions.text import strip
 from coldcount.operators import cleaning
 from coldcount.operators.lookups import broadcast_if_small, lookup
 from coldcount.operators.validation import Reports, accepted
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import INVENTORY, RAW_CELLS
 from coldcount.scratch import checkpoint
 from coldcount.session import spread
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 
 def _unless_blank(cell: Column) -> Column:

@@ -7,8 +7,8 @@ from coldcount.functions.locations import is_own_stock
 from coldcount.functions.measures import total
 from coldcount.operators.calendar import newest_date, on_every_date
 from coldcount.operators.lookups import broadcast_if_small, lookup
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 
 def capacity_totals(capacity: DataFrame) -> DataFrame:

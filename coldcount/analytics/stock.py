@@ -71,6 +71,8 @@ def stock_cube(fact: DataFrame) -> DataFrame:
     A plain cube with a distinct count would shuffle every customer's stock sixteen times over.
     Here a customer's few cells meet in one task first, and are expanded and merged right there.
     """
+    # Stating the count keeps Spark from merging partitions by their size before they expand.
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_COLUMNS) - 1)))
     in_subset = {
         name: F.when(F.bit_get("subset", F.lit(bit)) == 1, F.col(name))
@@ -78,7 +80,7 @@ def stock_cube(fact: DataFrame) -> DataFrame:
     }
     return (
         stock_by(fact, *CUBE_COLUMNS, "cliente_key")
-        .repartition("fecha_corte", "cliente_key")
+        .repartition(tasks, "fecha_corte", "cliente_key")
         .withColumn("subset", subsets)
         .withColumns(in_subset)
         .transform(stock_by, *CUBE_COLUMNS, "cliente_key")

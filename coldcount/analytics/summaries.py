@@ -10,7 +10,7 @@ from coldcount.functions.dates import year_month
 from coldcount.functions.locations import IN_SLOT, is_own_stock
 from coldcount.functions.measures import total
 from coldcount.operators.lookups import lookup
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 # 2^14 registers: 8 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14

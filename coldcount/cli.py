@@ -13,11 +13,11 @@ from coldcount.plans.load import Outputs, adopt_history, run_load
 from coldcount.plans.maintenance import refresh_dimensions
 from coldcount.plans.reports import REPORTS
 from coldcount.plans.staging import write_findings
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.queries.catalogue import QUERIES
 from coldcount.schemas import CAPACITY
 from coldcount.scratch import checkpoint
 from coldcount.session import build_session
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources.inbox import Inbox, StagedReports, WorkbookFolder
 from coldcount.sources.labelled_history import read_labelled_history
 from coldcount.sources.ledger import Ledger

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldcount.functions.numbers import number
 from coldcount.functions.text import first_keyword, first_match, strip, zero_pad
-from coldcount.profile import SiteProfile
+from coldcount.site_profile import SiteProfile
 
 CHAMBER = "CÁMARA"
 RECEIVING_AREA = "RECEPCIÓN"

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coldcount.functions.text import first_keyword, squeeze, strip
-from coldcount.profile import SiteProfile
+from coldcount.site_profile import SiteProfile
 
 OTHER_FAMILY = "OTROS"
 

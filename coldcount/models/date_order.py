@@ -19,9 +19,9 @@ from coldcount.functions.measures import total
 from coldcount.functions.text import strip
 from coldcount.operators.cleaning import LOT_DATES, with_lot_dates
 from coldcount.operators.lookups import lookup
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
 from coldcount.session import run_together
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 DAY_FIRST, MONTH_FIRST, _EITHER = "DAY_FIRST", "MONTH_FIRST", "EITHER"
 _EXPIRY, _MADE = LOT_DATES

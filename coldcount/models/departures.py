@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from coldcount.analytics.lots import LOT, has_lot
 from coldcount.functions.measures import total
 from coldcount.operators.calendar import snapshot_dates
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 _TRAINING = {"regParam": 0.01, "maxIter": 30, "tol": 1e-4}
 

@@ -13,8 +13,8 @@ from coldcount.functions.products import OTHER_FAMILY
 from coldcount.functions.text import strip, without_accents
 from coldcount.operators.cleaning import product_texts
 from coldcount.operators.lookups import broadcast_if_small
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 _WINDOW = 5
 # Added to each family's texts, so that one with few examples can't claim all their words.

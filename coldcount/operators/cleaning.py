@@ -16,9 +16,9 @@ from coldcount.functions import locations, numbers, products
 from coldcount.functions.dates import day_first_date
 from coldcount.functions.text import strip
 from coldcount.operators.lookups import lookup
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import INVENTORY
 from coldcount.session import spread
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 COORDINATES = ["rack", "nivel", "posicion"]
 LOT_DATES = {"fecha_caducidad": "raw_expiry", "fecha_fabricacion": "raw_made"}

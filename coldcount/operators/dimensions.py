@@ -10,9 +10,9 @@ from coldcount.functions.dates import date_key, year_month
 from coldcount.operators.calendar import snapshot_dates
 from coldcount.operators.cleaning import COORDINATES, with_slot_key
 from coldcount.operators.lookups import lookup
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
 from coldcount.session import run_together
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 DESCRIPTION = ["producto", "presentacion", "tipo_produccion"]
 _CHAMBER_FLAGS = ["camara_orden", "es_operativa", "es_estructural"]

@@ -12,10 +12,10 @@ from coldcount.operators.calendar import snapshot_dates
 from coldcount.operators.lookups import broadcast_if_small
 from coldcount.operators.numbering import number_rows
 from coldcount.operators.validation import accepted
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import FACT, INVENTORY
 from coldcount.scratch import checkpoint
 from coldcount.session import spread
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 _MIN_BLOCK_BITS, _MAX_BLOCK_BITS = 10, 21
 _BLOCKS_PER_CORE = 16

@@ -15,8 +15,8 @@ from coldcount.functions.locations import coordinates
 from coldcount.functions.products import has_code
 from coldcount.operators.lookups import lookup
 from coldcount.operators.numbering import number_rows
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import REPORT_ROWS, REPORT_TITLES
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 LOADED = "PROCESADO"
 BLOCKED = "ERROR_NEGATIVOS"

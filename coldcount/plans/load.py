@@ -19,9 +19,9 @@ from coldcount.operators.attempts import ledger_entries, with_ledger_status
 from coldcount.operators.dimensions import build_dimensions
 from coldcount.operators.snapshots import fact_snapshots, latest_file_per_date
 from coldcount.operators.validation import Reports, accepted, file_outcomes
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
 from coldcount.session import run_together
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources.inbox import Inbox, StagedReports
 from coldcount.sources.ledger import Ledger
 from coldcount.sources.review import ReviewCopies
@@ -131,7 +131,10 @@ def _write_derived_tables(
 
 
 def adopt_history(outputs: Outputs, fact: DataFrame, ledger: DataFrame) -> None:
-    """Store snapshots and ledger entries that were made elsewhere, for loads to continue from."""
+    """Store snapshots and ledger entries that were made elsewhere, for loads to continue from.
+
+    This can be repeated after a failure, as a ledger adopts entries only once.
+    """
     run_together(
         fact.sparkSession,
         lambda: outputs.warehouse.import_history(fact),

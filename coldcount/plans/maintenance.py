@@ -14,9 +14,9 @@ from coldcount.operators.dimensions import CUSTOMERS, PRODUCTS, Dimensions, Memb
 from coldcount.operators.lookups import broadcast_if_small
 from coldcount.operators.snapshots import fact_snapshots, recounts
 from coldcount.operators.validation import Reports, file_outcomes
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
 from coldcount.session import run_together
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources.parquet import read_table, replace_partitions
 from coldcount.sources.warehouse import Warehouse
 
@@ -32,7 +32,10 @@ def refresh_dimensions(
 def restate(
     warehouse: Warehouse, reports: Reports, profile: SiteProfile = DEFAULT_PROFILE
 ) -> list[date]:
-    """Replace the published dates that `reports` recount, add no others, and return those dates."""
+    """Replace the published dates that `reports` recount, add no others, and return those dates.
+
+    Only the fact changes; follow this with `refresh_dimensions`.
+    """
     chosen = checkpoint(recounts(file_outcomes(reports, profile), warehouse.read_fact()))
     return warehouse.replace_snapshots(fact_snapshots(reports.rows, chosen, profile), chosen)
 
@@ -40,7 +43,9 @@ def restate(
 def recode_chambers(warehouse: Warehouse, capacity: DataFrame) -> DataFrame:
     """Rewrite the dates that hold pallets under a bare chamber number, and no others.
 
-    Returns the changed rows as they are stored now, each with its `old_camara`.
+    Returns the changed rows as they are stored now, each with its `old_camara`. Unlike a load, this
+    has no report to fall back on: if it is killed while folders are swapped, a date's rows may be
+    left in Spark's staging folder, to be moved into place by hand.
     """
     recoded = recode_bare_chambers(warehouse.read_fact(), capacity)
     identity = ["fecha_corte", "snapshot_row_id"]
@@ -53,7 +58,8 @@ def recode_chambers(warehouse: Warehouse, capacity: DataFrame) -> DataFrame:
 def store_lot_sketches(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Replace the lot sketches of the dates in `snapshots`, and return all stored sketches."""
     sketches, path = lot_sketches(snapshots), warehouse.path("lot_sketches")
-    replace_partitions(sketches.repartition("fecha_corte"), path, "fecha_corte")
+    writers = warehouse.spark.sparkContext.defaultParallelism
+    replace_partitions(sketches.repartition(writers, "fecha_corte"), path, "fecha_corte")
     return read_table(warehouse.spark, path, sketches.schema)
 
 
@@ -77,9 +83,8 @@ def merge_dimensions(
         members = changes.where(F.col("change") != "REMOVED").drop("change")
         warehouse.write_table(dimension.table, dimension.in_order(members))
         labels = {dimension.key: "member_key", dimension.attributes[0]: "member_name"}
-        return changes.select(F.lit(dimension.table).alias("dimension"), "*").withColumnsRenamed(
-            labels
-        )
+        named = changes.select(F.lit(dimension.table).alias("dimension"), "*")
+        return named.withColumnsRenamed(labels)
 
     products, customers = run_together(
         warehouse.spark, partial(merge, PRODUCTS), partial(merge, CUSTOMERS)

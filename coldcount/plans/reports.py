@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from coldcount.analytics import aliases, lots, slots, stock, summaries
 from coldcount.models import trend, weights
 from coldcount.operators import dimensions
-from coldcount.profile import SiteProfile
+from coldcount.site_profile import SiteProfile
 from coldcount.sources.warehouse import Warehouse
 
 Report = Callable[[Warehouse, SiteProfile], DataFrame]

@@ -10,8 +10,8 @@ from coldcount.operators.cleaning import clean_inventory, with_member_keys
 from coldcount.operators.corrections import apply_saved_rows
 from coldcount.operators.snapshots import latest_file_per_date, recounts
 from coldcount.operators.validation import Reports, file_outcomes
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.scratch import checkpoint
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources import csv_files
 from coldcount.sources.parquet import write_table
 from coldcount.sources.review import ReviewCopies

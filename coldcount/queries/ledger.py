@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from coldcount.analytics import ledger_audits
 from coldcount.operators import attempts
 from coldcount.operators.validation import file_outcomes
-from coldcount.profile import DEFAULT_PROFILE
 from coldcount.scratch import checkpoint, new_folder
+from coldcount.site_profile import DEFAULT_PROFILE
 from coldcount.sources.inbox import StagedReports
 from coldcount.sources.ledger import Ledger, parse_ledger_files
 from coldcount.sources.tables import read_history, read_input, read_reports

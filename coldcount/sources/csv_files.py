@@ -4,7 +4,7 @@ Spark's CSV source applies one layout to all files by position and rewrites line
 quotes. Here each file's content is split with built-in expressions instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ FORMAT = {
     "maxRecordsPerFile": "100000",
 }
 
+# A field is an optional quoted part, then anything up to a comma or a line end. The quantifiers
+# are possessive so that a long field can't overflow the matcher's stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 
@@ -51,15 +53,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def parse_contents(files: DataFrame, titles: Mapping[str, str]) -> DataFrame:
+def parse_contents(files: DataFrame, titles: Sequence[str]) -> DataFrame:
     """One row per record of each file's UTF-8 `content`, with the file's other columns.
 
-    `titles` maps the text columns to add to their header titles. A title that a file lacks and an
-    empty field both give ''.
+    Each of `titles` becomes a text column. A title that a file lacks and an empty field give ''.
     """
     carried = [name for name in files.columns if name != "content"]
     header = F.transform(_fields(F.get("records", 0)), _unquote)
-    places = {name: F.array_position("header", title).cast("int") for name, title in titles.items()}
+    places = {name: F.array_position("header", name).cast("int") for name in titles}
     data = F.slice("records", 2, F.size("records"))
     return (
         files.withColumn("records", _records())

@@ -22,10 +22,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The base names of what a glob pattern matches."""
-    store, location = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in store.globStatus(location) or ()]
+def hides_accented_names(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` is local while the JVM has an ASCII locale, and so can't list such names."""
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    return encoding in ("ANSI_X3.4-1968", "US-ASCII") and qualified(spark, folder)[:5] == "file:"
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in `folder`, including those that Spark's readers pass over."""
+    store, location = _resolve(spark, folder)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.listStatus(location))
+    # One call for the whole listing, rather than several for each entry.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:

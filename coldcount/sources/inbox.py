@@ -1,25 +1,24 @@
 """The places where a load finds its reports."""
 
-import logging
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldcount.operators.lookups import broadcast_if_small
 from coldcount.operators.validation import Reports
-from coldcount.profile import SiteProfile
+from coldcount.site_profile import SiteProfile
 from coldcount.sources import filesystem
 from coldcount.sources.tables import batch_bytes
 from coldcount.sources.workbooks import discover, workbook_reports
 
-_log = logging.getLogger(__name__)
-
 # Without the recursive look-up, a subfolder like `year=2025` would be taken for a partition.
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_UNSEEN = "the file is empty, or must be renamed: no `:`, and no leading `_` or `.`"
 
 
 class Inbox(Protocol):
@@ -68,27 +67,32 @@ class WorkbookFolder:
     """Workbooks in a folder.
 
     Up to `max_pruned` pending files are picked out of the listing, so that no other is opened. A
-    larger backlog scans the folder and drops the loaded files before decoding. Spark doesn't see
-    empty files, or names that start with `_` or `.`; the latter are reported in the log.
+    larger backlog scans the folder and drops the loaded files before decoding. A file that
+    Spark can't open, for being empty or for its name, counts as unreadable.
     """
 
     spark: SparkSession
     path: str
     max_pruned: int = 10_000
 
+    def __post_init__(self) -> None:
+        if filesystem.hides_accented_names(self.spark, self.path):
+            raise RuntimeError("Start Spark in a UTF-8 locale, or accented file names are missed.")
+
     def _as_entries(self, files: DataFrame) -> DataFrame:
         folder = filesystem.qualified(self.spark, self.path).rstrip("/") + "/"
         # Taken from the metadata column, so that filters on it apply before any file is opened.
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return files.select(
+        entries = files.select(
             F.substr(path, F.lit(len(folder) + 1)).alias("file_path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
             "content",
         )
+        return entries.where(~F.col("file_path").contains(":"))
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The folder as `file_path`, `modified_at` and `content`, listed once."""
+        """The files that Spark can open, as `file_path`, `modified_at` and `content`."""
         reader = self.spark.read.format("binaryFile").options(**_FOLDER_OPTIONS)
         return self._as_entries(reader.load(filesystem.literal(self.path)))
 
@@ -101,14 +105,15 @@ class WorkbookFolder:
         return self._as_entries(reader.load(filesystem.literal(self.path)))
 
     def names(self) -> DataFrame:
-        hidden = f"{filesystem.literal(self.path)}/[_.]{_FOLDER_OPTIONS['pathGlobFilter']}"
-        for name in filesystem.matching_names(self.spark, hidden):
-            _log.warning("%s is hidden from Spark and can't be loaded until it is renamed", name)
-        return discover(self.entries).select("source_file")
+        listing = pa.array(filesystem.entry_names(self.spark, self.path), pa.string())
+        return discover(self.spark.createDataFrame(pa.table({"file_path": listing})))
 
     def open(self, names: DataFrame, profile: SiteProfile) -> Reports:
         wanted = [row.source_file for row in names.take(self.max_pruned + 1)]
-        if len(wanted) > self.max_pruned:
-            return WorkbookTable(self.entries).open(names, profile)
-        workbooks = discover(self.entries).where(F.col("source_file").isin(wanted))
-        return workbook_reports(workbooks, profile)
+        entries = self.entries
+        if len(wanted) <= self.max_pruned:
+            entries = entries.where(F.col("file_path").isin(wanted))
+        decoded = WorkbookTable(entries).open(names, profile)
+        unseen = names.join(decoded.files, "source_file", "left_anti")
+        failed = unseen.withColumn("read_error", F.lit(_UNSEEN))
+        return Reports(decoded.files.unionByName(failed, allowMissingColumns=True), decoded.rows)

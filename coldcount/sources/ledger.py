@@ -11,7 +11,7 @@ from coldcount.sources import csv_files, filesystem
 
 def parse_ledger_files(files: DataFrame) -> DataFrame:
     """The entries in each file's `content` as the seven ledger columns, whatever its layout."""
-    return csv_files.parse_contents(files, {name: name for name in LEDGER.names})
+    return csv_files.parse_contents(files, LEDGER.names)
 
 
 @dataclass(frozen=True)

@@ -16,10 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from coldcount.operators.numbering import running_totals
 from coldcount.operators.snapshots import load_order
 from coldcount.operators.validation import Reports
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import REPORT_FILES, REPORT_ROWS, REPORT_TITLES, TEXT, schema
 from coldcount.scratch import checkpoint
 from coldcount.session import spread
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources import xlsx
 
 _HEADER_ROW = 1

@@ -1,6 +1,7 @@
 """The cells of a workbook's first tab as text (ECMA-376). Runs inside the ingest job's tasks."""
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -16,6 +17,7 @@ from xml.etree.ElementTree import Element
 DECODE_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -29,6 +31,7 @@ DECODE_ERRORS = (
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_MAX_ROWS, _MAX_COLUMNS = 2**32, 2**14
 _DAY_SECONDS = 86_400
 # The 1900 system counts a 29 February 1900, which never was, as day 60.
 _FALSE_LEAP_DAY = 60
@@ -131,4 +134,6 @@ def first_tab(content: bytes, null_tokens: frozenset[str]) -> Iterator[tuple[int
                 column = _column_index(address) if address else column + 1
                 if text and text not in null_tokens:
                     cells[column] = text
+            if not 0 < number < _MAX_ROWS or max(cells, default=0) >= _MAX_COLUMNS:
+                raise ValueError(f"row {number} has cells outside the sheet")
             yield number, cells

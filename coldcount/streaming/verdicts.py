@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coldcount.operators.validation import Reports, decide, file_outcomes, row_evidence
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import DATE, LONG, REPORT_ROWS, TEXT, schema
 from coldcount.scratch import checkpoint
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources.parquet import empty_table
 from coldcount.streaming.job import StreamJob, UpsertTable, hash_bucket
 

@@ -12,9 +12,9 @@ from coldcount.operators.snapshots import fact_snapshots, load_order
 from coldcount.operators.validation import accepted, file_outcomes
 from coldcount.plans.load import Outputs
 from coldcount.plans.maintenance import refresh_dimensions
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import DATE, LOCAL_TIME, TEXT, schema
 from coldcount.scratch import checkpoint
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources.workbooks import discover, workbook_reports
 from coldcount.streaming.job import StreamJob, UpsertTable
 
@@ -64,7 +64,9 @@ class WorkbookLoad(StreamJob):
         snapshots = fact_snapshots(reports.rows, chosen, self.profile)
         if self.outputs.warehouse.replace_snapshots(snapshots, chosen):
             refresh_dimensions(self.outputs.warehouse, self.capacity, self.profile)
-        self.outputs.ledger.append(ledger_entries(outcomes, datetime.now()), f"batch-{batch_id}")
+        entries = ledger_entries(outcomes, datetime.now())
+        without_review_copy = entries.withColumn("archivo_excel_salida", F.lit(""))
+        self.outputs.ledger.append(without_review_copy, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
         return self.outputs.warehouse.read_fact()

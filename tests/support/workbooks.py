@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from coldcount.profile import DEFAULT_PROFILE
 from coldcount.schemas import RAW_CELLS, REPORT_TITLES
+from coldcount.site_profile import DEFAULT_PROFILE
 from tests.support.rows import HEADER
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

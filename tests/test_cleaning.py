@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from coldcount.functions.text import WHITE_SPACE
 from coldcount.operators.cleaning import with_clean_columns, with_placement
-from coldcount.profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.schemas import REPORT_ROWS
+from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from tests.support.rows import frame, numbered, raw
 
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)

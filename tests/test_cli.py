@@ -11,8 +11,9 @@ import pytest
 from coldcount.cli import main
 from coldcount.plans.maintenance import refresh_dimensions
 from coldcount.plans.reports import REPORTS
-from coldcount.profile import DEFAULT_PROFILE
+from coldcount.queries.catalogue import QUERIES
 from coldcount.schemas import DISPLAY_LABELS, FACT
+from coldcount.site_profile import DEFAULT_PROFILE
 from coldcount.sources.tables import read_capacity, read_history
 from coldcount.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_statement, connect, rows_of
@@ -58,6 +59,7 @@ def test_load_check_correct_and_report(spark, inbox, outputs, tmp_path, capsys):
 
 
 def test_watch_catches_up_with_a_folder(inbox, outputs, tmp_path):
+    (inbox / "at 08:30.xlsx").write_bytes(workbook([raw()]))
     run("watch", inbox, tmp_path / "site", *CAPACITY)
     fact = rows_of(outputs.warehouse.read_fact(), "fecha_corte", "source_file")
     assert fact == [(MARCH_11, "conteo #1 100%.xlsx")] * 2
@@ -84,6 +86,11 @@ def test_query_shows_its_first_rows(spark, odd_dir, capsys):
     assert "CÁMARA 118" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    guide = (EXAMPLES.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []
+
+
 @pytest.fixture(scope="module")
 def stored(spark, odd_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))

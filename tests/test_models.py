@@ -12,9 +12,9 @@ from coldcount.models.departures import predict_departures
 from coldcount.models.families import predict_family, suggest_product_family, train_family_model
 from coldcount.models.trend import stock_trend_forecast
 from coldcount.operators.cleaning import product_texts
-from coldcount.profile import DEFAULT_PROFILE
 from coldcount.queries import lots, models
 from coldcount.queries.statements import statement
+from coldcount.site_profile import DEFAULT_PROFILE
 from coldcount.sources.tables import read_history, read_rows
 from tests.support.compare import assert_matches_statement, assert_same_rows, connect, rows_of
 from tests.support.rows import MARCH_11, fact_of, pallet, raw, reports_of

@@ -1,14 +1,16 @@
 """Decoding workbooks, from a table and from a folder."""
 
+from contextlib import suppress
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from coldcount.profile import DEFAULT_PROFILE
+from coldcount.operators.validation import file_outcomes
 from coldcount.queries import inbox, loads, streams
 from coldcount.schemas import INBOX, REPORT_FILES, REPORT_ROWS
-from coldcount.scratch import checkpoint
+from coldcount.site_profile import DEFAULT_PROFILE
 from coldcount.sources import xlsx
 from coldcount.sources.inbox import WorkbookFolder
 from coldcount.sources.workbooks import discover, workbook_reports
@@ -77,6 +79,24 @@ def test_implied_positions_in_a_strict_workbook():
     assert decoded(content) == {7: {26: "1", 27: "2"}, 8: {0: "3"}}
 
 
+def damaged(content, random):
+    changed = bytearray(content)
+    for _ in range(random.randint(1, 4)):
+        changed[random.randrange(len(changed))] = random.choice(b'\x00\x0c\x0e09Az"<>/- ')
+    return bytes(changed)
+
+
+def test_random_damage_raises_only_decode_errors():
+    # The damage is made up for the test: it hits the archive, or the XML inside a sound archive.
+    cells = ["text", Cell('t="s"', "<v>1</v>"), Cell(f's="{DATE_STYLE}"', "<v>46092.5</v>")]
+    sheet, random = sheet_data({1: cells, 2: cells}), Random(5)
+    for _ in range(1500):
+        inside = package(damaged(sheet.encode(), random).decode(), SHARED)
+        for content in (inside, damaged(package(sheet, SHARED), random)):
+            with suppress(*xlsx.DECODE_ERRORS):
+                decoded(content)
+
+
 def test_cells_are_found_by_title_and_damage_stops_no_other_workbook(spark):
     header = ["Lote", None, "Lote", "Nota"]
     sheet = sheet_data({1: header, 2: ["a", "x", "b"], 3: [None, "x"], 9: ["c"]})
@@ -86,6 +106,8 @@ def test_cells_are_found_by_title_and_damage_stops_no_other_workbook(spark):
         "blank.xlsx": package(""),
         "broken late.xlsx": package(sheet + "<row>"),
         "bad string.xlsx": package(sheet + sheet_data({10: [Cell('t="s"', "<v>5</v>")]})),
+        "far row.xlsx": package(sheet + sheet_data({10**20: ["d"]})),
+        "far column.xlsx": package('<row r="1"><c r="ZZZZZZZZ1"><v>1</v></c></row>'),
         "empty.xlsx": b"",
     }
     entries = [{"file_path": name, "content": content} for name, content in contents.items()]
@@ -118,15 +140,35 @@ def test_a_folder_opens_only_the_wanted_files(spark, tmp_path):
     for name in ("wanted.xlsx", "other.xlsx"):
         (tmp_path / name).write_bytes(workbook([raw()]))
     folder = WorkbookFolder(spark, str(tmp_path))
-    wanted = checkpoint(folder.names().where("source_file = 'wanted.xlsx'"))
+    wanted = folder.names().where("source_file = 'wanted.xlsx'")
+    assert folder.entries.count() == 2
     (tmp_path / "other.xlsx").unlink()
     assert rows_of(folder.open(wanted, DEFAULT_PROFILE).files, "source_file") == [("wanted.xlsx",)]
 
 
-def test_names_that_spark_hides_are_reported(spark, tmp_path, caplog):
-    (tmp_path / "_stock.xlsx").write_bytes(workbook([raw()]))
-    assert WorkbookFolder(spark, str(tmp_path)).names().isEmpty()
-    assert "_stock.xlsx" in caplog.text
+def test_files_that_spark_cannot_open_count_as_unreadable(spark, tmp_path):
+    folder = WorkbookFolder(spark, str(tmp_path))
+    assert folder.names().isEmpty()
+    (tmp_path / "empty.xlsx").touch()
+    for name in ("_stock.xlsx", "at 08:30.xlsx", "sound.xlsx"):
+        (tmp_path / name).write_bytes(workbook([raw()]))
+    outcomes = file_outcomes(folder.open(folder.names(), DEFAULT_PROFILE))
+    assert rows_of(outcomes, "source_file", "reason") == [
+        ("_stock.xlsx", "UNREADABLE"),
+        ("at 08:30.xlsx", "UNREADABLE"),
+        ("empty.xlsx", "UNREADABLE"),
+        ("sound.xlsx", "OK"),
+    ]
+
+
+def test_a_locale_that_would_hide_accented_names_is_refused(spark, tmp_path):
+    system = spark._jvm.java.lang.System
+    usual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="UTF-8 locale"):
+            WorkbookFolder(spark, str(tmp_path))
+    finally:
+        system.setProperty("sun.jnu.encoding", usual)
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
