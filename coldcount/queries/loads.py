@@ -18,6 +18,7 @@ from coldcount.sources.inbox import StagedReports, WorkbookTable
 from coldcount.sources.tables import read_capacity, read_history, read_input, read_reports
 from coldcount.sources.warehouse import Warehouse
 
+# Two runs, and a last one that sees every report.
 _ARRIVAL_RUNS = (datetime(2026, 4, 1), datetime(2026, 6, 1), datetime.max)
 
 

@@ -12,7 +12,7 @@ readable AS (
     SELECT source_file, sheet_row, ['raw_qty', 'raw_kg'][column_order], value IS NOT NULL
     FROM {{number_cells}}
 ),
-judged AS (
+classified AS (
     SELECT
         *,
         regexp_full_match(coalesce(cell, ''), '[\s\v\x85\pZ]*') AS is_blank,
@@ -26,5 +26,5 @@ SELECT
     count(*) FILTER (ok) AS readable,
     count(*) FILTER (NOT ok AND NOT is_blank) AS unreadable,
     first(cell ORDER BY times DESC, cell) FILTER (NOT ok AND NOT is_blank) AS commonest_unreadable
-FROM judged
+FROM classified
 GROUP BY ALL

@@ -1,7 +1,7 @@
 """The places where a load finds its reports."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from coldcount.sources.workbooks import discover, workbook_reports
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _UNSEEN = "the file is empty, or must be renamed: no `:`, and no leading `_` or `.`"
+_MAX_FILTER_NAMES = 1_000
 
 
 class Inbox(Protocol):
@@ -31,8 +32,18 @@ class Inbox(Protocol):
         """The reports with the given names."""
 
 
-def _named(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    return table.join(wanted, "source_file", "left_semi")
+def _only(names: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps a table's rows of the named files.
+
+    A day's few names become a literal filter, so that the scan skips the files and row groups of
+    loaded reports. A longer backlog is joined instead.
+    """
+    first = [row.source_file for row in names.take(_MAX_FILTER_NAMES + 1)]
+    if len(first) <= _MAX_FILTER_NAMES:
+        is_named = F.col("source_file").isin(first)
+        return lambda table: table.where(is_named)
+    backlog = broadcast_if_small(names)
+    return lambda table: table.join(backlog, "source_file", "left_semi")
 
 
 @dataclass
@@ -45,8 +56,7 @@ class StagedReports:
         return self.reports.files.select("source_file")
 
     def open(self, names: DataFrame, profile: SiteProfile) -> Reports:
-        wanted = broadcast_if_small(names)
-        return Reports(_named(self.reports.files, wanted), _named(self.reports.rows, wanted))
+        return Reports(*map(_only(names), self.reports))
 
 
 @dataclass
@@ -59,21 +69,18 @@ class WorkbookTable:
         return discover(self.entries).select("source_file")
 
     def open(self, names: DataFrame, profile: SiteProfile) -> Reports:
-        return workbook_reports(_named(discover(self.entries), broadcast_if_small(names)), profile)
+        return workbook_reports(discover(self.entries).transform(_only(names)), profile)
 
 
 @dataclass
 class WorkbookFolder:
     """Workbooks in a folder.
 
-    Up to `max_pruned` pending files are picked out of the listing, so that no other is opened. A
-    larger backlog scans the folder and drops the loaded files before decoding. A file that
-    Spark can't open, for being empty or for its name, counts as unreadable.
+    A file that Spark can't open, for being empty or for its name, counts as unreadable.
     """
 
     spark: SparkSession
     path: str
-    max_pruned: int = 10_000
 
     def __post_init__(self) -> None:
         if filesystem.hides_accented_names(self.spark, self.path):
@@ -90,7 +97,6 @@ class WorkbookFolder:
         )
         return entries.where(~F.col("file_path").contains(":"))
 
-    @cached_property
     def entries(self) -> DataFrame:
         """The files that Spark can open, as `file_path`, `modified_at` and `content`."""
         reader = self.spark.read.format("binaryFile").options(**_FOLDER_OPTIONS)
@@ -109,11 +115,7 @@ class WorkbookFolder:
         return discover(self.spark.createDataFrame(pa.table({"file_path": listing})))
 
     def open(self, names: DataFrame, profile: SiteProfile) -> Reports:
-        wanted = [row.source_file for row in names.take(self.max_pruned + 1)]
-        entries = self.entries
-        if len(wanted) <= self.max_pruned:
-            entries = entries.where(F.col("file_path").isin(wanted))
-        decoded = WorkbookTable(entries).open(names, profile)
+        decoded = WorkbookTable(self.entries()).open(names, profile)
         unseen = names.join(decoded.files, "source_file", "left_anti")
         failed = unseen.withColumn("read_error", F.lit(_UNSEEN))
         return Reports(decoded.files.unionByName(failed, allowMissingColumns=True), decoded.rows)

@@ -26,7 +26,7 @@ _VERDICTS = schema(
 
 @dataclass
 class LiveVerdicts(StreamJob):
-    """Judges the known `files` from a stream of their raw rows, by the batch load's own rules.
+    """Validates the known `files` from a stream of their raw rows, by the batch load's own rules.
 
     Spark's state is one small row per file, so a late row can still redate or block it.
     """

@@ -53,8 +53,8 @@ class WorkbookLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         reports = workbook_reports(batch, self.profile)
-        judged = file_outcomes(reports, self.profile).join(batch.drop("content"), "source_file")
-        outcomes = checkpoint(judged)
+        verdicts = file_outcomes(reports, self.profile).join(batch.drop("content"), "source_file")
+        outcomes = checkpoint(verdicts)
         if outcomes.isEmpty():
             return
         self._suppliers.merge(

@@ -88,6 +88,12 @@ def test_a_run_stopped_at_any_point_is_repaired_by_the_next(outputs, capacity, u
     assert everything(outputs) == everything(undisturbed[0])
 
 
+def test_a_long_backlog_loads_the_same(outputs, capacity, undisturbed, monkeypatch):
+    monkeypatch.setattr("coldcount.sources.inbox._MAX_FILTER_NAMES", 2)
+    load(outputs, capacity, MIXED_INBOX)
+    assert everything(outputs) == everything(undisturbed[0])
+
+
 def test_an_empty_inbox_writes_nothing(outputs, capacity, tmp_path):
     assert load(outputs, capacity, {}) == LoadSummary(processed=0, errors=0, skipped=0)
     assert not any(tmp_path.iterdir())

@@ -15,6 +15,9 @@ from coldcount.operators.lookups import BROADCAST_SETTING, lookup
 from coldcount.operators.numbering import running_totals
 from coldcount.queries.catalogue import QUERIES
 from coldcount.scratch import new_folder, shared_folder
+from coldcount.site_profile import DEFAULT_PROFILE
+from coldcount.sources.inbox import StagedReports
+from coldcount.sources.tables import read_reports
 from tests.support.compare import assert_matches_statement, connect
 from tests.support.rows import MARCH_12, fact_of, pallet
 
@@ -83,6 +86,12 @@ def test_a_report_reads_only_its_dates_and_columns(spark, outputs, plan_of):
     assert "struct<cantidad_cajas:bigint,toneladas:double,producto:string,pallets:bigint>" in plan
 
 
+def test_a_load_skips_the_rows_of_loaded_reports_in_the_scan(spark, odd_dir, plan_of):
+    inbox = StagedReports(read_reports(spark, odd_dir))
+    pending = inbox.open(inbox.names().where("source_file = 'b.xlsx'"), DEFAULT_PROFILE)
+    assert "EqualTo(source_file,b.xlsx)" in plan_of(pending.rows)
+
+
 def test_validation_takes_one_pass_over_the_rows(spark, sample_dir, plan_of):
     assert plan_of(QUERIES["file_outcomes"](spark, sample_dir)).count("report_rows.parquet") == 1
 

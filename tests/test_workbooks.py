@@ -123,26 +123,26 @@ def test_cells_are_found_by_title_and_damage_stops_no_other_workbook(spark):
     assert files.count() == len(contents)
 
 
-@pytest.mark.parametrize("max_pruned", [0, 100])
-def test_a_folder_reads_like_the_table(spark, odd_dir, tmp_path, max_pruned):
+@pytest.mark.parametrize("filter_names", [0, 100])
+def test_a_folder_reads_like_the_table(spark, odd_dir, tmp_path, monkeypatch, filter_names):
+    monkeypatch.setattr("coldcount.sources.inbox._MAX_FILTER_NAMES", filter_names)
     root = tmp_path / "in [box]"
     for entry in pq.read_table(Path(odd_dir, "inbox_workbooks.parquet")).to_pylist():
         path = root / entry["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(entry["content"])
-    folder = WorkbookFolder(spark, str(root), max_pruned)
+    folder = WorkbookFolder(spark, str(root))
     assert rows_of(folder.names()) == rows_of(inbox.discover_files(spark, odd_dir), "source_file")
     opened = folder.open(folder.names(), DEFAULT_PROFILE)
     assert rows_of(opened.rows) == rows_of(inbox.ingest_workbooks(spark, odd_dir))
 
 
-def test_a_folder_opens_only_the_wanted_files(spark, tmp_path):
-    for name in ("wanted.xlsx", "other.xlsx"):
-        (tmp_path / name).write_bytes(workbook([raw()]))
+def test_a_folder_opens_only_the_wanted_files(spark, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "50000"})
+    (tmp_path / "wanted.xlsx").write_bytes(workbook([raw()]))
+    (tmp_path / "too long to open.xlsx").write_bytes(bytes(60_000))
     folder = WorkbookFolder(spark, str(tmp_path))
     wanted = folder.names().where("source_file = 'wanted.xlsx'")
-    assert folder.entries.count() == 2
-    (tmp_path / "other.xlsx").unlink()
     assert rows_of(folder.open(wanted, DEFAULT_PROFILE).files, "source_file") == [("wanted.xlsx",)]
 
 
