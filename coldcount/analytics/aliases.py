@@ -29,6 +29,7 @@ def _spelling_tokens(customers: DataFrame, min_length: int) -> DataFrame:
 
     A long enough form also yields itself with a wildcard put over each character and into each
     gap. Two forms meet in such a pattern if one replacement, insertion or deletion parts them.
+    Tokens travel as digests, so what is shuffled grows only linearly with a name's length.
     """
     plain = F.regexp_replace(without_accents(F.col("cliente_key")), "[^A-Z0-9]", "")
     forms = customers.select("cliente_key", plain.alias("token")).where(F.col("token") != "")
@@ -38,7 +39,7 @@ def _spelling_tokens(customers: DataFrame, min_length: int) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("token") + 1)))
         .select("cliente_key", F.explode(F.array(*patterns)))
     )
-    return forms.union(near)
+    return forms.union(near).withColumn("token", F.unhex(F.sha2("token", 256)))
 
 
 def customer_name_clusters(fact: DataFrame, min_length: int = 10) -> DataFrame:

@@ -1,9 +1,9 @@
 """From raw cells to the typed inventory columns and their keys.
 
-Steps only add columns, so whatever a caller doesn't select is never computed or read. A step is a
-list of layers, each using the columns of those before it, so that a value which several
-expressions need is computed once per row. Building them takes many calls into the JVM, which is
-why they are kept for reuse.
+Steps only add columns, helper ones included; whatever a caller doesn't select is never computed or
+read. A step is a list of layers, each using the columns of those before it, so that a value which
+several expressions need is computed once per row. Building them takes many calls into the JVM,
+which is why they are kept for reuse.
 """
 
 from functools import cache

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.operators.lookups import lookup
-from coldcount.scratch import checkpoint
+from coldcount.scratch import checkpoint, new_folder
+
+_LINKS = "node string, parent string"
 
 
 def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,8 +36,14 @@ def _root(parents: dict[str, str], node: str) -> str:
     return node
 
 
-def _shortcut(links: DataFrame) -> DataFrame:
-    return checkpoint(links.distinct().mapInArrow(_shortcut_batches, "node string, parent string"))
+def _shortcut(links: DataFrame, path: str) -> DataFrame:
+    """Shorten the chains that a task can see, and store the result at `path`.
+
+    A checkpoint would carry Spark's size estimate along, which every join multiplies. After a dozen
+    passes that number has millions of digits and planning stalls. A table has its true size.
+    """
+    links.distinct().mapInArrow(_shortcut_batches, _LINKS).write.mode("overwrite").parquet(path)
+    return links.sparkSession.read.schema(_LINKS).parquet(path)
 
 
 def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
@@ -43,7 +51,10 @@ def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its parent to that parent's own lowest parent."""
+    """Move each link from its parent to that parent's own lowest parent.
+
+    The result is checkpointed, so the table that `links` came from may then be overwritten.
+    """
     moved = links.join(_lowest_parents(links, "parent"), "parent", "left")
     return checkpoint(moved.select("node", F.coalesce("lowest", "parent").alias("parent")))
 
@@ -76,9 +87,10 @@ def group_by_shared_token(nodes: DataFrame, tokens: DataFrame, key: str) -> Data
         .drop("last")
     )
     holders = tokens.join(lookup(shared), "token").select(F.col(key).alias("node"), "parent")
-    links = _shortcut(holders.where(F.col("parent") < F.col("node")))
+    path = new_folder(nodes.sparkSession, "links")
+    links = _shortcut(holders.where(F.col("parent") < F.col("node")), path)
     while not _is_settled(links):
-        links = _shortcut(_small_star(_large_star(links)))
+        links = _shortcut(_small_star(_large_star(links)), path)
     return (
         nodes.join(links.withColumnRenamed("node", key), key, "left")
         .withColumn("group_key", F.coalesce("parent", key))

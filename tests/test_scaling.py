@@ -40,7 +40,7 @@ def test_running_totals_cross_range_boundaries(spark, settings):
     assert len(ordered) == 1000
 
 
-def test_components_join_long_chains_and_hubs_across_batches(spark, settings):
+def test_components_join_long_chains_and_hubs_across_batches(spark, settings, plan_of):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     names = [f"n{number:03}" for number in range(400)]
     Random(3).shuffle(names)
@@ -52,7 +52,9 @@ def test_components_join_long_chains_and_hubs_across_batches(spark, settings):
     nodes = spark.createDataFrame([(name,) for name in names], "name string")
     tokens = spark.createDataFrame(held, "name string, token string")
     expected = [(name, min(group)) for group in (chain, rising, hub, alone) for name in group]
-    assert sorted(group_by_shared_token(nodes, tokens, "name").collect()) == sorted(expected)
+    groups = group_by_shared_token(nodes, tokens, "name")
+    assert not re.search(r"E\+\d{3,} B", plan_of(groups, "cost")), "size estimates compound"
+    assert sorted(groups.collect()) == sorted(expected)
 
 
 def test_the_sample_is_the_same_with_finer_id_ranges(spark, odd_dir, monkeypatch):
