@@ -5,45 +5,54 @@ in MapReduce and Beyond" (2014), whose number of passes grows with the logarithm
 length. A link is a row `(node, parent)` with `parent < node`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.operators.lookups import lookup
-from coldcount.scratch import checkpoint, new_folder
+from coldcount.scratch import checkpoint, working_folder
+from coldcount.sources.parquet import write_table
 
-_LINKS = "node string, parent string"
+_LINKS_PER_TASK = 500_000
 
 
 def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each Arrow batch, point every node at the smallest one it is connected to."""
+    """Within each bounded run of links, point every node at the smallest one it is connected to."""
+    parents: dict = {}
     for batch in batches:
-        parents: dict[str, str] = {}
         for link in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
             low, high = sorted(_root(parents, end) for end in link)
             if low != high:
                 parents[high] = low
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], batch.schema)
+        if len(parents) >= _LINKS_PER_TASK:
+            yield _stars(parents, batch.schema)
+            parents = {}
+    if parents:
+        yield _stars(parents, batch.schema)
 
 
-def _root(parents: dict[str, str], node: str) -> str:
+def _stars(parents: dict, schema: pa.Schema) -> pa.RecordBatch:
+    nodes = list(parents)
+    return pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema)
+
+
+def _root(parents: dict, node: Hashable) -> Hashable:
     while node in parents:
         parents[node] = parents.get(parents[node], parents[node])
         node = parents[node]
     return node
 
 
-def _shortcut(links: DataFrame, path: str) -> DataFrame:
+def _shortcut(links: DataFrame, path: str, tasks: int) -> DataFrame:
     """Shorten the chains that a task can see, and store the result at `path`.
 
     A checkpoint would carry Spark's size estimate along, which every join multiplies. After a dozen
     passes that number has millions of digits and planning stalls. A table has its true size.
     """
-    links.distinct().mapInArrow(_shortcut_batches, _LINKS).write.mode("overwrite").parquet(path)
-    return links.sparkSession.read.schema(_LINKS).parquet(path)
+    shorter = links.distinct().coalesce(tasks).mapInArrow(_shortcut_batches, links.schema)
+    return write_table(shorter, path)
 
 
 def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
@@ -74,6 +83,17 @@ def _is_settled(links: DataFrame) -> bool:
     return uses.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
 
 
+def connected_roots(links: DataFrame) -> DataFrame:
+    """Link each node straight to the smallest one of its component, which itself gets no row."""
+    with working_folder(links.sparkSession, "links") as folder:
+        links = write_table(links, f"{folder}/given")
+        tasks = links.count() // _LINKS_PER_TASK + 1
+        links = _shortcut(links, f"{folder}/current", tasks)
+        while not _is_settled(links):
+            links = _shortcut(_small_star(_large_star(links)), f"{folder}/current", tasks)
+        return checkpoint(links)
+
+
 def group_by_shared_token(nodes: DataFrame, tokens: DataFrame, key: str) -> DataFrame:
     """Add `group_key` to `nodes`: the smallest `key` reachable through shared tokens.
 
@@ -87,10 +107,7 @@ def group_by_shared_token(nodes: DataFrame, tokens: DataFrame, key: str) -> Data
         .drop("last")
     )
     holders = tokens.join(lookup(shared), "token").select(F.col(key).alias("node"), "parent")
-    path = new_folder(nodes.sparkSession, "links")
-    links = _shortcut(holders.where(F.col("parent") < F.col("node")), path)
-    while not _is_settled(links):
-        links = _shortcut(_small_star(_large_star(links)), path)
+    links = connected_roots(holders.where(F.col("parent") < F.col("node")))
     return (
         nodes.join(links.withColumnRenamed("node", key), key, "left")
         .withColumn("group_key", F.coalesce("parent", key))

@@ -1,6 +1,6 @@
 """Joining many rows to a per-key table whose size is known only once it has been computed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,14 +11,27 @@ _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _WORD = 8
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    word = F.lit(_WORD).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return word + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, T.ArrayType):
+        items = F.aggregate(value, word, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return word + F.zeroifnull(items)
+    if isinstance(kind, T.AtomicType):
+        return word
+    raise TypeError(f"Can't measure a column of type {kind.simpleString()}.")
+
+
 def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.lit(_WORD * (len(table.columns) + 1)).cast("long")
-    for column in table.schema:
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(column.name))
-        elif not isinstance(column.dataType, T.AtomicType):
-            raise TypeError(f"Can't measure the nested column {column.name}.")
-    return table.select(F.sum(row_bytes)).first()[0] or 0
+    return table.select(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor as one table."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -27,7 +40,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     Within `spark.coldcount.broadcastBytes` it is broadcast and the other side isn't shuffled.
     Beyond that the join is a sort-merge, whose hot keys adaptive execution splits.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_limit(stored.sparkSession)
     return F.broadcast(stored) if _measured_bytes(stored) <= limit else stored.hint("merge")
 
 

@@ -1,12 +1,16 @@
 """Working storage that outlives any one executor."""
 
+import contextlib
 import functools
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldcount.sources import filesystem
+
 _SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
 
@@ -39,3 +43,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+def stage(frame: DataFrame, label: str) -> DataFrame:
+    """Compute `frame` once into a Parquet table in the shared folder, kept until Spark exits.
+
+    Unlike a checkpoint it is compressed, its size is known, and readers can skip columns.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, label)
+    frame.write.parquet(path)
+    filesystem.remove_at_exit(spark, path)
+    return spark.read.schema(frame.schema).parquet(filesystem.literal(path))
+
+
+@contextlib.contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder below the shared one, removed when the block ends."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        filesystem.remove(spark, path)

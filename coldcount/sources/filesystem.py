@@ -45,6 +45,18 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"Could not publish {draft} as {target}.")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a working folder that this run made."""
+    store, location = _resolve(spark, own_folder)
+    store.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a working folder that this run made deleted when the application ends."""
+    store, location = _resolve(spark, own_folder)
+    store.deleteOnExit(location)
+
+
 def literal(path: str) -> str:
     """`path` with its glob characters escaped, since Spark's readers take paths as patterns."""
     return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
