@@ -82,11 +82,16 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(combined)
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one item for each distinct value, and how many items have that value."""
+    order = np.argsort(values)
+    firsts = np.flatnonzero(changes(values[order]))
+    return order[firsts], np.diff(firsts, append=len(values))
+
+
 def distinct_per_owner(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """The index of one item for each distinct pair of hash and owner, in no useful order."""
-    pairs = hashes + owners * _ODD
-    order = np.argsort(pairs)
-    return order[changes(pairs[order])]
+    return tally(hashes + owners)[0]
 
 
 class SortedTable:
