@@ -9,10 +9,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldcount.llm import bpe, decontamination, sharding, simhash
+from coldcount.llm import (
+    bpe,
+    decontamination,
+    html_extraction,
+    lattice,
+    line_dedup,
+    lm_scoring,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from coldcount.sources.filesystem import literal
 
 BPE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 SHARDS = 8
 
 
@@ -26,9 +38,9 @@ def statement(name: str) -> str:
     return Path(__file__).with_name("sql").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _fold() -> Column:
-    """One of five folds, fixed by the document's id."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5
+def _in_fold(fold: int) -> Column:
+    """Whether a document is in this one of five folds, which its id fixes. Null ids are in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,3 +98,38 @@ def shard_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, by models that one fold of the corpus is held out from."""
+    pieces = lattice.read_pieces(bpe.tokenizer_file(PIECE_FILE))
+    return lm_scoring.score_documents(read_corpus(spark, sf_dir), pieces, held_out=_in_fold(1))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each web page's main text, its length, and the container path that it came from."""
+    extracted = html_extraction.extract_main_text(read_corpus(spark, sf_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "path")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the counts behind the base rules, whether it is kept, and its perplexity."""
+    return quality.judge_quality(read_corpus(spark, sf_dir)).select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept", "perplexity", "lower", "upper"
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without the labels of one fold."""
+    docs, held_out = read_corpus(spark, sf_dir), _in_fold(0)
+    model = toxicity.fit_toxicity(docs, read_corpus(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the lines that match an earlier one, and which those were."""
+    remaining = line_dedup.remove_repeated_lines(read_corpus(spark, sf_dir))
+    return remaining.withColumn("n_removed", F.size("removed_lines").cast("long"))
