@@ -39,7 +39,22 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
-_NOTICES = ("This work is licensed under the {}", "Licensed under {}", "Released under the {}")
+_NOTICES = (
+    *(f"This {it} is licensed under the {{}}" for it in ("work", "file", "project", "software")),
+    "Licensed under {}",
+    "Released under the {}",
+)
+
+# The titles by which the full texts of the long licences are known.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+}
 
 # The licences' own grants and standard headers.
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms
@@ -99,10 +114,10 @@ _TEXTS = {
 
 
 def common_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and a wording of it: its text, its short notices and its SPDX tag."""
+    """Pairs of a licence and a wording of it: its text, title, short notices and SPDX tag."""
     notices = [(id_, n.format(name)) for id_ in _NAMES for name in _NAMES[id_] for n in _NOTICES]
     tags = [(id_, f"SPDX-License-Identifier: {id_}") for id_ in _NAMES]
-    return [*_TEXTS.items(), *notices, *tags]
+    return [*_TEXTS.items(), *_TITLES.items(), *notices, *tags]
 
 
 def read_templates(folder: str) -> list[tuple[str, str]]:
