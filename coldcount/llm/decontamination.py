@@ -195,9 +195,10 @@ def find_contamination(
     where the share `containment` of its three-word shingles stand in place: at 1, word for word.
 
     Returns a row per input row, null and repeated ids included: `doc_id`, `text_hash`, `n_words`,
-    `spans` (from word `start` up to `end`) covering the occurrences, their `n_hit` words, the sorted
-    distinct `item_ids` as strings, and `contaminated`: whether some and at least `min_hit_share` of
-    the words are hit. An item without words has no window. One with a null id hits but isn't listed.
+    `spans` (from word `start` up to `end`) covering the occurrences, their `n_hit` words, the
+    distinct `item_ids` sorted as strings, and `contaminated`: whether some, and at least
+    `min_hit_share`, of the words are hit. An item without words has no window. One with a null id
+    hits but isn't listed.
     """
     if window_words < 1 or not 0 < containment <= 1:
         raise ValueError("window_words must be positive and containment within (0, 1].")

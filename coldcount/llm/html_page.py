@@ -140,7 +140,7 @@ class Page(HTMLParser):
         return [e for e in self._elements if e.tag in _CONTAINERS and e.prose and not e.dropped]
 
     def best_path(self) -> str | None:
-        """The path of the container with the best score, the innermost on a tie, if any has prose."""
+        """The path of the best-scoring container, the innermost on a tie, if any has prose."""
         best = max(reversed(self._containers()), key=_Element.score, default=None)
         return best.path if best and best.prose > 0 else None
 

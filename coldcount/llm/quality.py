@@ -1,11 +1,13 @@
 """Rejecting documents whose perplexity is too high or too low for their language.
 
-Each language gets a modified Kneser-Ney model, counted over all its documents. Its tokens are the
-words that most of those documents use; any other word stands for its shape. So the model judges
-how a text is put together rather than what it is about, and can't memorise the corpus that it
-scores. Scrambled text surprises it, while lists, shouting and templates are too easy to predict.
+Each language's documents, with copies counted once, are split into two halves, and each half gives
+a modified Kneser-Ney model. A document is scored by the other half's, which has never seen it.
+Tokens are the words that most documents use; any other word stands for its shape. So a model judges
+how a text is put together rather than what it is about. Scrambled text surprises it, while lists
+and shouting are too easy to predict.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays, documents
+from coldcount.llm.copies import are_copies, find_floods, ticket
 from coldcount.llm.kneser_ney import FIRST_TOKEN, NGrams, estimate
 from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, Words, byte_class, from_texts, share
 from coldcount.llm.weights import Reading, sum_weights
@@ -37,8 +40,9 @@ _LEAST_SPREAD = 0.15
 
 
 class LanguageModels(NamedTuple):
-    """Each language's vocabulary and n-gram weights."""
+    """Each language's vocabulary and n-gram weights, and the copies that weren't counted again."""
 
+    floods: Broadcast
     vocabulary: Broadcast
     grams: NGrams
     weights: DataFrame
@@ -62,24 +66,34 @@ def _tokens(words: Words, keys: np.ndarray, vocabulary: arrays.SortedTable) -> n
     return FIRST_TOKEN + np.where(ranks > 0, _SHAPES + ranks - 1, shapes)
 
 
-def _model() -> Column:
-    return F.xxhash64("lang").alias("model")
+def _language() -> Column:
+    return F.xxhash64("lang").alias("language")
 
 
-def _vocabulary(docs: DataFrame, size: int) -> Broadcast:
-    def count(texts: Texts, models: pa.Array) -> dict:
+def _model(own_half: bool) -> Column:
+    """The model that a document is counted in, or the other one of its language."""
+    return F.xxhash64("lang", (F.xxhash64("text") < 0) == own_half).alias("model")
+
+
+def _count(docs: DataFrame, count: Callable[..., dict], columns: str, *others: Column) -> DataFrame:
+    inputs = (_language(), ticket(), *others)
+    return from_texts(docs, count, columns, *inputs, chunk_bytes=COUNTING_CHUNK_BYTES)
+
+
+def _vocabulary(docs: DataFrame, floods: Broadcast, size: int) -> Broadcast:
+    def count(texts: Texts, languages: pa.Array, tickets: pa.Array) -> dict:
         words = texts.words(lower=False)
-        models = models.to_numpy()[words.owners]
-        keys = words.hashes() ^ models
+        hashes, languages = words.hashes(), languages.to_numpy()[words.owners]
+        keys = hashes ^ languages
         once = arrays.distinct_per_owner(keys, words.owners)
+        once = once[~are_copies(words, hashes, tickets, floods.value)[words.owners[once]]]
         chosen, counts = arrays.tally(keys[once])
-        return {"model": models[once[chosen]], "key": keys[once[chosen]], "docs": counts}
+        return {"language": languages[once[chosen]], "key": keys[once[chosen]], "docs": counts}
 
-    columns = "model long, key long, docs long"
-    counted = from_texts(docs, count, columns, _model(), chunk_bytes=COUNTING_CHUNK_BYTES)
-    widest_first = Window.partitionBy("model").orderBy(F.desc("docs"), "key")
+    counted = _count(docs, count, "language long, key long, docs long")
+    widest_first = Window.partitionBy("language").orderBy(F.desc("docs"), "key")
     chosen = (
-        counted.groupBy("model", "key")
+        counted.groupBy("language", "key")
         .agg(F.sum("docs").alias("docs"))
         .withColumn("rank", F.row_number().over(widest_first))
         .where(F.col("rank") <= size)
@@ -93,20 +107,23 @@ def _vocabulary(docs: DataFrame, size: int) -> Broadcast:
 def fit_language_models(
     docs: DataFrame, order: int = 3, vocabulary_size: int = 200
 ) -> LanguageModels:
-    """Count a model for each `lang` over all its documents. Null is a language of its own."""
-    vocabulary, grams = _vocabulary(docs, vocabulary_size), NGrams(order, _SHAPES + vocabulary_size)
+    """Count the models of each `lang` over all its documents. Null is a language of its own."""
+    floods, grams = find_floods(docs), NGrams(order, _SHAPES + vocabulary_size)
+    vocabulary = _vocabulary(docs, floods, vocabulary_size)
 
-    def count(texts: Texts, models: pa.Array) -> dict:
+    def count(texts: Texts, languages: pa.Array, tickets: pa.Array, models: pa.Array) -> dict:
         words, models = texts.words(lower=False), models.to_numpy()
-        tokens = _tokens(words, words.hashes() ^ models[words.owners], vocabulary.value)
+        hashes = words.hashes()
+        tokens = _tokens(words, hashes ^ languages.to_numpy()[words.owners], vocabulary.value)
         found, owners = grams.longest(tokens, words.counts)
-        chosen, uses = arrays.tally(found ^ models[owners])
-        return {"model": models[owners[chosen]], "gram": found[chosen], "uses": uses}
+        original = ~are_copies(words, hashes, tickets, floods.value)[owners]
+        found, models = found[original], models[owners[original]]
+        chosen, uses = arrays.tally(found ^ models)
+        return {"model": models[chosen], "gram": found[chosen], "uses": uses}
 
-    columns = "model long, gram long, uses long"
-    counted = from_texts(docs, count, columns, _model(), chunk_bytes=COUNTING_CHUNK_BYTES)
+    counted = _count(docs, count, "model long, gram long, uses long", _model(own_half=True))
     counts = counted.groupBy("model", "gram").agg(F.sum("uses").alias("uses"))
-    return LanguageModels(vocabulary, grams, estimate(counts, grams))
+    return LanguageModels(floods, vocabulary, grams, estimate(counts, grams))
 
 
 def _duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
@@ -128,7 +145,7 @@ def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     return np.bincount(words.owners[repeated], added, len(words.counts)).astype(np.int64)
 
 
-def measure(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     """Per input row: its identity, `lang`, the `COUNTS`, `base_failed` and `log_perplexity`.
 
     Words lie between ASCII white space and keep their case. `word_chars` are the code points in
@@ -137,9 +154,9 @@ def measure(docs: DataFrame, models: LanguageModels) -> DataFrame:
     more. A text fails the base rules if it is too short or too repetitive. Its end counts as a
     token. Perplexity is null for a language that has no model.
     """
-    vocabulary, grams = models.vocabulary, models.grams
+    floods, vocabulary, grams, weights = fitted
 
-    def read(texts: Texts, languages: pa.Array) -> Reading:
+    def read(texts: Texts, languages: pa.Array, tickets: pa.Array, models: pa.Array) -> Reading:
         words, languages = texts.words(lower=False), languages.to_numpy()
         hashes = words.hashes()
         tokens = _tokens(words, hashes ^ languages[words.owners], vocabulary.value)
@@ -151,15 +168,16 @@ def measure(docs: DataFrame, models: LanguageModels) -> DataFrame:
             "n_symbols": texts.count(_SYMBOLS),
             "n_dup_lines": _duplicate_lines(texts, words),
             "n_repeat_words": _repeated_words(words, hashes),
-            "signature": words.signatures(hashes),
+            "copy": are_copies(words, hashes, tickets, floods.value),
         }
-        return Reading(found ^ languages[owners], owners, facts)
+        return Reading(found ^ models.to_numpy()[owners], owners, facts)
 
-    rows = docs.select("doc_id", documents.text_hash(), "lang", _model(), "text")
-    fields = ", ".join(f"{name} long" for name in (*COUNTS, "signature"))
+    inputs = {"language": _language(), "ticket": ticket(), "model": _model(own_half=False)}
+    rows = docs.select("doc_id", documents.text_hash(), "lang", "text", *inputs.values())
+    fields = ", ".join([*(f"{name} long" for name in COUNTS), "copy boolean"])
     n_words, log_prob = F.col("n_words"), F.col("log_prob")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return sum_weights(rows, models.weights, read, fields, "model").withColumns(
+    return sum_weights(rows, weights, read, fields, *inputs).withColumns(
         {
             "base_failed": (n_words < MIN_WORDS) | repetitive,
             "log_perplexity": F.when(log_prob != 0, -log_prob / (n_words + 1)),
@@ -168,20 +186,20 @@ def measure(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def language_norms(measured: DataFrame) -> DataFrame:
-    """Per `model`: the `centre` and `spread` of log perplexity, and the `usual_words` of a text.
+    """Per `language`: the `centre` and `spread` of log perplexity, and a text's `usual_words`.
 
     They are the quartiles of all documents that pass the base rules. Copies and most near copies
     count once, so that a much repeated text can't become the norm. Values are rounded first, which
     keeps the exact quantiles' histograms small.
     """
     distinct = (
-        measured.where(~F.col("base_failed"))
-        .groupBy("model", "signature")
+        measured.where(~F.col("base_failed") & ~F.col("copy"))
+        .groupBy("language", "text_hash")
         .agg(F.round(F.max("log_perplexity"), 3).alias("value"), F.max("n_words").alias("words"))
     )
     quartiles = F.percentile("value", [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) * _SPREAD_PER_IQR, F.lit(_LEAST_SPREAD))
-    return distinct.groupBy("model").agg(
+    return distinct.groupBy("language").agg(
         quartiles[1].alias("centre"),
         spread.alias("spread"),
         F.exp(F.median(F.round(F.log("words"), 2))).alias("usual_words"),
@@ -203,7 +221,7 @@ def judge_quality(
     reach = width * F.col("spread") * noise
     lower, upper = F.col("centre") - reach, F.col("centre") + reach
     within = F.coalesce(F.col("log_perplexity").between(lower, upper), F.lit(True))
-    return measured.join(lookup(language_norms(measured)), "model", "left").select(
+    return measured.join(lookup(language_norms(measured)), "language", "left").select(
         *documents.IDENTITY,
         "lang",
         *COUNTS,

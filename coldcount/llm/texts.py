@@ -17,7 +17,6 @@ from coldcount.llm import arrays
 
 CHUNK_BYTES = 1 << 19
 COUNTING_CHUNK_BYTES = 1 << 22
-_SIGNATURE_WORDS = 5
 
 
 def byte_class(members: Callable[[bytes], bool]) -> bytes:
@@ -87,15 +86,6 @@ class Words:
         """The words that begin `length` consecutive words of one text."""
         return arrays.ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
 
-    def signatures(self, hashes: np.ndarray) -> np.ndarray:
-        """A number per text that its copies share, and most near copies: the least shingle hash."""
-        signatures = np.diff(arrays.bounds_of(hashes)[self.bounds])
-        starts = self.shingle_starts(_SIGNATURE_WORDS)
-        firsts = np.flatnonzero(arrays.changes(self.owners[starts]))
-        shingles = arrays.run_hashes(hashes, _SIGNATURE_WORDS)[starts]
-        signatures[self.counts >= _SIGNATURE_WORDS] = np.minimum.reduceat(shingles, firsts)
-        return signatures
-
 
 def whole_text(text: Column | str) -> Column:
     """`text` with null as empty, and U+FFFD in place of bytes that aren't UTF-8."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
+from coldcount.llm.copies import find_floods, is_copy, ticket
 from coldcount.llm.texts import Texts, from_texts, per_text, share
 from coldcount.llm.toxicity_features import GRADES, dense_features, lift, plain_words, stems
 from coldcount.operators.lookups import lookup
@@ -42,22 +43,14 @@ class ToxicityModel(NamedTuple):
     calibration: IsotonicRegressionModel | None
 
 
-def _signatures(texts: Texts) -> dict:
-    words = texts.words()
-    return {"signature": words.signatures(words.hashes())}
-
-
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Labelled texts, one per group of copies, lest a copied text's words all look toxic."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     drawn = known.agg(F.max("toxic").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
-    signature = per_text(_signatures, "signature long", "text")["signature"].alias("signature")
-    example = F.xxhash64("doc_id", "text").alias("example")
-    row = F.monotonically_increasing_id().alias("row")
-    sample = stage(labelled.select("text", "label", signature, example, row), "labelled-texts")
-    firsts = sample.groupBy("signature", "label").agg(F.min_by("row", "example").alias("row"))
-    return sample.join(lookup(firsts.select("row")), "row", "left_semi")
+    sample = stage(labelled, "labelled-texts").withColumn("ticket", ticket())
+    copies = lookup(sample.where(is_copy(find_floods(sample))).select("ticket"))
+    return sample.join(copies, "ticket", "left_anti")
 
 
 def _count_terms(texts: Texts, labels: pa.Array) -> dict:
@@ -76,7 +69,7 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
     totals = counted.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     # Include what would reach the lowest grade once a clean document leaves itself out.
     at_best = lift(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), base_rate)
-    telling = totals.where(at_best >= GRADES[0]).orderBy(F.desc("toxic"), "key").limit(max_terms)
+    telling = totals.where(at_best >= min(GRADES)).orderBy(F.desc("toxic"), "key").limit(max_terms)
     table = arrays.SortedTable.from_arrow(telling.toArrow())
     return Lexicon(share(examples.sparkSession, table), base_rate)
 
@@ -111,7 +104,7 @@ def fit_toxicity(
     third of the examples is kept from the trees and used to calibrate them.
     """
     examples = _examples(docs, labels, max_examples)
-    calibrates = F.pmod("example", F.lit(_CALIBRATION_FOLDS)) == 0
+    calibrates = F.pmod("ticket", F.lit(_CALIBRATION_FOLDS)) == 0
     count, toxic, classes = examples.agg(
         F.count("*"),
         F.count_if(F.col("label") == 1),
@@ -121,9 +114,9 @@ def fit_toxicity(
     if classes < 2:
         return ToxicityModel(lexicon, None, None)
 
-    described = examples.select("example", "label", _features(lexicon, F.col("label")))
+    described = examples.select("ticket", "label", _features(lexicon, F.col("label")))
     tasks = count // _ROWS_PER_TASK + 1
-    rows = checkpoint(checkpoint(described).coalesce(tasks).sortWithinPartitions("example"))
+    rows = checkpoint(checkpoint(described).coalesce(tasks).sortWithinPartitions("ticket"))
     boosting = GBTClassifier(
         maxIter=tree_count, maxDepth=3, stepSize=0.3, maxBins=128, minInstancesPerNode=3, seed=0
     )
