@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldcount.functions.dates import strict_date
 from coldcount.operators.attempts import timed_attempts
-from coldcount.operators.lookups import broadcast_if_small
+from coldcount.operators.lookups import join_lookup
 from coldcount.operators.snapshots import load_order, snapshot_catalogue
 from coldcount.operators.validation import BLOCKED, LOADED
 from coldcount.scratch import checkpoint
@@ -53,7 +53,7 @@ def retry_history(ledger: DataFrame) -> DataFrame:
         )
     )
     repaired = files.where(first_attempt < first_success).select(_NAME, first_success)
-    early = attempts.join(broadcast_if_small(repaired), _NAME).where(at < first_success)
+    early = join_lookup(attempts, repaired, [_NAME]).where(at < first_success)
     return files.join(early.groupBy(_NAME).count(), _NAME, "left").select(
         _NAME,
         "attempts",

@@ -10,7 +10,7 @@ from coldcount.functions import dates, numbers
 from coldcount.functions.measures import hundredths, total, total_tonnes
 from coldcount.functions.text import strip
 from coldcount.operators import cleaning
-from coldcount.operators.lookups import broadcast_if_small, lookup
+from coldcount.operators.lookups import join_lookup, lookup
 from coldcount.operators.validation import Reports, accepted
 from coldcount.schemas import INVENTORY, RAW_CELLS
 from coldcount.scratch import checkpoint
@@ -108,7 +108,7 @@ def _are_exact(copies: DataFrame, rows: DataFrame) -> bool:
     """Whether, within each group, every file holds each row equally often."""
     content = ["first_file", "copies", *RAW_CELLS]
     return (
-        rows.join(broadcast_if_small(copies), "source_file")
+        join_lookup(rows, copies, ["source_file"])
         .groupBy("source_file", *content)
         .agg(F.count("*").alias("times"))
         .groupBy(*content, "times")
@@ -133,7 +133,7 @@ def load_reconciliation(
 ) -> DataFrame:
     """For each accepted report, the rows and kilograms that cleaning drops, nulls or rounds."""
     files = checkpoint(accepted(outcomes).select("source_file", "fecha_corte", "rows_seen"))
-    coded = cleaning.kept_rows(spread(rows), broadcast_if_small(files))
+    coded = cleaning.kept_rows(spread(rows), files)
     clean = cleaning.with_clean_columns(coded, profile)
     alike = clean.groupBy("source_file", "rows_seen", *INVENTORY.names).agg(
         F.count("*").alias("rows"),

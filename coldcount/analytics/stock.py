@@ -7,6 +7,7 @@ from coldcount.functions.dates import year_month
 from coldcount.functions.measures import hundredths, stock_measures, total, total_tonnes
 from coldcount.functions.text import first_match
 from coldcount.operators.calendar import on_every_date, snapshot_calendar, snapshot_dates
+from coldcount.operators.lookups import join_lookup
 from coldcount.operators.numbering import running_totals
 from coldcount.scratch import checkpoint
 
@@ -62,7 +63,7 @@ def stock_by_customer(fact: DataFrame) -> DataFrame:
         "toneladas_rank": F.zeroifnull(F.sum("count").over(heavier)) + 1,
     }
     levels = holdings.groupBy(level).count().withColumns(standing)
-    return holdings.join(levels, level).select(*holdings.columns, *standing)
+    return join_lookup(holdings, checkpoint(levels), level).select(*holdings.columns, *standing)
 
 
 def stock_cube(fact: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldcount.functions.measures import hundredths
-from coldcount.operators.lookups import broadcast_if_small, lookup
+from coldcount.operators.lookups import join_lookup
 from coldcount.scratch import checkpoint
 
 _PALLET = ["snapshot_row_id", "fecha_corte", "producto_key"]
@@ -30,7 +30,7 @@ def impute_pallet_weight(fact: DataFrame) -> DataFrame:
     unweighed = fact.where(F.isnull("toneladas") & (F.col("cantidad_cajas") > 0))
     for level in levels:
         known = rates.where(F.isnotnull(level)).select(level, F.col("rate").alias(f"{level}_rate"))
-        unweighed = unweighed.join(broadcast_if_small(known), level, "left")
+        unweighed = join_lookup(unweighed, known, [level], "left")
     of_product, of_family = (F.col(f"{level}_rate") for level in levels)
     basis = F.when(of_product.isNotNull(), "PRODUCT").when(of_family.isNotNull(), "FAMILY")
     return unweighed.select(
@@ -64,7 +64,7 @@ def pallet_weight_outliers(fact: DataFrame, factor: int = 3) -> DataFrame:
     )
     finding = F.when(grams > usual * factor, "HEAVY").when(grams * factor < usual, "LIGHT")
     return (
-        pallets.join(lookup(medians), "producto_key")
+        join_lookup(pallets, checkpoint(medians), ["producto_key"])
         .select(*_PALLET, grams, usual, finding.alias("finding"))
         .where(F.isnotnull("finding"))
     )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from coldcount.functions import locations, numbers, products
 from coldcount.functions.dates import day_first_date
 from coldcount.functions.text import strip
-from coldcount.operators.lookups import lookup
+from coldcount.operators.lookups import join_lookup
 from coldcount.schemas import INVENTORY
+from coldcount.scratch import checkpoint
 from coldcount.session import spread
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
@@ -163,15 +164,15 @@ def product_texts(rows: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Da
 
 
 def kept_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The coded rows of `files`, a prepared lookup, with its columns stamped on each."""
-    return rows.where(products.has_code(F.col("raw_code"))).join(files, "source_file")
+    """The coded rows of `files`, a stored table, with its columns stamped on each."""
+    return join_lookup(rows.where(products.has_code(F.col("raw_code"))), files, ["source_file"])
 
 
 def listed_members(
     rows: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 ) -> DataFrame:
     """The customers and products listed in `files`. Each combination of cells is cleaned once."""
-    kept = kept_rows(rows, lookup(files.select("source_file")))
+    kept = kept_rows(rows, checkpoint(files.select("source_file")))
     cells = kept.select("raw_company", "raw_code", "raw_product").distinct()
     return with_member_keys(_add(cells, _identifiers("cliente", "codigo"), _product(profile)))
 
@@ -180,5 +181,5 @@ def clean_inventory(
     rows: DataFrame, files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 ) -> DataFrame:
     """The stock listed in `files`, which gives each `source_file` its `fecha_corte`."""
-    dated = kept_rows(spread(rows), lookup(files.select("source_file", "fecha_corte")))
+    dated = kept_rows(spread(rows), checkpoint(files.select("source_file", "fecha_corte")))
     return with_clean_columns(dated, profile).select("source_file", "sheet_row", *INVENTORY.names)

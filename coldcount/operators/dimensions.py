@@ -1,5 +1,6 @@
 """The customer, product, date and location dimensions, and how they relate to the fact."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from coldcount.functions.dates import date_key, year_month
 from coldcount.operators.calendar import snapshot_dates
 from coldcount.operators.cleaning import COORDINATES, with_slot_key
-from coldcount.operators.lookups import lookup
+from coldcount.operators.lookups import prepare_join
 from coldcount.scratch import checkpoint
 from coldcount.session import run_together
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
@@ -105,13 +106,23 @@ def dim_location(capacity: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
 def build_dimensions(
     fact: DataFrame, capacity: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 ) -> Dimensions:
-    """All four dimensions, each in the order in which it is stored."""
-    return Dimensions(
-        CUSTOMERS.in_order(CUSTOMERS.members(fact)),
-        PRODUCTS.in_order(PRODUCTS.members(fact)),
-        dim_date(fact).orderBy("fecha"),
-        dim_location(capacity, profile),
-    )
+    """All four dimensions in their stored order, from the fact or from its `member_lists`."""
+
+    def members(dimension: MemberDimension) -> DataFrame:
+        listed = "dimension" in fact.columns
+        rows = fact.where(F.col("dimension") == dimension.table) if listed else fact
+        return dimension.in_order(dimension.members(rows))
+
+    dates = dim_date(fact).orderBy("fecha")
+    return Dimensions(members(CUSTOMERS), members(PRODUCTS), dates, dim_location(capacity, profile))
+
+
+def member_lists(fact: DataFrame) -> DataFrame:
+    """Each date's distinct customers and products, told apart by `dimension`, from one scan."""
+    sets = [["fecha_corte", *dimension.columns] for dimension in (CUSTOMERS, PRODUCTS)]
+    table = F.when(F.grouping(CUSTOMERS.key) == 0, CUSTOMERS.table).otherwise(PRODUCTS.table)
+    grouped = fact.groupingSets(sets, "fecha_corte", *CUSTOMERS.columns, *PRODUCTS.columns)
+    return grouped.agg(table.alias("dimension"))
 
 
 def rows_per_key(dimensions: Dimensions) -> DataFrame:
@@ -128,31 +139,25 @@ def star_view(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The fact with its dimensions' attributes, with no pallet lost or multiplied."""
     date_columns = ["anio_mes", "trimestre", "semana"]
     slot_columns = ["ubicacion_key", "camara", "camara_orden", "es_operativa"]
-    customers, products, slots = run_together(
-        fact.sparkSession,
-        partial(lookup, CUSTOMERS.one_per_key(dimensions.dim_cliente)),
-        partial(lookup, PRODUCTS.one_per_key(dimensions.dim_producto)),
-        partial(lookup, dimensions.dim_ubicacion.select(slot_columns)),
-    )
+    tables = {
+        CUSTOMERS.key: CUSTOMERS.one_per_key(dimensions.dim_cliente),
+        PRODUCTS.key: PRODUCTS.one_per_key(dimensions.dim_producto),
+        "ubicacion_key": dimensions.dim_ubicacion.select(slot_columns),
+    }
+
+    def prepare(key: str) -> Callable[[DataFrame], DataFrame]:
+        return prepare_join(fact, checkpoint(tables[key]), [key], "left")
+
+    joins = run_together(fact.sparkSession, *(partial(prepare, key) for key in tables))
     # At most one row per calendar day, however large the fact is.
     dates = F.broadcast(dimensions.dim_fecha.withColumnRenamed("fecha", "fecha_corte"))
     measures = ["toneladas", "cantidad_cajas", "pallets"]
     identity = ["snapshot_row_id", "fecha_corte"]
-    return (
-        fact.select(*identity, CUSTOMERS.key, PRODUCTS.key, "ubicacion_key", *measures)
-        .join(dates, "fecha_corte", "left")
-        .join(customers, CUSTOMERS.key, "left")
-        .join(products, PRODUCTS.key, "left")
-        .join(slots, "ubicacion_key", "left")
-        .select(
-            *identity,
-            *date_columns,
-            *CUSTOMERS.columns,
-            *PRODUCTS.columns,
-            *slot_columns,
-            *measures,
-        )
-    )
+    view = fact.select(*identity, *tables, *measures).join(dates, "fecha_corte", "left")
+    for join in joins:
+        view = join(view)
+    members = [*CUSTOMERS.columns, *PRODUCTS.columns]
+    return view.select(*identity, *date_columns, *members, *slot_columns, *measures)
 
 
 def key_conflicts(fact: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Joining many rows to a per-key table whose size is known only once it has been computed."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,8 @@ from coldcount.scratch import checkpoint
 BROADCAST_SETTING = "spark.coldcount.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _WORD = 8
+_MOST_HOT_KEYS = 1000
+_SALT = "_salt"
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
@@ -51,3 +55,31 @@ def lookup(table: DataFrame) -> DataFrame:
     and underrate exploded rows, which risks broadcasting far too much.
     """
     return broadcast_if_small(checkpoint(table))
+
+
+def prepare_join(
+    keyed: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """Prepare an inner, left or semi join to `stored`, for rows whose `keys` are those of `keyed`.
+
+    A small table is broadcast. For a larger one, a pass over the keys finds those with more than a
+    task's share of the rows, null included. Their rows are salted by the task that reads them, and
+    their few rows of `stored` are repeated for every salt. No session setting is needed for that.
+    """
+    spark = keyed.sparkSession
+    if _measured_bytes(stored) <= broadcast_limit(spark):
+        return lambda rows: rows.join(F.broadcast(stored), list(keys), how)
+    ways = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_HOT_KEYS)
+    key = F.xxhash64(*keys)
+    (hot,) = keyed.select(key.alias("key")).freqItems(["key"], 1 / ways).first()
+    salt = F.when(key.isin(hot), F.spark_partition_id() % ways).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(key.isin(hot), ways - 1).otherwise(0))
+    salted = stored.withColumn(_SALT, F.explode(salts)).hint("merge")
+    return lambda rows: rows.withColumn(_SALT, salt).join(salted, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_lookup(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `stored` by `prepare_join`. Both should be cheap to read again."""
+    return prepare_join(rows, stored, keys, how)(rows)

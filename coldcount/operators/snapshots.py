@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.functions.dates import date_key
-from coldcount.functions.measures import total, total_tonnes
+from coldcount.functions.measures import total_tonnes
 from coldcount.operators import cleaning
 from coldcount.operators.calendar import snapshot_dates
-from coldcount.operators.lookups import broadcast_if_small
 from coldcount.operators.numbering import number_rows
 from coldcount.operators.validation import accepted
 from coldcount.schemas import FACT, INVENTORY
@@ -63,8 +62,7 @@ def fact_snapshots(
     The row id hashes just date, file and number, so loading a report again gives the same ids.
     """
     files = checkpoint(files.select("source_file", "fecha_corte", "coded_rows"))
-    block, dates = _sheet_block(files), broadcast_if_small(files.drop("coded_rows"))
-    lineage = F.concat_ws("|", "fecha_corte", "source_file", "source_row_num")
+    block, dates = _sheet_block(files), files.drop("coded_rows")
     return (
         cleaning.kept_rows(spread(rows, ["source_file", block]), dates)
         .transform(cleaning.with_clean_columns, profile)
@@ -72,31 +70,33 @@ def fact_snapshots(
         .transform(number_rows, "place", ["source_file"], ["sheet_row"], block)
         .transform(cleaning.with_placement, profile)
         .transform(cleaning.with_member_keys)
-        .withColumns(
-            {
-                "fecha_key": date_key("fecha_corte"),
-                "pallets": F.lit(1).cast("long"),
-                "source_row_num": F.col("place") + 1,
-            }
-        )
-        .withColumn("snapshot_row_id", F.sha1(lineage))
+        .withColumns({"pallets": F.lit(1).cast("long"), "source_row_num": F.col("place") + 1})
+        .transform(with_row_keys)
         .select(FACT.names)
     )
 
 
-def snapshot_guard(files: DataFrame) -> DataFrame:
+def with_row_keys(numbered: DataFrame) -> DataFrame:
+    """Add `fecha_key` and `snapshot_row_id`."""
+    lineage = F.concat_ws("|", "fecha_corte", "source_file", "source_row_num")
+    keys = {"fecha_key": date_key("fecha_corte"), "snapshot_row_id": F.sha1(lineage)}
+    return numbered.withColumns(keys)
+
+
+def snapshot_guard(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """Whether each file's snapshot is `storable`: it must have rows, and exactly one date.
 
-    `files` gives the `coded_rows` per `source_file` and `fecha_corte`, as validation counted them,
-    so the rows needn't be read again.
+    That is judged on the rows of `snapshots` alone. `files` only names those that should have some.
     """
-    first, last, rows = F.min("fecha_corte"), F.max("fecha_corte"), total("coded_rows")
-    storable = (rows > 0) & F.bool_and(F.isnotnull("fecha_corte")) & (first == last)
-    return files.groupBy("source_file").agg(
+    first, last, rows = F.min("fecha_corte"), F.max("fecha_corte"), F.count("*")
+    storable = (F.count("fecha_corte") == rows) & (first == last)
+    found = snapshots.groupBy("source_file").agg(
         F.when(storable, first).alias("fecha_corte"),
         rows.alias("fact_rows"),
         storable.alias("storable"),
     )
+    expected = files.select("source_file").distinct()
+    return expected.join(found, "source_file", "full").fillna({"fact_rows": 0, "storable": False})
 
 
 def snapshot_catalogue(fact: DataFrame, *extra: Column) -> DataFrame:

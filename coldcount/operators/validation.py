@@ -13,15 +13,18 @@ from coldcount.functions import numbers
 from coldcount.functions.dates import month_first_date
 from coldcount.functions.locations import coordinates
 from coldcount.functions.products import has_code
-from coldcount.operators.lookups import lookup
+from coldcount.operators.lookups import join_lookup
 from coldcount.operators.numbering import number_rows
 from coldcount.schemas import REPORT_ROWS, REPORT_TITLES
+from coldcount.scratch import checkpoint
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 
 LOADED = "PROCESADO"
 BLOCKED = "ERROR_NEGATIVOS"
 FAILED = "ERROR"
 
+TOTAL = "TOTAL"
+CELL_PROBLEMS = ("NEGATIVE", "FRACTION")
 VERDICT = ["estado", "reason", "fecha_corte"]
 _COUNTS = ["rows_seen", "coded_rows", "negative_cells", "fractional_cells"]
 _WEIGHT = REPORT_TITLES["raw_kg"]
@@ -104,21 +107,39 @@ def negative_cells(rows: DataFrame) -> DataFrame:
     return number_rows(cells, "entry_number", ["source_file"], order, block).drop("column_order")
 
 
-def negative_summary(rows: DataFrame) -> DataFrame:
-    """Each file's negative cells per column, and their TOTAL."""
-    cells = _checked_cells(rows).where(F.col("value") < 0)
-    per_column = ["source_file", "column_name"]
+def count_cells(cells: DataFrame, *group: str) -> DataFrame:
+    """Each group's `cells` per column, and their TOTAL."""
+    per_column = [*group, "column_name"]
     return (
-        cells.groupingSets([per_column, ["source_file"]], *per_column)
+        cells.groupingSets([per_column, list(group)], *per_column)
         .agg(F.count("*").alias("cells"))
-        .fillna({"column_name": "TOTAL"})
+        .fillna({"column_name": TOTAL})
     )
 
 
+def negative_summary(rows: DataFrame) -> DataFrame:
+    """Each file's negative cells per column, and their TOTAL."""
+    return count_cells(_checked_cells(rows).where(F.col("value") < 0), "source_file")
+
+
+def _is_harmful_fraction() -> Column:
+    counted = has_code(F.col("raw_code")) & (F.col("column_name") != _WEIGHT)
+    return counted & numbers.is_fraction(F.col("value"))
+
+
 def fractional_cells(rows: DataFrame) -> DataFrame:
     """Box counts and slot coordinates of coded rows that aren't whole numbers."""
-    cells = _checked_cells(rows.where(has_code(F.col("raw_code")))).drop("column_order")
-    return cells.where(numbers.is_fraction(F.col("value")) & (F.col("column_name") != _WEIGHT))
+    cells = _checked_cells(rows, "raw_code").where(_is_harmful_fraction())
+    return cells.drop("column_order", "raw_code")
+
+
+def cells_to_correct(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per cell and `problem`, NEGATIVE or FRACTION, of the files rejected for either."""
+    rules = zip(CELL_PROBLEMS, (F.col("value") < 0, _is_harmful_fraction()))
+    problems = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rules)))
+    cells = _checked_cells(rows, "raw_code", "raw_product").drop("column_order")
+    blocked = outcomes.where(F.col("reason").isin(*CELL_PROBLEMS))["source_file", "fecha_corte"]
+    return join_lookup(cells.withColumn("problem", F.explode(problems)), blocked, ["source_file"])
 
 
 @cache
@@ -195,5 +216,6 @@ def accepted(outcomes: DataFrame) -> DataFrame:
 
 def split_by_outcome(rows: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The unchanged rows of accepted files, and those of rejected files with the file's reason."""
-    labelled = rows.join(lookup(outcomes.select("source_file", "estado", "reason")), "source_file")
+    verdicts = checkpoint(outcomes.select("source_file", "estado", "reason"))
+    labelled = join_lookup(rows, verdicts, ["source_file"])
     return accepted(labelled).select(REPORT_ROWS.names), labelled.where(F.col("estado") != LOADED)

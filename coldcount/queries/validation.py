@@ -42,7 +42,9 @@ def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each report, whatever its other faults, gives a snapshot with rows and one date."""
-    return snapshots.snapshot_guard(validation.cutoff_dates(read_reports(spark, data_dir)))
+    reports = read_reports(spark, data_dir)
+    made = snapshots.fact_snapshots(reports.rows, validation.cutoff_dates(reports))
+    return snapshots.snapshot_guard(made, reports.files)
 
 
 def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
