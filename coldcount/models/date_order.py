@@ -6,6 +6,8 @@ log-likelihoods, by three kinds of evidence:
 - FILE_HABIT: the order of the file's dates that can be read in one way only.
 - LOT_HISTORY: how often the lot has been seen with exactly these dates.
 - SHELF_LIFE: how often the product has been seen with this many days between the two.
+
+Where none of them favours a reading, the day comes first, on the basis DEFAULT.
 """
 
 from functools import partial
@@ -36,6 +38,8 @@ _UNSEEN = 0.05
 # Imagined cells in every file, which lean towards the documented order.
 _PRIOR_CELLS = {DAY_FIRST: 2.0, MONTH_FIRST: 0.5}
 _EXPIRES_BEFORE_MADE = -4.0
+# A cell can only be in doubt if its first two numbers could each be a month.
+_TWO_MONTHS = r"^\D*(0?[1-9]|1[0-2])\D+(0?[1-9]|1[0-2])\D"
 
 
 def _written_order(cell: Column, day: Column) -> Column:
@@ -50,11 +54,12 @@ def _written_order(cell: Column, day: Column) -> Column:
 
 
 def _file_habits(cases: DataFrame) -> DataFrame:
-    """Per file, the log of the share of each order, in a column named after that order."""
+    """Per file, the log of the share of each order, under that order's name, and `has_habit`."""
     cells = cases.select("source_file", F.explode(F.array(*_ORDER_OF.values())).alias("order"))
     seen = {order: F.count_if(F.col("order") == order) + n for order, n in _PRIOR_CELLS.items()}
     shares = [F.log(count / sum(seen.values())).alias(order) for order, count in seen.items()]
-    return cells.groupBy("source_file").agg(*shares)
+    has_habit = F.count_if(F.col("order").isin(*_PRIOR_CELLS)) > 0
+    return cells.groupBy("source_file").agg(*shares, has_habit.alias("has_habit"))
 
 
 def _sightings(cases: DataFrame, fact: DataFrame) -> DataFrame:
@@ -124,12 +129,13 @@ def _best_readings(scored: DataFrame) -> DataFrame:
     """Per case, the best reading, its share of the likelihood, and what spoke for it most."""
     kinds, score = ["FILE_HABIT", "LOT_HISTORY", "SHELF_LIFE"], F.col("score")
     case = Window.partitionBy(_CASE)
-    leads = [
-        F.struct((F.col(kind) - F.min(kind).over(case)).alias("lead"), F.lit(kind).alias("kind"))
-        for kind in kinds
-    ]
+    leads = {kind: F.col(kind) - F.min(kind).over(case) for kind in kinds}
+    leads["FILE_HABIT"] = F.when(F.col("has_habit"), leads["FILE_HABIT"]).otherwise(0)
+    strongest = F.greatest(
+        *(F.struct(lead.alias("lead"), F.lit(kind).alias("kind")) for kind, lead in leads.items())
+    )
     verdict = {
-        "basis": F.greatest(*leads)["kind"],
+        "basis": F.when(strongest["lead"] > 0, strongest["kind"]).otherwise("DEFAULT"),
         "confidence": F.round(F.exp(score) / F.sum(F.exp(score)).over(case), 6),
     }
     place = F.row_number().over(case.orderBy(score.desc(), *_ORDER_OF.values()))
@@ -161,5 +167,7 @@ def resolve_ambiguous_dates(
     same_case = [F.col(f"row.{name}").eqNullSafe(F.col(f"verdict.{name}")) for name in _CASE]
     shown = [f"row.{name}" for name in ("source_file", "sheet_row", *LOT_DATES.values())]
     decided = [name for name in verdicts.columns if name not in _CASE]
-    matched = rows.alias("row").join(lookup(verdicts).alias("verdict"), same_case)
+    may_be_in_doubt = F.greatest(*(F.col(cell).rlike(_TWO_MONTHS) for cell in LOT_DATES.values()))
+    suspects = rows.where(may_be_in_doubt)
+    matched = suspects.alias("row").join(lookup(verdicts).alias("verdict"), same_case)
     return matched.select(*shown, *decided)

@@ -1,6 +1,8 @@
 """Estimates are tested by their accuracy on answers that the model hasn't seen."""
 
+import unicodedata
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -69,6 +71,19 @@ def test_families_of_held_out_texts_are_found_despite_a_typo(spark, sample_dir):
     assert sum(right) / len(right) >= 0.9
 
 
+def test_texts_that_name_a_family_but_for_accents_are_given_it(spark, sample_dir):
+    def plain(text):
+        return unicodedata.normalize("NFD", text).encode("ascii", "ignore").upper()
+
+    suggested = models.suggest_product_family(spark, str(Path(sample_dir).with_name("sf0.1")))
+    right = []
+    for text, family in rows_of(suggested, "raw_product", "suggested_family"):
+        named = [name for name in DEFAULT_PROFILE.families if plain(name) in plain(text)]
+        if len(named) == 1:
+            right.append(named == [family])
+    assert len(right) >= 10 and sum(right) >= 0.85 * len(right)
+
+
 def test_family_suggestions_ignore_case_accents_and_padding(spark):
     known = [f"{family} TROZOS {n}" for family in ("PIÑA", "MANGO", "PALTA") for n in range(20)]
     pineapples = ["PINA TROZOS", "\tpina trozos\xa0", "pin\N{COMBINING TILDE}a trozos"]
@@ -108,7 +123,7 @@ def test_each_kind_of_evidence_settles_a_date(spark):
     assert rows_of(resolved, "source_file", "fecha_caducidad", "expiry_order", "basis") == [
         ("habit", may_3, "MONTH_FIRST", "FILE_HABIT"),
         ("history", may_3, "MONTH_FIRST", "LOT_HISTORY"),
-        ("no evidence", date(2028, 3, 5), "DAY_FIRST", "FILE_HABIT"),
+        ("no evidence", date(2028, 3, 5), "DAY_FIRST", "DEFAULT"),
         ("shelf life", may_3, "MONTH_FIRST", "SHELF_LIFE"),
     ]
 
