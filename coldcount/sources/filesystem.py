@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_FILE_NUMBERS = r"^part-\d+-|[-.]c\d+\..*"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,19 +24,30 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
-def hides_accented_names(spark: SparkSession, folder: str) -> bool:
-    """Whether `folder` is local while the JVM has an ASCII locale, and so can't list such names."""
-    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-    return encoding in ("ANSI_X3.4-1968", "US-ASCII") and qualified(spark, folder)[:5] == "file:"
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the few markers or working folders below `folder` that match a glob pattern."""
+    store, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in store.globStatus(location) or ())
+
+
+def partition_versions(spark: SparkSession, table: str, column: str) -> dict[str, str]:
+    """For each value of a partition `column`, a text that changes when its folder is rewritten.
 
+    Spark puts an id of the write into the name of each of its files, so one name is enough.
+    """
+    store, location = _resolve(spark, f"{literal(table)}/{column}=*")
+    versions = {}
+    for folder in (entry.getPath() for entry in store.globStatus(location) or ()):
+        names = (file.getPath().getName() for file in store.listStatus(folder))
+        if name := next((name for name in names if not name.startswith(("_", "."))), None):
+            versions[folder.getName().partition("=")[2]] = re.sub(_FILE_NUMBERS, "", name)
+    return versions
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly in `folder`, including those that Spark's readers pass over."""
-    store, location = _resolve(spark, folder)
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.listStatus(location))
-    # One call for the whole listing, rather than several for each entry.
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    store, location = _resolve(spark, path)
+    store.create(location, True).close()
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:

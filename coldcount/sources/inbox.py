@@ -4,21 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldcount.operators.lookups import broadcast_if_small
 from coldcount.operators.validation import Reports
 from coldcount.site_profile import SiteProfile
-from coldcount.sources import filesystem
-from coldcount.sources.tables import batch_bytes
+from coldcount.sources.filesystem import qualified
+from coldcount.sources.folders import list_files
 from coldcount.sources.workbooks import discover, workbook_reports
 
-# Without the recursive look-up, a subfolder like `year=2025` would be taken for a partition.
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_UNSEEN = "the file is empty, or must be renamed: no `:`, and no leading `_` or `.`"
 _MAX_FILTER_NAMES = 1_000
 
 
@@ -74,48 +69,19 @@ class WorkbookTable:
 
 @dataclass
 class WorkbookFolder:
-    """Workbooks in a folder.
-
-    A file that Spark can't open, for being empty or for its name, counts as unreadable.
-    """
+    """Workbooks directly in a folder, under any name and of any size."""
 
     spark: SparkSession
     path: str
 
-    def __post_init__(self) -> None:
-        if filesystem.hides_accented_names(self.spark, self.path):
-            raise RuntimeError("Start Spark in a UTF-8 locale, or accented file names are missed.")
-
-    def _as_entries(self, files: DataFrame) -> DataFrame:
-        folder = filesystem.qualified(self.spark, self.path).rstrip("/") + "/"
-        # Taken from the metadata column, so that filters on it apply before any file is opened.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        entries = files.select(
-            F.substr(path, F.lit(len(folder) + 1)).alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "content",
-        )
-        return entries.where(~F.col("file_path").contains(":"))
-
     def entries(self) -> DataFrame:
-        """The files that Spark can open, as `file_path`, `modified_at` and `content`."""
-        reader = self.spark.read.format("binaryFile").options(**_FOLDER_OPTIONS)
-        return self._as_entries(reader.load(filesystem.literal(self.path)))
-
-    def arrivals(self) -> DataFrame:
-        """The same columns as a stream. A file is delivered once per name, however old it is."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        reader = reader.options(
-            **_FOLDER_OPTIONS, maxBytesPerTrigger=batch_bytes(self.spark), maxFileAge="36500d"
-        )
-        return self._as_entries(reader.load(filesystem.literal(self.path)))
+        """The files as `file_path`, `modified_at` and `location`. Subfolders aren't looked into."""
+        return list_files(self.spark, self.path)
 
     def names(self) -> DataFrame:
-        listing = pa.array(filesystem.entry_names(self.spark, self.path), pa.string())
-        return discover(self.spark.createDataFrame(pa.table({"file_path": listing})))
+        return discover(self.entries()).select("source_file")
 
     def open(self, names: DataFrame, profile: SiteProfile) -> Reports:
-        decoded = WorkbookTable(self.entries()).open(names, profile)
-        unseen = names.join(decoded.files, "source_file", "left_anti")
-        failed = unseen.withColumn("read_error", F.lit(_UNSEEN))
-        return Reports(decoded.files.unionByName(failed, allowMissingColumns=True), decoded.rows)
+        folder = qualified(self.spark, self.path).rstrip("/")
+        located = names.withColumn("location", F.concat(F.lit(f"{folder}/"), "source_file"))
+        return workbook_reports(located, profile)

@@ -1,6 +1,10 @@
 """Snappy Parquet tables."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coldcount.sources import filesystem
@@ -11,6 +15,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A table of a few rows, which needs no Python task to be read."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at `path`, in the schema's column order. An absent table is empty."""
     if not filesystem.exists(spark, path):

@@ -1,13 +1,15 @@
 """The ingest job: from the entries of an inbox to reports as text.
 
-A workbook is a compressed archive that can't be split, so the work is spread file by file. The
-format itself bounds a task's memory, as a tab has at most 1,048,576 rows.
+A workbook is a compressed archive that can't be split, so the work is spread file by file. Its
+rows count only if it decodes to the end, so a task holds one workbook's shared strings and the
+eleven wanted columns of its sheet, as Arrow batches.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from coldcount.operators.numbering import running_totals
 from coldcount.operators.snapshots import load_order
 from coldcount.operators.validation import Reports
 from coldcount.schemas import REPORT_FILES, REPORT_ROWS, REPORT_TITLES, TEXT, schema
-from coldcount.scratch import checkpoint
-from coldcount.session import spread
+from coldcount.scratch import checkpoint, stage
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources import xlsx
+from coldcount.sources.folders import open_entry, to_open
+from coldcount.sources.parquet import write_table
 
 _HEADER_ROW = 1
 _BATCH_ROWS = 10_000
@@ -40,44 +43,54 @@ def in_load_order(workbooks: DataFrame) -> DataFrame:
     return running_totals(checkpoint(sizes), [load_order()], {"load_order": F.lit(1)})
 
 
-def _workbook_records(name: str, content: bytes, null_tokens: frozenset[str]) -> Iterator[tuple]:
-    no_cells = [None] * len(REPORT_TITLES)
-    try:
-        rows = dict(xlsx.first_tab(content, null_tokens))
-    except xlsx.DECODE_ERRORS as error:
-        yield name, _HEADER_ROW, *no_cells, None, f"{type(error).__name__}: {error}"
-        return
-    titles = rows.get(_HEADER_ROW, {})
-    header = [titles.get(column) for column in range(max(titles, default=-1) + 1)]
-    yield name, _HEADER_ROW, *no_cells, header, None
+def _header_and_rows(file: pa.NativeFile, null_tokens: frozenset[str]) -> tuple[list, Iterator]:
+    rows = xlsx.first_tab(file, null_tokens)
+    number, titles = next(rows, (_HEADER_ROW, {}))
+    if number != _HEADER_ROW:
+        titles = next((cells for number, cells in rows if number == _HEADER_ROW), {})
+        rows = xlsx.first_tab(file, null_tokens)
+    return [titles.get(column) for column in range(max(titles, default=-1) + 1)], rows
+
+
+def _sheet(name: str, file: pa.NativeFile, null_tokens: frozenset[str], layout: pa.Schema):
+    header, rows = _header_and_rows(file, null_tokens)
     columns = [header.index(title) if title in header else None for title in REPORT_TITLES.values()]
-    for number, row in rows.items():
-        cells = [row.get(column) for column in columns]
-        if number > _HEADER_ROW and any(cells):
-            yield name, number, *cells, None, None
+    wanted = ((number, [*map(row.get, columns)]) for number, row in rows if number > _HEADER_ROW)
+    records = chain(
+        [(name, _HEADER_ROW, *[None] * len(columns), header, None)],
+        ((name, number, *cells, None, None) for number, cells in wanted if any(cells)),
+    )
+    batches = []
+    while chunk := list(islice(records, _BATCH_ROWS)):
+        batches.append(pa.record_batch([list(column) for column in zip(*chunk)], schema=layout))
+    sheet = pa.Table.from_batches(batches)
+    # Of rows that claim the same number, the last holds.
+    _, from_end = np.unique(sheet["sheet_row"].to_numpy()[::-1], return_index=True)
+    return sheet if len(from_end) == len(sheet) else sheet.take(len(sheet) - 1 - from_end)
 
 
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], null_tokens: frozenset[str], layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    records = (
-        record
-        for batch in batches
-        for name, content in zip(batch["source_file"], batch["content"])
-        for record in _workbook_records(name.as_py(), content.as_py(), null_tokens)
-    )
-    while chunk := list(islice(records, _BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=layout)
+    for batch in batches:
+        for name, source in zip(batch[0].to_pylist(), batch[1]):
+            try:
+                with open_entry(source) as file:
+                    records = _sheet(name, file, null_tokens, layout)
+            except xlsx.DECODE_ERRORS as error:
+                reason = f"{type(error).__name__}: {error}"
+                failure = {"source_file": name, "sheet_row": _HEADER_ROW, "read_error": reason}
+                records = pa.Table.from_pylist([failure], layout)
+            yield from records.to_batches(_BATCH_ROWS)
 
 
 def _decode(workbooks: DataFrame, profile: SiteProfile) -> DataFrame:
-    contents = spread(workbooks.select("source_file", "content"), ["source_file"])
     decoder = partial(
         _decode_batches,
         null_tokens=frozenset(profile.null_tokens),
         layout=to_arrow_schema(_RECORDS),
     )
-    return contents.mapInArrow(decoder, _RECORDS)
+    return to_open(workbooks, "source_file").mapInArrow(decoder, _RECORDS)
 
 
 def _data_rows(records: DataFrame) -> DataFrame:
@@ -89,8 +102,14 @@ def workbook_rows(workbooks: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     return _data_rows(_decode(workbooks, profile))
 
 
-def workbook_reports(workbooks: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Reports:
-    """Decode `workbooks` once. An unreadable one becomes a file with a `read_error`."""
-    records = checkpoint(_decode(workbooks, profile))
+def workbook_reports(
+    workbooks: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, folder: str | None = None
+) -> Reports:
+    """Decode `workbooks` once, to Parquet in `folder` or else in the shared folder.
+
+    One that is unreadable, or gone by now, becomes a file with a `read_error`.
+    """
+    decoded = _decode(workbooks, profile)
+    records = write_table(decoded, folder) if folder else stage(decoded, "workbook-cells")
     files = records.where(F.col("sheet_row") == _HEADER_ROW)
     return Reports(files.select("source_file", "header", "read_error"), _data_rows(records))

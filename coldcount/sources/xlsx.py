@@ -1,6 +1,5 @@
 """The cells of a workbook's first tab as text (ECMA-376). Runs inside the ingest job's tasks."""
 
-import io
 import lzma
 import math
 import posixpath
@@ -10,6 +9,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -21,6 +21,7 @@ DECODE_ERRORS = (
     ElementTree.ParseError,
     EOFError,
     LookupError,
+    MemoryError,
     OSError,
     OverflowError,
     RuntimeError,
@@ -123,9 +124,9 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def first_tab(content: bytes, null_tokens: frozenset[str]) -> Iterator[tuple[int, dict[int, str]]]:
+def first_tab(file: BinaryIO, null_tokens: frozenset[str]) -> Iterator[tuple[int, dict[int, str]]]:
     """Each row's number and its non-null cells by column index. May raise `DECODE_ERRORS`."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(file) as archive:
         book, number = _Workbook(archive), 0
         for row in _elements(archive, book.first_tab, book.ns + "row"):
             number, column, cells = int(row.get("r", number + 1)), -1, {}

@@ -1,5 +1,7 @@
 """Decoding workbooks, from a table and from a folder."""
 
+import io
+import os
 from contextlib import suppress
 from pathlib import Path
 from random import Random
@@ -10,6 +12,7 @@ import pytest
 from coldcount.operators.validation import file_outcomes
 from coldcount.queries import inbox, loads, streams
 from coldcount.schemas import INBOX, REPORT_FILES, REPORT_ROWS
+from coldcount.scratch import checkpoint
 from coldcount.site_profile import DEFAULT_PROFILE
 from coldcount.sources import xlsx
 from coldcount.sources.inbox import WorkbookFolder
@@ -34,7 +37,7 @@ SHARED = (
 
 
 def decoded(content):
-    return dict(xlsx.first_tab(content, frozenset(DEFAULT_PROFILE.null_tokens)))
+    return dict(xlsx.first_tab(io.BytesIO(content), frozenset(DEFAULT_PROFILE.null_tokens)))
 
 
 @pytest.mark.parametrize(
@@ -123,10 +126,16 @@ def test_cells_are_found_by_title_and_damage_stops_no_other_workbook(spark):
     assert files.count() == len(contents)
 
 
-@pytest.mark.parametrize("filter_names", [0, 100])
-def test_a_folder_reads_like_the_table(spark, odd_dir, tmp_path, monkeypatch, filter_names):
-    monkeypatch.setattr("coldcount.sources.inbox._MAX_FILTER_NAMES", filter_names)
-    root = tmp_path / "in [box]"
+def test_rows_may_come_before_their_header_and_the_last_of_a_number_holds(spark):
+    sheet = sheet_data({3: ["old"], 2: ["a"], 1: ["Lote"]}) + sheet_data({3: ["new"]})
+    entries = frame(spark, INBOX, [{"file_path": "a.xlsx", "content": package(sheet)}])
+    rows = workbook_reports(discover(entries)).rows
+    assert rows_of(rows, "sheet_row", "raw_lot") == [(2, "a"), (3, "new")]
+    assert all(file.endswith(".parquet") for file in rows.inputFiles()) and rows.inputFiles()
+
+
+def test_a_folder_reads_like_the_table(spark, odd_dir, tmp_path):
+    root = tmp_path / "in [box] #1 100%"
     for entry in pq.read_table(Path(odd_dir, "inbox_workbooks.parquet")).to_pylist():
         path = root / entry["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -137,38 +146,31 @@ def test_a_folder_reads_like_the_table(spark, odd_dir, tmp_path, monkeypatch, fi
     assert rows_of(opened.rows) == rows_of(inbox.ingest_workbooks(spark, odd_dir))
 
 
-def test_a_folder_opens_only_the_wanted_files(spark, tmp_path, settings):
-    settings({"spark.sql.sources.binaryFile.maxLength": "50000"})
-    (tmp_path / "wanted.xlsx").write_bytes(workbook([raw()]))
-    (tmp_path / "too long to open.xlsx").write_bytes(bytes(60_000))
+def test_a_folder_opens_only_the_wanted_files(spark, tmp_path):
+    for name in ("wanted.xlsx", "loaded.xlsx"):
+        (tmp_path / name).write_bytes(workbook([raw()]))
     folder = WorkbookFolder(spark, str(tmp_path))
     wanted = folder.names().where("source_file = 'wanted.xlsx'")
     assert rows_of(folder.open(wanted, DEFAULT_PROFILE).files, "source_file") == [("wanted.xlsx",)]
 
 
-def test_files_that_spark_cannot_open_count_as_unreadable(spark, tmp_path):
+def test_any_name_loads_and_a_file_that_cannot_be_read_fails_alone(spark, tmp_path):
     folder = WorkbookFolder(spark, str(tmp_path))
     assert folder.names().isEmpty()
-    (tmp_path / "empty.xlsx").touch()
-    for name in ("_stock.xlsx", "at 08:30.xlsx", "sound.xlsx"):
+    (tmp_path / "dir.xlsx").mkdir()
+    sound = [".hidden.xlsx", "_stock.xlsx", "at 08:30.xlsx", "año 100%25?.xlsx"]
+    for name in (*sound, "dir.xlsx/inner.xlsx", "vanished.xlsx", os.fsdecode(b"latin \xf1.xlsx")):
         (tmp_path / name).write_bytes(workbook([raw()]))
-    outcomes = file_outcomes(folder.open(folder.names(), DEFAULT_PROFILE))
-    assert rows_of(outcomes, "source_file", "reason") == [
-        ("_stock.xlsx", "UNREADABLE"),
-        ("at 08:30.xlsx", "UNREADABLE"),
-        ("empty.xlsx", "UNREADABLE"),
-        ("sound.xlsx", "OK"),
-    ]
-
-
-def test_a_locale_that_would_hide_accented_names_is_refused(spark, tmp_path):
-    system = spark._jvm.java.lang.System
-    usual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(RuntimeError, match="UTF-8 locale"):
-            WorkbookFolder(spark, str(tmp_path))
-    finally:
-        system.setProperty("sun.jnu.encoding", usual)
+    (tmp_path / "empty.xlsx").touch()
+    with open(tmp_path / "oversized.xlsx", "wb") as sparse:
+        sparse.truncate(3 << 30)
+    names = checkpoint(folder.names())
+    (tmp_path / "vanished.xlsx").unlink()
+
+    outcomes = file_outcomes(folder.open(names, DEFAULT_PROFILE))
+    failed = ["empty.xlsx", "latin \ufffd.xlsx", "oversized.xlsx", "vanished.xlsx"]
+    expected = dict.fromkeys(sound, "OK") | dict.fromkeys(failed, "UNREADABLE")
+    assert dict(rows_of(outcomes, "source_file", "reason")) == expected
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
