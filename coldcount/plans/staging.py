@@ -8,8 +8,9 @@ from coldcount.operators import validation
 from coldcount.operators.calendar import on_dates_of
 from coldcount.operators.cleaning import clean_inventory, with_member_keys
 from coldcount.operators.corrections import apply_saved_rows
-from coldcount.operators.snapshots import latest_file_per_date, recounts
+from coldcount.operators.snapshots import fact_snapshots, latest_file_per_date, recounts
 from coldcount.operators.validation import Reports, file_outcomes
+from coldcount.schemas import INVENTORY
 from coldcount.scratch import checkpoint
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
 from coldcount.sources import csv_files
@@ -68,4 +69,6 @@ def export_review(
     reports: Reports, copies: ReviewCopies, profile: SiteProfile = DEFAULT_PROFILE
 ) -> None:
     """Write the review copy of each date that `reports` supply."""
-    copies.write(checkpoint(current_inventory(reports, profile).drop("source_file")), "sheet_row")
+    chosen = latest_file_per_date(file_outcomes(reports, profile))
+    snapshots = fact_snapshots(reports.rows, chosen, profile)
+    copies.write(checkpoint(snapshots.select(*INVENTORY.names, "source_row_num")))

@@ -6,13 +6,9 @@ quotes. Here each file's content is split with built-in expressions instead.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldcount.schemas import BYTES, TEXT, schema
-from coldcount.sources import filesystem
-from coldcount.sources.parquet import empty_table
-
 # Standard quoting, white space kept, and files small enough for a spreadsheet or a single task.
 FORMAT = {
     "header": "true",
@@ -23,6 +19,8 @@ FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": "100000",
 }
+# Reads such files back exactly. Left to itself, the parser would take NUL for an escape.
+READ_FORMAT = {**FORMAT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 
 # A field is an optional quoted part, then anything up to a comma or a line end. The quantifiers
 # are possessive so that a long field can't overflow the matcher's stack.
@@ -30,15 +28,6 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 
 
-def read_contents(spark: SparkSession, path: str) -> DataFrame:
-    """The `path` and `content` of every CSV file at or below `path`, which may be absent."""
-    if not filesystem.exists(spark, path):
-        return empty_table(spark, schema(path=TEXT, content=BYTES))
-    reader = spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]")
-    return reader.load(filesystem.literal(path)).select("path", "content")
-
-
 def _records() -> Column:
     """A file's records, header first, without byte order mark or blank lines."""
     return F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)

@@ -11,6 +11,8 @@ from coldcount.schemas import DISPLAY_LABELS, INVENTORY, LONG, TEXT, schema
 from coldcount.sources import csv_files, filesystem
 from coldcount.sources.parquet import empty_table
 
+# A spreadsheet holds this many records below its header.
+_SHEET_RECORDS = 2**20 - 1
 _PART_NAME = r"part-(\d+)-.*c(\d+)\.csv"
 _RECORDS = schema(schema(export_name=TEXT, record_number=LONG), INVENTORY)
 
@@ -19,26 +21,33 @@ _RECORDS = schema(schema(export_name=TEXT, record_number=LONG), INVENTORY)
 class ReviewCopies:
     """One folder `export_name=inventario_DD-MM-YYYY` per date below `path`.
 
-    A long copy is written by many tasks as numbered parts, which read in sequence.
+    A copy is one file. Only one too long for a sheet has parts: a full sheet each, written by
+    different tasks, and in sequence when sorted by name.
     """
 
     spark: SparkSession
     path: str
 
-    def write(self, inventory: DataFrame, position: str) -> None:
-        """Replace the copies of `inventory`'s dates, ordered by `position`, and keep the others.
+    def write(self, inventory: DataFrame) -> None:
+        """Replace the copies of `inventory`'s dates, and keep the others.
 
-        `inventory` is read twice, first to sample the ranges, so it should come from storage.
+        `source_row_num` counts each date's rows from 2. `inventory` is read twice, first for its
+        longest copy, so it should come from storage.
         """
         labelled = [F.col(name).alias(label) for name, label in DISPLAY_LABELS.items()]
+        part = F.floor((F.col("source_row_num") - 2) / _SHEET_RECORDS).cast("int")
+        records = inventory.select(*INVENTORY.names, "source_row_num")
+        last_part = records.select(F.max(part)).first()[0] or 0
+        cores = self.spark.sparkContext.defaultParallelism
+        task = F.pmod(F.unix_date("fecha_corte"), F.lit(cores)) + part
         (
-            inventory.select(*INVENTORY.names, position)
-            .repartitionByRange("fecha_corte", position)
+            records.repartitionById(cores + last_part, task)
             .withColumn("export_name", export_name("fecha_corte"))
-            .sortWithinPartitions("export_name", position)
+            .sortWithinPartitions("export_name", "source_row_num")
             .select("export_name", *labelled)
             .write.mode("overwrite")
             .options(**csv_files.FORMAT, partitionOverwriteMode="dynamic")
+            .option("maxRecordsPerFile", _SHEET_RECORDS)
             .partitionBy("export_name")
             .csv(self.path)
         )
@@ -48,9 +57,7 @@ class ReviewCopies:
         if not filesystem.exists(self.spark, self.path):
             return empty_table(self.spark, _RECORDS)
         reader = self.spark.read.schema(schema(INVENTORY, export_name=TEXT))
-        records = reader.options(**csv_files.FORMAT, multiLine="true").csv(
-            filesystem.literal(self.path)
-        )
+        records = reader.options(**csv_files.READ_FORMAT).csv(filesystem.literal(self.path))
         task, sequence = (
             F.regexp_extract("_metadata.file_name", _PART_NAME, group).cast("long")
             for group in (1, 2)

@@ -1,8 +1,11 @@
 """The stored star schema: one Parquet folder per snapshot date, and the dimension tables."""
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +13,39 @@ from pyspark.sql import functions as F
 from coldcount.operators.dimensions import Dimensions
 from coldcount.operators.snapshots import snapshot_guard
 from coldcount.schemas import FACT
-from coldcount.session import run_together
+from coldcount.scratch import working_folder
+from coldcount.session import run_together, spread
 from coldcount.sources import filesystem, parquet
 
 FACT_TABLE = "fact_inventario"
+_REWRITES = "_rewrites"
 
 
 class SnapshotError(ValueError):
     """A snapshot that would damage the stored history."""
 
 
+class StoredSnapshot(NamedTuple):
+    """A date that was written, the file that supplied it, and its rows now and before."""
+
+    fecha_corte: date
+    source_file: str
+    rows_stored: int
+    rows_replaced: int
+
+
+def _storable(snapshots: DataFrame, files: DataFrame) -> list[tuple[date, str, int]]:
+    """The date, file and number of rows of each snapshot, unless one of them must be refused."""
+    per_date = snapshot_guard(snapshots, files).groupBy("fecha_corte")
+    found = per_date.agg(F.min("source_file"), F.sum("fact_rows"), F.count("*")).collect()
+    for day, example, _, count in found:
+        if day is None:
+            raise SnapshotError(f"The snapshot of {example} is empty or lacks a single date.")
+        if count > 1:
+            raise SnapshotError(f"{count} snapshots are dated {day}, among them {example}.")
+    return sorted(row[:3] for row in found)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables below `root`. Plain Parquet has no locks, so only one job may write at a time."""
@@ -35,33 +61,70 @@ class Warehouse:
         """All snapshots stored by now as one table; no rows if there are none."""
         return parquet.read_table(self.spark, self.path(FACT_TABLE), FACT)
 
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        """The snapshots of those `dates` that are stored. No other date's folder is opened."""
+        root, wanted = self.path(FACT_TABLE), f"fecha_corte={{{','.join(map(str, dates))}}}"
+        folders = filesystem.matching_names(self.spark, root, wanted)
+        if not folders:
+            return parquet.empty_table(self.spark, FACT)
+        paths = [f"{filesystem.literal(root)}/{folder}" for folder in folders]
+        return self.spark.read.schema(FACT).option("basePath", root).parquet(*paths)[FACT.names]
+
+    def date_versions(self) -> dict[date, str]:
+        """For each stored date, a text that changes whenever its snapshot is written."""
+        versions = filesystem.partition_versions(self.spark, self.path(FACT_TABLE), "fecha_corte")
+        return {date.fromisoformat(day): version for day, version in versions.items()}
+
     def write_dates(self, fact: DataFrame) -> None:
         """Replace each date that `fact` has. Every task writes a file for each of its dates."""
+        self.finish_rewrite()
         parquet.replace_partitions(fact, self.path(FACT_TABLE), "fecha_corte")
 
+    def rewrite_dates(self, fact: DataFrame) -> None:
+        """`write_dates` for rows whose only source is the dates that they replace.
+
+        They are first copied whole beside the fact, so a kill at any moment loses none of them.
+        """
+        rewrites = self.path(_REWRITES)
+        draft = f"{rewrites}/draft-{uuid.uuid4().hex}"
+        fact.write.parquet(draft)
+        filesystem.publish(self.spark, draft, f"{rewrites}/pending")
+        filesystem.remove(self.spark, self.finish_rewrite())
+
+    def finish_rewrite(self) -> str | None:
+        """Publish the copy of an unfinished rewrite, if any. Returns where that copy now lies."""
+        rewrites = self.path(_REWRITES)
+        pending, finished = f"{rewrites}/pending", f"{rewrites}/finished-{uuid.uuid4().hex}"
+        if not filesystem.exists(self.spark, pending):
+            return None
+        rows = parquet.read_table(self.spark, pending, FACT)
+        parquet.replace_partitions(rows, self.path(FACT_TABLE), "fecha_corte")
+        filesystem.publish(self.spark, pending, finished)
+        return finished
+
     def import_history(self, fact: DataFrame) -> None:
         """`write_dates` for rows in any layout: they are grouped by date, and large dates split."""
         self.write_dates(fact.select(FACT.names).hint("rebalance", "fecha_corte"))
 
-    def replace_snapshots(self, snapshots: DataFrame, files: DataFrame) -> list[date]:
-        """Store the `fact_snapshots` of `files`, each replacing its date, and return the dates.
+    def replace_snapshots(self, snapshots: DataFrame, files: DataFrame) -> list[StoredSnapshot]:
+        """Store the `fact_snapshots` of `files`, each replacing its date, in order of date.
 
-        Nothing is written if a snapshot is empty, lacks exactly one date or shares it with another.
+        The rows are staged and judged first. Nothing is written if a snapshot is empty, lacks
+        exactly one date, shares it with another, or isn't the one that `files` declares for it.
         """
-        per_date = (
-            snapshot_guard(files)
-            .groupBy("fecha_corte")
-            .agg(F.count("*").alias("files"), F.min("source_file").alias("example"))
-            .collect()
-        )
-        for day, count, example in per_date:
-            if day is None:
-                raise SnapshotError(f"The snapshot of {example} is empty or lacks a single date.")
-            if count > 1:
-                raise SnapshotError(f"{count} snapshots are dated {day}, among them {example}.")
-        if per_date:
-            self.write_dates(snapshots)
-        return sorted(row.fecha_corte for row in per_date)
+        declared = {tuple(row) for row in files.select("fecha_corte", "source_file").collect()}
+        if not declared:
+            return []
+        before = self.read_dates(day for day, _ in declared).groupBy("fecha_corte").count()
+        with working_folder(self.spark, "snapshots") as folder:
+            stage = partial(parquet.write_table, snapshots, folder)
+            staged, replaced = run_together(self.spark, stage, lambda: dict(before.collect()))
+            found = _storable(staged, files)
+            for day, name, _ in found:
+                if (day, name) not in declared:
+                    raise SnapshotError(f"The snapshot of {name} wasn't declared for {day}.")
+            self.write_dates(spread(staged, ["fecha_corte"]))
+        return [StoredSnapshot(day, name, rows, replaced.get(day, 0)) for day, name, rows in found]
 
     def read_table(self, table: str) -> DataFrame:
         """A stored table other than the fact."""
@@ -71,6 +134,10 @@ class Warehouse:
         """Overwrite a table other than the fact, and return what is now stored."""
         return parquet.write_table(rows, self.path(table))
 
+    def has_dimensions(self) -> bool:
+        """Whether all four dimensions have been stored."""
+        return all(filesystem.exists(self.spark, self.path(name)) for name in Dimensions._fields)
+
     def read_dimensions(self) -> Dimensions:
         """The four stored dimensions."""
         return Dimensions(*map(self.read_table, Dimensions._fields))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from coldcount.plans.maintenance import refresh_dimensions
 from coldcount.queries.ledger import read_ledger
 from coldcount.schemas import DISPLAY_LABELS, FACT, LEDGER
-from coldcount.sources import csv_files
 from coldcount.sources.ledger import Ledger
 from coldcount.sources.tables import read_history
 from coldcount.sources.warehouse import FACT_TABLE, SnapshotError
@@ -56,6 +55,13 @@ def test_appending_keeps_earlier_files_and_records_a_named_run_once(spark, outpu
     assert ledger.read().count() == 2
 
 
+def test_an_older_ledger_file_can_be_copied_in(spark, outputs):
+    outputs.ledger.append(frame(spark, LEDGER, [entry("a.xlsx", "ERROR")]))
+    Path(outputs.ledger.path, "old.csv").write_text("estado,archivo_original\r\nPROCESADO,b.xlsx")
+    stored = rows_of(outputs.ledger.read(), "archivo_original", "estado")
+    assert stored == [("a.xlsx", "ERROR"), ("b.xlsx", "PROCESADO")]
+
+
 def test_a_failed_append_leaves_no_entries(spark, outputs):
     entries = frame(spark, LEDGER, [entry("a.xlsx", "ERROR")])
     with pytest.raises(SparkRuntimeException):
@@ -71,15 +77,16 @@ def test_absent_outputs_read_as_empty(outputs):
 
 
 def test_a_long_review_copy_reads_in_sheet_order_across_its_parts(spark, outputs, monkeypatch):
-    monkeypatch.setitem(csv_files.FORMAT, "maxRecordsPerFile", "7")
+    monkeypatch.setattr("coldcount.sources.review._SHEET_RECORDS", 7)
     lots = AWKWARD_TEXTS * 4
     fact = fact_of(spark, [pallet(lote=lot) for lot in lots])
-    outputs.review.write(fact.orderBy("snapshot_row_id"), "source_row_num")
+    outputs.review.write(fact.orderBy("snapshot_row_id"))
 
     parts = sorted(stored_files(Path(outputs.review.path, "export_name=inventario_11-03-2026")))
     texts = [part.read_bytes().decode() for part in parts]
     tables = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
-    assert len(tables) > 1
+    assert [len(table) - 1 for table in tables] == [7] * 6 + [2]
+    assert len({part.name[:10] for part in parts}) == 7, "each part has a task of its own"
     assert all(table[0] == list(DISPLAY_LABELS.values()) for table in tables)
     lot_column = list(DISPLAY_LABELS).index("lote")
     assert [record[lot_column] for table in tables for record in table[1:]] == lots
@@ -87,9 +94,16 @@ def test_a_long_review_copy_reads_in_sheet_order_across_its_parts(spark, outputs
     assert sorted(read_back) == list(enumerate(lots, start=1))
 
 
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_a_review_copy_that_fits_a_sheet_is_one_file(spark, outputs, settings, partitions):
+    settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"})
+    outputs.review.write(fact_of(spark, [pallet()] * 700 + [pallet(MARCH_12)] * 300).repartition(5))
+    assert len(stored_files(outputs.review.path)) == 2
+
+
 def test_a_review_copy_replaces_only_its_own_date(spark, outputs):
-    outputs.review.write(fact_of(spark, [pallet(), pallet(), pallet(MARCH_12)]), "source_row_num")
-    outputs.review.write(fact_of(spark, [pallet(lote="new")]), "source_row_num")
+    outputs.review.write(fact_of(spark, [pallet(), pallet(), pallet(MARCH_12)]))
+    outputs.review.write(fact_of(spark, [pallet(lote="new")]))
     assert rows_of(outputs.review.read(), "export_name", "lote") == [
         ("inventario_11-03-2026", "new"),
         ("inventario_12-03-2026", "L-1"),
@@ -108,18 +122,22 @@ def test_history_survives_storage_as_snappy_date_folders(spark, odd_dir, outputs
 
 
 @pytest.mark.parametrize(
-    "files",
+    "rows",
     [
-        [("empty", MARCH_11, 0)],
-        [("undated", None, 1)],
-        [("two dates", MARCH_11, 1), ("two dates", MARCH_12, 1)],
-        [("a", MARCH_11, 1), ("b", MARCH_11, 1)],
+        [],
+        [("a", None)],
+        [("a", MARCH_11), ("a", None)],
+        [("a", MARCH_11), ("a", MARCH_12)],
+        [("a", MARCH_11), ("b", MARCH_11)],
+        [("a", MARCH_12)],
     ],
+    ids=["empty", "undated", "partly dated", "two dates", "shared date", "undeclared date"],
 )
-def test_an_unsound_snapshot_is_refused_before_anything_is_written(spark, outputs, files):
-    listed = spark.createDataFrame(files, "source_file string, fecha_corte date, coded_rows long")
+def test_an_unsound_snapshot_is_refused_on_its_rows(spark, outputs, rows):
+    declared = fact_of(spark, [pallet(source_file="a")]).select("source_file", "fecha_corte")
+    snapshots = fact_of(spark, [pallet(source_file=name, fecha_corte=day) for name, day in rows])
     with pytest.raises(SnapshotError):
-        outputs.warehouse.replace_snapshots(fact_of(spark, [pallet()]), listed)
+        outputs.warehouse.replace_snapshots(snapshots, declared)
     assert not stored_files(outputs.warehouse.root)
 
 
