@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from coldcount.functions.dates import export_name, strict_time
 from coldcount.functions.text import first_match
+from coldcount.operators.lookups import join_lookup
 from coldcount.operators.validation import BLOCKED, FAILED, LOADED
+from coldcount.schemas import DATE, LONG, TEXT, schema
+
+SUPPLIED_DATES = schema(fecha_corte=DATE, supplier=TEXT, rows_stored=LONG, rows_replaced=LONG)
+_STORED = "stored %d row(s) in %s, replacing %d"
+_STORED_PARTS = r"\AOK: stored (\d+) row\(s\) in (\S+), replacing (\d+)\z"
+_SUPERSEDED = "superseded by "
 
 
 def ledger_time(moment: datetime) -> str:
@@ -17,7 +24,9 @@ def ledger_time(moment: datetime) -> str:
 
 def with_ledger_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `earlier_attempts` and `pending`. One success under a name settles that name for good."""
-    known = ledger.groupBy(F.col("archivo_original").alias("source_file")).agg(
+    entries = ledger.select(F.col("archivo_original").alias("source_file"), "estado")
+    named = join_lookup(entries, files.select("source_file"), ["source_file"], "left_semi")
+    known = named.groupBy("source_file").agg(
         F.count("*").alias("earlier_attempts"),
         (F.count_if(F.col("estado") == LOADED) == 0).alias("pending"),
     )
@@ -46,7 +55,7 @@ def run_summary(outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
     return counts.select(F.inline("modes"))
 
 
-def _note() -> Column:
+def _note(accepted: Column) -> Column:
     """The reason, a colon, and what an operator needs to know about it."""
     details = {
         "UNREADABLE": F.col("read_error"),
@@ -55,7 +64,7 @@ def _note() -> Column:
         "NEGATIVE": F.format_string("%d cell(s) below zero", "negative_cells"),
         "FRACTION": F.format_string("%d cell(s) not whole", "fractional_cells"),
         "NO_CODES": F.lit("no row has a product code"),
-        "OK": F.format_string("%d of %d row(s) kept", "coded_rows", "rows_seen"),
+        "OK": accepted,
     }
     reason = F.col("reason")
     detail = first_match((reason == code, text) for code, text in details.items())
@@ -67,8 +76,42 @@ def noted_reason() -> Column:
     return F.substring_index("observacion", ":", 1)
 
 
-def ledger_entries(outcomes: DataFrame, run_time: datetime) -> DataFrame:
-    """One ledger row per attempted file."""
+def noted_effects(entries: DataFrame) -> DataFrame:
+    """What each of a load's `entries` says became of its file: STORED, SUPERSEDED or REJECTED."""
+    note, superseded = F.col("observacion"), f"OK: {_SUPERSEDED}"
+    stored, folder, replaced = (
+        F.nullif(F.regexp_extract(note, _STORED_PARTS, part), F.lit("")) for part in (1, 2, 3)
+    )
+    supplier = F.when(note.startswith(superseded), F.substr(note, F.lit(len(superseded) + 1)))
+    effect = F.when(folder.isNotNull(), "STORED").when(supplier.isNotNull(), "SUPERSEDED")
+    return entries.select(
+        "archivo_original",
+        "fecha_archivo",
+        "estado",
+        effect.otherwise("REJECTED").alias("effect"),
+        folder.alias("folder"),
+        supplier.alias("superseded_by"),
+        F.zeroifnull(stored.cast("long")).alias("rows_stored"),
+        F.zeroifnull(replaced.cast("long")).alias("rows_replaced"),
+        note,
+    )
+
+
+def ledger_entries(
+    outcomes: DataFrame, run_time: datetime, supplied: DataFrame | None = None
+) -> DataFrame:
+    """One ledger row per attempted file.
+
+    Given the `SUPPLIED_DATES`, an accepted file's note names the folder that it wrote or the file
+    that superseded it.
+    """
+    accepted = F.format_string("%d of %d row(s) kept", "coded_rows", "rows_seen")
+    if supplied is not None:
+        outcomes = outcomes.join(F.broadcast(supplied), "fecha_corte", "left")
+        folder = F.concat(F.lit("fecha_corte="), "fecha_corte")
+        stored = F.format_string(_STORED, "rows_stored", folder, "rows_replaced")
+        superseded = F.concat(F.lit(_SUPERSEDED), "supplier")
+        accepted = F.when(F.col("supplier") == F.col("source_file"), stored).otherwise(superseded)
     review_copy = F.concat(export_name("fecha_corte"), F.lit(".xlsx"))
     return outcomes.select(
         F.col("source_file").alias("archivo_original"),
@@ -77,7 +120,7 @@ def ledger_entries(outcomes: DataFrame, run_time: datetime) -> DataFrame:
         "estado",
         F.when(F.col("estado") == LOADED, review_copy).alias("archivo_excel_salida"),
         F.lit("").alias("archivo_csv_salida"),
-        _note().alias("observacion"),
+        _note(accepted).alias("observacion"),
     ).fillna("")
 
 

@@ -15,15 +15,24 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldcount.operators.attempts import ledger_entries, with_ledger_status
-from coldcount.operators.dimensions import build_dimensions
+from coldcount.operators.attempts import SUPPLIED_DATES, ledger_entries, with_ledger_status
 from coldcount.operators.snapshots import fact_snapshots, latest_file_per_date
-from coldcount.operators.validation import Reports, accepted, file_outcomes
+from coldcount.operators.validation import (
+    CELL_PROBLEMS,
+    LOADED,
+    Reports,
+    cells_to_correct,
+    file_outcomes,
+)
+from coldcount.plans.maintenance import update_dimensions
 from coldcount.scratch import checkpoint
 from coldcount.session import run_together
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
+from coldcount.sources.findings import Findings
 from coldcount.sources.inbox import Inbox, StagedReports
+from coldcount.sources.labelled_history import read_labelled_history
 from coldcount.sources.ledger import Ledger
+from coldcount.sources.parquet import small_table
 from coldcount.sources.review import ReviewCopies
 from coldcount.sources.warehouse import Warehouse
 
@@ -37,14 +46,16 @@ class Outputs:
     warehouse: Warehouse
     review: ReviewCopies
     ledger: Ledger
+    findings: Findings
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Outputs:
-        """The folders `warehouse`, `review` and `ledger` below `root`."""
+        """The folders `warehouse`, `review`, `ledger` and `findings` below `root`."""
         return cls(
             Warehouse(spark, f"{root}/warehouse"),
             ReviewCopies(spark, f"{root}/review"),
             Ledger(spark, f"{root}/ledger"),
+            Findings(spark, f"{root}/findings"),
         )
 
 
@@ -63,7 +74,7 @@ class Milestone(Enum):
 
     VALIDATED = "reports validated"
     SNAPSHOTS_STORED = "snapshots stored"
-    DERIVED_TABLES_STORED = "review copies and dimensions stored"
+    DERIVED_TABLES_STORED = "review copies, dimensions and findings stored"
     LOGGED = "attempts logged"
 
 
@@ -79,67 +90,82 @@ def run_load(
     force: bool = False,
     profile: SiteProfile = DEFAULT_PROFILE,
     run_time: datetime | None = None,
+    run_name: str | None = None,
     on_progress: Callable[[Milestone], None] = _log_progress,
 ) -> LoadSummary:
     """Attempt each report that the ledger doesn't show as loaded, or with `force` every report.
 
     Bad reports are rejected whole. For each date, the last accepted report by name replaces the
     stored snapshot; other dates stay as they are. `run_time` stamps the ledger entries and
-    defaults to now. `on_progress` hears of each milestone, and may raise to stop the run there.
+    defaults to now; an unused `run_name` lets the caller read them back. `on_progress` hears of
+    each milestone, and may raise to stop the run there.
     """
     run_time = run_time or datetime.now()
+    names = checkpoint(inbox.names())
     if force:
-        listed = inbox.names().withColumn("pending", F.lit(True))
+        listed = names.withColumn("pending", F.lit(True))
     else:
-        listed = checkpoint(with_ledger_status(inbox.names(), outputs.ledger.read()))
+        listed = checkpoint(with_ledger_status(names, outputs.ledger.read()))
     files, attempts = listed.select(F.count("*"), F.count_if("pending")).first()
     if not attempts:
         return LoadSummary(processed=0, errors=0, skipped=files)
 
     reports = inbox.open(listed.where("pending").select("source_file"), profile)
     outcomes = checkpoint(file_outcomes(reports, profile))
-    processed = accepted(outcomes).count()
+    processed, blocked = outcomes.select(
+        F.count_if(F.col("estado") == LOADED), F.count_if(F.col("reason").isin(*CELL_PROBLEMS))
+    ).first()
     on_progress(Milestone.VALIDATED)
 
-    dates: list[date] = []
+    warehouse, stored = outputs.warehouse, []
     if processed:
         chosen = latest_file_per_date(outcomes)
-        snapshots = fact_snapshots(reports.rows, chosen, profile)
-        dates = outputs.warehouse.replace_snapshots(snapshots, chosen)
+        stored = warehouse.replace_snapshots(fact_snapshots(reports.rows, chosen, profile), chosen)
+    dates = tuple(snapshot.fecha_corte for snapshot in stored)
     on_progress(Milestone.SNAPSHOTS_STORED)
 
-    if dates:
-        _write_derived_tables(outputs, dates, capacity, profile)
+    def write_review_copies() -> None:
+        if dates:
+            outputs.review.write(warehouse.read_dates(dates))
+
+    def write_dimensions() -> None:
+        if dates or not warehouse.has_dimensions():
+            update_dimensions(warehouse, capacity, profile)
+
+    def write_findings() -> None:
+        if blocked or outputs.findings.exist():
+            outputs.findings.replace(outcomes, cells_to_correct(reports.rows, outcomes))
+
+    run_together(warehouse.spark, write_review_copies, write_dimensions, write_findings)
     on_progress(Milestone.DERIVED_TABLES_STORED)
 
-    outputs.ledger.append(ledger_entries(outcomes, run_time))
+    supplied = small_table(warehouse.spark, stored, SUPPLIED_DATES)
+    outputs.ledger.append(ledger_entries(outcomes, run_time, supplied), run_name)
     on_progress(Milestone.LOGGED)
-    return LoadSummary(processed, attempts - processed, files - attempts, tuple(dates))
-
-
-def _write_derived_tables(
-    outputs: Outputs, dates: list[date], capacity: DataFrame, profile: SiteProfile
-) -> None:
-    """Both come from the stored fact, so no cell is parsed twice and nothing needs caching."""
-    fact = outputs.warehouse.read_fact()
-    loaded = fact.where(F.col("fecha_corte").isin(dates))
-    run_together(
-        fact.sparkSession,
-        lambda: outputs.review.write(loaded, "source_row_num"),
-        lambda: outputs.warehouse.write_dimensions(build_dimensions(fact, capacity, profile)),
-    )
+    return LoadSummary(processed, attempts - processed, files - attempts, dates)
 
 
-def adopt_history(outputs: Outputs, fact: DataFrame, ledger: DataFrame) -> None:
-    """Store snapshots and ledger entries that were made elsewhere, for loads to continue from.
+def adopt_history(
+    outputs: Outputs,
+    entries: DataFrame,
+    ledger: DataFrame,
+    capacity: DataFrame,
+    profile: SiteProfile = DEFAULT_PROFILE,
+) -> DataFrame:
+    """Take over the `entries` of a desktop tool's fact folder and its `ledger` entries.
 
-    This can be repeated after a failure, as a ledger adopts entries only once.
+    Sound snapshots replace their dates, and refused ones change nothing. Returns the verdict on
+    each file, which is also stored as `adopted_files`. Adopting the same again changes no row.
     """
-    run_together(
-        fact.sparkSession,
-        lambda: outputs.warehouse.import_history(fact),
-        lambda: outputs.ledger.append(ledger, run="adopted"),
+    warehouse, history = outputs.warehouse, read_labelled_history(entries)
+    warehouse.import_history(history.fact)
+    verdicts, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.write_table("adopted_files", history.verdicts),
+        lambda: update_dimensions(warehouse, capacity, profile),
     )
+    outputs.ledger.adopt(ledger)
+    return verdicts
 
 
 def replay_arrivals(

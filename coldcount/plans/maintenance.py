@@ -7,19 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.analytics.summaries import lot_sketches
+from coldcount.functions.dates import year_month
 from coldcount.operators import dimensions
-from coldcount.operators.calendar import on_dates_of
+from coldcount.operators.calendar import list_dates, on_dates_of
 from coldcount.operators.corrections import recode_bare_chambers
 from coldcount.operators.dimensions import CUSTOMERS, PRODUCTS, Dimensions, MemberDimension
 from coldcount.operators.lookups import broadcast_if_small
 from coldcount.operators.snapshots import fact_snapshots, recounts
 from coldcount.operators.validation import Reports, file_outcomes
+from coldcount.schemas import DATE, TEXT, schema
 from coldcount.scratch import checkpoint
 from coldcount.session import run_together
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
-from coldcount.sources.parquet import read_table, replace_partitions
+from coldcount.sources.parquet import read_table, replace_partitions, small_table
 from coldcount.sources.warehouse import Warehouse
 
+_VERSIONS = schema(fecha_corte=DATE, version=TEXT)
+_MEMBER_LISTS = schema(
+    _VERSIONS,
+    **dict.fromkeys(["dimension", *CUSTOMERS.columns, *PRODUCTS.columns, "anio_mes"], TEXT),
+)
+
 
 def refresh_dimensions(
     warehouse: Warehouse, capacity: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
@@ -29,29 +37,60 @@ def refresh_dimensions(
     return warehouse.write_dimensions(rebuilt)
 
 
+def _current_member_lists(warehouse: Warehouse) -> DataFrame:
+    """The stored members of every date, after listing those of the dates written since.
+
+    A list carries the version of the snapshot that it came from, so it doesn't matter which job
+    wrote a date, or where an earlier run stopped.
+    """
+    spark, path = warehouse.spark, warehouse.path("member_lists")
+    versions = warehouse.date_versions()
+    current = F.broadcast(small_table(spark, versions.items(), _VERSIONS))
+
+    def stored() -> DataFrame:
+        return read_table(spark, path, _MEMBER_LISTS).join(current, _VERSIONS.names, "left_semi")
+
+    if changed := versions.keys() - list_dates(stored()):
+        month = year_month("fecha_corte").alias("anio_mes")
+        new = dimensions.member_lists(warehouse.read_dates(changed)).join(current, "fecha_corte")
+        beside = stored().where(F.col("anio_mes").isin({day.isoformat()[:7] for day in changed}))
+        lists = beside.unionByName(new.select("*", month))
+        replace_partitions(lists.hint("rebalance", "anio_mes"), path, "anio_mes")
+    return stored()
+
+
+def update_dimensions(
+    warehouse: Warehouse, capacity: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> Dimensions:
+    """`refresh_dimensions`, but reading only the snapshots written since the last update."""
+    rebuilt = dimensions.build_dimensions(_current_member_lists(warehouse), capacity, profile)
+    return warehouse.write_dimensions(rebuilt)
+
+
 def restate(
     warehouse: Warehouse, reports: Reports, profile: SiteProfile = DEFAULT_PROFILE
 ) -> list[date]:
     """Replace the published dates that `reports` recount, add no others, and return those dates.
 
-    Only the fact changes; follow this with `refresh_dimensions`.
+    Only the fact changes; follow this with `update_dimensions`.
     """
     chosen = checkpoint(recounts(file_outcomes(reports, profile), warehouse.read_fact()))
-    return warehouse.replace_snapshots(fact_snapshots(reports.rows, chosen, profile), chosen)
+    stored = warehouse.replace_snapshots(fact_snapshots(reports.rows, chosen, profile), chosen)
+    return [snapshot.fecha_corte for snapshot in stored]
 
 
 def recode_chambers(warehouse: Warehouse, capacity: DataFrame) -> DataFrame:
     """Rewrite the dates that hold pallets under a bare chamber number, and no others.
 
-    Returns the changed rows as they are stored now, each with its `old_camara`. Unlike a load, this
-    has no report to fall back on: if it is killed while folders are swapped, a date's rows may be
-    left in Spark's staging folder, to be moved into place by hand.
+    Returns the changed rows as they are stored now, each with its `old_camara`. A run that was
+    killed is finished first.
     """
+    warehouse.finish_rewrite()
     recoded = recode_bare_chambers(warehouse.read_fact(), capacity)
     identity = ["fecha_corte", "snapshot_row_id"]
     changes = checkpoint(recoded.where(F.isnotnull("old_camara")).select(*identity, "old_camara"))
     affected = on_dates_of(changes)
-    warehouse.write_dates(recoded.where(affected).drop("old_camara"))
+    warehouse.rewrite_dates(recoded.where(affected).drop("old_camara"))
     return warehouse.read_fact().where(affected).join(broadcast_if_small(changes), identity)
 
 

@@ -1,32 +1,91 @@
-"""Reading snapshots that a desktop tool stored, with display labels as column names."""
+"""Reading snapshots that a desktop tool stored, with display labels as column names.
+
+Such files disagree on types: the cut-off is a timestamp, whole numbers may be floats, and a column
+that was empty on some day has no type at all. Spark's reader refuses that, so each file is cast on
+its own, a batch of rows at a time.
+"""
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from coldcount.schemas import DISPLAY_LABELS, FACT
-from coldcount.sources import filesystem
+from coldcount.schemas import DISPLAY_LABELS, FACT, LONG, TEXT, schema
+from coldcount.scratch import checkpoint, stage
+from coldcount.sources.folders import open_entry, to_open
+
+_SNAPSHOT_FILE = r"\Afecha_corte=([0-9]{4}-[0-9]{2}-[0-9]{2})/data\.parquet\z"
+# After its rows, each with a `weight` of one, every file gives a closing record with any error.
+_RECORDS = schema(FACT, file_path=TEXT, weight=LONG, read_error=TEXT)
+
+
+class LabelledHistory(NamedTuple):
+    """Each file's `file_path`, `reason`, `read_error` and `fact_rows`, and the accepted rows."""
+
+    verdicts: DataFrame
+    fact: DataFrame
+
+
+def _column(rows: pa.RecordBatch, field: pa.Field) -> pa.Array:
+    places = rows.schema.get_all_field_indices(DISPLAY_LABELS.get(field.name, field.name))
+    values = rows[places[0]] if places else pa.nulls(len(rows))
+    if pa.types.is_floating(values.type) and not pa.types.is_floating(field.type):
+        values = pc.if_else(pc.is_nan(values), None, values)
+    if values.null_count == len(values):
+        return pa.nulls(len(values), field.type)
+    return values.cast(field.type)
+
+
+def _records(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    *fields, _, _, _ = layout
+    for path, source in (entry for batch in batches for entry in zip(*batch.columns)):
+        closing = {"file_path": path.as_py(), "weight": 0}
+        try:
+            with open_entry(source) as file:
+                for rows in pq.ParquetFile(file).iter_batches():
+                    own = [pa.repeat(value, len(rows)) for value in (path, 1, None)]
+                    columns = [*(_column(rows, field) for field in fields), *own]
+                    yield pa.record_batch(columns, schema=layout)
+        except (pa.ArrowException, OSError, ValueError) as error:
+            closing["read_error"] = f"{type(error).__name__}: {error}"
+        yield pa.RecordBatch.from_pylist([closing], layout)
 
 
-def _conform(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    labels = [DISPLAY_LABELS.get(name, name) for name in layout.names]
-    for batch in batches:
-        for content in batch["content"]:
-            for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
-                yield rows.select(labels).rename_columns(layout.names).cast(layout)
+def _folder_date() -> Column:
+    return F.regexp_extract("file_path", _SNAPSHOT_FILE, 1).try_cast("date")
 
 
-def read_labelled_history(spark: SparkSession, path: str) -> DataFrame:
-    """The fact rows in all Parquet files below `path`.
+def read_labelled_history(entries: DataFrame) -> LabelledHistory:
+    """Judge each `fecha_corte=YYYY-MM-DD/data.parquet` among a folder's `entries` on its own rows.
 
-    Such files disagree on types: the cut-off is a timestamp, and a column that was empty on some
-    day has no type at all. Spark's reader refuses that, so each file is cast on its own.
+    A file is refused whole as `UNREADABLE`, as having `NO_DATE` in any row, or as having a
+    `WRONG_DATE`, one other than its folder's. Rows without a date take the folder's. Columns are
+    found by exact name; absent ones are null, and values stay as they are, stale keys included.
     """
-    reader = spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
-    files = reader.load(filesystem.literal(path)).select("content")
-    return files.mapInArrow(partial(_conform, layout=to_arrow_schema(FACT)), FACT)
+    files = to_open(entries.where(F.col("file_path").rlike(_SNAPSHOT_FILE)), "file_path")
+    decoder = partial(_records, layout=to_arrow_schema(_RECORDS))
+    records = stage(files.mapInArrow(decoder, _RECORDS), "labelled-history")
+    dated, agreeing = F.count("fecha_corte"), F.count_if(F.col("fecha_corte") == _folder_date())
+    reason = (
+        F.when(F.count("read_error") > 0, "UNREADABLE")
+        .when(dated == 0, "NO_DATE")
+        .when(dated > agreeing, "WRONG_DATE")
+        .otherwise("OK")
+    )
+    verdicts = checkpoint(
+        records.groupBy("file_path").agg(
+            reason.alias("reason"),
+            F.max("read_error").alias("read_error"),
+            F.sum("weight").alias("fact_rows"),
+        )
+    )
+    # At most one file per calendar day, however large the history is.
+    sound = [row.file_path for row in verdicts.where(F.col("reason") == "OK").collect()]
+    rows = records.where(F.col("file_path").isin(sound) & (F.col("weight") > 0))
+    return LabelledHistory(verdicts, rows.withColumn("fecha_corte", _folder_date())[FACT.names])

@@ -4,9 +4,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldcount.schemas import LEDGER
 from coldcount.sources import csv_files, filesystem
+from coldcount.sources.parquet import empty_table
+
+_OWN_FILE = r"/run-[^/]+/part-[^/]+\.csv$"
 
 
 def parse_ledger_files(files: DataFrame) -> DataFrame:
@@ -22,8 +26,27 @@ class Ledger:
     path: str
 
     def read(self) -> DataFrame:
-        """The entries stored by now. Later appends don't show in the returned table."""
-        return parse_ledger_files(csv_files.read_contents(self.spark, self.path).drop("path"))
+        """The entries stored by now. Later appends don't show in the returned table.
+
+        The files of `append` have one layout and are streamed. Only others are split by header.
+        """
+        if not filesystem.exists(self.spark, self.path):
+            return empty_table(self.spark, LEDGER)
+        path, is_own = filesystem.literal(self.path), F.col("_metadata.file_path").rlike(_OWN_FILE)
+        files = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+        own = self.spark.read.options(**files, **csv_files.READ_FORMAT).csv(path, LEDGER)
+        foreign = self.spark.read.load(path, "binaryFile", **files).where(~is_own).select("content")
+        return own.where(is_own).fillna("").unionByName(parse_ledger_files(foreign))
+
+    def read_run(self, run: str) -> DataFrame:
+        """The entries that one named run appended."""
+        return Ledger(self.spark, f"{self.path}/run-{run}").read()
+
+    def adopt(self, entries: DataFrame) -> None:
+        """Append entries that were made elsewhere, unless exactly these were adopted before."""
+        digest = F.sum(F.xxhash64(*LEDGER.names).cast("decimal(28,0)"))
+        if (total := entries.fillna("").select(digest).first()[0]) is not None:
+            self.append(entries, f"adopted-{int(total) % 2**64:016x}")
 
     def append(self, entries: DataFrame, run: str | None = None) -> None:
         """Add `entries` as one new subfolder, unless a `run` of that name is already recorded.

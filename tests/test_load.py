@@ -10,12 +10,14 @@ from coldcount.analytics.summaries import distinct_lots
 from coldcount.operators.dimensions import CUSTOMERS, member_changes
 from coldcount.plans import maintenance
 from coldcount.plans.load import LoadSummary, Milestone, Outputs, run_load
+from coldcount.sources import parquet
 from coldcount.sources.inbox import StagedReports
 from coldcount.sources.warehouse import FACT_TABLE
 from tests.support.compare import rows_of
 from tests.support.rows import (
     MARCH_11,
     MARCH_12,
+    MARCH_13,
     fact_of,
     pallet,
     raw,
@@ -45,6 +47,7 @@ def suppliers(outputs):
 def everything(outputs):
     warehouse = outputs.warehouse
     tables = [warehouse.read_fact(), outputs.review.read(), outputs.ledger.read()]
+    tables += [outputs.findings.read()]
     return list(map(rows_of, [*tables, *warehouse.read_dimensions()]))
 
 
@@ -73,6 +76,10 @@ def test_one_run_writes_every_output(undisturbed):
         ("e.xlsx", "", "ERROR", ""),
     ]
     assert set(rows_of(ledger, "fecha_procesamiento")) == {("2026-03-14 06:00:00",)}
+    assert [note for _, note in rows_of(ledger, "archivo_original", "observacion")[:2]] == [
+        "OK: superseded by b.xlsx",
+        "OK: stored 2 row(s) in fecha_corte=2026-03-11, replacing 0",
+    ]
 
 
 def test_a_run_stopped_at_any_point_is_repaired_by_the_next(outputs, capacity, undisturbed):
@@ -130,6 +137,46 @@ def test_the_later_run_wins_until_a_forced_run_restores_name_order(outputs, capa
     assert outputs.ledger.read().count() == 5
 
 
+def test_each_attempt_replaces_its_file_s_findings(outputs, capacity):
+    inbox = {
+        "a.xlsx": [raw(qty="-0.5"), raw(qty="-1", kg="-1"), raw(code=None, qty="0.5")],
+        "b.xlsx": [raw(location="01,1.5,1,1")],
+        "undated.xlsx": [raw(updated=None, qty="-1")],
+    }
+    load(outputs, capacity, inbox)
+    assert outputs.warehouse.has_dimensions()
+    load(outputs, capacity, {"a.xlsx": inbox["a.xlsx"]})
+    findings = outputs.findings.read().drop("fecha_corte", "raw_code", "raw_product")
+    assert rows_of(findings) == [
+        ("a.xlsx", 2, "Cantidad", "FRACTION", -0.5, 1, 1),
+        ("a.xlsx", 2, "Cantidad", "NEGATIVE", -0.5, 2, 3),
+        ("a.xlsx", 3, "Cantidad", "NEGATIVE", -1.0, 2, 3),
+        ("a.xlsx", 3, "Presentación", "NEGATIVE", -1.0, 1, 3),
+        ("b.xlsx", 2, "Rack", "FRACTION", 1.5, 1, 1),
+    ]
+    load(outputs, capacity, {"a.xlsx": [raw()]})
+    assert rows_of(outputs.findings.read_counts()) == [
+        ("b.xlsx", "FRACTION", "Rack", 1),
+        ("b.xlsx", "FRACTION", "TOTAL", 1),
+    ]
+
+
+def test_a_load_reads_only_changed_dates_yet_equals_a_rebuild(spark, outputs, capacity):
+    warehouse = outputs.warehouse
+    load(outputs, capacity, {"a": [raw(company=None)], "b": [raw(updated="3/12/2026", code="Old")]})
+    warehouse.import_history(fact_of(spark, [pallet(MARCH_13, cliente="Imported")]))
+    # Deliberately corrupted for the test, so that reading this date would fail the load.
+    (untouched,) = files_of_date(warehouse, MARCH_11)
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"not Parquet")
+    load(outputs, capacity, {"c": [raw(updated="3/12/2026")], "d": [raw(updated="4/1/2026")]})
+    untouched.write_bytes(content)
+
+    updated = list(map(rows_of, warehouse.read_dimensions()))
+    assert updated == list(map(rows_of, maintenance.refresh_dimensions(warehouse, capacity)))
+    assert list(map(len, updated[:3])) == [3, 1, 4]
+
+
 def test_restating_touches_only_recounted_dates(spark, outputs):
     warehouse = outputs.warehouse
     warehouse.import_history(fact_of(spark, [pallet(), pallet(), pallet(MARCH_12)]))
@@ -158,6 +205,22 @@ def test_recoding_rewrites_only_affected_dates_and_only_once(spark, outputs, cap
     assert maintenance.recode_chambers(warehouse, capacity).isEmpty()
 
 
+def test_a_recode_killed_mid_swap_is_finished_by_a_rerun(spark, outputs, capacity, monkeypatch):
+    warehouse = outputs.warehouse
+    warehouse.import_history(fact_of(spark, [pallet(camara="04"), pallet()]))
+
+    def die_halfway(*_):
+        for file in files_of_date(warehouse, MARCH_11):
+            file.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(parquet, "replace_partitions", die_halfway)
+        maintenance.recode_chambers(warehouse, capacity)
+    maintenance.recode_chambers(warehouse, capacity)
+    assert rows_of(warehouse.read_fact(), "camara") == [("CÁMARA 01",), ("CÁMARA 04",)]
+
+
 def test_merging_dimensions_equals_rebuilding_them(spark, outputs, capacity):
     warehouse = outputs.warehouse
     earlier = [pallet(cliente="gone"), pallet(cliente=None), pallet(MARCH_12, cliente=None)]

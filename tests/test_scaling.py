@@ -2,6 +2,7 @@
 
 import re
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from coldcount.analytics import summaries
 from coldcount.analytics.stock import stock_by
 from coldcount.operators.components import group_by_shared_token
-from coldcount.operators.lookups import BROADCAST_SETTING, lookup
+from coldcount.operators.lookups import BROADCAST_SETTING, join_lookup, lookup
 from coldcount.operators.numbering import running_totals
 from coldcount.queries.catalogue import QUERIES
 from coldcount.scratch import new_folder, shared_folder
@@ -40,7 +41,8 @@ def test_running_totals_cross_range_boundaries(spark, settings):
     assert len(ordered) == 1000
 
 
-def test_components_join_long_chains_and_hubs_across_batches(spark, settings, plan_of):
+def test_components_join_long_chains_and_hubs_across_batches(spark, settings, plan_of, monkeypatch):
+    monkeypatch.setattr("coldcount.operators.components._LINKS_PER_TASK", 20)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     names = [f"n{number:03}" for number in range(400)]
     Random(3).shuffle(names)
@@ -55,6 +57,7 @@ def test_components_join_long_chains_and_hubs_across_batches(spark, settings, pl
     groups = group_by_shared_token(nodes, tokens, "name")
     assert not re.search(r"E\+\d{3,} B", plan_of(groups, "cost")), "size estimates compound"
     assert sorted(groups.collect()) == sorted(expected)
+    assert not any(Path(shared_folder(spark)).glob("links-*"))
 
 
 def test_the_sample_is_the_same_with_finer_id_ranges(spark, odd_dir, monkeypatch):
@@ -70,6 +73,44 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, settings, plan_o
     assert join in plan_of(spark.range(10).join(lookup(table), "id", "left"))
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_key_is_split_without_adaptive_execution(spark, settings, hot):
+    settings({BROADCAST_SETTING: "-1", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id") % 1000).alias("key")
+    rows, table = spark.range(0, 20_000, 1, 16).select(key), spark.range(900)
+    joined = join_lookup(rows, table.withColumn("key", table.id), ["key"], "left")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("id")).collect()
+    assert max(count for _, count, _ in per_task) < 7000
+    assert sum(count for _, count, _ in per_task) == 20_000
+    assert sum(matched for _, _, matched in per_task) == (19_000 if hot else 9000)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "star_view",
+        "impute_pallet_weight",
+        "pallet_weight_outliers",
+        "stock_by_customer",
+        "ledger_retry_history",
+        "load_reconciliation",
+    ],
+)
+def test_large_lookups_are_salted(spark, odd_dir, settings, plan_of, name):
+    settings({BROADCAST_SETTING: "-1"})
+    assert re.search(r"hashpartitioning\(.*_salt", plan_of(QUERIES[name](spark, odd_dir)))
+
+
+def test_only_the_inbox_s_ledger_entries_are_shuffled(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["pending_files"](spark, odd_dir), "simple")
+    assert re.search(r"(?s)partial_count.*BroadcastHashJoin [^\n]*LeftSemi", plan)
+
+
+def test_only_doubtful_rows_are_joined_to_their_dates(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["resolve_ambiguous_dates"](spark, odd_dir))
+    assert re.search(r"Condition : .*RLIKE\(raw_expiry", plan)
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
