@@ -95,20 +95,20 @@ class UpsertTable:
         """Replace the touched buckets with `combine(their rows, changes)`, exactly once per batch.
 
         The new buckets are staged first. A repeated batch finds its staged copy and only publishes
-        it again, so nothing is counted twice, or lost if the job died while swapping folders.
+        it again, so nothing is counted twice, or lost if the job died while swapping folders. The
+        copy is known by a marker of its own, since not every committer writes `_SUCCESS`.
         """
         # Evaluated on a repeat too, because a stateful batch commits its state by being read.
         changes = checkpoint(changes.select(self.columns.names))
-        staging = f"{self.path}/_staging"
-        staged = f"{staging}/batch={batch_id}"
-        if not all(filesystem.exists(self.spark, path) for path in (staged, f"{staging}/_SUCCESS")):
+        staged = f"{self.path}/_staging/buckets"
+        marker = f"{staged}/_batch-{batch_id}"
+        if not filesystem.exists(self.spark, marker):
             touched = [name for (name,) in changes.select(self._label()).distinct().collect()]
             if not touched:
                 return
             stored = self._read(self.path).where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
-            merged = self._bucketed(combine(stored, changes)).withColumn("batch", F.lit(batch_id))
-            writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("batch").parquet(staging)
+            parquet.write_table(self._bucketed(combine(stored, changes)), staged)
+            filesystem.touch(self.spark, marker)
         parquet.replace_partitions(self._read(staged), self.path, _BUCKET)
 
     def _label(self) -> Column:

@@ -9,18 +9,27 @@ from coldcount.functions.dates import year_month
 from coldcount.operators.attempts import timed_attempts
 from coldcount.operators.validation import BLOCKED, FAILED, LOADED
 from coldcount.schemas import DATE, DOUBLE, LONG, schema
+from coldcount.scratch import checkpoint
+from coldcount.streaming.deltas import first_sightings
 from coldcount.streaming.job import StreamJob, UpsertTable
 
 _WINDOWS = schema(window_start=DATE, loaded=LONG, blocked=LONG, failed=LONG, error_share=DOUBLE)
 _STATES = {"loaded": LOADED, "blocked": BLOCKED, "failed": FAILED}
 _ATTEMPT = ["archivo_original", "estado", "attempted_at"]
-_LANES = 256
+_WINDOW_DAYS = 7
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    sums = counts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _STATES))
+    errors = F.col("blocked") + F.col("failed")
+    return sums.withColumn("error_share", errors / (errors + F.col("loaded")))
 
 
 class LedgerMonitor(StreamJob):
     """Loaded, blocked and failed attempts in the seven days from each midnight.
 
-    Repeated entries count once, however far apart they come, so the state grows with the attempts.
+    Repeated entries count once, however far apart they come. The attempts seen therefore never
+    expire, and are kept in Parquet rather than in the executors' memory.
     """
 
     @cached_property
@@ -29,27 +38,20 @@ class LedgerMonitor(StreamJob):
         return UpsertTable(self.spark, f"{self.folder}/windows", _WINDOWS, ["window_start"], month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Streaming deduplication has no map-side step. Doing it per lane of input partitions first
-        # keeps an entry that is repeated millions of times from flooding one task.
-        attempts = (
-            timed_attempts(stream)
-            .fillna({"archivo_original": ""})
-            .select(*_ATTEMPT, F.pmod(F.spark_partition_id(), F.lit(_LANES)).alias("lane"))
-            .dropDuplicates([*_ATTEMPT, "lane"])
-            .dropDuplicates(_ATTEMPT)
-        )
-        state = F.col("estado")
-        return (
-            attempts.groupBy(F.window("attempted_at", "7 days", "1 day"))
-            .agg(
-                *(F.count_if(state == value).alias(name) for name, value in _STATES.items()),
-                (F.count_if(state != LOADED) / F.count("*")).alias("error_share"),
-            )
-            .withColumn("window_start", F.col("window.start").cast("date"))
-        )
+        attempts = timed_attempts(stream).fillna({"archivo_original": ""})
+        return attempts.select(F.to_date("attempted_at").alias("day"), *_ATTEMPT)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id)
+        attempts = checkpoint(batch.distinct())
+        new = first_sightings(attempts, "day", f"{self.folder}/attempts", batch_id)
+        states = (F.count_if(new.estado == state).alias(name) for name, state in _STATES.items())
+        counts = (
+            new.groupBy("day")
+            .agg(*states)
+            .withColumn("days_back", F.explode(F.lit(list(range(_WINDOW_DAYS)))))
+            .withColumn("window_start", F.date_sub("day", "days_back"))
+        )
+        self._table.merge(_add_up(counts), batch_id, lambda old, more: _add_up(old.union(more)))
 
     def read(self) -> DataFrame:
         return self._table.read()

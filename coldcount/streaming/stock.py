@@ -1,26 +1,23 @@
 """Dashboard totals and a register of lots, kept current from a stream of fact rows.
 
 What these jobs must remember grows with the number of lots, which is too much for a state store
-that can never expire anything. They keep it in Parquet, and sum up each batch before storing it.
+that can never expire anything. They keep it in Parquet, to which a batch adds only what is new.
 """
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.analytics.lots import LOT, has_lot
-from coldcount.analytics.stock import stock_by
 from coldcount.functions.dates import year_month
 from coldcount.functions.measures import stock_measures, total
-from coldcount.operators.calendar import list_dates
 from coldcount.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from coldcount.scratch import checkpoint
-from coldcount.sources import parquet
-from coldcount.streaming.job import StreamJob, UpsertTable, hash_bucket
+from coldcount.streaming.deltas import DeltaTable, first_sightings
+from coldcount.streaming.job import StreamJob, UpsertTable
 
-_CELL = ["almacen_grupo", "producto"]
+_CELL = ["fecha_corte", "almacen_grupo", "producto"]
 _CELL_STOCK = schema(
     fecha_corte=DATE,
     almacen_grupo=TEXT,
@@ -30,39 +27,32 @@ _CELL_STOCK = schema(
     pallets=LONG,
 )
 _TOTALS = schema(_CELL_STOCK, lots=LONG)
-_JOURNAL = schema(_CELL_STOCK, producto_key=TEXT, lote=TEXT, anio_mes=TEXT, batch=LONG)
 _REGISTER = schema(
     producto_key=TEXT, lote=TEXT, first_seen=DATE, last_seen=DATE, pallets=LONG, cantidad_cajas=LONG
 )
 
 
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(_CELL).agg(*stock_measures(), total("lots").alias("lots"))
+
+
 class StockTotals(StreamJob):
     """Stock and the exact number of lots per date, warehouse group and family.
 
-    Each batch adds its per-lot sums to a journal, and only the dates it touched are totalled again.
+    A batch adds its own sums, and counts only the lots that its dates hadn't shown before.
     """
 
     @cached_property
     def _table(self) -> UpsertTable:
-        keys, month = ["fecha_corte", *_CELL], year_month("fecha_corte")
-        return UpsertTable(self.spark, f"{self.folder}/totals", _TOTALS, keys, month)
+        month = year_month("fecha_corte")
+        return UpsertTable(self.spark, f"{self.folder}/totals", _TOTALS, _CELL, month)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        journal = f"{self.folder}/lot_journal"
-        folders = {"anio_mes": year_month("fecha_corte"), "batch": F.lit(batch_id)}
-        lots = checkpoint(stock_by(batch, *_CELL, *LOT))
-        entries = lots.withColumns(folders).sortWithinPartitions(*folders, "fecha_corte")
-        parquet.replace_partitions(entries, journal, *folders)
-
-        dates = list_dates(lots)
-        months = {f"{day.year:04}-{day.month:02}" for day in dates}
-        totals = (
-            parquet.read_table(self.spark, journal, _JOURNAL)
-            .where(F.col("anio_mes").isin(months) & F.col("fecha_corte").isin(dates))
-            .groupBy("fecha_corte", *_CELL)
-            .agg(*stock_measures(), F.count_distinct(*LOT).alias("lots"))
-        )
-        self._table.upsert(totals, batch_id)
+        stock = checkpoint(batch.groupBy(*_CELL, *LOT).agg(*stock_measures()))
+        lots = stock.select(*_CELL, *LOT).dropna(subset=LOT)
+        new_lots = first_sightings(lots, "fecha_corte", f"{self.folder}/lots", batch_id)
+        changes = stock.unionByName(new_lots.withColumn("lots", F.lit(1)), allowMissingColumns=True)
+        self._table.merge(_totals(changes), batch_id, lambda old, new: _totals(old.union(new)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_CELL_STOCK.names, *LOT)
@@ -87,25 +77,22 @@ def _latest_stock(sightings: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
 class LotRegister(StreamJob):
-    """Every lot's first and last date, and its stock on the last."""
+    """Every lot's first and last date, and its stock on the last.
 
-    buckets: int = 4
+    A batch stores just the lots that it changes; lots that have left aren't written again with it.
+    """
 
     @cached_property
-    def _table(self) -> UpsertTable:
-        bucket = hash_bucket(LOT, self.buckets)
-        return UpsertTable(self.spark, f"{self.folder}/register", _REGISTER, LOT, bucket)
+    def _table(self) -> DeltaTable:
+        return DeltaTable(self.spark, f"{self.folder}/register", _REGISTER, _latest_stock)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         seen = dict.fromkeys(["first_seen", "last_seen"], F.col("fecha_corte"))
         return stream.where(has_lot()).withColumns(seen).select(_REGISTER.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(
-            _latest_stock(batch), batch_id, lambda stored, new: _latest_stock(stored.union(new))
-        )
+        self._table.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         """The register with `in_stock`, which isn't stored because each new date changes it."""

@@ -7,14 +7,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldcount.operators.attempts import ledger_entries
+from coldcount.operators.attempts import SUPPLIED_DATES, ledger_entries, with_ledger_status
 from coldcount.operators.snapshots import fact_snapshots, load_order
-from coldcount.operators.validation import accepted, file_outcomes
+from coldcount.operators.validation import Reports, accepted, file_outcomes
 from coldcount.plans.load import Outputs
-from coldcount.plans.maintenance import refresh_dimensions
+from coldcount.plans.maintenance import update_dimensions
 from coldcount.schemas import DATE, LOCAL_TIME, TEXT, schema
-from coldcount.scratch import checkpoint
+from coldcount.scratch import checkpoint, working_folder
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
+from coldcount.sources import filesystem, parquet
+from coldcount.sources.folders import LISTING
+from coldcount.sources.inbox import WorkbookFolder
 from coldcount.sources.workbooks import discover, workbook_reports
 from coldcount.streaming.job import StreamJob, UpsertTable
 
@@ -31,7 +34,7 @@ class WorkbookLoad(StreamJob):
     """Keeps each date's snapshot from its most recently saved accepted workbook.
 
     The warehouse and the ledger lie below `folder`, beside a table of the workbook that supplies
-    each date. A file stream delivers each name once, so a corrected workbook needs a new name.
+    each date. The stream's entries hold either a workbook's `content` or its `location`.
     """
 
     capacity: DataFrame
@@ -48,23 +51,52 @@ class WorkbookLoad(StreamJob):
         path = f"{self.folder}/suppliers"
         return UpsertTable(self.spark, path, _SUPPLIERS, ["fecha_corte"], year)
 
+    def poll(self, inbox: WorkbookFolder) -> None:
+        """Load what is new in a folder. A rejected workbook is tried again once it is saved again.
+
+        Arrivals are recorded in a table, and that is what the stream reads, so a repeated batch has
+        the same workbooks whatever has become of the folder.
+        """
+        path = f"{self.folder}/arrivals"
+        recorded = parquet.read_table(self.spark, path, LISTING)
+        unseen = inbox.entries().join(recorded, ["file_path", "modified_at"], "left_anti")
+        status = with_ledger_status(checkpoint(discover(unseen)), self.outputs.ledger.read())
+        arrivals = checkpoint(status.where("pending").withColumnRenamed("source_file", "file_path"))
+        if not arrivals.isEmpty():
+            arrivals.select(LISTING.names).write.mode("append").parquet(path)
+        if filesystem.exists(self.spark, path):
+            stream = self.spark.readStream.schema(LISTING).option("maxFileAge", "36500d")
+            self.start(stream.parquet(filesystem.literal(path))).awaitTermination()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return discover(stream).select("source_file", "modified_at", "content")
+        return discover(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reports = workbook_reports(batch, self.profile)
-        verdicts = file_outcomes(reports, self.profile).join(batch.drop("content"), "source_file")
-        outcomes = checkpoint(verdicts)
+        if "location" in batch.columns:
+            # A file saved twice before it was opened is one workbook.
+            saves = batch.groupBy("source_file", "location")
+            batch = saves.agg(F.max("modified_at").alias("modified_at"))
+        with working_folder(self.spark, "workbook-cells") as cells:
+            reports = workbook_reports(batch, self.profile, cells)
+            self._load(reports, batch.select("source_file", "modified_at"), batch_id)
+
+    def _load(self, reports: Reports, saves: DataFrame, batch_id: int) -> None:
+        outcomes = checkpoint(file_outcomes(reports, self.profile).join(saves, "source_file"))
         if outcomes.isEmpty():
             return
         self._suppliers.merge(
             accepted(outcomes), batch_id, lambda stored, new: _last_saved(stored.union(new))
         )
-        chosen = checkpoint(self._suppliers.read().join(accepted(outcomes), _SUPPLIERS.names))
+        warehouse, suppliers = self.outputs.warehouse, self._suppliers.read()
+        chosen = checkpoint(suppliers.join(accepted(outcomes), _SUPPLIERS.names))
         snapshots = fact_snapshots(reports.rows, chosen, self.profile)
-        if self.outputs.warehouse.replace_snapshots(snapshots, chosen):
-            refresh_dimensions(self.outputs.warehouse, self.capacity, self.profile)
-        entries = ledger_entries(outcomes, datetime.now())
+        if stored := warehouse.replace_snapshots(snapshots, chosen):
+            update_dimensions(warehouse, self.capacity, self.profile)
+
+        counts = parquet.small_table(self.spark, stored, SUPPLIED_DATES).drop("supplier")
+        named = suppliers.select("fecha_corte", F.col("source_file").alias("supplier"))
+        supplied = named.join(counts, "fecha_corte", "left")
+        entries = ledger_entries(outcomes, datetime.now(), supplied)
         without_review_copy = entries.withColumn("archivo_excel_salida", F.lit(""))
         self.outputs.ledger.append(without_review_copy, f"batch-{batch_id}")
 

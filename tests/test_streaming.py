@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coldcount.schemas import LONG, schema
 from coldcount.sources import parquet
 from coldcount.sources.tables import INPUT_SCHEMAS, read_input, stream_input
+from coldcount.streaming.deltas import DeltaTable
 from coldcount.streaming.job import UpsertTable
 from coldcount.streaming.ledger_monitor import LedgerMonitor
 from coldcount.streaming.stock import LotRegister, StockTotals
@@ -20,10 +21,24 @@ from coldcount.streaming.verdicts import LiveVerdicts
 from coldcount.streaming.workbook_load import WorkbookLoad
 from tests.support.compare import assert_matches_statement, connect, rows_of
 from tests.support.odd_tables import odd_tables
-from tests.support.rows import MARCH_11, MARCH_12, arrow_table, frame, raw, stored_files
+from tests.support.rows import (
+    MARCH_11,
+    MARCH_12,
+    arrow_table,
+    fact_of,
+    frame,
+    pallet,
+    raw,
+    stored_files,
+)
 from tests.support.workbooks import workbook
 
 
+@pytest.fixture(autouse=True)
+def without_success_files(settings):
+    settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+
+
 def dying_after_its_writes(job):
     """Make the job fail once a batch is stored, but before Spark has recorded that."""
     write_batch = job.write_batch
@@ -67,6 +82,38 @@ def test_shuffled_batches_and_a_replay(spark, odd_dir, tmp_path, job, table, kno
     new_job = partial(job, spark, f"{tmp_path}/job", *inputs)
     result = deliver(spark, tmp_path, table, deliveries, new_job)
     assert_matches_statement(result, connect(odd_dir), expected)
+    assert not any(tmp_path.rglob("_SUCCESS"))
+    assert (tmp_path / "job" / "progress" / "state").exists() == (job is LiveVerdicts)
+
+
+@pytest.mark.parametrize("job", [StockTotals, LotRegister])
+def test_a_small_batch_writes_little_and_leaves_the_stored_lots_alone(spark, tmp_path, job):
+    stream = job(spark, str(tmp_path))
+    stream.write_batch(stream.prepare(fact_of(spark, [pallet(lote=f"{n}") for n in range(99)])), 0)
+    before = stored_files(tmp_path)
+    stream.write_batch(stream.prepare(fact_of(spark, [pallet(lote="7"), pallet(lote="new")])), 1)
+    changed = before ^ stored_files(tmp_path)
+    assert all("totals" in file.parts for file in changed & before)
+    assert sum(pq.read_metadata(file).num_rows for file in changed - before) <= 3
+
+
+def test_deltas_are_folded_together_and_any_batch_can_be_repeated(spark, tmp_path, monkeypatch):
+    def die(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr("coldcount.streaming.deltas._FAN_IN", 2)
+    deltas = DeltaTable(
+        spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    )
+    for batch in range(6):
+        changes = frame(spark, COUNTS, [{"key": 0, "n": 2**batch}])
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr("coldcount.sources.filesystem.touch", die)
+            deltas.add(changes, batch)
+        assert sum(n for _, n in rows_of(deltas.read())) == 2**batch - 1
+        for _ in range(2):
+            deltas.add(changes, batch)
+    assert rows_of(deltas.before(6)) == [(0, 15), (0, 48)]
 
 
 def test_only_a_later_saved_accepted_workbook_replaces_a_snapshot(spark, capacity, tmp_path):
@@ -89,6 +136,7 @@ def test_only_a_later_saved_accepted_workbook_replaces_a_snapshot(spark, capacit
     assert rows_of(outputs.warehouse.read_table("dim_cliente"), "cliente") == [("Acme",)]
     logged = [name for (name,) in rows_of(outputs.ledger.read(), "archivo_original")]
     assert logged == ["a.xlsx", "b.xlsx", "rejected.xlsx", "y.xlsx", "z.xlsx"]
+    assert ("OK: superseded by y.xlsx",) in rows_of(outputs.ledger.read(), "observacion")
 
 
 COUNTS = schema(key=LONG, n=LONG)
