@@ -3,14 +3,15 @@
 import argparse
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldcount.operators.attempts import pending_files
 from coldcount.plans.load import Outputs, adopt_history, run_load
-from coldcount.plans.maintenance import refresh_dimensions
 from coldcount.plans.reports import REPORTS
 from coldcount.plans.staging import write_findings
 from coldcount.queries.catalogue import QUERIES
@@ -18,8 +19,8 @@ from coldcount.schemas import CAPACITY
 from coldcount.scratch import checkpoint
 from coldcount.session import build_session
 from coldcount.site_profile import DEFAULT_PROFILE, SiteProfile
+from coldcount.sources.folders import list_files
 from coldcount.sources.inbox import Inbox, StagedReports, WorkbookFolder
-from coldcount.sources.labelled_history import read_labelled_history
 from coldcount.sources.ledger import Ledger
 from coldcount.sources.review import ReviewCopies
 from coldcount.sources.tables import read_reports
@@ -39,6 +40,7 @@ def _outputs(spark: SparkSession, options: argparse.Namespace) -> Outputs:
         Warehouse(spark, options.warehouse or usual.warehouse.root),
         ReviewCopies(spark, options.review or usual.review.path),
         Ledger(spark, options.ledger or usual.ledger.path),
+        usual.findings,
     )
 
 
@@ -79,15 +81,25 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load workbooks as they arrive, keeping each date's most recently saved one."""
     job = WorkbookLoad(spark, options.root, _capacity(spark, options), options.profile)
-    job.start(WorkbookFolder(spark, options.inbox).arrivals(), options.every).awaitTermination()
+    inbox = WorkbookFolder(spark, options.inbox)
+    pause = options.every and spark.sql(f"SELECT INTERVAL {options.every}").first()[0]
+    job.poll(inbox)
+    while pause:
+        time.sleep(pause.total_seconds())
+        job.poll(inbox)
 
 
 def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take over snapshots stored under display labels, and their ledger file."""
-    outputs = _outputs(spark, options)
-    history = read_labelled_history(spark, options.snapshots)
-    adopt_history(outputs, history, Ledger(spark, options.entries).read())
-    refresh_dimensions(outputs.warehouse, _capacity(spark, options), options.profile)
+    """Take over snapshots stored under display labels and their ledger; print the refused ones."""
+    verdicts = adopt_history(
+        _outputs(spark, options),
+        list_files(spark, options.snapshots, recursive=True),
+        Ledger(spark, options.entries).read(),
+        _capacity(spark, options),
+        options.profile,
+    )
+    for refused in verdicts.where(F.col("reason") != "OK").orderBy("file_path").toLocalIterator():
+        print(json.dumps(refused.asDict()))
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -102,7 +114,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 _ARGUMENTS = {
     "inbox": {"help": "the folder of workbooks"},
-    "root": {"help": "the folder for warehouse/, review/ and ledger/"},
+    "root": {"help": "the folder for warehouse/, review/, ledger/ and findings/"},
     "snapshots": {"help": "the folder that holds the fecha_corte=YYYY-MM-DD folders"},
     "entries": {"help": "the ledger's CSV file"},
     "tables": {"help": "the folder of <table>.parquet inputs"},

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from coldcount.analytics import aliases, lots, slots, stock, summaries
+from coldcount.analytics import aliases, history_audit, lots, slots, stock, summaries
 from coldcount.models import trend, weights
 from coldcount.operators import dimensions
 from coldcount.site_profile import SiteProfile
@@ -33,6 +33,7 @@ def _cycle_count_sample(warehouse: Warehouse, profile: SiteProfile) -> DataFrame
 
 REPORTS: dict[str, Report] = {
     "star_view": _star_view,
+    "verify_stored_history": _of_fact(history_audit.verify_history),
     "stock_by_product": _of_fact(stock.stock_by, "producto"),
     "stock_by_warehouse": _of_fact(stock.stock_by, "almacen_grupo", "almacen"),
     "stock_by_chamber": _of_fact(stock.stock_by, "almacen", "camara"),

@@ -6,20 +6,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldcount.analytics.history_audit import verify_history
 from coldcount.functions.measures import total
-from coldcount.operators.attempts import ledger_time, noted_reason
+from coldcount.operators.attempts import ledger_time, noted_effects, noted_reason
+from coldcount.operators.calendar import on_dates_of
 from coldcount.operators.snapshots import snapshot_catalogue
 from coldcount.operators.validation import LOADED, accepted
-from coldcount.plans import maintenance
-from coldcount.plans.load import Milestone, Outputs, adopt_history, replay_arrivals, run_load
+from coldcount.plans import load, maintenance
+from coldcount.plans.load import Milestone, Outputs, replay_arrivals, run_load
 from coldcount.plans.staging import stage_corrections
 from coldcount.scratch import checkpoint, new_folder
+from coldcount.session import run_together
 from coldcount.sources.inbox import StagedReports, WorkbookTable
+from coldcount.sources.labelled_history import read_labelled_history
+from coldcount.sources.ledger import parse_ledger_files
 from coldcount.sources.tables import read_capacity, read_history, read_input, read_reports
 from coldcount.sources.warehouse import Warehouse
 
-# Two runs, and a last one that sees every report.
-_ARRIVAL_RUNS = (datetime(2026, 4, 1), datetime(2026, 6, 1), datetime.max)
+_ARRIVAL_RUNS = (datetime(2026, 4, 1), datetime(2026, 6, 1))
 
 
 class _Interrupted(Exception):
@@ -29,7 +33,25 @@ class _Interrupted(Exception):
 def _continue_history(spark: SparkSession, data_dir: str) -> Outputs:
     outputs = Outputs.under(spark, new_folder(spark, "load"))
     ledger = read_input(spark, data_dir, "load_ledger")
-    adopt_history(outputs, read_history(spark, data_dir), ledger)
+    run_together(
+        spark,
+        lambda: outputs.warehouse.import_history(read_history(spark, data_dir)),
+        lambda: outputs.ledger.append(ledger),
+    )
+    return outputs
+
+
+def _load_workbooks(spark: SparkSession, data_dir: str) -> Outputs:
+    outputs = _continue_history(spark, data_dir)
+    inbox = WorkbookTable(read_input(spark, data_dir, "inbox_workbooks"))
+    run_load(inbox, outputs, read_capacity(spark, data_dir))
+    return outputs
+
+
+def _load_reports(spark: SparkSession, data_dir: str, **options) -> Outputs:
+    outputs = _continue_history(spark, data_dir)
+    inbox = StagedReports(read_reports(spark, data_dir))
+    run_load(inbox, outputs, read_capacity(spark, data_dir), **options)
     return outputs
 
 
@@ -63,33 +85,57 @@ def _attempts_by_run(outputs: Outputs, run_times: tuple[datetime, ...]) -> DataF
 
 def workbook_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pending inbox workbooks on top of the history, and return the stored fact."""
-    outputs = _continue_history(spark, data_dir)
-    inbox = WorkbookTable(read_input(spark, data_dir, "inbox_workbooks"))
-    run_load(inbox, outputs, read_capacity(spark, data_dir))
-    return outputs.warehouse.read_fact()
+    return _load_workbooks(spark, data_dir).warehouse.read_fact()
+
 
+def load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pending inbox workbooks, and return the cells to correct that the load stored."""
+    return _load_workbooks(spark, data_dir).findings.read()
 
-def incremental_load(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pending staged reports on top of the history, and return the stored fact."""
-    outputs = _continue_history(spark, data_dir)
-    inbox = StagedReports(read_reports(spark, data_dir))
-    run_load(inbox, outputs, read_capacity(spark, data_dir), force=force)
-    return outputs.warehouse.read_fact()
+    return _load_reports(spark, data_dir).warehouse.read_fact()
+
+
+def load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pending staged reports, and return what the ledger says became of each."""
+    ledger = _load_reports(spark, data_dir, run_name="traced").ledger
+    return noted_effects(ledger.read_run("traced"))
 
 
 def force_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every staged report whatever the ledger says, and return the stored fact."""
-    return incremental_load(spark, data_dir, force=True)
+    return _load_reports(spark, data_dir, force=True).warehouse.read_fact()
+
+
+def adopt_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over a desktop tool's snapshots and ledger files, and return the stored fact."""
+    outputs = Outputs.under(spark, new_folder(spark, "adoption"))
+    ledger = parse_ledger_files(read_input(spark, data_dir, "ledger_archive"))
+    entries = read_input(spark, data_dir, "desktop_snapshots")
+    load.adopt_history(outputs, entries, ledger, read_capacity(spark, data_dir))
+    return outputs.warehouse.read_fact()
+
+
+def verify_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history with the desktop tool's other dates, and check every stored snapshot."""
+    warehouse = _stored_history(spark, data_dir)
+    adopted = read_labelled_history(read_input(spark, data_dir, "desktop_snapshots")).fact
+    warehouse.import_history(adopted.where(~on_dates_of(read_history(spark, data_dir))))
+    return verify_history(warehouse.read_fact())
 
 
 def successive_loads(
     spark: SparkSession, data_dir: str, run_times: tuple[datetime, ...] = _ARRIVAL_RUNS
 ) -> DataFrame:
-    """Build a warehouse in several runs as the reports arrived, and return each run's attempts."""
+    """Load what had arrived by each of `run_times` and then the rest, and return all attempts."""
     outputs = Outputs.under(spark, new_folder(spark, "load"))
-    capacity = read_capacity(spark, data_dir)
-    replay_arrivals(read_reports(spark, data_dir), outputs, capacity, run_times)
-    return _attempts_by_run(outputs, run_times).drop("reason", "boxes_in_warehouse")
+    reports, capacity = read_reports(spark, data_dir), read_capacity(spark, data_dir)
+    replay_arrivals(reports, outputs, capacity, run_times)
+    last_run = max(datetime.now(), run_times[-1] + timedelta(seconds=1))
+    run_load(StagedReports(reports), outputs, capacity, run_time=last_run)
+    return _attempts_by_run(outputs, (*run_times, last_run)).drop("reason", "boxes_in_warehouse")
 
 
 def retry_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,4 @@ LEDGER = schema(
     observacion=TEXT,
 )
 LEDGER_FILES = schema(ledger_file=TEXT, content=BYTES)
+DESKTOP_FILES = schema(file_path=TEXT, content=BYTES)

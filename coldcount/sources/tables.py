@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
     "load_ledger": schemas.LEDGER,
     "ledger_archive": schemas.LEDGER_FILES,
     "chamber_capacity": schemas.CAPACITY,
+    "desktop_snapshots": schemas.DESKTOP_FILES,
 }
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 

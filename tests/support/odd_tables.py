@@ -6,6 +6,9 @@ Everything here, the deliberately corrupted text included, is made up for the te
 from datetime import date, datetime, timedelta
 from random import Random
 
+import pyarrow as pa
+
+from tests.support.desktop import snapshot_file
 from tests.support.rows import HEADER, chamber, entry, numbered, pallet, raw, report_file, with_ids
 from tests.support.workbooks import workbook
 
@@ -188,6 +191,32 @@ def _ledger_files():
     return [{"ledger_file": f"{n}.csv", "content": text.encode()} for n, text in enumerate(texts)]
 
 
+def _desktop_files():
+    day, late = date(2025, 1, 1), datetime(2025, 1, 1, 23, 59, 59)
+    retyped = snapshot_file(
+        [pallet(day, cliente="nan", lote=""), pallet(day, ubicacion_key=None)],
+        fecha_corte=pa.array([late, None], pa.timestamp("ns")),
+        fecha_caducidad=pa.array([late, datetime(1969, 12, 31, 12)], pa.timestamp("ms")),
+        cantidad_cajas=[54.0, None],
+        presentacion=[None, None],
+        almacen=None,
+        NOTA=["x", "y"],
+    )
+    contents = {
+        "2025-01-01/data.parquet": retyped,
+        "2025-01-01/data.parquet.bak": retyped,
+        "2025-01-01 - copia/data.parquet": retyped,
+        "2025-01-02/data.parquet": retyped[:-9],
+        "2025-01-03/data.parquet": b"",
+        "2025-01-04/data.parquet": snapshot_file([]),
+        "2025-01-05/data.parquet": snapshot_file([pallet(fecha_corte=None)]),
+        "2026-03-11/data.parquet": snapshot_file([pallet()]),
+        "2026-03-12/data.parquet": snapshot_file([pallet(), pallet(date(2026, 3, 12))]),
+        "2026-13-45/data.parquet": retyped,
+    }
+    return [{"file_path": f"fecha_corte={end}", "content": data} for end, data in contents.items()]
+
+
 def odd_tables(seed=7):
     """The rows of all input tables, by table name."""
     random = Random(seed)
@@ -196,6 +225,7 @@ def odd_tables(seed=7):
         "fact_history": _history(random),
         "load_ledger": _ledger(random),
         "ledger_archive": _ledger_files(),
+        "desktop_snapshots": _desktop_files(),
         "chamber_capacity": [
             chamber(1, 2, 1, 4),
             chamber(4, 1, 1, 2, operational=0),

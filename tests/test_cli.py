@@ -1,23 +1,21 @@
 """The daily routine through the command line, on a real folder of workbooks."""
 
 import json
-from datetime import datetime
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from coldcount.cli import main
 from coldcount.plans.maintenance import refresh_dimensions
 from coldcount.plans.reports import REPORTS
 from coldcount.queries.catalogue import QUERIES
-from coldcount.schemas import DISPLAY_LABELS, FACT
+from coldcount.queries.statements import has_statement
 from coldcount.site_profile import DEFAULT_PROFILE
 from coldcount.sources.tables import read_capacity, read_history
 from coldcount.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_statement, connect, rows_of
-from tests.support.rows import MARCH_11, arrow_table, fact_of, pallet, raw, with_ids
+from tests.support.desktop import snapshot_file
+from tests.support.rows import fact_of, pallet, raw, stored_files
 from tests.support.workbooks import workbook
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -44,9 +42,13 @@ def test_load_check_correct_and_report(spark, inbox, outputs, tmp_path, capsys):
     assert summary == {"processed": 1, "errors": 1, "skipped": 0, "dates": ["2026-03-11"]}
     assert outputs.warehouse.read_table("dim_ubicacion").count() == 1659
 
+    def listed(table):
+        cells = spark.read.csv(str(root / "findings" / table), header=True)
+        return rows_of(cells, "source_file", "sheet_row", "value")
+
+    assert listed("to_correct") == [("almacén.XLSX", "3", "-54.0")]
     run("check", inbox, root)
-    cells = spark.read.csv(str(root / "findings" / "negative_cells"), header=True)
-    assert rows_of(cells, "source_file", "sheet_row", "value") == [("almacén.XLSX", "3", "-54.0")]
+    assert listed("negative_cells") == listed("to_correct")
 
     (inbox / "almacén.XLSX").write_bytes(workbook([raw(updated="2026-03-12")]))
     run("load", inbox, root, *CAPACITY, *profile)
@@ -58,28 +60,39 @@ def test_load_check_correct_and_report(spark, inbox, outputs, tmp_path, capsys):
     assert rows_of(occupancy, "camara", "free") == [("CÁMARA 01", 749)] * 2 + [("CÁMARA 04", 428)]
 
 
-def test_watch_catches_up_with_a_folder(inbox, outputs, tmp_path):
-    (inbox / "at 08:30.xlsx").write_bytes(workbook([raw()]))
+def test_watch_takes_any_name_and_retries_a_corrected_workbook(inbox, outputs, tmp_path):
+    (inbox / "at 08:30.xlsx").write_bytes(workbook([raw(updated="2026-03-13")]))
+    (inbox / "_stock.xlsx").write_bytes(workbook([raw(updated="2026-03-14")]))
+    for _ in range(2):
+        run("watch", inbox, tmp_path / "site", *CAPACITY)
+    for name in ("almacén.XLSX", "_stock.xlsx"):
+        (inbox / name).write_bytes(workbook([raw(updated="2026-03-12")]))
     run("watch", inbox, tmp_path / "site", *CAPACITY)
+
     fact = rows_of(outputs.warehouse.read_fact(), "fecha_corte", "source_file")
-    assert fact == [(MARCH_11, "conteo #1 100%.xlsx")] * 2
+    loaded = ["conteo #1 100%.xlsx"] * 2 + ["almacén.XLSX", "at 08:30.xlsx", "_stock.xlsx"]
+    assert [name for _, name in fact] == loaded
+    assert rows_of(outputs.ledger.read(), "estado") == [("ERROR_NEGATIVOS",)] + [("PROCESADO",)] * 4
 
 
-def test_adopt_takes_over_labelled_snapshots_and_their_ledger(spark, outputs, tmp_path):
+def test_adopt_takes_over_labelled_snapshots_and_their_ledger(spark, outputs, tmp_path, capsys):
     pallets = [pallet(ubicacion_key=None, fecha_caducidad=None)]
-    labelled = arrow_table(FACT, with_ids(pallets)).rename_columns(DISPLAY_LABELS).to_pydict()
-    folder = tmp_path / "old" / "fecha_corte=2026-03-11"
-    folder.mkdir(parents=True)
-    # As pandas stores it: the cut-off is a timestamp, and a column of nulls has no type.
-    as_stored = pa.table(labelled | {"FECHA CORTE": [datetime(2026, 3, 11)]})
-    pq.write_table(as_stored, folder / "a.parquet")
+    for day in (11, 12):
+        folder = tmp_path / "old" / f"fecha_corte=2026-03-{day}"
+        folder.mkdir(parents=True)
+        (folder / "data.parquet").write_bytes(snapshot_file(pallets))
     entries = tmp_path / "entries.csv"
     entries.write_text("estado,archivo_original\nPROCESADO,a.xlsx\n", encoding="utf-8-sig")
 
     run("adopt", folder.parent, entries, tmp_path / "site", *CAPACITY)
+    assert json.loads(capsys.readouterr().out)["reason"] == "WRONG_DATE"
     assert rows_of(outputs.warehouse.read_fact()) == rows_of(fact_of(spark, pallets))
     assert rows_of(outputs.ledger.read(), "archivo_original", "estado") == [("a.xlsx", "PROCESADO")]
 
+    written = stored_files(tmp_path / "site")
+    run("report", "verify_stored_history", tmp_path / "site")
+    assert "2026-03-11" in capsys.readouterr().out and stored_files(tmp_path / "site") == written
+
 
 def test_query_shows_its_first_rows(spark, odd_dir, capsys):
     run("query", "capacity_totals", odd_dir)
@@ -99,6 +112,6 @@ def stored(spark, odd_dir, tmp_path_factory):
     return warehouse
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", list(filter(has_statement, REPORTS)))
 def test_reports_on_a_stored_warehouse(stored, odd_dir, name):
     assert_matches_statement(REPORTS[name](stored, DEFAULT_PROFILE), connect(odd_dir), name)
