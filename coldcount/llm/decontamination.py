@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coldcount.llm import arrays, documents
 from coldcount.llm.texts import ALPHANUMERIC, Texts, Words, from_texts, per_text, share
-from coldcount.operators.lookups import broadcast_if_small
+from coldcount.operators.lookups import join_lookup
 from coldcount.scratch import stage
 
 _SHINGLE_WORDS = 3
@@ -151,8 +151,7 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     start, length = F.col("position") - F.col("offset"), F.size("words")
     stretch = F.slice("context", (start - F.col("context_start") + 1).cast("int"), length)
     candidates = (
-        probed.select("row", "n_words", F.inline("probes"))
-        .join(broadcast_if_small(prefixes), "shingle")
+        join_lookup(probed.select("row", "n_words", F.inline("probes")), prefixes, ["shingle"])
         .where((length <= F.col("n_words")) & start.between(0, F.col("n_words") - length))
         .withColumns({"start": start, "stretch": stretch})
         .groupBy("row", "start", "window", "stretch", "words", "span", "size", "needed", "prefix")
@@ -208,11 +207,9 @@ def find_contamination(
     prefixes = _prefixes(docs, windows, spans, Fraction(containment).limit_denominator(1000))
     probed = _probe(docs, prefixes, spans, reach or 1)
     occurrences = _occurrences(probed, prefixes)
-    sources = broadcast_if_small(stage(windows.select("window", "item_id").distinct(), "items"))
+    sources = stage(windows.select("window", "item_id").distinct(), "benchmark-items")
     items = (
-        occurrences.select("row", "window")
-        .distinct()
-        .join(sources, "window")
+        join_lookup(occurrences.select("row", "window").distinct(), sources, ["window"])
         .groupBy("row")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

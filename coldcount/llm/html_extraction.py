@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from coldcount.llm.html_page import Page
 from coldcount.llm.texts import Texts, from_texts, per_text
-from coldcount.operators.lookups import lookup
-from coldcount.scratch import stage
+from coldcount.operators.lookups import join_lookup
+from coldcount.scratch import checkpoint, stage
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:\s]*)"
 
@@ -68,9 +68,6 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     """
     winners = winning_paths(pages) if winners is None else winners
     found = per_text(_extract, "text string, path string", "html", "paths").alias("found")
-    return (
-        pages.select("page_id", "url", "html", _host())
-        .join(lookup(winners), "host", "left")
-        .select("page_id", "url", found)
-        .select("page_id", "url", "found.*")
-    )
+    hosted = pages.select("page_id", "url", "html", _host())
+    guided = join_lookup(hosted, checkpoint(winners), ["host"], "left")
+    return guided.select("page_id", "url", found).select("page_id", "url", "found.*")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from coldcount.llm import arrays
 from coldcount.llm.license_templates import common_templates
 from coldcount.llm.texts import ALPHANUMERIC, Texts, Words, per_text, share
-from coldcount.operators.lookups import lookup
-from coldcount.scratch import stage
+from coldcount.operators.lookups import join_lookup
+from coldcount.scratch import checkpoint, stage
 
 UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
@@ -171,16 +171,15 @@ def inherit_licenses(detected: DataFrame) -> DataFrame:
     licensed = located.where("is_license_file").groupBy(*place).agg(terms)
     depths = F.sequence(F.lit(0), F.size("directory"))
     ancestors = F.transform(depths, lambda depth: F.slice("directory", 1, depth))
-    nearest = (
-        located.select(*place)
-        .distinct()
-        .withColumn("ancestor", F.explode(ancestors))
-        .join(lookup(licensed.toDF("repo", "ancestor", "terms")), ["repo", "ancestor"])
+    lineage = located.select(*place).distinct().withColumn("ancestor", F.explode(ancestors))
+    above = ["repo", "ancestor"]
+    nearest = checkpoint(
+        join_lookup(lineage, checkpoint(licensed.toDF(*above, "terms")), above)
         .groupBy(*place)
         .agg(F.max_by(F.struct("ancestor", "terms"), F.size("ancestor")).alias("nearest"))
     )
     source = F.concat(F.lit("/"), F.array_join("nearest.ancestor", "/"))
-    return files.join(lookup(nearest), place, "left").select(
+    return join_lookup(files, nearest, place, "left").select(
         *detected.columns,
         F.coalesce("own_license", "nearest.terms").alias("license"),
         F.when(F.col("own_license").isNull(), source).alias("inherited_from"),

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from coldcount.llm import arrays
 from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, from_texts, share, whole_text
 from coldcount.llm.tiles import TILE_ROWS, Columns, compare_by_key, in_slices, in_tiles, pair_blocks
-from coldcount.operators.lookups import lookup
-from coldcount.scratch import stage
+from coldcount.operators.lookups import join_lookup, lookup
+from coldcount.scratch import checkpoint, stage
 
 _RARITY_SLOTS = 1 << 22
 _LANES = ("lane0", "lane1", "lane2", "lane3")
@@ -125,7 +125,8 @@ def _split_off_equal_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first line of each set, and the places of all the later ones."""
     same_set, place = ["set_hash", _LANES[0]], F.struct(*_PLACE)
     sets = lines.groupBy(*same_set).agg(F.min(place).alias("first"), F.count("*").alias("lines"))
-    marked = lines.join(lookup(sets.where(F.col("lines") > 1).drop("lines")), same_set, "left")
+    repeated = checkpoint(sets.where(F.col("lines") > 1).drop("lines"))
+    marked = join_lookup(lines, repeated, same_set, "left")
     later = F.coalesce("first", place) < place
     return marked.where(~later), marked.where(later).select(*_PLACE)
 
@@ -232,9 +233,9 @@ def _similar_to_earlier(
         return matched
 
     marked = entries.join(unsettled, list(_PLACE), "left")
-    sought = lookup(marked.where("unsettled").select("key").distinct())
+    sought = checkpoint(marked.where("unsettled").select("key").distinct())
     rest = marked.withColumn("seeker", F.col("unsettled").isNotNull()).select(entries.columns)
-    rest = stage(rest.join(sought, "key", "left_semi"), "unsettled-lines")
+    rest = stage(join_lookup(rest, sought, ["key"], "left_semi"), "unsettled-lines")
     others = partners(in_tiles(rest, member, tile_rows), _all_partners)
     return matched.union(_verified(docs, others, threshold))
 

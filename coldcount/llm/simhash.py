@@ -22,8 +22,8 @@ from coldcount.llm import arrays, documents
 from coldcount.llm.texts import NON_SPACE, Texts, per_text
 from coldcount.llm.tiles import TILE_ROWS, Columns, compare_by_key, in_tiles, pair_blocks
 from coldcount.operators.components import connected_roots
-from coldcount.operators.lookups import lookup
-from coldcount.scratch import stage
+from coldcount.operators.lookups import join_lookup
+from coldcount.scratch import checkpoint, stage
 
 _BITS = 64
 _SEED = 42
@@ -158,13 +158,12 @@ def near_duplicate_groups(
     rows = stage(docs.select("doc_id", documents.text_hash(), printed), "fingerprints")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *documents.IDENTITY)
     copies = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
-    rooted = fingerprint_roots(stage(copies, "distinct-fingerprints"), max_distance)
+    rooted = checkpoint(fingerprint_roots(stage(copies, "distinct-fingerprints"), max_distance))
     groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("size"))
-    members = rooted.join(lookup(groups.where(F.col("size") > 1)), "root")
+    members = join_lookup(rooted, checkpoint(groups.where(F.col("size") > 1)), ["root"])
+    members = checkpoint(members.select("fingerprint", "leader", "size"))
     leader = F.coalesce("leader", rank)
-    return rows.join(
-        lookup(members.select("fingerprint", "leader", "size")), "fingerprint", "left"
-    ).select(
+    return join_lookup(rows, members, ["fingerprint"], "left").select(
         *documents.IDENTITY,
         "fingerprint",
         leader["doc_id"].alias("component_id"),

@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coldcount.llm import arrays
-from coldcount.operators.lookups import lookup
+from coldcount.operators.lookups import join_lookup
+from coldcount.scratch import checkpoint
 
 TILE_ROWS = 2048
 _PAIRS_PER_BLOCK = 1 << 18
@@ -46,7 +47,7 @@ def in_tiles(rows: DataFrame, member: Column, tile_rows: int) -> DataFrame:
         "target": F.col("target") & (tile.isNull() | (tile % width == column)),
     }
     return (
-        rows.join(lookup(grids.where(height * width > 1)), "key", "left")
+        join_lookup(rows, checkpoint(grids.where(height * width > 1)), ["key"], "left")
         .withColumn("tile", F.explode_outer(tiles))
         .withColumns({**roles, "key": _tile_key(tile)})
         .select(rows.columns)
@@ -58,7 +59,7 @@ def in_slices(rows: DataFrame, member: Column, tile_rows: int) -> DataFrame:
     counts = rows.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
     slices = F.col("slices")
     return (
-        rows.join(lookup(counts.where(slices > 1)), "key", "left")
+        join_lookup(rows, checkpoint(counts.where(slices > 1)), ["key"], "left")
         .withColumns({"key": _tile_key(F.pmod(member, slices)), "sliced": slices.isNotNull()})
         .drop("slices")
     )

@@ -47,6 +47,8 @@ def plain_words(text):
 
 
 def contains(stretch, window, containment):
+    if containment == 1:
+        return stretch == window
     offsets = range(max(len(window) - 2, 1))
     shared = sum(stretch[at : at + 3] == window[at : at + 3] for at in offsets)
     return shared >= math.ceil(containment * len(offsets))
@@ -59,7 +61,7 @@ def plain_report(doc_id, text, containment):
         for window in {item[at : at + 13] for at in range(max(len(item) - 12, bool(item)))}:
             for start in range(len(words) - len(window) + 1):
                 stretch = words[start : start + len(window)]
-                if stretch == window or (containment < 1 and contains(stretch, window, containment)):
+                if contains(stretch, window, containment):
                     hit.update(range(start, start + len(window)))
                     items.add(item_id)
     starts, ends = (sorted(at for at in hit if at + step not in hit) for step in (-1, 1))
@@ -76,7 +78,8 @@ def test_every_occurrence_is_found(spark, tiny_broadcasts, containment, rows):
 
 
 def test_a_twentieth_of_the_words_removes_a_document(spark):
-    rows = [row for row in ROWS if row[0] in (2, 3)] + [(None, QUESTION), (3, QUESTION), (None, None)]
+    rows = [row for row in ROWS if row[0] in (2, 3)]
+    rows += [(None, QUESTION), (3, QUESTION), (None, None)]
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
     assert kept.columns == docs.columns

@@ -10,6 +10,7 @@ from tests.llm.corpus import LONG_TEXT, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 STORY, OTHER = prose("story", 40), prose("other", 200)
+SCRAPS = "< > </ /> <! <![ -- & &# ; = ' p li td div form a x \n".split(" ")
 SURROUNDED = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head>
 <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
 <div id="cookieNotice">{OTHER}</div><main><article><header><h1>Title</h1></header>
@@ -44,7 +45,7 @@ def test_a_page_on_its_own(html, expected):
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("< > </ /> <! <![ -- & &# ; = ' p li td div form a x \n".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = own_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -77,8 +78,8 @@ def test_tied_paths_win_in_name_order(spark):
 
 
 def test_odd_rows(spark):
-    long_page = "<p>" + LONG_TEXT.replace("\n", "<p>")
-    rows = [(1, None, "x"), (1, None, "x"), (None, "no url", None), (2, "", ""), (3, "//", long_page)]
+    long = "<p>" + LONG_TEXT.replace("\n", "<p>")
+    rows = [(1, None, "x"), (1, None, "x"), (None, "no url", None), (2, "", ""), (3, "//", long)]
     expected = [(*row[:2], text) for row, text in zip(rows, ["x", "x", "", "", LONG_TEXT])]
     assert_same_rows(extract_main_text(pages(spark, rows)).drop("path").collect(), expected)
 

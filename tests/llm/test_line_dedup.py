@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from coldcount.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, words_of
 from tests.support.compare import assert_same_rows, rows_of
 
 
