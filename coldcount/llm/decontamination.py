@@ -154,11 +154,11 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
         join_lookup(probed.select("row", "n_words", F.inline("probes")), prefixes, ["shingle"])
         .where((length <= F.col("n_words")) & start.between(0, F.col("n_words") - length))
         .withColumns({"start": start, "stretch": stretch})
-        .groupBy("row", "start", "window", "stretch", "words", "span", "size", "needed", "prefix")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") + F.col("size") - F.col("prefix") >= F.col("needed"))
+        .groupBy("row", "start", "window", "words", "span", "size", "needed", "prefix")
+        .agg(F.count("*").alias("shared"), F.any_value("stretch").alias("stretch"))
     )
-    verified = candidates.where(_overlap(F.col("stretch")) >= F.col("needed"))
+    reachable = F.col("shared") + F.col("size") - F.col("prefix") >= F.col("needed")
+    verified = candidates.where(F.when(reachable, _overlap(F.col("stretch")) >= F.col("needed")))
     found = verified.select("row", "window", "start", (F.col("start") + length).alias("end"))
     return stage(found, "benchmark-occurrences")
 
