@@ -58,12 +58,20 @@ def find_floods(docs: DataFrame) -> Broadcast:
     return share(docs.sparkSession, arrays.SortedTable.from_arrow(floods.drop("docs").toArrow()))
 
 
-def are_copies(
+def original_tickets(
     words: Words, hashes: np.ndarray, tickets: pa.Array, floods: arrays.SortedTable
 ) -> np.ndarray:
-    """Whether each text, given as words in their own case, is in a flood but not its original."""
+    """For each text, given as words in their own case, its flood's least ticket or else its own."""
     at = floods.find(_signatures(words, hashes).ravel()).reshape(-1, _SIGNATURES)
-    return ((at >= 0) & (floods.columns["original"][at] != tickets.to_numpy()[:, None])).any(axis=1)
+    own = tickets.to_numpy()[:, None]
+    return np.where(at >= 0, floods.columns["original"][at], own).min(axis=1)
+
+
+def are_copies(
+    words: Words, hashes: np.ndarray, tickets: pa.Array, floods: arrays.SortedTable
+) -> np.ndarray:
+    """Whether each text is in a flood but not its original."""
+    return original_tickets(words, hashes, tickets, floods) != tickets.to_numpy()
 
 
 def is_copy(floods: Broadcast) -> Column:

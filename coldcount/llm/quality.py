@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays, documents
-from coldcount.llm.copies import are_copies, find_floods, ticket
+from coldcount.llm.copies import are_copies, find_floods, original_tickets, ticket
 from coldcount.llm.kneser_ney import FIRST_TOKEN, NGrams, estimate
 from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, Words, byte_class, from_texts, share
 from coldcount.llm.weights import Reading, sum_weights
@@ -70,14 +70,13 @@ def _language() -> Column:
     return F.xxhash64("lang").alias("language")
 
 
-def _model(own_half: bool) -> Column:
-    """The model that a document is counted in, or the other one of its language."""
-    return F.xxhash64("lang", (F.xxhash64("text") < 0) == own_half).alias("model")
+def _models(languages: np.ndarray, originals: np.ndarray, own_half: bool) -> np.ndarray:
+    """The model that each document's original is counted in, or its language's other one."""
+    return arrays.mix(languages + ((originals & 1) == own_half))
 
 
-def _count(docs: DataFrame, count: Callable[..., dict], columns: str, *others: Column) -> DataFrame:
-    inputs = (_language(), ticket(), *others)
-    return from_texts(docs, count, columns, *inputs, chunk_bytes=COUNTING_CHUNK_BYTES)
+def _count(docs: DataFrame, count: Callable[..., dict], columns: str) -> DataFrame:
+    return from_texts(docs, count, columns, _language(), ticket(), chunk_bytes=COUNTING_CHUNK_BYTES)
 
 
 def _vocabulary(docs: DataFrame, floods: Broadcast, size: int) -> Broadcast:
@@ -111,17 +110,19 @@ def fit_language_models(
     floods, grams = find_floods(docs), NGrams(order, _SHAPES + vocabulary_size)
     vocabulary = _vocabulary(docs, floods, vocabulary_size)
 
-    def count(texts: Texts, languages: pa.Array, tickets: pa.Array, models: pa.Array) -> dict:
-        words, models = texts.words(lower=False), models.to_numpy()
+    def count(texts: Texts, languages: pa.Array, tickets: pa.Array) -> dict:
+        words, languages = texts.words(lower=False), languages.to_numpy()
         hashes = words.hashes()
-        tokens = _tokens(words, hashes ^ languages.to_numpy()[words.owners], vocabulary.value)
+        tokens = _tokens(words, hashes ^ languages[words.owners], vocabulary.value)
         found, owners = grams.longest(tokens, words.counts)
-        original = ~are_copies(words, hashes, tickets, floods.value)[owners]
-        found, models = found[original], models[owners[original]]
+        originals = original_tickets(words, hashes, tickets, floods.value)
+        counted = (originals == tickets.to_numpy())[owners]
+        found = found[counted]
+        models = _models(languages, originals, own_half=True)[owners[counted]]
         chosen, uses = arrays.tally(found ^ models)
         return {"model": models[chosen], "gram": found[chosen], "uses": uses}
 
-    counted = _count(docs, count, "model long, gram long, uses long", _model(own_half=True))
+    counted = _count(docs, count, "model long, gram long, uses long")
     counts = counted.groupBy("model", "gram").agg(F.sum("uses").alias("uses"))
     return LanguageModels(floods, vocabulary, grams, estimate(counts, grams))
 
@@ -156,11 +157,12 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     """
     floods, vocabulary, grams, weights = fitted
 
-    def read(texts: Texts, languages: pa.Array, tickets: pa.Array, models: pa.Array) -> Reading:
+    def read(texts: Texts, languages: pa.Array, tickets: pa.Array) -> Reading:
         words, languages = texts.words(lower=False), languages.to_numpy()
         hashes = words.hashes()
         tokens = _tokens(words, hashes ^ languages[words.owners], vocabulary.value)
         found, owners = grams.weighed(tokens, words.counts)
+        originals = original_tickets(words, hashes, tickets, floods.value)
         word_bytes = np.diff(arrays.bounds_of(words.ends - words.starts)[words.bounds])
         facts = {
             "n_words": words.counts,
@@ -168,16 +170,15 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
             "n_symbols": texts.count(_SYMBOLS),
             "n_dup_lines": _duplicate_lines(texts, words),
             "n_repeat_words": _repeated_words(words, hashes),
-            "copy": are_copies(words, hashes, tickets, floods.value),
+            "copy": originals != tickets.to_numpy(),
         }
-        return Reading(found ^ models.to_numpy()[owners], owners, facts)
+        return Reading(found ^ _models(languages, originals, own_half=False)[owners], owners, facts)
 
-    inputs = {"language": _language(), "ticket": ticket(), "model": _model(own_half=False)}
-    rows = docs.select("doc_id", documents.text_hash(), "lang", "text", *inputs.values())
+    rows = docs.select("doc_id", documents.text_hash(), "lang", "text", _language(), ticket())
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "copy boolean"])
     n_words, log_prob = F.col("n_words"), F.col("log_prob")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return sum_weights(rows, weights, read, fields, *inputs).withColumns(
+    return sum_weights(rows, weights, read, fields, "language", "ticket").withColumns(
         {
             "base_failed": (n_words < MIN_WORDS) | repetitive,
             "log_perplexity": F.when(log_prob != 0, -log_prob / (n_words + 1)),
