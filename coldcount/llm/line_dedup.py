@@ -28,6 +28,7 @@ from coldcount.operators.lookups import join_lookup, lookup
 from coldcount.scratch import checkpoint, stage
 
 _RARITY_SLOTS = 1 << 22
+_SLOTS_PER_BLOCK = 1 << 12
 _LANES = ("lane0", "lane1", "lane2", "lane3")
 _NUMBER_MASK = 2**32 - 1
 _PLACE = ("doc", "spot")
@@ -57,15 +58,27 @@ def _with_numbers(docs: DataFrame, places: DataFrame, how: str) -> tuple[DataFra
     return joined, numbers["numbers"]
 
 
-def _commonness(docs: DataFrame) -> Broadcast:
-    """Corpus frequency on a log scale, by word hash. Shared slots cost speed but no match."""
+def _count_words(texts: Texts) -> dict:
+    slots = (texts.words().hashes() & (_RARITY_SLOTS - 1)).astype(np.int32)
+    slots, uses = np.unique(slots, return_counts=True)
+    blocks, sizes = np.unique(slots // _SLOTS_PER_BLOCK, return_counts=True)
+    return {"block": blocks, "slots": arrays.lists(slots, sizes), "uses": arrays.lists(uses, sizes)}
+
 
-    def count(texts: Texts) -> dict:
-        slots = (texts.words().hashes() & (_RARITY_SLOTS - 1)).astype(np.int32)
-        return dict(zip(("slot", "uses"), np.unique(slots, return_counts=True)))
+def _grade_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros(_RARITY_SLOTS, np.int64)
+    for batch in batches:
+        slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "uses"))
+        np.add.at(uses, slots, counts.astype(np.int64))
+    used = np.flatnonzero(uses).astype(np.int32)
+    yield pa.record_batch({"slot": used, "grade": (2 * np.log2(uses[used])).astype(np.int8)})
 
-    counts = from_texts(docs, count, "slot int, uses long", chunk_bytes=COUNTING_CHUNK_BYTES)
-    grades = counts.groupBy("slot").agg((2 * F.log2(F.sum("uses"))).cast("byte")).toArrow()
+
+def _commonness(docs: DataFrame) -> Broadcast:
+    """Corpus frequency on a log scale, by word hash. Shared slots cost speed but no match."""
+    columns = "block int, slots array<int>, uses array<int>"
+    counts = from_texts(docs, _count_words, columns, chunk_bytes=COUNTING_CHUNK_BYTES)
+    grades = counts.repartition("block").mapInArrow(_grade_words, "slot int, grade byte").toArrow()
     table = np.zeros(_RARITY_SLOTS, np.uint8)
     table[grades[0].to_numpy()] = grades[1].to_numpy()
     return share(docs.sparkSession, table)
