@@ -148,7 +148,7 @@ def _sketch_distance(entries: Columns, one: np.ndarray, other: np.ndarray) -> np
     """Differing bits, after folding the wider sketch down to the narrower."""
     a, b, c, d = ((entries[lane][one] ^ entries[lane][other]).view(np.uint64) for lane in _LANES)
     folds = {1: [a ^ b ^ c ^ d], 2: [a ^ c, b ^ d], 4: [a, b, c, d]}
-    used = _lanes_used(np.minimum(entries["size"][one], entries["size"][other]))
+    used = _lanes_used(np.minimum(entries["extent"][one], entries["extent"][other]) >> 32)
     counts = [np.bitwise_count(lanes).sum(axis=0, dtype=np.int64) for lanes in folds.values()]
     return np.select([used == width for width in folds], counts)
 
@@ -160,10 +160,10 @@ def _filtered_pairs(entries: Columns, threshold: Fraction) -> Iterator[tuple[np.
     words `left` in either of them from the first common word on.
     """
     part, whole = threshold.numerator, threshold.numerator + threshold.denominator
-    size, left, doc, spot = (entries[name] for name in ("size", "left", *_PLACE))
+    (size, left), doc, spot = np.divmod(entries["extent"], 1 << 32), entries["doc"], entries["spot"]
     group = entries["key"] << 32
-    order = np.argsort(group | size)
-    seekers, targets = order[entries["seeker"][order]], order[entries["target"][order]]
+    order, everyone = np.argsort(group | size), np.ones(len(size), bool)
+    seekers, targets = (order[entries.get(role, everyone)[order]] for role in ("seeker", "target"))
     smallest, largest = -(-size * part // threshold.denominator), left * whole // part - size
     first = np.searchsorted((group | size)[targets], (group | smallest)[seekers], "left")
     end = np.searchsorted((group | size)[targets], (group | largest)[seekers], "right")
@@ -222,14 +222,12 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFra
 def _similar_to_earlier(
     docs: DataFrame, lines: DataFrame, threshold: Fraction, tile_rows: int
 ) -> DataFrame:
+    """Join a row per prefix word, whose `extent` packs the line's size and the words left in it."""
     entries = lines.select("*", F.posexplode("prefix")).select(
         F.col("col").cast("long").alias("key"),
         *_PLACE,
-        "size",
-        (F.col("size") - F.col("pos")).alias("left"),
+        (F.shiftleft("size", 32) + F.col("size") - F.col("pos")).alias("extent"),
         *_LANES,
-        F.lit(True).alias("seeker"),
-        F.lit(True).alias("target"),
     )
     member = F.xxhash64(*_PLACE)
 
@@ -247,7 +245,8 @@ def _similar_to_earlier(
 
     marked = entries.join(unsettled, list(_PLACE), "left")
     sought = checkpoint(marked.where("unsettled").select("key").distinct())
-    rest = marked.withColumn("seeker", F.col("unsettled").isNotNull()).select(entries.columns)
+    roles = {"seeker": F.col("unsettled").isNotNull(), "target": F.lit(True)}
+    rest = marked.withColumns(roles).drop("unsettled")
     rest = stage(join_lookup(rest, sought, ["key"], "left_semi"), "unsettled-lines")
     others = partners(in_tiles(rest, member, tile_rows), _all_partners)
     return matched.union(_verified(docs, others, threshold))
