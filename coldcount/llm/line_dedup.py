@@ -248,7 +248,8 @@ def _similar_to_earlier(
     roles = {"seeker": F.col("unsettled").isNotNull(), "target": F.lit(True)}
     rest = marked.withColumns(roles).drop("unsettled")
     rest = stage(join_lookup(rest, sought, ["key"], "left_semi"), "unsettled-lines")
-    others = partners(in_tiles(rest, member, tile_rows), _all_partners)
+    # These few rows are mostly of crowded words, so smaller tiles are needed to spread them.
+    others = partners(in_tiles(rest, member, max(tile_rows // 8, 2)), _all_partners)
     return matched.union(_verified(docs, others, threshold))
 
 
