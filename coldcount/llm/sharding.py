@@ -7,7 +7,6 @@ and runs of ranges become shards. No task ever handles more than a range.
 """
 
 import itertools
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -23,6 +22,8 @@ from coldcount.sources.parquet import write_table
 _HASH_DIGITS = 16
 _SAMPLES_PER_RANGE = 16
 _OVERFULL = 2
+_GROUPS_PER_SHARD = 16
+_AFTER_ALL_IDS = "G"
 
 
 def _size() -> Column:
@@ -64,10 +65,24 @@ def _sampled_splitters(ranged: DataFrame, range_bytes: float, seed: int) -> set[
     return splitters
 
 
-def _even_ranges(records: DataFrame, range_bytes: float) -> tuple[set[str], list[Row]]:
-    """Splitters that leave no range overfull unless it has one key, and each range's totals."""
+def _text_of(key: str) -> str:
+    return key[:_HASH_DIGITS]
+
+
+def _even_ranges(
+    records: DataFrame, range_bytes: float, group_bytes: float
+) -> tuple[set[str], list[Row]]:
+    """Splitters that leave no range overfull, and each range's totals.
+
+    Ranges are cut between texts. The copies of one text are parted only beyond `group_bytes`.
+    """
+
+    def is_overfull(r: Row) -> bool:
+        one_text = _text_of(r.first) == _text_of(r.last)
+        return r.first < r.last and r.bytes > (group_bytes if one_text else _OVERFULL * range_bytes)
+
     first_cut = _sampled_splitters(records.withColumn("range", F.lit(0)), range_bytes, seed=0)
-    splitters = {key[:_HASH_DIGITS] for key in first_cut}
+    splitters = set(map(_text_of, first_cut))
     for seed in itertools.count(1):
         ranged = records.withColumn("range", _range_of(F.col("key"), splitters))
         weighed = ranged.groupBy("range").agg(
@@ -77,12 +92,15 @@ def _even_ranges(records: DataFrame, range_bytes: float) -> tuple[set[str], list
             F.max("key").alias("last"),
         )
         totals = sorted(weighed.collect())
-        overfull = [r for r in totals if r.bytes > _OVERFULL * range_bytes and r.first < r.last]
+        overfull = list(filter(is_overfull, totals))
         if not overfull:
             return splitters, totals
         crowded = ranged.where(F.col("range").isin([r.range for r in overfull]))
+        parted = {_text_of(r.last) for r in overfull if _text_of(r.first) == _text_of(r.last)}
         # Cutting off the last key makes progress even if the sample misses the range.
-        splitters |= _sampled_splitters(crowded, range_bytes, seed) | {r.last for r in overfull}
+        for key in _sampled_splitters(crowded, range_bytes, seed) | {r.last for r in overfull}:
+            text = _text_of(key)
+            splitters |= {key} if text in parted else {text, text + _AFTER_ALL_IDS}
 
 
 def _deal(totals: Sequence[Row], shards: int) -> pa.Table:
@@ -104,11 +122,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add `size` (UTF-8 bytes of the text plus one), `shard`, and `slot` (gapless from zero).
 
-    A shard's bytes differ from the mean by at most two `ranges_per_shard`-ths of it, or by the
-    largest document if that is more. Equal texts share a shard unless they lie in an overfull
-    range. Every row is kept: null ids are keyed like any other, and repeated rows count as one
-    large document and get consecutive slots. Input columns with the added names are replaced. The
-    result doesn't depend on how the input is partitioned.
+    Equal texts share a shard, unless together they outweigh the largest document and also either a
+    sixteenth of a shard or `max_range_bytes`. A shard differs from the mean by at most one range:
+    one such group, or two `ranges_per_shard`-ths of the mean. Every row is kept. Null ids are keyed
+    like any other, and repeated rows count as one large document and get consecutive slots. Input
+    columns with the added names are replaced. The result doesn't depend on the input's partitions.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -116,9 +134,10 @@ def assign_shards(
     keyed = docs.select(_key().alias("key"), _size().alias("size"), *_as_payload(docs))
     with working_folder(spark, "shard-keys") as folder:
         records = write_table(keyed.select("key", "size"), folder)
-        all_bytes = records.agg(F.sum("size")).first()[0] or 1
-        count = max(shards * ranges_per_shard, math.ceil(all_bytes / max_range_bytes))
-        splitters, totals = _even_ranges(records, all_bytes / count)
+        all_bytes, largest = (n or 1 for n in records.agg(F.sum("size"), F.max("size")).first())
+        range_bytes = min(all_bytes / shards / ranges_per_shard, max_range_bytes)
+        group_bytes = max(min(all_bytes / shards / _GROUPS_PER_SHARD, max_range_bytes), largest)
+        splitters, totals = _even_ranges(records, range_bytes, group_bytes)
 
     ranges = broadcast_if_small(spark.createDataFrame(_deal(totals, shards)))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1

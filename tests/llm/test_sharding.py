@@ -34,7 +34,7 @@ def test_a_text_that_fills_a_third_of_the_corpus_is_subdivided(spark):
     assert all(abs(size * 8 / totals.total() - 1) <= 2 / 32 for size in totals.values())
     shards_of_text = Counter(text for text, _ in {(row.text, row.shard) for row in placed})
     assert shards_of_text.pop(hot) >= 3
-    assert sum(count > 1 for count in shards_of_text.values()) <= 2
+    assert set(shards_of_text.values()) == {1}
 
 
 def test_odd_rows_are_all_placed_whatever_the_partitioning(spark):
