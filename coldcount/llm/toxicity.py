@@ -46,7 +46,10 @@ class ToxicityModel(NamedTuple):
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Labelled texts, one per group of copies, lest a copied text's words all look toxic."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    drawn = known.agg(F.max("toxic").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"))
+    known = checkpoint(known.agg(F.max("toxic").cast("int").alias("label")))
+    # Thinning first keeps all but about twice the wanted rows from meeting in one place.
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    drawn = known.where(chance * known.count() < 2 * max_examples).orderBy(chance)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
     sample = stage(labelled, "labelled-texts").withColumn("ticket", ticket())
     copies = lookup(sample.where(is_copy(find_floods(sample))).select("ticket"))

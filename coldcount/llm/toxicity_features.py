@@ -17,7 +17,7 @@ SECOND_PERSON = "you your yours yourself u tu toi vous votre du dich dir dein eu
 # How much likelier than usual a term must make toxicity, for each grade of the lexicon. The
 # strictest comes first, since trees take the first of equally good features.
 GRADES = (0.8, 0.6, 0.4)
-_STEM_BYTES = (5, 6, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 _NEAR_WORDS = 4
 _DOUBT = 2
 
