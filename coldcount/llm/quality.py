@@ -33,6 +33,8 @@ _CONTINUATIONS = byte_class(lambda byte: byte[0] >> 6 == 0b10)
 _KINDS = 5
 _SHAPES = 2 * _KINDS * _KINDS
 _LONG_WORD_BYTES = 32
+# Up to this many, Spark picks each language's top words before it shuffles them.
+_WORDS_PER_LANGUAGE = 1000
 _WORDS_OF_ALL_LANGUAGES = 1 << 20
 # The standard deviation of a normal distribution, in interquartile ranges.
 _SPREAD_PER_IQR = 0.7413
@@ -107,6 +109,8 @@ def fit_language_models(
     docs: DataFrame, order: int = 3, vocabulary_size: int = 200
 ) -> LanguageModels:
     """Count the models of each `lang` over all its documents. Null is a language of its own."""
+    if vocabulary_size > _WORDS_PER_LANGUAGE:
+        raise ValueError(f"A language's vocabulary has at most {_WORDS_PER_LANGUAGE} words.")
     floods, grams = find_floods(docs), NGrams(order, _SHAPES + vocabulary_size)
     vocabulary = _vocabulary(docs, floods, vocabulary_size)
 

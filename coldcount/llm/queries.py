@@ -21,16 +21,19 @@ from coldcount.llm import (
     simhash,
     toxicity,
 )
+from coldcount.session import spread
 from coldcount.sources.filesystem import literal
 
 BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 SHARDS = 8
+_TEXT_IDS = {"documents": "doc_id", "pages": "page_id"}
 
 
 def read_corpus(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
     """One of the tables `documents`, `benchmark`, `labels` and `pages`."""
-    return spark.read.parquet(f"{literal(sf_dir)}/{table}.parquet")
+    rows = spark.read.parquet(f"{literal(sf_dir)}/{table}.parquet")
+    return spread(rows, [_TEXT_IDS[table]]) if table in _TEXT_IDS else rows
 
 
 def statement(name: str) -> str:
