@@ -1,13 +1,21 @@
-"""Reading CSV files that each have their own header.
+"""The CSV format that the library writes, and reading files that each have their own header.
 
-Spark's CSV source applies one layout to all files by position and rewrites line breaks inside
-quotes. Here each file's content is split with built-in expressions instead.
+Spark's CSV source applies one layout and one line ending to all files. Files from elsewhere are
+therefore streamed through Python's reader instead, each by one task.
 """
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from coldcount.schemas import TEXT, schema
+from coldcount.sources.folders import open_entry, to_open
 
 # Standard quoting, white space kept, and files small enough for a spreadsheet or a single task.
 FORMAT = {
@@ -21,44 +29,26 @@ FORMAT = {
 }
 # Reads such files back exactly. Left to itself, the parser would take NUL for an escape.
 READ_FORMAT = {**FORMAT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
-
-# A field is an optional quoted part, then anything up to a comma or a line end. The quantifiers
-# are possessive so that a long field can't overflow the matcher's stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
-
-
-def _records() -> Column:
-    """A file's records, header first, without byte order mark or blank lines."""
-    return F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+_BATCH_RECORDS = 10_000
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def _records(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)
+    for name, source in (entry for batch in batches for entry in zip(*batch.columns)):
+        with io.TextIOWrapper(open_entry(source), "utf-8-sig", "replace", newline="") as text:
+            records = filter(None, csv.reader(text))
+            header = next(records, [])
+            places = [header.index(title) if title in header else -1 for title in layout.names[1:]]
+            while chunk := list(islice(records, _BATCH_RECORDS)):
+                fields = ([row[at] if 0 <= at < len(row) else "" for row in chunk] for at in places)
+                yield pa.record_batch([pa.repeat(name, len(chunk)), *fields], schema=layout)
 
 
-def parse_contents(files: DataFrame, titles: Sequence[str]) -> DataFrame:
-    """One row per record of each file's UTF-8 `content`, with the file's other columns.
+def read_by_header(files: DataFrame, name: str, titles: Sequence[str]) -> DataFrame:
+    """One row per record of each UTF-8 file, given by `content` or `location`, with its `name`.
 
     Each of `titles` becomes a text column. A title that a file lacks and an empty field give ''.
     """
-    carried = [name for name in files.columns if name != "content"]
-    header = F.transform(_fields(F.get("records", 0)), _unquote)
-    places = {name: F.array_position("header", name).cast("int") for name in titles}
-    data = F.slice("records", 2, F.size("records"))
-    return (
-        files.withColumn("records", _records())
-        .withColumn("header", header)
-        .withColumns(places)
-        .select(*carried, *titles, F.explode(data).alias("record"))
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumns({name: F.get("fields", F.col(name) - 1) for name in titles})
-        .withColumns({name: _unquote(F.col(name)) for name in titles})
-        .fillna("", list(titles))
-        .drop("record", "fields")
-    )
+    columns = schema(**dict.fromkeys([name, *titles], TEXT))
+    reader = partial(_records, layout=to_arrow_schema(columns))
+    return to_open(files, name).mapInArrow(reader, columns)

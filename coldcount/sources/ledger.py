@@ -14,8 +14,8 @@ _OWN_FILE = r"/run-[^/]+/part-[^/]+\.csv$"
 
 
 def parse_ledger_files(files: DataFrame) -> DataFrame:
-    """The entries in each file's `content` as the seven ledger columns, whatever its layout."""
-    return csv_files.parse_contents(files, LEDGER.names)
+    """The entries of each `ledger_file` as the seven ledger columns, whatever its layout."""
+    return csv_files.read_by_header(files, "ledger_file", LEDGER.names)
 
 
 @dataclass(frozen=True)
@@ -28,15 +28,16 @@ class Ledger:
     def read(self) -> DataFrame:
         """The entries stored by now. Later appends don't show in the returned table.
 
-        The files of `append` have one layout and are streamed. Only others are split by header.
+        The files of `append` have one layout, and go to Spark's reader. Others are read by header.
         """
         if not filesystem.exists(self.spark, self.path):
             return empty_table(self.spark, LEDGER)
         path, is_own = filesystem.literal(self.path), F.col("_metadata.file_path").rlike(_OWN_FILE)
         files = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
         own = self.spark.read.options(**files, **csv_files.READ_FORMAT).csv(path, LEDGER)
-        foreign = self.spark.read.load(path, "binaryFile", **files).where(~is_own).select("content")
-        return own.where(is_own).fillna("").unionByName(parse_ledger_files(foreign))
+        foreign = self.spark.read.load(path, "binaryFile", **files).where(~is_own)
+        located = foreign.select("path", "path").toDF("ledger_file", "location")
+        return own.where(is_own).fillna("").union(parse_ledger_files(located).select(LEDGER.names))
 
     def read_run(self, run: str) -> DataFrame:
         """The entries that one named run appended."""
