@@ -73,8 +73,8 @@ class Milestone(Enum):
     """How far a run has come."""
 
     VALIDATED = "reports validated"
-    SNAPSHOTS_STORED = "snapshots stored"
-    DERIVED_TABLES_STORED = "review copies, dimensions and findings stored"
+    SNAPSHOTS_STORED = "snapshots and review copies stored"
+    DERIVED_TABLES_STORED = "dimensions and findings stored"
     LOGGED = "attempts logged"
 
 
@@ -119,15 +119,12 @@ def run_load(
 
     warehouse, stored = outputs.warehouse, []
     if processed:
-        chosen = latest_file_per_date(outcomes)
-        stored = warehouse.replace_snapshots(fact_snapshots(reports.rows, chosen, profile), chosen)
+        chosen = checkpoint(latest_file_per_date(outcomes))
+        snapshots = fact_snapshots(reports.rows, chosen, profile)
+        stored = warehouse.replace_snapshots(snapshots, chosen, outputs.review.write)
     dates = tuple(snapshot.fecha_corte for snapshot in stored)
     on_progress(Milestone.SNAPSHOTS_STORED)
 
-    def write_review_copies() -> None:
-        if dates:
-            outputs.review.write(warehouse.read_dates(dates))
-
     def write_dimensions() -> None:
         if dates or not warehouse.has_dimensions():
             update_dimensions(warehouse, capacity, profile)
@@ -136,7 +133,7 @@ def run_load(
         if blocked or outputs.findings.exist():
             outputs.findings.replace(outcomes, cells_to_correct(reports.rows, outcomes))
 
-    run_together(warehouse.spark, write_review_copies, write_dimensions, write_findings)
+    run_together(warehouse.spark, write_dimensions, write_findings)
     on_progress(Milestone.DERIVED_TABLES_STORED)
 
     supplied = small_table(warehouse.spark, stored, SUPPLIED_DATES)

@@ -1,7 +1,7 @@
 """The stored star schema: one Parquet folder per snapshot date, and the dimension tables."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -106,11 +106,14 @@ class Warehouse:
         """`write_dates` for rows in any layout: they are grouped by date, and large dates split."""
         self.write_dates(fact.select(FACT.names).hint("rebalance", "fecha_corte"))
 
-    def replace_snapshots(self, snapshots: DataFrame, files: DataFrame) -> list[StoredSnapshot]:
+    def replace_snapshots(
+        self, snapshots: DataFrame, files: DataFrame, *exports: Callable[[DataFrame], None]
+    ) -> list[StoredSnapshot]:
         """Store the `fact_snapshots` of `files`, each replacing its date, in order of date.
 
         The rows are staged and judged first. Nothing is written if a snapshot is empty, lacks
         exactly one date, shares it with another, or isn't the one that `files` declares for it.
+        Otherwise each of `exports` gets the staged rows while they are being stored.
         """
         declared = {tuple(row) for row in files.select("fecha_corte", "source_file").collect()}
         if not declared:
@@ -123,7 +126,8 @@ class Warehouse:
             for day, name, _ in found:
                 if (day, name) not in declared:
                     raise SnapshotError(f"The snapshot of {name} wasn't declared for {day}.")
-            self.write_dates(spread(staged, ["fecha_corte"]))
+            store = partial(self.write_dates, spread(staged, ["fecha_corte"]))
+            run_together(self.spark, store, *(partial(export, staged) for export in exports))
         return [StoredSnapshot(day, name, rows, replaced.get(day, 0)) for day, name, rows in found]
 
     def read_table(self, table: str) -> DataFrame:
