@@ -14,12 +14,12 @@ import functools
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
-from coldcount.operators.lookups import lookup
-from coldcount.scratch import stage
+from coldcount.operators.lookups import join_lookup
+from coldcount.scratch import checkpoint, stage
 
 START, END, FIRST_TOKEN = 1, 2, 3
 
@@ -86,7 +86,23 @@ def _discounts(levels: DataFrame) -> DataFrame:
         return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
     three = F.array(discount(1), discount(2), discount(3)).alias("discounts")
-    return lookup(levels.groupBy("model", "length").agg(three))
+    return checkpoint(levels.groupBy("model", "length").agg(three))
+
+
+def _discounted(levels: DataFrame, grams: NGrams) -> tuple[DataFrame, DataFrame]:
+    """Each n-gram with its `own` share and its context's `backoff` mass, and the contexts."""
+    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
+    rows = join_lookup(levels, _discounts(levels), ["model", "length"])
+    rows = rows.withColumn("context", F.shiftright("gram", grams.bits))
+    contexts = checkpoint(
+        rows.groupBy("model", "context").agg(
+            F.sum("uses").alias("uses"),
+            F.sum("count").alias("total"),
+            (F.sum(discount) / F.sum("count")).alias("backoff"),
+        )
+    )
+    terms = join_lookup(rows, contexts.drop("uses"), ["model", "context"])
+    return terms.withColumn("own", (F.col("count") - discount) / F.col("total")), contexts
 
 
 def estimate(counts: DataFrame, grams: NGrams) -> DataFrame:
@@ -95,37 +111,25 @@ def estimate(counts: DataFrame, grams: NGrams) -> DataFrame:
     `counts` has the `uses` of each distinct `model` (a hash) and full-length `gram`. The result has
     a `key`, which is the exclusive or of the two, its `uses` and its `log_prob`.
     """
-    levels = _adjusted_counts(counts, grams)
-    context = F.shiftright("gram", grams.bits)
-    # A context has at most one row per token, so these windows are small.
-    siblings = Window.partitionBy("model", context)
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    total = F.sum("count").over(siblings)
-    shares = {
-        "own": (F.col("count") - discount) / total,
-        "backoff": F.sum(discount).over(siblings) / total,
-    }
-    discounted = levels.join(_discounts(levels), ["model", "length"]).withColumns(shares)
-    terms = stage(discounted.drop("discounts", "count"), "discounted-counts")
-
-    uniform = 1 / (grams.tokens + 1)
-    inherited = F.col("backoff") * F.col("lower")
+    terms, contexts = _discounted(_adjusted_counts(counts, grams), grams)
+    uniform, inherited = 1 / (grams.tokens + 1), F.col("backoff") * F.col("lower")
+
+    def weights(rows: DataFrame, gram: str, log_prob: Column) -> DataFrame:
+        key = F.col("model").bitwiseXOR(F.col(gram))
+        return rows.select(key.alias("key"), "uses", log_prob.alias("log_prob"))
+
+    gain = F.log1p(F.col("own") / inherited)
+    cost = F.log(F.col("backoff") * F.when(F.col("context") == 0, uniform).otherwise(1))
+    shorter = weights(contexts, "context", cost)
     level = terms.where(F.col("length") == 1).withColumn("lower", F.lit(uniform))
-    interpolated = level
     for length in range(2, grams.order + 1):
+        level = checkpoint(level.select("model", "gram", "uses", "own", "backoff", "lower"))
+        shorter = shorter.union(weights(level, "gram", gain))
         lower = level.select("model", "gram", F.col("own") + inherited)
         longer = terms.where(F.col("length") == length)
         longer = longer.withColumn("suffix", _suffix(grams, length - 1))
-        level = longer.join(lower.toDF("model", "suffix", "lower"), ["model", "suffix"])
-        interpolated = interpolated.unionByName(level.drop("suffix"))
+        level = join_lookup(longer, lower.toDF("model", "suffix", "lower"), ["model", "suffix"])
 
-    gain = F.log1p(F.col("own") / inherited)
-    cost = F.log(F.when(F.col("length") == 1, inherited).otherwise(F.col("backoff")))
-    parts = F.stack(F.lit(2), "gram", gain, F.lit(None), context, F.lit(None), cost)
-    weight = F.zeroifnull(F.max("gain")) + F.zeroifnull(F.max("cost"))
-    weights = (
-        interpolated.select("model", "uses", parts.alias("part", "gain", "cost"))
-        .groupBy(F.col("model").bitwiseXOR(F.col("part")).alias("key"))
-        .agg(F.sum("uses").alias("uses"), weight.alias("log_prob"))
-    )
-    return stage(weights, "ngram-weights")
+    # A shorter n-gram is also a context, and has both weights. The many longest ones never are.
+    merged = shorter.groupBy("key").agg(*(F.sum(n).alias(n) for n in ("uses", "log_prob")))
+    return stage(merged.union(weights(level, "gram", gain)), "ngram-weights")
