@@ -11,9 +11,9 @@ from coldcount.operators.lookups import join_lookup
 from coldcount.operators.validation import BLOCKED, FAILED, LOADED
 from coldcount.schemas import DATE, LONG, TEXT, schema
 
-SUPPLIED_DATES = schema(fecha_corte=DATE, supplier=TEXT, rows_stored=LONG, rows_replaced=LONG)
-_STORED = "stored %d row(s) in %s, replacing %d"
-_STORED_PARTS = r"\AOK: stored (\d+) row\(s\) in (\S+), replacing (\d+)\z"
+SUPPLIED_DATES = schema(fecha_corte=DATE, supplier=TEXT, rows_stored=LONG)
+_STORED = "stored %d row(s) in %s"
+_STORED_PARTS = r"\AOK: stored (\d+) row\(s\) in (\S+)\z"
 _SUPERSEDED = "superseded by "
 
 
@@ -76,15 +76,22 @@ def noted_reason() -> Column:
     return F.substring_index("observacion", ":", 1)
 
 
-def noted_effects(entries: DataFrame) -> DataFrame:
-    """What each of a load's `entries` says became of its file: STORED, SUPERSEDED or REJECTED."""
+def _folder() -> Column:
+    return F.concat(F.lit("fecha_corte="), "fecha_corte")
+
+
+def noted_effects(entries: DataFrame, earlier_fact: DataFrame) -> DataFrame:
+    """What each of a load's `entries` says became of its file: STORED, SUPERSEDED or REJECTED.
+
+    `rows_replaced` is counted in the fact as it was before. It isn't part of the note, which must
+    be the same whether or not the load was interrupted.
+    """
     note, superseded = F.col("observacion"), f"OK: {_SUPERSEDED}"
-    stored, folder, replaced = (
-        F.nullif(F.regexp_extract(note, _STORED_PARTS, part), F.lit("")) for part in (1, 2, 3)
-    )
+    stored, folder = (F.nullif(F.regexp_extract(note, _STORED_PARTS, n), F.lit("")) for n in (1, 2))
+    earlier = earlier_fact.groupBy(_folder().alias("earlier_folder")).count()
     supplier = F.when(note.startswith(superseded), F.substr(note, F.lit(len(superseded) + 1)))
     effect = F.when(folder.isNotNull(), "STORED").when(supplier.isNotNull(), "SUPERSEDED")
-    return entries.select(
+    return entries.join(F.broadcast(earlier), folder == F.col("earlier_folder"), "left").select(
         "archivo_original",
         "fecha_archivo",
         "estado",
@@ -92,7 +99,7 @@ def noted_effects(entries: DataFrame) -> DataFrame:
         folder.alias("folder"),
         supplier.alias("superseded_by"),
         F.zeroifnull(stored.cast("long")).alias("rows_stored"),
-        F.zeroifnull(replaced.cast("long")).alias("rows_replaced"),
+        F.zeroifnull("count").alias("rows_replaced"),
         note,
     )
 
@@ -108,8 +115,7 @@ def ledger_entries(
     accepted = F.format_string("%d of %d row(s) kept", "coded_rows", "rows_seen")
     if supplied is not None:
         outcomes = outcomes.join(F.broadcast(supplied), "fecha_corte", "left")
-        folder = F.concat(F.lit("fecha_corte="), "fecha_corte")
-        stored = F.format_string(_STORED, "rows_stored", folder, "rows_replaced")
+        stored = F.format_string(_STORED, "rows_stored", _folder())
         superseded = F.concat(F.lit(_SUPERSEDED), "supplier")
         accepted = F.when(F.col("supplier") == F.col("source_file"), stored).otherwise(superseded)
     review_copy = F.concat(export_name("fecha_corte"), F.lit(".xlsx"))

@@ -101,7 +101,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pending staged reports, and return what the ledger says became of each."""
     ledger = _load_reports(spark, data_dir, run_name="traced").ledger
-    return noted_effects(ledger.read_run("traced"))
+    return noted_effects(ledger.read_run("traced"), read_history(spark, data_dir))
 
 
 def force_reload(spark: SparkSession, data_dir: str) -> DataFrame:

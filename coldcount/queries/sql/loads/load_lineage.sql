@@ -12,7 +12,9 @@ WITH attempts AS (
 ),
 kept AS (SELECT source_file, count(*) AS n FROM {{coded_rows}} GROUP BY ALL),
 earlier AS (SELECT fecha_corte, count(*) AS n FROM fact_history GROUP BY ALL),
-logged AS (SELECT * FROM {{append_ledger}} EXCEPT ALL SELECT coalesce(COLUMNS(*), '') FROM load_ledger)
+logged AS (
+    SELECT * FROM {{append_ledger}} EXCEPT ALL SELECT coalesce(COLUMNS(*), '') FROM load_ledger
+)
 SELECT
     archivo_original,
     fecha_archivo,
@@ -23,8 +25,7 @@ SELECT
     if(effect = 'STORED', kept.n, 0) AS rows_stored,
     if(effect = 'STORED', coalesce(earlier.n, 0), 0) AS rows_replaced,
     CASE effect
-        WHEN 'STORED'
-            THEN format('OK: stored {} row(s) in {}, replacing {}', rows_stored, folder, rows_replaced)
+        WHEN 'STORED' THEN format('OK: stored {} row(s) in {}', rows_stored, folder)
         WHEN 'SUPERSEDED' THEN 'OK: superseded by ' || supplier
         ELSE logged.observacion
     END AS observacion

@@ -26,16 +26,15 @@ class SnapshotError(ValueError):
 
 
 class StoredSnapshot(NamedTuple):
-    """A date that was written, the file that supplied it, and its rows now and before."""
+    """A date that was written, the file that supplied it, and its number of rows."""
 
     fecha_corte: date
     source_file: str
     rows_stored: int
-    rows_replaced: int
 
 
-def _storable(snapshots: DataFrame, files: DataFrame) -> list[tuple[date, str, int]]:
-    """The date, file and number of rows of each snapshot, unless one of them must be refused."""
+def _storable(snapshots: DataFrame, files: DataFrame) -> list[StoredSnapshot]:
+    """What storing the snapshots will come to, unless one of them must be refused."""
     per_date = snapshot_guard(snapshots, files).groupBy("fecha_corte")
     found = per_date.agg(F.min("source_file"), F.sum("fact_rows"), F.count("*")).collect()
     for day, example, _, count in found:
@@ -43,7 +42,7 @@ def _storable(snapshots: DataFrame, files: DataFrame) -> list[tuple[date, str, i
             raise SnapshotError(f"The snapshot of {example} is empty or lacks a single date.")
         if count > 1:
             raise SnapshotError(f"{count} snapshots are dated {day}, among them {example}.")
-    return sorted(row[:3] for row in found)
+    return sorted(StoredSnapshot(*row[:3]) for row in found)
 
 
 @dataclass(frozen=True)
@@ -118,17 +117,15 @@ class Warehouse:
         declared = {tuple(row) for row in files.select("fecha_corte", "source_file").collect()}
         if not declared:
             return []
-        before = self.read_dates(day for day, _ in declared).groupBy("fecha_corte").count()
         with working_folder(self.spark, "snapshots") as folder:
-            stage = partial(parquet.write_table, snapshots, folder)
-            staged, replaced = run_together(self.spark, stage, lambda: dict(before.collect()))
+            staged = parquet.write_table(snapshots, folder)
             found = _storable(staged, files)
             for day, name, _ in found:
                 if (day, name) not in declared:
                     raise SnapshotError(f"The snapshot of {name} wasn't declared for {day}.")
             store = partial(self.write_dates, spread(staged, ["fecha_corte"]))
             run_together(self.spark, store, *(partial(export, staged) for export in exports))
-        return [StoredSnapshot(day, name, rows, replaced.get(day, 0)) for day, name, rows in found]
+        return found
 
     def read_table(self, table: str) -> DataFrame:
         """A stored table other than the fact."""

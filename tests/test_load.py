@@ -78,7 +78,7 @@ def test_one_run_writes_every_output(undisturbed):
     assert set(rows_of(ledger, "fecha_procesamiento")) == {("2026-03-14 06:00:00",)}
     assert [note for _, note in rows_of(ledger, "archivo_original", "observacion")[:2]] == [
         "OK: superseded by b.xlsx",
-        "OK: stored 2 row(s) in fecha_corte=2026-03-11, replacing 0",
+        "OK: stored 2 row(s) in fecha_corte=2026-03-11",
     ]
 
 
