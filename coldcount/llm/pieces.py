@@ -28,12 +28,14 @@ def _code_points(text: str) -> np.ndarray:
 
 def _character_classes() -> np.ndarray:
     """Asked of the `tokenizers` library, since regex engines differ in their Unicode version."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = points.tobytes().decode("utf-32-le", errors="ignore")
-    classes = np.full(len(points), _SIGN, np.uint8)
-    for kind, others in ((_LETTER, r"\P{L}+"), (_DIGIT, r"\P{N}+"), (_SPACE, r"\S+")):
-        members = normalizers.Replace(Regex(others), "").normalize_str(everything)
-        classes[_code_points(members)] = kind
+    classes = np.full(sys.maxunicode + 1, _SIGN, np.uint8)
+    others = {_LETTER: r"\P{L}+", _DIGIT: r"\P{N}+", _SPACE: r"\S+"}
+    sieves = {kind: normalizers.Replace(Regex(pattern), "") for kind, pattern in others.items()}
+    # A plane at a time, since the library needs many times a text's size in memory.
+    for plane in np.arange(len(classes), dtype="<u4").reshape(-1, 1 << 16):
+        characters = plane.tobytes().decode("utf-32-le", errors="ignore")
+        for kind, sieve in sieves.items():
+            classes[_code_points(sieve.normalize_str(characters))] = kind
     return classes
 
 
