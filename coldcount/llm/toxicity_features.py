@@ -15,7 +15,7 @@ SEED_INSULTS = (
 # Words of address in English, French, German and Spanish.
 SECOND_PERSON = "you your yours yourself u tu toi vous votre du dich dir dein euch usted ustedes"
 # How much likelier than usual a term must make toxicity, for each grade of the lexicon. The
-# strictest comes first, since trees take the first of equally good features.
+# strictest comes first, and stems before words, as trees take the first of equally good features.
 GRADES = (0.8, 0.6, 0.4)
 _STEM_BYTES = (4, 5, 6, 7)
 _NEAR_WORDS = 4
@@ -33,7 +33,7 @@ _RATES = {
 }
 _WORD_KINDS = (
     "seed",
-    *(f"{kind}_{grade}" for kind in ("word", "stem") for grade in GRADES),
+    *(f"{kind}_{grade}" for kind in ("stem", "word") for grade in GRADES),
     "second_person",
     "addressed",
     "obfuscated",
@@ -114,7 +114,7 @@ def dense_features(
     by_word = lifts(np.arange(len(words)), hashes)
     by_stem = np.max([by_word, *(lifts(*stem) for stem in stems(words))], axis=0)
     seeds, addresses = _among(hashes, SEED_INSULTS), _among(hashes, SECOND_PERSON)
-    graded = [seeds | (values >= grade) for values in (by_word, by_stem) for grade in GRADES]
+    graded = [seeds | (values >= grade) for values in (by_stem, by_word) for grade in GRADES]
     insults = seeds | (by_stem >= GRADES[1])
     addressed = insults & _near(addresses, words)
 
