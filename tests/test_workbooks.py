@@ -204,6 +204,11 @@ def test_loading_workbooks_equals_loading_their_cells(spark, data_dir, naively_s
     assert_matches_statement(fact, naively_staged, "incremental_load")
 
 
+def test_a_load_stores_the_cells_that_blocked_its_workbooks(spark, data_dir, naively_staged):
+    findings = loads.load_findings(spark, data_dir)
+    assert_matches_statement(findings, naively_staged, "cells_to_correct")
+
+
 def test_the_stream_keeps_each_date_s_last_saved_workbook(spark, data_dir, naively_staged):
     fact = streams.stream_workbook_load(spark, data_dir)
     assert_matches_statement(fact, naively_staged, "last_arrived_snapshots")
