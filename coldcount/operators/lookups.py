@@ -38,14 +38,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table, which should be cheap to read again, measures within `broadcast_limit`."""
+    return _measured_bytes(stored) <= broadcast_limit(stored.sparkSession)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a table that is cheap to read again, and choose how to join it.
 
     Within `spark.coldcount.broadcastBytes` it is broadcast and the other side isn't shuffled.
     Beyond that the join is a sort-merge, whose hot keys adaptive execution splits.
     """
-    limit = broadcast_limit(stored.sparkSession)
-    return F.broadcast(stored) if _measured_bytes(stored) <= limit else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
 def lookup(table: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def prepare_join(
     their few rows of `stored` are repeated for every salt. No session setting is needed for that.
     """
     spark = keyed.sparkSession
-    if _measured_bytes(stored) <= broadcast_limit(spark):
+    if fits_broadcast(stored):
         return lambda rows: rows.join(F.broadcast(stored), list(keys), how)
     ways = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_HOT_KEYS)
     key = F.xxhash64(*keys)
