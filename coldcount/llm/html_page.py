@@ -25,13 +25,19 @@ _ENDS = {
 }
 # Words in a class, id or role by which sites mark what surrounds an article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies dialog discussion disqus footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies reply respond share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
-# Classes such as `has-sidebar` or `tag-social` describe an element without saying what it is.
-_STATE_CLASS = re.compile(r"(has|no|with|is|tag|category)[-_]")
+# Those marks that may also be on something that wraps the article, such as `sidebar-left`.
+_LAYOUT_MARKS = {"form", "header", "menu", "nav", "sidebar"}
+# Tags and whole class names that stand for an article, and for the place where it is.
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
+# Classes such as `has-sidebar` or `comments-open` describe an element without saying what it is.
+_STATE_CLASS = re.compile(r"(has|no|with|is|tag|category)[-_]|.*[-_](open|closed|enabled|free)$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PATH_CHARS = 256
@@ -44,10 +50,9 @@ class _Element:
         self.chars = self.prose = 0
         self.titled = tag in ("h1", "main")
         self.linked = "href" in attributes or bool(parent and parent.linked)
-        self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.block = self if tag in _BLOCKS else parent.block
         self.dropped = tag in _UNSEEN
-        marks, step = {tag} & _FURNITURE, tag
+        marks, names, step = {tag} & _FURNITURE, set(), tag
         if attributes:
             given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             plain = (name for name in given.split() if not _STATE_CLASS.match(name))
@@ -56,11 +61,23 @@ class _Element:
             step = ".".join([tag, *sorted(names)])
             invisible = _INVISIBLE_STYLE.search(attributes.get("style") or "")
             self.dropped |= "hidden" in attributes or bool(invisible)
-        self.furniture = bool(marks - {"header"} if self.in_article else marks)
+        roles = {tag, *names} if tag in _CONTAINERS and not marks else set()
+        self.in_article = bool(roles & _ARTICLE_NAMES or (parent and parent.in_article))
+        self.contents = len(roles & _CONTENT_NAMES)
+        heads_article = self.in_article or (parent and parent.tag == "main")
+        self.marks = marks - {"header"} if heads_article else marks
         self.path = parent.path if parent else step
         if parent and tag in _CONTAINERS:
             self.path = f"{parent.path}>{step}"[-_PATH_CHARS:]
 
+    def wraps(self, body: "_Element") -> bool:
+        """Whether this only looks like furniture: a form, layout or unclosed tag around it all."""
+        if 2 * self.chars <= body.chars:
+            return False
+        if self.titled and (self.tag == "form" or self.tag in _CONTAINERS):
+            return True
+        return self.marks <= _LAYOUT_MARKS and 0 < self.contents == body.contents
+
     def score(self) -> float:
         bonus = _ARTICLE_BONUS if self.tag in ("article", "main") else 1
         return self.prose * bonus * (_TITLE_BONUS if self.titled else 1)
@@ -124,11 +141,9 @@ class Page(HTMLParser):
             if not element.dropped:
                 element.parent.chars += element.chars
                 element.parent.titled |= element.titled
+                element.parent.contents += element.contents
         for element in reversed(inner):
-            # A form or a layout class may wrap the whole page, which doesn't make it furniture.
-            wraps = element.titled and 2 * element.chars > body.chars
-            pardoned = wraps and (element.tag == "form" or element.tag in _CONTAINERS)
-            element.dropped |= element.furniture and not pardoned
+            element.dropped |= bool(element.marks) and not element.wraps(body)
             if not element.dropped:
                 whole = element.parent.in_article or element.tag == "section"
                 share = _PARENT_SHARE if element.tag in _CONTAINERS and not whole else 1

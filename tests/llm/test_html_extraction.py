@@ -44,6 +44,26 @@ def test_a_page_on_its_own(html, expected):
     assert own_text(html) == expected
 
 
+BODY = f"<h2>T</h2><p>{STORY}</p>"
+LAYOUTS = {
+    "form around the page": f"<form><div class=content>{BODY}</div></form>",
+    "layout class": f"<div class=sidebar-left><div id=main>{BODY}</div><aside>Tags</aside></div>",
+    "unclosed header": f"<header><a href=/>Site</a><article>{BODY}</article>",
+    "state class": f"<article class='post comments-open'>{BODY}</article><div>Elsewhere</div>",
+    "header in main": f"<main><header><h1>T</h1></header><p>{STORY}</main>",
+    "header in a post": f"<div class=post><div class=post-header><h1>T</h1></div>{STORY}</div>",
+    "unequal parts": f"<div class=story><div class=a>T</div><div class=b>{STORY}</div></div>",
+    "long sidebar": f"<main>{BODY}</main><div id=sidebar><div class=content>{OTHER}</div></div>",
+    "long discussion": f"<div>{BODY}</div><div id=discussion><article>{OTHER}</article></div>",
+    "inserts": f"<article>{BODY}<ins class=adsbygoogle>Buy</ins><p role=alert>Sign in</article>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_whole_article_and_nothing_else_in_any_layout(layout):
+    assert own_text(LAYOUTS[layout]) == f"T\n{STORY}"
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
