@@ -16,17 +16,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays, documents
-from coldcount.llm.texts import ALPHANUMERIC, Texts, Words, from_texts, per_text, share
+from coldcount.llm.sieve import bit_filter, passes
+from coldcount.llm.texts import ALPHANUMERIC, Texts, Words, from_texts, per_text
 from coldcount.operators.lookups import join_lookup
 from coldcount.scratch import stage
 
 _SHINGLE_WORDS = 3
-_FILTER_BITS = 1 << 27
 
 
 def _item_windows(texts: Texts, item_ids: pa.Array, window_words: int) -> dict:
@@ -60,15 +59,6 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return stage(windows.withColumn("window", key), "benchmark-windows")
 
 
-def _bit_filter(shingles: DataFrame) -> Broadcast:
-    bit = F.col("shingle").bitwiseAND(_FILTER_BITS - 1)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    cells = shingles.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
-    bits = np.zeros(_FILTER_BITS // 64, np.int64)
-    bits[cells[0].to_numpy()] = cells[1].to_numpy()
-    return share(shingles.sparkSession, bits)
-
-
 def _passing(
     words: Words, spans: Sequence[int], bits: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -76,8 +66,7 @@ def _passing(
     hashes = words.hashes()
     for span in spans:
         shingles = arrays.run_hashes(hashes, span)
-        cells = bits[(shingles & (_FILTER_BITS - 1)) >> 6]
-        at = np.flatnonzero(cells >> (shingles & 63) & 1)
+        at = np.flatnonzero(passes(shingles, bits))
         at = at[words.owners[at] == words.owners[at + span - 1]]
         yield at, shingles[at]
 
@@ -92,7 +81,7 @@ def _prefixes(
     """
     distinct = windows.drop("item_id").distinct()
     members = distinct.select("window", F.posexplode("shingles").alias("offset", "shingle"))
-    bits = _bit_filter(windows.select(F.explode("shingles").alias("shingle")))
+    bits = bit_filter(windows.select(F.explode("shingles").alias("shingle")), F.col("shingle"))
 
     def count(texts: Texts) -> dict:
         found = [hashes for _, hashes in _passing(texts.words(ALPHANUMERIC), spans, bits.value)]
@@ -113,7 +102,7 @@ def _prefixes(
 
 def _probe(docs: DataFrame, prefixes: DataFrame, spans: Sequence[int], reach: int) -> DataFrame:
     """A row per document, with its possible prefix shingles and the words within their reach."""
-    bits = _bit_filter(prefixes)
+    bits = bit_filter(prefixes, F.col("shingle"))
 
     def probe(texts: Texts) -> dict:
         words = texts.words(ALPHANUMERIC)

@@ -7,7 +7,7 @@ Rows that agree in both are repeats of one document.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldcount.operators.lookups import lookup
+from coldcount.llm.sieve import join_back
 
 IDENTITY = ("doc_id", "text_hash")
 
@@ -18,9 +18,10 @@ def text_hash() -> Column:
 
 
 def _match(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    names = lookup(named.select(*IDENTITY)).toDF(*IDENTITY)
-    same_text = F.xxhash64(docs["text"]) == names["text_hash"]
-    return docs.join(names, docs["doc_id"].eqNullSafe(names["doc_id"]) & same_text, how)
+    # Unlike the id itself, its hash is never null.
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    names = named.select(id_hash, "text_hash")
+    return join_back(docs, [id_hash, text_hash()], names, how).select("row.*")
 
 
 def without(docs: DataFrame, named: DataFrame) -> DataFrame:
