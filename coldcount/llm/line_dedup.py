@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
-from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, from_texts, share, whole_text
+from coldcount.llm.sieve import bit_filter, join_back, passes
+from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, from_texts, share
 from coldcount.llm.tiles import TILE_ROWS, Columns, compare_by_key, in_slices, in_tiles, pair_blocks
 from coldcount.operators.lookups import join_lookup, lookup
 from coldcount.scratch import checkpoint, stage
@@ -47,15 +48,23 @@ def _first_place(docs: DataFrame) -> list[Column]:
     return [F.coalesce(docs["doc_id"], unnamed).alias("doc"), spot.alias("spot")]
 
 
-def _with_numbers(docs: DataFrame, places: DataFrame, how: str) -> tuple[DataFrame, Column]:
-    """`docs` joined to the sorted numbers of their lines among `places`, and that column."""
-    number = F.col("spot").bitwiseAND(_NUMBER_MASK)
-    grouped = places.groupBy("doc", F.col("spot") - number)
-    numbers = lookup(grouped.agg(F.sort_array(F.collect_set(number.cast("int")))))
-    numbers = numbers.toDF(*_PLACE, "numbers")
-    doc, spot = _first_place(docs)
-    joined = docs.join(numbers, (doc == numbers["doc"]) & (spot == numbers["spot"]), how)
-    return joined, numbers["numbers"]
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The `line` at each of `places`, and at a few others, picked out where the texts are read."""
+    # The hash of a line's place is that of its document's first line, XOR the line's number.
+    place_hash = F.xxhash64("doc", F.shiftright("spot", 32)).bitwiseXOR(F.col("spot"))
+    bits = bit_filter(places, place_hash)
+
+    def pick(texts: Texts, ids: pa.Array, spots: pa.Array, hashes: pa.Array) -> dict:
+        lines = texts.lines()
+        numbers = np.arange(len(lines)) - lines.bounds[lines.owners]
+        at = np.flatnonzero(passes(hashes.to_numpy()[lines.owners] ^ numbers, bits.value))
+        owners = lines.owners[at]
+        spot = spots.to_numpy()[owners] + numbers[at]
+        return {"doc": ids.take(owners), "spot": spot, "line": lines.strings(at)}
+
+    placed = docs.select("text", *_first_place(docs))
+    picked = from_texts(placed, pick, "doc long, spot long, line string", *_PLACE, place_hash)
+    return stage(picked.distinct(), "candidate-lines")
 
 
 def _count_words(texts: Texts) -> dict:
@@ -200,11 +209,7 @@ def _best_partners(entries: Columns, threshold: Fraction) -> Iterator[Columns]:
 def _verified(docs: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """The places of the lines whose real words are similar enough to those of a partner."""
     ends = pairs.select(*_PLACE).union(pairs.select("earlier_doc", "earlier_spot"))
-    holders, numbers = _with_numbers(docs, ends, "inner")
-    split = holders.select(*_first_place(docs), numbers, F.split(whole_text("text"), "\n"))
-    picked = F.transform("numbers", lambda n: F.struct(F.col("spot") + n, F.col("lines")[n]))
-    wanted = split.toDF(*_PLACE, "numbers", "lines").select("doc", F.inline(picked))
-    lines = stage(wanted.toDF(*_PLACE, "line").distinct(), "candidate-lines")
+    lines = _lines_at(docs, ends)
 
     def similar(one: str, other: str) -> bool:
         a, b = (set(line.encode().lower().split()) for line in (one, other))
@@ -253,14 +258,17 @@ def _similar_to_earlier(
     return matched.union(_verified(docs, others, threshold))
 
 
-def _removals(docs: DataFrame, threshold: float, tile_rows: int) -> tuple[DataFrame, Column]:
-    """`docs` joined to the numbers of their repeated lines, null if none, and that column."""
+def _removals(docs: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Each `row` of `docs` with the sorted `numbers` of its repeated lines, null if none."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be within (0, 1].")
     exact, plain = Fraction(threshold).limit_denominator(1000), docs.select("doc_id", "text")
     firsts, copies = _split_off_equal_sets(_line_sets(plain, exact))
     repeated = copies.union(_similar_to_earlier(plain, firsts, exact, tile_rows))
-    return _with_numbers(docs, repeated, "left")
+    number = F.col("spot").bitwiseAND(_NUMBER_MASK)
+    by_document = repeated.groupBy("doc", (F.col("spot") - number).alias("spot"))
+    numbers = by_document.agg(F.sort_array(F.collect_set(number.cast("int"))).alias("numbers"))
+    return join_back(docs, _first_place(docs), numbers, "left")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -283,11 +291,10 @@ def remove_repeated_lines(
     `doc_id`, null ids last and equal ids by the hash of their text, then by line number. Repeated
     rows are one document and get equal results. Lines without words stay, and null stays null.
     """
-    joined, numbers = _removals(docs, threshold, tile_rows)
-    return joined.select(
-        docs["doc_id"],
-        _without_lines(docs["text"], numbers).alias("text"),
-        F.coalesce(numbers, F.array()).alias("removed_lines"),
+    return _removals(docs.select("doc_id", "text"), threshold, tile_rows).select(
+        "row.doc_id",
+        _without_lines(F.col("row.text"), F.col("numbers")).alias("text"),
+        F.coalesce("numbers", F.array()).alias("removed_lines"),
     )
 
 
@@ -296,7 +303,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     A document that thereby loses its last word is dropped. One that never had any stays.
     """
-    joined, numbers = _removals(docs, threshold, TILE_ROWS)
-    row = F.struct(docs["*"]).withField("text", _without_lines(docs["text"], numbers))
+    numbers = F.col("numbers")
+    row = F.col("row").withField("text", _without_lines(F.col("row.text"), numbers))
     has_words = F.filter(F.array(row), lambda new: numbers.isNull() | new["text"].rlike(r"\S"))
-    return joined.select(F.inline(has_words))
+    return _removals(docs, threshold, TILE_ROWS).select(F.inline(has_words))

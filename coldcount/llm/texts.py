@@ -60,6 +60,11 @@ class Texts:
         feeds = np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord("\n"))
         return np.concatenate([[0], feeds + 1])
 
+    def lines(self) -> "Words":
+        """Every line, empty or not, as one span without its line feed."""
+        bounds = self.line_bounds()
+        return Words(self.data, bounds[:-1], bounds[1:] - 1, np.searchsorted(bounds, self.bounds))
+
 
 class Words:
     """The words of some texts as spans of `data`. Text `i` has those from `bounds[i]` on."""
