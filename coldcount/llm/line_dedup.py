@@ -25,7 +25,7 @@ from coldcount.llm import arrays
 from coldcount.llm.sieve import bit_filter, join_back, passes
 from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, from_texts, share
 from coldcount.llm.tiles import TILE_ROWS, Columns, compare_by_key, in_slices, in_tiles, pair_blocks
-from coldcount.operators.lookups import join_lookup, lookup
+from coldcount.operators.lookups import fits_broadcast, join_lookup, lookup
 from coldcount.scratch import checkpoint, stage
 
 _RARITY_SLOTS = 1 << 22
@@ -149,6 +149,9 @@ def _split_off_equal_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets = lines.groupBy(*same_set).agg(F.min(place).alias("first"), F.count("*").alias("lines"))
     repeated = checkpoint(sets.where(F.col("lines") > 1).drop("lines"))
     marked = join_lookup(lines, repeated, same_set, "left")
+    if not fits_broadcast(repeated):
+        # Otherwise every later pass over the lines would repeat this join's shuffle.
+        marked = stage(marked, "marked-line-sets")
     later = F.coalesce("first", place) < place
     return marked.where(~later), marked.where(later).select(*_PLACE)
 
@@ -224,17 +227,21 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFra
     return stage(both.where(all_similar("line", "earlier_line")).select(*_PLACE), "similar-lines")
 
 
-def _similar_to_earlier(
-    docs: DataFrame, lines: DataFrame, threshold: Fraction, tile_rows: int
-) -> DataFrame:
-    """Join a row per prefix word, whose `extent` packs the line's size and the words left in it."""
-    entries = lines.select("*", F.posexplode("prefix")).select(
+def _entries(lines: DataFrame) -> DataFrame:
+    """A row per prefix word, whose `extent` packs the line's size and the words left in it."""
+    return lines.select("*", F.posexplode("prefix")).select(
         F.col("col").cast("long").alias("key"),
         *_PLACE,
         (F.shiftleft("size", 32) + F.col("size") - F.col("pos")).alias("extent"),
         *_LANES,
     )
-    member = F.xxhash64(*_PLACE)
+
+
+def _similar_to_earlier(
+    docs: DataFrame, lines: DataFrame, threshold: Fraction, tile_rows: int
+) -> DataFrame:
+    """The places of those `lines`, whose sets all differ, that match an earlier one of them."""
+    entries, member = _entries(lines), F.xxhash64(*_PLACE)
 
     def partners(grouped: DataFrame, choose) -> DataFrame:
         compare = functools.partial(choose, threshold=threshold)
@@ -248,11 +255,11 @@ def _similar_to_earlier(
     if unsettled.isEmpty():
         return matched
 
-    marked = entries.join(unsettled, list(_PLACE), "left")
-    sought = checkpoint(marked.where("unsettled").select("key").distinct())
+    seeking = _entries(lines.join(unsettled, list(_PLACE), "left_semi"))
+    sought = checkpoint(seeking.select("key").distinct())
+    rest = join_lookup(entries, sought, ["key"], "left_semi").join(unsettled, list(_PLACE), "left")
     roles = {"seeker": F.col("unsettled").isNotNull(), "target": F.lit(True)}
-    rest = marked.withColumns(roles).drop("unsettled")
-    rest = stage(join_lookup(rest, sought, ["key"], "left_semi"), "unsettled-lines")
+    rest = stage(rest.withColumns(roles).drop("unsettled"), "unsettled-lines")
     # These few rows are mostly of crowded words, so smaller tiles are needed to spread them.
     others = partners(in_tiles(rest, member, max(tile_rows // 8, 2)), _all_partners)
     return matched.union(_verified(docs, others, threshold))
