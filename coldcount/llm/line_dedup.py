@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
 from coldcount.llm.sieve import bit_filter, join_back, passes
-from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, from_texts, share
+from coldcount.llm.texts import Texts, chunks, from_texts, share, whole_text
 from coldcount.llm.tiles import TILE_ROWS, Columns, compare_by_key, in_slices, in_tiles, pair_blocks
 from coldcount.operators.lookups import fits_broadcast, join_lookup, lookup
 from coldcount.scratch import checkpoint, stage
@@ -67,26 +67,37 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     return stage(picked.distinct(), "candidate-lines")
 
 
-def _count_words(texts: Texts) -> dict:
-    slots = (texts.words().hashes() & (_RARITY_SLOTS - 1)).astype(np.int32)
-    slots, uses = np.unique(slots, return_counts=True)
-    blocks, sizes = np.unique(slots // _SLOTS_PER_BLOCK, return_counts=True)
-    return {"block": blocks, "slots": arrays.lists(slots, sizes), "uses": arrays.lists(uses, sizes)}
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A whole partition's `uses` of each slot, which is known by its block and its offset there."""
+    uses = np.zeros(_RARITY_SLOTS, np.int64)
+    for batch in batches:
+        for (texts,) in chunks(batch):
+            np.add.at(uses, texts.words().hashes() & (_RARITY_SLOTS - 1), 1)
+    used = np.flatnonzero(uses).astype(np.int32)
+    blocks, sizes = np.unique(used // _SLOTS_PER_BLOCK, return_counts=True)
+    offsets = arrays.lists((used % _SLOTS_PER_BLOCK).astype(np.int16), sizes)
+    counts = arrays.lists(uses[used].astype(np.float32), sizes)
+    yield pa.record_batch({"block": blocks, "offsets": offsets, "uses": counts})
+
+
+def _grade(uses: np.ndarray | int) -> np.ndarray:
+    return (2 * np.log2(uses)).astype(np.int8)
 
 
 def _grade_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(_RARITY_SLOTS, np.int64)
     for batch in batches:
-        slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "uses"))
-        np.add.at(uses, slots, counts.astype(np.int64))
+        offsets, counts = (batch[name].flatten().to_numpy() for name in ("offsets", "uses"))
+        blocks = np.repeat(batch["block"].to_numpy(), batch["uses"].value_lengths().to_numpy())
+        np.add.at(uses, blocks * _SLOTS_PER_BLOCK + offsets, counts.astype(np.int64))
     used = np.flatnonzero(uses).astype(np.int32)
-    yield pa.record_batch({"slot": used, "grade": (2 * np.log2(uses[used])).astype(np.int8)})
+    yield pa.record_batch({"slot": used, "grade": _grade(uses[used])})
 
 
 def _commonness(docs: DataFrame) -> Broadcast:
     """Corpus frequency on a log scale, by word hash. Shared slots cost speed but no match."""
-    columns = "block int, slots array<int>, uses array<int>"
-    counts = from_texts(docs, _count_words, columns, chunk_bytes=COUNTING_CHUNK_BYTES)
+    columns = "block int, offsets array<short>, uses array<float>"
+    counts = docs.select(whole_text("text")).mapInArrow(_count_words, columns)
     grades = counts.repartition("block").mapInArrow(_grade_words, "slot int, grade byte").toArrow()
     table = np.zeros(_RARITY_SLOTS, np.uint8)
     table[grades[0].to_numpy()] = grades[1].to_numpy()
