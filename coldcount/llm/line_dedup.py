@@ -110,7 +110,12 @@ def _lanes_used(sizes: np.ndarray) -> np.ndarray:
 
 
 def _describe_lines(
-    texts: Texts, docs: pa.Array, spots: pa.Array, commonness: np.ndarray, threshold: Fraction
+    texts: Texts,
+    docs: pa.Array,
+    spots: pa.Array,
+    commonness: np.ndarray,
+    threshold: Fraction,
+    tile_rows: int,
 ) -> dict:
     words, line_bounds = texts.words(), texts.line_bounds()
     word_counts = np.diff(np.searchsorted(words.starts, line_bounds))
@@ -129,6 +134,7 @@ def _describe_lines(
     sketch = [np.bitwise_xor.reduceat(bits * (lanes == k), starts) for k in range(len(_LANES))]
     prefix = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
     rarest = hashes[arrays.ranges(starts, prefix)]
+    rare = commonness[rarest & (_RARITY_SLOTS - 1)] < _grade(tile_rows)
     first_lines = np.searchsorted(line_bounds, texts.bounds)
     owners = arrays.owners_of(np.diff(first_lines))[worded]
     return {
@@ -137,18 +143,22 @@ def _describe_lines(
         "set_hash": np.add.reduceat(hashes, starts),
         "size": sizes,
         "prefix": arrays.lists((rarest >> 32).astype(np.int32), prefix),
+        "rare": np.bincount(arrays.owners_of(prefix)[rare], minlength=len(prefix)),
         **dict(zip(_LANES, sketch)),
     }
 
 
-def _line_sets(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line with a word: its place, and the hash, size, prefix and sketch of its set."""
+def _line_sets(docs: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
+    """Each line with a word: its place, and the hash, size, prefix and sketch of its set.
+
+    The first `rare` words of the prefix have too few uses in the whole corpus to fill a tile.
+    """
     commonness = _commonness(docs)
     lanes = ", ".join(f"{lane} long" for lane in _LANES)
     lines = from_texts(
         docs,
-        lambda *chunk: _describe_lines(*chunk, commonness.value, threshold),
-        f"doc long, spot long, set_hash long, size long, prefix array<int>, {lanes}",
+        lambda *chunk: _describe_lines(*chunk, commonness.value, threshold, tile_rows),
+        f"doc long, spot long, set_hash long, size long, prefix array<int>, rare int, {lanes}",
         *_first_place(docs),
     )
     return stage(lines, "line-sets")
@@ -258,7 +268,9 @@ def _similar_to_earlier(
         compare = functools.partial(choose, threshold=threshold)
         return stage(compare_by_key(grouped, compare, _PAIR_COLUMNS).distinct(), "line-pairs")
 
-    best = partners(in_slices(entries, member, tile_rows), _best_partners)
+    common = F.slice("prefix", F.col("rare") + 1, F.size("prefix")).cast("array<long>")
+    crowds = lines.select(F.explode(common).alias("key")).groupBy("key").count()
+    best = partners(in_slices(entries, crowds, member, tile_rows), _best_partners)
     itself = (F.col("doc") == F.col("earlier_doc")) & (F.col("spot") == F.col("earlier_spot"))
     matched = _verified(docs, best.where(~itself), threshold)
     unsettled = best.where(itself).join(matched, list(_PLACE), "left_anti")
@@ -281,7 +293,7 @@ def _removals(docs: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be within (0, 1].")
     exact, plain = Fraction(threshold).limit_denominator(1000), docs.select("doc_id", "text")
-    firsts, copies = _split_off_equal_sets(_line_sets(plain, exact))
+    firsts, copies = _split_off_equal_sets(_line_sets(plain, exact, tile_rows))
     repeated = copies.union(_similar_to_earlier(plain, firsts, exact, tile_rows))
     number = F.col("spot").bitwiseAND(_NUMBER_MASK)
     by_document = repeated.groupBy("doc", (F.col("spot") - number).alias("spot"))

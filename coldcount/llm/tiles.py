@@ -54,9 +54,12 @@ def in_tiles(rows: DataFrame, member: Column, tile_rows: int) -> DataFrame:
     )
 
 
-def in_slices(rows: DataFrame, member: Column, tile_rows: int) -> DataFrame:
-    """Cut crowded keys into slices that don't meet each other, and flag their rows as `sliced`."""
-    counts = rows.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
+def in_slices(rows: DataFrame, crowds: DataFrame, member: Column, tile_rows: int) -> DataFrame:
+    """Cut crowded keys into slices that don't meet each other, and flag their rows as `sliced`.
+
+    `crowds` has the `count` of each `key`, but may leave out those known to fit a tile.
+    """
+    counts = crowds.select("key", F.ceil(F.col("count") / tile_rows).alias("slices"))
     slices = F.col("slices")
     return (
         join_lookup(rows, checkpoint(counts.where(slices > 1)), ["key"], "left")

@@ -5,7 +5,9 @@ from random import Random
 
 import pytest
 
+from coldcount.llm import line_dedup
 from coldcount.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+from coldcount.llm.tiles import in_slices
 from tests.llm.corpus import ODD_ROWS, documents, edited, words_of
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -46,6 +48,21 @@ def test_exactly_the_later_matches_go(spark, tiny_broadcasts, threshold, tile_ro
     assert_same_rows(result.collect(), plain_removal(families(), threshold))
 
 
+def test_a_crowded_word_is_sliced_without_counting_the_rare_ones(spark, monkeypatch):
+    seen = {}
+
+    def watched(rows, crowds, *others):
+        seen.update(crowds=crowds, sliced=in_slices(rows, crowds, *others))
+        return seen["sliced"]
+
+    monkeypatch.setattr(line_dedup, "in_slices", watched)
+    rows = [(number, f"page p{number} of the list") for number in range(400)]
+    result = remove_repeated_lines(documents(spark, rows), tile_rows=100)
+    assert_same_rows(result.collect(), [(*row, []) for row in rows])
+    assert rows_of(seen["crowds"], "count") == [(400,)]
+    assert max(rows_of(seen["sliced"].groupBy("key").count(), "count")) < (150,)
+
+
 def test_a_worked_example(spark):
     rows = [(1, "a b c d\n\nA  B c d d"), (2, "a b c d e\n\nb c d e\na b c x"), (3, "x c b a\n")]
     docs = documents(spark, [*rows, (4, None), (5, " "), (None, "a b c d\nnew")])
