@@ -7,7 +7,10 @@ from html.parser import HTMLParser
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = {"html", "head", "body"}
-_UNSEEN = set("button iframe noscript script select style svg template textarea title".split())
+_UNSEEN = set(
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
+    "template textarea title video".split()
+)
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 _BLOCKS = (_FURNITURE | _CONTAINERS) | set(
@@ -26,10 +29,11 @@ _ENDS = {
 # Words in a class, id or role by which sites mark what surrounds an article.
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog discussion disqus footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "commentlist comments complementary consent contentinfo cookie cookiebar cookies dialog "
+    "discussion disqus footer gdpr header masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pagination popup promo related relatedposts replies reply respond share "
+    "sharedaddy sharing sidebar sidenav signup social sponsor sponsored submenu subnav subscribe "
+    "toolbar topbar topnav widget".split()
 )
 # Those marks that may also be on something that wraps the article, such as `sidebar-left`.
 _LAYOUT_MARKS = {"form", "header", "menu", "nav", "sidebar"}

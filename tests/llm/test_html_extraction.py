@@ -55,6 +55,8 @@ LAYOUTS = {
     "unequal parts": f"<div class=story><div class=a>T</div><div class=b>{STORY}</div></div>",
     "long sidebar": f"<main>{BODY}</main><div id=sidebar><div class=content>{OTHER}</div></div>",
     "long discussion": f"<div>{BODY}</div><div id=discussion><article>{OTHER}</article></div>",
+    "media fallbacks": f"<article>{BODY}<video>Can't play</video><canvas>None</canvas></article>",
+    "joined class names": f"<div>{BODY}<ol class=commentlist><li>Hi</ol><p id=topbar>Log in</div>",
     "inserts": f"<article>{BODY}<ins class=adsbygoogle>Buy</ins><p role=alert>Sign in</article>",
 }
 
