@@ -2,47 +2,60 @@
 
 from pathlib import Path
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# The conditions of the Creative Commons licences, and what each version is called.
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _creative_commons_names(code: str, version: str) -> list[str]:
+    conditions = _CC_CONDITIONS[code]
+    if version < "4.0":
+        conditions = conditions.replace("NoDerivatives", "NoDerivs")
+    title = f"Creative Commons {conditions} {version} {_CC_VERSIONS[version]} License"
+    return [f"CC {code} {version}", title]
+
+
 # How short notices name each licence.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License version 3", "GNU AGPL v3", "AGPLv3"],
     "Apache-2.0": ["Apache License Version 2.0", "Apache 2.0 License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": [
-        "CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
+    "BSL-1.0": ["Boost Software License Version 1.0"],
+    **{
+        f"CC-{code}-{version}": _creative_commons_names(code, version)
+        for code in _CC_CONDITIONS
+        for version in _CC_VERSIONS
+    },
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-1.0": ["Eclipse Public License Version 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License Version 2.0", "Eclipse Public License 2.0"],
     "GPL-2.0": ["GNU General Public License version 2", "GNU GPL v2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License version 3", "GNU GPL v3", "GPLv3"],
     "ISC": ["ISC License"],
     "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License version 3", "GNU LGPL v3", "LGPLv3"],
     "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
     "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
 }
 _NOTICES = (
     *(f"This {it} is licensed under the {{}}" for it in ("work", "file", "project", "software")),
     "Licensed under {}",
-    "Released under the {}",
+    *(f"{how} under the {{}}" for how in ("Released", "Distributed", "Text is available")),
 )
 
 # The titles by which the full texts of the long licences are known.
@@ -93,7 +106,7 @@ _TEXTS = {
         permission notice appear in all copies.""",
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RESERVED: "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -114,9 +127,17 @@ _TEXTS = {
 
 
 def common_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and a wording of it: its text, title, short notices and SPDX tag."""
+    """Pairs of a licence and a wording of it: its text, title, short notices and SPDX tags.
+
+    A GNU licence is reported by its version, whether or not later ones may be chosen instead.
+    """
     notices = [(id_, n.format(name)) for id_ in _NAMES for name in _NAMES[id_] for n in _NOTICES]
-    tags = [(id_, f"SPDX-License-Identifier: {id_}") for id_ in _NAMES]
+    tags = [
+        (id_, f"{label}: {id_}{suffix}")
+        for id_ in _NAMES
+        for label in ("SPDX-License-Identifier", "License")
+        for suffix in (("", "-only", "-or-later") if "GPL" in id_ else ("",))
+    ]
     return [*_TEXTS.items(), *_TITLES.items(), *notices, *tags]
 
 

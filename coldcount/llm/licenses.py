@@ -13,22 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
-from coldcount.llm.license_templates import common_templates
-from coldcount.llm.texts import ALPHANUMERIC, Texts, Words, per_text, share
+from coldcount.llm.license_templates import RESERVED, common_templates
+from coldcount.llm.texts import ALPHANUMERIC, NON_SPACE, Texts, Words, byte_class, per_text, share
 from coldcount.operators.lookups import join_lookup
 from coldcount.scratch import checkpoint, stage
 
 UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+_PASSAGES_PER_BLOCK = 256
+_COSINE_DIGITS = 9
+_STOPS = byte_class(lambda byte: byte in b".;!?|/")
 
 
 def _term_counts(
     hashes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words and word pairs of each passage: passage, term and damped frequency."""
-    pair_counts = np.maximum(sizes - 1, 0)
-    pairs = arrays.run_hashes(hashes, 2)[arrays.ranges(firsts, pair_counts)]
-    terms = np.concatenate([hashes[arrays.ranges(firsts, sizes)], pairs])
+    singles, pair_counts = hashes[arrays.ranges(firsts, sizes)], np.maximum(sizes - 1, 0)
+    pairs = arrays.run_hashes(singles, 2)[arrays.ranges(arrays.bounds_of(sizes)[:-1], pair_counts)]
+    terms = np.concatenate([singles, pairs])
     passages = np.concatenate([arrays.owners_of(sizes), arrays.owners_of(pair_counts)])
     chosen, counts = arrays.tally(terms + passages)
     return passages[chosen], terms[chosen], 1 + np.log(counts)
@@ -52,7 +55,8 @@ class TemplateIndex:
     def __init__(self, templates: Sequence[tuple[str, str]]):
         names, wordings = zip(*sorted(templates))
         words = Texts(pa.array(wordings)).words(ALPHANUMERIC)
-        self.licenses, self.lengths = pa.array(names), words.counts
+        self.licenses = pa.array(names)
+        self.strengths = np.where(np.array(names) == RESERVED, 0, words.counts)
         holders, terms, frequencies = _term_counts(words.hashes(), words.bounds[:-1], words.counts)
         vocabulary, numbers, postings = np.unique(terms, return_inverse=True, return_counts=True)
         distinct, licenses = np.unique(names, return_inverse=True)
@@ -68,21 +72,35 @@ class TemplateIndex:
         return 1 + np.log((1 + self._license_count) / (1 + users))
 
     def nearest(
-        self, hashes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+        self, hashes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, min_similarity: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Passage, nearest template and cosine, for the passages that share a term with any."""
+        """First word, nearest template and cosine, for the passages similar enough to any.
+
+        No cosine exceeds the length of the part of a passage's vector that templates have, so most
+        passages are settled without reading the index.
+        """
         passages, terms, frequencies = _term_counts(hashes, firsts, sizes)
         at = self.terms.find(terms)
         users, first, postings = (self.terms.columns[c][at] for c in ("users", "first", "postings"))
         weights = _unit_length(passages, frequencies * self._idf(users))
+        at_most = np.sqrt(np.bincount(passages, (at >= 0) * weights**2)).round(_COSINE_DIGITS)
+        postings = postings * (at_most[passages] >= min_similarity)
         entries = arrays.ranges(first, postings)
-        cells = np.repeat(passages, postings) * len(self.lengths) + self._holders[entries]
+        cells = np.repeat(passages, postings) * len(self.licenses) + self._holders[entries]
         cells, numbers = np.unique(cells, return_inverse=True)
         products = np.repeat(weights, postings) * self._weights[entries]
-        cosines = np.bincount(numbers, products).round(9)
-        passages, templates = np.divmod(cells, len(self.lengths))
-        best = _best_of_each(passages, cosines, templates)
-        return passages[best], templates[best], cosines[best]
+        cosines = np.bincount(numbers, products).round(_COSINE_DIGITS)
+        similar = cosines >= min_similarity
+        passages, templates = np.divmod(cells[similar], len(self.licenses))
+        best = _best_of_each(passages, cosines[similar], templates)
+        return firsts[passages[best]], templates[best], cosines[similar][best]
+
+
+def _mostly_known(words: Words, known: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The number, first word and end of each part between `cuts` whose words are mostly known."""
+    bounds = np.searchsorted(words.starts, cuts)
+    parts = np.flatnonzero(2 * np.diff(arrays.bounds_of(known)[bounds]) > np.diff(bounds))
+    return parts, bounds[parts], bounds[parts + 1]
 
 
 def _passages(
@@ -91,15 +109,15 @@ def _passages(
     """The first word and the size of everything that could be a notice.
 
     These are the lines that mostly have the templates' words, each alone, joined into paragraphs,
-    and joined across blank lines; and the `whole` texts.
+    and joined across blank lines; such sentences within any line; and the `whole` texts.
     """
-    bounds = np.searchsorted(words.starts, texts.line_bounds())
-    known_words = np.diff(arrays.bounds_of(known)[bounds])
-    lines = np.flatnonzero(2 * known_words > np.diff(bounds))
-    firsts, ends = bounds[lines], bounds[lines + 1]
+    line_bounds = texts.line_bounds()
+    stops = np.flatnonzero(texts.mask(_STOPS)[:-1] & ~texts.mask(NON_SPACE)[1:])
+    _, *sentences = _mostly_known(words, known, np.union1d(line_bounds, stops))
+    lines, firsts, ends = _mostly_known(words, known, line_bounds)
     new_run = arrays.changes(words.owners[firsts]) | (firsts != np.roll(ends, 1))
     new_paragraph = new_run | (np.diff(lines, prepend=0) > 1)
-    spans = [(firsts, ends), (words.bounds[:-1][whole], words.bounds[1:][whole])]
+    spans = [(firsts, ends), sentences, (words.bounds[:-1][whole], words.bounds[1:][whole])]
     spans += [(firsts[opens], ends[np.roll(opens, -1)]) for opens in (new_paragraph, new_run)]
     packed = np.unique(np.concatenate([first << 32 | (end - first) for first, end in spans]))
     return np.divmod(packed, 1 << 32)
@@ -110,10 +128,11 @@ def _recognise(texts: Texts, whole: pa.Array, index: TemplateIndex, min_similari
     hashes = words.hashes()
     known = index.terms.find(hashes) >= 0
     firsts, sizes = _passages(texts, words, known, whole.to_numpy(zero_copy_only=False))
-    matches = index.nearest(hashes, firsts, sizes)
-    passages, templates, cosines = (part[matches[2] >= min_similarity] for part in matches)
-    owners = words.owners[firsts[passages]]
-    best = _best_of_each(owners, cosines * index.lengths[templates], templates)
+    blocks = np.array_split(np.arange(len(firsts)), len(firsts) // _PASSAGES_PER_BLOCK + 1)
+    matches = [index.nearest(hashes, firsts[at], sizes[at], min_similarity) for at in blocks]
+    starts, templates, cosines = map(np.concatenate, zip(*matches))
+    owners = words.owners[starts]
+    best = _best_of_each(owners, cosines * index.strengths[templates], templates)
     match = np.full(len(texts), -1)
     match[owners[best]] = best
     match = pa.array(match, mask=match < 0)
@@ -132,7 +151,8 @@ def detect_licenses(
 
     Notices are sought in the whole `text`, and a licence file is also compared as one piece. Of
     several matches the one that covers the most template words wins, then the first by name. A
-    licence file that matches nothing is `NOASSERTION`; any other such file has null.
+    bare reservation of rights gives way to any licence. A licence file that matches nothing is
+    `NOASSERTION`; any other such file has null.
     """
     index = share(files.sparkSession, TemplateIndex(templates or common_templates()))
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))

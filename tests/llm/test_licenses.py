@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from coldcount.llm.license_templates import common_templates, read_templates
+from coldcount.llm.license_templates import RESERVED, common_templates, read_templates
 from coldcount.llm.licenses import UNRECOGNISED, detect_licenses, scan_licenses
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
@@ -32,6 +32,15 @@ def test_headers_and_notices_are_recognised_anywhere(spark):
         (f"{LONG_TEXT}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
         (f"{prose(1)}\nThis project is licensed under the MIT license\n{prose(2)}", "MIT"),
         ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nPreamble", "GPL-2.0"),
+        ("Copyright (c) 2020 Acme Widgets Corporation. Licensed under the MIT license.", "MIT"),
+        ("(c) 2021 Acme Widgets Ltd. All rights reserved.", RESERVED),
+        ("(c) 2021 Acme Widgets Ltd. All rights reserved. License: MIT", "MIT"),
+        ("/*! widget v3.4 | (c) Acme | Released under the MIT license */ var q=7,z=8", "MIT"),
+        (f"{prose(3)}. Licensed under CC BY-SA 3.0. {prose(4)}", "CC-BY-SA-3.0"),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+        ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+        ("The. " * 100_000 + "All rights reserved. " * 1000 + MIT, "MIT"),
+        ("Ask them. This software is free. See the license. It is version 2.0.", None),
         ("This work is licensed under the Foo License.", None),
         ("She studied at MIT and has a driving license.", None),
         ("The of and to in the.", None),
