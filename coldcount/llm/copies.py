@@ -5,17 +5,17 @@ every document is still scored.
 """
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
-from coldcount.llm.texts import Texts, Words, per_text, share
+from coldcount.llm.sieve import join_back
+from coldcount.llm.texts import Texts, Words, per_text
+from coldcount.operators.lookups import join_lookup
+from coldcount.scratch import stage
 
 _SHINGLE_WORDS = 5
 _SIGNATURES = 4
-_DOCS_PER_FLOOD = 200_000
 
 
 def _signatures(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -36,11 +36,8 @@ def ticket() -> Column:
     return F.xxhash64("doc_id", "text").alias("ticket")
 
 
-def find_floods(docs: DataFrame) -> Broadcast:
-    """The original's ticket for each signature that several documents, and one in 200,000, share.
-
-    That share bounds the table at 800,000 entries for a corpus of any size.
-    """
+def _signed(docs: DataFrame) -> DataFrame:
+    """A row with the document's `ticket` for each `key` among its signatures."""
 
     def sign(texts: Texts) -> dict:
         words = texts.words(lower=False)
@@ -48,37 +45,32 @@ def find_floods(docs: DataFrame) -> Broadcast:
         return {"keys": arrays.lists(rows.ravel(), np.full(len(rows), _SIGNATURES))}
 
     keys = per_text(sign, "keys array<long>", "text")["keys"].alias("keys")
-    floods = (
-        docs.select(ticket(), keys)
-        .select("ticket", F.explode_outer("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.min("ticket").alias("original"), F.count("*").alias("docs"))
-        .where(F.col("docs") > max(docs.count() // _DOCS_PER_FLOOD, 1))
-    )
-    return share(docs.sparkSession, arrays.SortedTable.from_arrow(floods.drop("docs").toArrow()))
+    return docs.select(ticket(), keys).select("ticket", F.explode_outer("keys").alias("key"))
 
 
-def original_tickets(
-    words: Words, hashes: np.ndarray, tickets: pa.Array, floods: arrays.SortedTable
-) -> np.ndarray:
-    """For each text, given as words in their own case, its flood's least ticket or else its own."""
-    at = floods.find(_signatures(words, hashes).ravel()).reshape(-1, _SIGNATURES)
-    own = tickets.to_numpy()[:, None]
-    return np.where(at >= 0, floods.columns["original"][at], own).min(axis=1)
+def _floods(signed: DataFrame) -> DataFrame:
+    keys = signed.groupBy("key").agg(F.min("ticket").alias("original"), F.count("*").alias("docs"))
+    return stage(keys.where(F.col("docs") > 1).drop("docs"), "floods")
 
 
-def are_copies(
-    words: Words, hashes: np.ndarray, tickets: pa.Array, floods: arrays.SortedTable
-) -> np.ndarray:
-    """Whether each text is in a flood but not its original."""
-    return original_tickets(words, hashes, tickets, floods) != tickets.to_numpy()
+def _originals(signed: DataFrame, floods: DataFrame) -> DataFrame:
+    matched = join_lookup(signed, floods, ["key"])
+    least = matched.groupBy("ticket").agg(F.min("original").alias("original"))
+    return least.where(F.col("original") != F.col("ticket"))
 
 
-def is_copy(floods: Broadcast) -> Column:
-    """`are_copies` as a column of a table of documents."""
+def find_floods(docs: DataFrame) -> DataFrame:
+    """A stored table of the `original`'s ticket for each signature `key` that documents share."""
+    return _floods(_signed(docs))
+
+
+def find_originals(docs: DataFrame, floods: DataFrame) -> DataFrame:
+    """The `ticket` and `original` of each document that is in a flood but not its original."""
+    return _originals(stage(_signed(docs), "signatures"), floods)
 
-    def test(texts: Texts, tickets: pa.Array) -> dict:
-        words = texts.words(lower=False)
-        return {"copy": are_copies(words, words.hashes(), tickets, floods.value)}
 
-    return per_text(test, "copy boolean", "text", ticket())["copy"]
+def mark_copies(docs: DataFrame, floods: DataFrame) -> DataFrame:
+    """`docs` with their `ticket`, their `original`'s or else their own, and whether a `copy`."""
+    joined = join_back(docs, [ticket()], find_originals(docs, floods), "left")
+    original = F.coalesce("original", "ticket").alias("original")
+    return joined.select("row.*", "ticket", original, F.col("original").isNotNull().alias("copy"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays, documents
-from coldcount.llm.copies import are_copies, find_floods, original_tickets, ticket
+from coldcount.llm.copies import find_floods, mark_copies
 from coldcount.llm.kneser_ney import FIRST_TOKEN, NGrams, estimate
 from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, Words, byte_class, from_texts, share
 from coldcount.llm.weights import Reading, sum_weights
@@ -42,9 +42,11 @@ _LEAST_SPREAD = 0.15
 
 
 class LanguageModels(NamedTuple):
-    """Each language's vocabulary and n-gram weights, and the copies that weren't counted again."""
+    """Each language's vocabulary and n-gram weights, and the copies among the fitted `docs`."""
 
-    floods: Broadcast
+    docs: DataFrame
+    marked: DataFrame
+    floods: DataFrame
     vocabulary: Broadcast
     grams: NGrams
     weights: DataFrame
@@ -77,21 +79,25 @@ def _models(languages: np.ndarray, originals: np.ndarray, own_half: bool) -> np.
     return arrays.mix(languages + ((originals & 1) == own_half))
 
 
-def _count(docs: DataFrame, count: Callable[..., dict], columns: str) -> DataFrame:
-    return from_texts(docs, count, columns, _language(), ticket(), chunk_bytes=COUNTING_CHUNK_BYTES)
+def _marked(docs: DataFrame, floods: DataFrame) -> DataFrame:
+    return mark_copies(docs.select("doc_id", "text", "lang", _language()), floods)
 
 
-def _vocabulary(docs: DataFrame, floods: Broadcast, size: int) -> Broadcast:
-    def count(texts: Texts, languages: pa.Array, tickets: pa.Array) -> dict:
+def _count(marked: DataFrame, count: Callable[..., dict], columns: str) -> DataFrame:
+    rows, others = marked.where(~F.col("copy")), ("language", "original")
+    return from_texts(rows, count, columns, *others, chunk_bytes=COUNTING_CHUNK_BYTES)
+
+
+def _vocabulary(marked: DataFrame, size: int) -> Broadcast:
+    def count(texts: Texts, languages: pa.Array, _: pa.Array) -> dict:
         words = texts.words(lower=False)
         hashes, languages = words.hashes(), languages.to_numpy()[words.owners]
         keys = hashes ^ languages
         once = arrays.distinct_per_owner(keys, words.owners)
-        once = once[~are_copies(words, hashes, tickets, floods.value)[words.owners[once]]]
         chosen, counts = arrays.tally(keys[once])
         return {"language": languages[once[chosen]], "key": keys[once[chosen]], "docs": counts}
 
-    counted = _count(docs, count, "language long, key long, docs long")
+    counted = _count(marked, count, "language long, key long, docs long")
     widest_first = Window.partitionBy("language").orderBy(F.desc("docs"), "key")
     chosen = (
         counted.groupBy("language", "key")
@@ -102,7 +108,7 @@ def _vocabulary(docs: DataFrame, floods: Broadcast, size: int) -> Broadcast:
         .limit(_WORDS_OF_ALL_LANGUAGES)
     )
     table = arrays.SortedTable.from_arrow(chosen.select("key", "rank").toArrow())
-    return share(docs.sparkSession, table)
+    return share(marked.sparkSession, table)
 
 
 def fit_language_models(
@@ -112,23 +118,21 @@ def fit_language_models(
     if vocabulary_size > _WORDS_PER_LANGUAGE:
         raise ValueError(f"A language's vocabulary has at most {_WORDS_PER_LANGUAGE} words.")
     floods, grams = find_floods(docs), NGrams(order, _SHAPES + vocabulary_size)
-    vocabulary = _vocabulary(docs, floods, vocabulary_size)
+    marked = _marked(docs, floods)
+    vocabulary = _vocabulary(marked, vocabulary_size)
 
-    def count(texts: Texts, languages: pa.Array, tickets: pa.Array) -> dict:
+    def count(texts: Texts, languages: pa.Array, originals: pa.Array) -> dict:
         words, languages = texts.words(lower=False), languages.to_numpy()
         hashes = words.hashes()
         tokens = _tokens(words, hashes ^ languages[words.owners], vocabulary.value)
         found, owners = grams.longest(tokens, words.counts)
-        originals = original_tickets(words, hashes, tickets, floods.value)
-        counted = (originals == tickets.to_numpy())[owners]
-        found = found[counted]
-        models = _models(languages, originals, own_half=True)[owners[counted]]
+        models = _models(languages, originals.to_numpy(), own_half=True)[owners]
         chosen, uses = arrays.tally(found ^ models)
         return {"model": models[chosen], "gram": found[chosen], "uses": uses}
 
-    counted = _count(docs, count, "model long, gram long, uses long")
+    counted = _count(marked, count, "model long, gram long, uses long")
     counts = counted.groupBy("model", "gram").agg(F.sum("uses").alias("uses"))
-    return LanguageModels(floods, vocabulary, grams, estimate(counts, grams))
+    return LanguageModels(docs, marked, floods, vocabulary, grams, estimate(counts, grams))
 
 
 def _duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
@@ -159,14 +163,15 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     more. A text fails the base rules if it is too short or too repetitive. Its end counts as a
     token. Perplexity is null for a language that has no model.
     """
-    floods, vocabulary, grams, weights = fitted
+    vocabulary, grams, weights = fitted.vocabulary, fitted.grams, fitted.weights
+    marked = fitted.marked if docs is fitted.docs else _marked(docs, fitted.floods)
 
-    def read(texts: Texts, languages: pa.Array, tickets: pa.Array) -> Reading:
+    def read(texts: Texts, languages: pa.Array, originals: pa.Array) -> Reading:
         words, languages = texts.words(lower=False), languages.to_numpy()
         hashes = words.hashes()
         tokens = _tokens(words, hashes ^ languages[words.owners], vocabulary.value)
         found, owners = grams.weighed(tokens, words.counts)
-        originals = original_tickets(words, hashes, tickets, floods.value)
+        models = _models(languages, originals.to_numpy(), own_half=False)
         word_bytes = np.diff(arrays.bounds_of(words.ends - words.starts)[words.bounds])
         facts = {
             "n_words": words.counts,
@@ -174,15 +179,14 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
             "n_symbols": texts.count(_SYMBOLS),
             "n_dup_lines": _duplicate_lines(texts, words),
             "n_repeat_words": _repeated_words(words, hashes),
-            "copy": originals != tickets.to_numpy(),
         }
-        return Reading(found ^ _models(languages, originals, own_half=False)[owners], owners, facts)
+        return Reading(found ^ models[owners], owners, facts)
 
-    rows = docs.select("doc_id", documents.text_hash(), "lang", "text", _language(), ticket())
-    fields = ", ".join([*(f"{name} long" for name in COUNTS), "copy boolean"])
+    rows = marked.select("*", documents.text_hash())
+    fields = ", ".join(f"{name} long" for name in COUNTS)
     n_words, log_prob = F.col("n_words"), F.col("log_prob")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return sum_weights(rows, weights, read, fields, "language", "ticket").withColumns(
+    return sum_weights(rows, weights, read, fields, "language", "original").withColumns(
         {
             "base_failed": (n_words < MIN_WORDS) | repetitive,
             "log_perplexity": F.when(log_prob != 0, -log_prob / (n_words + 1)),

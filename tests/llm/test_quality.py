@@ -143,5 +143,13 @@ def test_rejected_rows_go_and_the_rest_are_unchanged(spark, models):
     assert rows_of(kept, "doc_id", "text", "lang") == [rows[0], rows[2]]
 
 
+def test_pairs_count_once_in_a_large_corpus(spark):
+    text = "concat('w', id % 399990) AS text"
+    docs = spark.range(400_000).selectExpr("id AS doc_id", text, "'numbers' AS lang")
+    measured = quality.measure(docs, quality.fit_language_models(docs))
+    copies = rows_of(measured.where("copy"), "doc_id")
+    assert sorted(doc_id % 399_990 for (doc_id,) in copies) == list(range(10))
+
+
 def test_no_documents(spark):
     assert quality.judge_quality(documents(spark, [])).collect() == []
