@@ -9,6 +9,13 @@ import xxhash
 _ODD = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
 _LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).view(np.int64)
 _SHORT_BYTES = 32
+_XXH_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -72,6 +79,20 @@ def xxh64(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> n
     return np.array(digests, np.uint64).view(np.int64)
 
 
+def xxh64_longs(seeds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The XXH64 of each long under its seed, which is how Spark's `xxhash64` adds a column."""
+    p1, p2, p3, p4, p5 = map(np.uint64, _XXH_PRIMES)
+    lane = values.astype(np.uint64) * p2
+    bits = (seeds.astype(np.uint64) + (p5 + 8)) ^ (lane << 31 | lane >> 33) * p1
+    bits = (bits << 27 | bits >> 37) * p1 + p4
+    bits ^= bits >> 33
+    bits *= p2
+    bits ^= bits >> 29
+    bits *= p3
+    bits ^= bits >> 32
+    return bits.view(np.int64)
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every `length` consecutive hashes, at the index of the first."""
     count = max(len(hashes) - length + 1, 0)

@@ -1,7 +1,7 @@
 """Interpolated modified Kneser-Ney n-gram models (Chen and Goodman, 1998), estimated in Spark.
 
-Tokens are small positive numbers, and an n-gram is its tokens packed into one long, the last in the
-lowest bits. A model is a table of additive weights. Since
+A token is a small positive number or a word's hash, and an n-gram's key is a hash of its model and
+its tokens, so a vocabulary may have any size. A model is a table of additive weights. Since
 
     log p(w | h) = log p(w | shorter h) + log backoff(h) + gain(h, w)
 
@@ -11,69 +11,102 @@ can therefore be split anywhere, and its parts looked up by different means.
 """
 
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
-from coldcount.operators.lookups import join_lookup
+from coldcount.operators.lookups import join_lookup, prepare_join
 from coldcount.scratch import checkpoint, stage
 
 START, END, FIRST_TOKEN = 1, 2, 3
+_SPARK_SEED = 42
+
+
+def _keys(models: np.ndarray, places: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """`_key` of none of the tokens in `places`, of the first, of the first two, and so on."""
+    seeds = np.full(len(models), _SPARK_SEED)
+    return list(accumulate([models, *places], arrays.xxh64_longs, initial=seeds))[1:]
+
+
+def _key(places: Sequence[str]) -> Column:
+    return F.xxhash64("model", *places)
 
 
 @dataclass(frozen=True)
 class NGrams:
-    """N-grams of up to `order` tokens, out of so many `tokens` numbered from `FIRST_TOKEN`."""
+    """N-grams of up to `order` tokens.
+
+    A model's alphabet is so many `tokens` numbered from `FIRST_TOKEN`, and all hashes it has seen.
+    The methods take the tokens of some texts, their number per text, and each text's model.
+    """
 
     order: int
     tokens: int
 
     def __post_init__(self):
-        if not 0 < self.order * self.bits <= 62:
-            raise ValueError("An n-gram must have a token and fit into 62 bits.")
+        if self.order < 1:
+            raise ValueError("An n-gram must have a token.")
 
     @property
-    def bits(self) -> int:
-        """The bits that each token takes."""
-        return (FIRST_TOKEN + self.tokens - 1).bit_length()
+    def places(self) -> list[str]:
+        """The columns that hold an n-gram's tokens, from the last one backwards."""
+        return [f"back_{back}" for back in range(self.order)]
 
-    def longest(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _longest(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[list, np.ndarray]:
         """The full n-gram that ends at each token and at each text's end, and the text it is in."""
         starts = arrays.bounds_of(counts + self.order)
         padded = np.full(starts[-1], START)
         padded[arrays.ranges(starts[:-1] + self.order - 1, counts)] = tokens
         padded[starts[1:] - 1] = END
         at = arrays.ranges(starts[:-1] + self.order - 1, counts + 1)
-        grams = sum(padded[at - back] << back * self.bits for back in range(self.order))
-        return grams, arrays.owners_of(counts + 1)
-
-    def weighed(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every n-gram whose weight a text's score includes, and the text it is in."""
-        grams, owners = self.longest(tokens, counts)
-        lengths = range(self.order + 1)
-        parts = [(grams & (1 << length * self.bits) - 1, owners) for length in lengths]
-        for length in range(1, self.order):
-            opening = sum(START << back * self.bits for back in range(length))
-            parts.append((np.full(len(counts), opening), np.arange(len(counts))))
+        return [padded[at - back] for back in range(self.order)], arrays.owners_of(counts + 1)
+
+    def counted(self, tokens: np.ndarray, counts: np.ndarray, models: np.ndarray) -> dict:
+        """The columns `model`, `places` and `uses` of the distinct full-length n-grams."""
+        places, owners = self._longest(tokens, counts)
+        chosen, uses = arrays.tally(_keys(models[owners], places)[-1])
+        distinct = {name: place[chosen] for name, place in zip(self.places, places)}
+        return {"model": models[owners[chosen]], **distinct, "uses": uses}
+
+    def weighed(
+        self, tokens: np.ndarray, counts: np.ndarray, models: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The key of every n-gram whose weight a text's score includes, and the text it is in."""
+        places, owners = self._longest(tokens, counts)
+        parts = [(keys, owners) for keys in _keys(models[owners], places)]
+        opening = [np.full(len(counts), START)] * (self.order - 1)
+        parts += [(keys, np.arange(len(counts))) for keys in _keys(models, opening)[1:]]
         return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _suffix(grams: NGrams, length: int) -> Column:
-    return F.col("gram").bitwiseAND((1 << length * grams.bits) - 1)
-
+def _adjusted_counts(counts: DataFrame, grams: NGrams) -> list[DataFrame]:
+    """The n-grams of each length, from one up.
 
-def _adjusted_counts(counts: DataFrame, grams: NGrams) -> DataFrame:
-    """The longest n-grams count their uses; shorter ones, the distinct tokens seen before them."""
-    level = stage(counts, "ngram-counts").withColumn("count", F.col("uses"))
-    levels = [level.withColumn("length", F.lit(grams.order))]
+    The longest count their uses; shorter ones, the distinct tokens seen before them.
+    """
+    levels = [stage(counts, "ngram-counts").withColumn("count", F.col("uses"))]
     for length in range(grams.order - 1, 0, -1):
-        shorter = level.groupBy("model", _suffix(grams, length).alias("gram"))
+        shorter = levels[0].groupBy("model", *grams.places[:length])
         level = shorter.agg(F.sum("uses").alias("uses"), F.count("*").alias("count"))
-        levels.append(level.withColumn("length", F.lit(length)))
-    return stage(functools.reduce(DataFrame.unionByName, levels), "adjusted-counts")
+        levels.insert(0, stage(level, "adjusted-counts"))
+    return [
+        level.select(
+            "model",
+            "uses",
+            "count",
+            F.lit(length).alias("length"),
+            F.col(grams.places[0]).alias("token"),
+            _key(grams.places[:length]).alias("key"),
+            _key(grams.places[1:length]).alias("context"),
+            _key(grams.places[: length - 1]).alias("suffix"),
+        )
+        for length, level in enumerate(levels, 1)
+    ]
 
 
 def _discounts(levels: DataFrame) -> DataFrame:
@@ -89,47 +122,48 @@ def _discounts(levels: DataFrame) -> DataFrame:
     return checkpoint(levels.groupBy("model", "length").agg(three))
 
 
-def _discounted(levels: DataFrame, grams: NGrams) -> tuple[DataFrame, DataFrame]:
+def _discounted(level: DataFrame, *totals: Column) -> tuple[DataFrame, DataFrame]:
     """Each n-gram with its `own` share and its context's `backoff` mass, and the contexts."""
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    rows = join_lookup(levels, _discounts(levels), ["model", "length"])
-    rows = rows.withColumn("context", F.shiftright("gram", grams.bits))
-    contexts = checkpoint(
-        rows.groupBy("model", "context").agg(
-            F.sum("uses").alias("uses"),
-            F.sum("count").alias("total"),
-            (F.sum(discount) / F.sum("count")).alias("backoff"),
-        )
+    contexts = level.groupBy("context").agg(
+        F.sum("uses").alias("uses"),
+        F.sum("count").alias("total"),
+        (F.sum(discount) / F.sum("count")).alias("backoff"),
+        *totals,
     )
-    terms = join_lookup(rows, contexts.drop("uses"), ["model", "context"])
-    return terms.withColumn("own", (F.col("count") - discount) / F.col("total")), contexts
+    contexts = stage(contexts, "ngram-contexts")
+    rows = level.withColumn("own", F.col("count") - discount)
+    terms = join_lookup(rows, contexts.drop("uses"), ["context"])
+    return terms.withColumn("own", F.col("own") / F.col("total")), contexts
 
 
 def estimate(counts: DataFrame, grams: NGrams) -> DataFrame:
     """The stored weights, as natural logarithms, of one model for each value of `model`.
 
-    `counts` has the `uses` of each distinct `model` (a hash) and full-length `gram`. The result has
-    a `key`, which is the exclusive or of the two, its `uses` and its `log_prob`.
+    `counts` has the `uses` of each distinct `model` (a hash) and full-length n-gram, whose tokens
+    are the longs in `grams.places`. The result has a `key`, its `uses` and its `log_prob`.
     """
-    terms, contexts = _discounted(_adjusted_counts(counts, grams), grams)
-    uniform, inherited = 1 / (grams.tokens + 1), F.col("backoff") * F.col("lower")
+    levels = _adjusted_counts(counts, grams)
+    every = functools.reduce(DataFrame.union, levels)
+    with_discounts = prepare_join(every, _discounts(every), ["model", "length"])
 
-    def weights(rows: DataFrame, gram: str, log_prob: Column) -> DataFrame:
-        key = F.col("model").bitwiseXOR(F.col(gram))
-        return rows.select(key.alias("key"), "uses", log_prob.alias("log_prob"))
+    def weights(rows: DataFrame, key: str, log_prob: Column) -> DataFrame:
+        return rows.select(F.col(key).alias("key"), "uses", log_prob.alias("log_prob"))
 
+    inherited = F.col("backoff") * F.col("lower")
     gain = F.log1p(F.col("own") / inherited)
-    cost = F.log(F.col("backoff") * F.when(F.col("context") == 0, uniform).otherwise(1))
-    shorter = weights(contexts, "context", cost)
-    level = terms.where(F.col("length") == 1).withColumn("lower", F.lit(uniform))
-    for length in range(2, grams.order + 1):
-        level = checkpoint(level.select("model", "gram", "uses", "own", "backoff", "lower"))
-        shorter = shorter.union(weights(level, "gram", gain))
-        lower = level.select("model", "gram", F.col("own") + inherited)
-        longer = terms.where(F.col("length") == length)
-        longer = longer.withColumn("suffix", _suffix(grams, length - 1))
-        level = join_lookup(longer, lower.toDF("model", "suffix", "lower"), ["model", "suffix"])
+    hashes = F.count_if(~F.col("token").between(END, FIRST_TOKEN + grams.tokens - 1))
+    uniform = (1 / (hashes + grams.tokens + 1)).alias("lower")
+    terms, contexts = _discounted(with_discounts(levels[0]), uniform)
+    shorter = weights(contexts, "context", F.log(inherited))
+    for level in levels[1:]:
+        terms = stage(terms.select("key", "uses", "own", "backoff", "lower"), "ngram-terms")
+        shorter = shorter.union(weights(terms, "key", gain))
+        lower = terms.select("key", F.col("own") + inherited).toDF("suffix", "lower")
+        terms, contexts = _discounted(with_discounts(level))
+        shorter = shorter.union(weights(contexts, "context", F.log("backoff")))
+        terms = prepare_join(level, lower, ["suffix"])(terms)
 
     # A shorter n-gram is also a context, and has both weights. The many longest ones never are.
     merged = shorter.groupBy("key").agg(*(F.sum(n).alias(n) for n in ("uses", "log_prob")))
-    return stage(merged.union(weights(level, "gram", gain)), "ngram-weights")
+    return stage(merged.union(weights(terms, "key", gain)), "ngram-weights")

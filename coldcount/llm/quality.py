@@ -2,12 +2,14 @@
 
 Each language's documents, with copies counted once, are split into two halves, and each half gives
 a modified Kneser-Ney model. A document is scored by the other half's, which has never seen it.
-Tokens are the words that most documents use; any other word stands for its shape. So a model judges
-how a text is put together rather than what it is about. Scrambled text surprises it, while lists
-and shouting are too easy to predict.
+Tokens are the words themselves; only one that the half has seen once or never stands for its shape.
+
+Perplexity over words varies so much among good texts that lists and shouting often stay within its
+band. So a second model judges a text's outline, in which all but the language's commonest words are
+shapes: how it is put together rather than what it is about. A document must pass both.
 """
 
-from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +21,12 @@ from pyspark.sql import functions as F
 from coldcount.llm import arrays, documents
 from coldcount.llm.copies import find_floods, mark_copies
 from coldcount.llm.kneser_ney import FIRST_TOKEN, NGrams, estimate
+from coldcount.llm.sieve import join_back
 from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, Words, byte_class, from_texts, share
-from coldcount.llm.weights import Reading, sum_weights
+from coldcount.llm.weights import Reading, split_by_use, sum_weights
 from coldcount.operators.lookups import lookup
+from coldcount.scratch import stage
+from coldcount.session import run_together
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -33,21 +38,31 @@ _CONTINUATIONS = byte_class(lambda byte: byte[0] >> 6 == 0b10)
 _KINDS = 5
 _SHAPES = 2 * _KINDS * _KINDS
 _LONG_WORD_BYTES = 32
-# Up to this many, Spark picks each language's top words before it shuffles them.
-_WORDS_PER_LANGUAGE = 1000
-_WORDS_OF_ALL_LANGUAGES = 1 << 20
+# A word's `roles` have a bit for each half whose model knows it, and then one for the outline.
+_OUTLINE_BIT = 2
+# The two ways to read a text, as the prefixes of their columns.
+_VIEWS = _WORDS, _OUTLINE = "", "outline_"
+BANDS = tuple(view + name for view in _VIEWS for name in ("perplexity", "lower", "upper"))
+_READ_WITH_TEXT = ("language", "half", "rare_words")
 # The standard deviation of a normal distribution, in interquartile ranges.
 _SPREAD_PER_IQR = 0.7413
 _LEAST_SPREAD = 0.15
 
 
-class LanguageModels(NamedTuple):
-    """Each language's vocabulary and n-gram weights, and the copies among the fitted `docs`."""
+class _Corpus(NamedTuple):
+    """`docs` as `rows` that carry the entries of the vocabulary that aren't among the `common`."""
 
     docs: DataFrame
-    marked: DataFrame
+    rows: DataFrame
+    common: Broadcast
+
+
+class LanguageModels(NamedTuple):
+    """Each language's vocabulary and n-gram weights, and the corpus that they were counted in."""
+
+    corpus: _Corpus
     floods: DataFrame
-    vocabulary: Broadcast
+    vocabulary: DataFrame
     grams: NGrams
     weights: DataFrame
 
@@ -61,78 +76,130 @@ def _kind(byte: bytes) -> int:
 _BYTE_KINDS = np.array([_kind(bytes([code])) for code in range(256)])
 
 
-def _tokens(words: Words, keys: np.ndarray, vocabulary: arrays.SortedTable) -> np.ndarray:
-    """A word's shape is the kinds of its first and last character, and whether it is very long."""
+def _tokens(
+    view: str, words: Words, keys: np.ndarray, roles: np.ndarray, halves: np.ndarray
+) -> np.ndarray:
+    """Each word's key if the model knows it, or else its shape.
+
+    A word's shape is the kinds of its first and last character, and whether it is very long.
+    """
     codes = np.frombuffer(words.data, np.uint8)
     ends = _BYTE_KINDS[codes[words.starts]] * _KINDS + _BYTE_KINDS[codes[words.ends - 1]]
     shapes = 2 * ends + (words.ends - words.starts > _LONG_WORD_BYTES)
-    ranks = vocabulary.get("rank", keys)
-    return FIRST_TOKEN + np.where(ranks > 0, _SHAPES + ranks - 1, shapes)
+    bit = _OUTLINE_BIT if view == _OUTLINE else halves[words.owners]
+    return np.where(roles >> bit & 1, keys, FIRST_TOKEN + shapes)
 
 
-def _language() -> Column:
-    return F.xxhash64("lang").alias("language")
+def _roles(keys: np.ndarray, common: arrays.SortedTable, rare_words: pa.Array) -> np.ndarray:
+    rare_keys, rare_roles = (column.to_numpy() for column in rare_words.flatten().flatten())
+    rare = arrays.SortedTable(rare_keys, {"roles": rare_roles})
+    return common.get("roles", keys) | rare.get("roles", keys)
 
 
-def _models(languages: np.ndarray, originals: np.ndarray, own_half: bool) -> np.ndarray:
-    """The model that each document's original is counted in, or its language's other one."""
-    return arrays.mix(languages + ((originals & 1) == own_half))
+def _models(view: str, languages: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    return arrays.mix(languages + 2 * _VIEWS.index(view) + halves)
 
 
 def _marked(docs: DataFrame, floods: DataFrame) -> DataFrame:
-    return mark_copies(docs.select("doc_id", "text", "lang", _language()), floods)
-
+    rows = docs.select("doc_id", "text", "lang", F.xxhash64("lang").alias("language"))
+    return mark_copies(rows, floods).withColumn("half", F.col("original").bitwiseAND(1))
 
-def _count(marked: DataFrame, count: Callable[..., dict], columns: str) -> DataFrame:
-    rows, others = marked.where(~F.col("copy")), ("language", "original")
-    return from_texts(rows, count, columns, *others, chunk_bytes=COUNTING_CHUNK_BYTES)
 
+def _vocabulary(marked: DataFrame, outline_size: int) -> DataFrame:
+    """A stored table of the `key`, `uses` and `roles` of every word that some model knows."""
 
-def _vocabulary(marked: DataFrame, size: int) -> Broadcast:
-    def count(texts: Texts, languages: pa.Array, _: pa.Array) -> dict:
+    def count(texts: Texts, languages: pa.Array, halves: pa.Array) -> dict:
         words = texts.words(lower=False)
-        hashes, languages = words.hashes(), languages.to_numpy()[words.owners]
-        keys = hashes ^ languages
-        once = arrays.distinct_per_owner(keys, words.owners)
-        chosen, counts = arrays.tally(keys[once])
-        return {"language": languages[once[chosen]], "key": keys[once[chosen]], "docs": counts}
+        languages, halves = languages.to_numpy()[words.owners], halves.to_numpy()[words.owners]
+        found = words.hashes() ^ languages
+        keys, firsts, numbers, uses = np.unique_all(found)
+        once = arrays.distinct_per_owner(found, words.owners)
+        return {
+            "language": languages[firsts],
+            "key": keys,
+            "docs": np.bincount(numbers[once], minlength=len(keys)),
+            "uses": uses,
+            "second": np.bincount(numbers[halves == 1], minlength=len(keys)),
+        }
 
-    counted = _count(marked, count, "language long, key long, docs long")
+    rows = marked.where(~F.col("copy"))
+    columns = "language long, key long, docs long, uses long, second long"
+    counted = from_texts(rows, count, columns, "language", "half", chunk_bytes=COUNTING_CHUNK_BYTES)
+    sums = (F.sum(name).alias(name) for name in ("docs", "uses", "second"))
+    totals = stage(counted.groupBy("language", "key").agg(*sums), "word-counts")
     widest_first = Window.partitionBy("language").orderBy(F.desc("docs"), "key")
-    chosen = (
-        counted.groupBy("language", "key")
-        .agg(F.sum("docs").alias("docs"))
-        .withColumn("rank", F.row_number().over(widest_first))
-        .where(F.col("rank") <= size)
-        .orderBy(F.desc("docs"), "key")
-        .limit(_WORDS_OF_ALL_LANGUAGES)
+    ranked = totals.withColumn("rank", F.row_number().over(widest_first))
+
+    def role(bit: int, known: DataFrame) -> DataFrame:
+        return known.select("key", "uses", F.lit(1 << bit).cast("long").alias("role"))
+
+    roles = (
+        role(0, totals.where(F.col("uses") - F.col("second") > 1))
+        .union(role(1, totals.where(F.col("second") > 1)))
+        .union(role(_OUTLINE_BIT, ranked.where(F.col("rank") <= outline_size)))
     )
-    table = arrays.SortedTable.from_arrow(chosen.select("key", "rank").toArrow())
-    return share(marked.sparkSession, table)
+    return stage(roles.groupBy("key", "uses").agg(F.bit_or("role").alias("roles")), "vocabulary")
+
+
+def _corpus(docs: DataFrame, marked: DataFrame, vocabulary: DataFrame) -> _Corpus:
+    """Broadcast the most used words, and join the others to the documents that have them."""
+    most_used, rare = split_by_use(vocabulary)
+    table = arrays.SortedTable.from_arrow(most_used.drop("uses").toArrow())
+    common = share(docs.sparkSession, table)
+    if rare is None:
+        nothing = F.lit(None).cast("array<struct<key: long, roles: long>>")
+        return _Corpus(docs, marked.withColumn("rare_words", nothing), common)
+
+    def uncommon(texts: Texts, languages: pa.Array, tickets: pa.Array) -> dict:
+        words = texts.words(lower=False)
+        keys = words.hashes() ^ languages.to_numpy()[words.owners]
+        once = arrays.distinct_per_owner(keys, words.owners)
+        once = once[common.value.find(keys[once]) < 0]
+        return {"ticket": tickets.to_numpy()[words.owners[once]], "key": keys[once]}
+
+    found = (
+        from_texts(marked, uncommon, "ticket long, key long", "language", "ticket")
+        .join(rare.hint("merge"), "key")
+        .groupBy("ticket")
+        .agg(F.collect_set(F.struct("key", "roles")).alias("rare_words"))
+    )
+    rows = join_back(marked, [F.col("ticket")], found, "left").select("row.*", "rare_words")
+    return _Corpus(docs, rows, common)
+
+
+def _weights(corpus: _Corpus, grams: NGrams, view: str) -> DataFrame:
+    """The weights of one view's n-grams, which weigh nothing in the other."""
+    common = corpus.common
+
+    def count(texts: Texts, languages: pa.Array, halves: pa.Array, rare_words: pa.Array) -> dict:
+        words, languages, halves = texts.words(lower=False), languages.to_numpy(), halves.to_numpy()
+        keys = words.hashes() ^ languages[words.owners]
+        tokens = _tokens(view, words, keys, _roles(keys, common.value, rare_words), halves)
+        return grams.counted(tokens, words.counts, _models(view, languages, halves))
+
+    rows = corpus.rows.where(~F.col("copy"))
+    columns = ", ".join(f"{name} long" for name in ("model", *grams.places, "uses"))
+    counted = from_texts(rows, count, columns, *_READ_WITH_TEXT, chunk_bytes=COUNTING_CHUNK_BYTES)
+    counts = counted.groupBy("model", *grams.places).agg(F.sum("uses").alias("uses"))
+    split = {f"{each}log_prob": F.col("log_prob") * int(each == view) for each in _VIEWS}
+    return estimate(counts, grams).withColumns(split)
 
 
 def fit_language_models(
     docs: DataFrame, order: int = 3, vocabulary_size: int = 200
 ) -> LanguageModels:
-    """Count the models of each `lang` over all its documents. Null is a language of its own."""
-    if vocabulary_size > _WORDS_PER_LANGUAGE:
-        raise ValueError(f"A language's vocabulary has at most {_WORDS_PER_LANGUAGE} words.")
-    floods, grams = find_floods(docs), NGrams(order, _SHAPES + vocabulary_size)
+    """Count the models of each `lang` over all its documents. Null is a language of its own.
+
+    An outline keeps the `vocabulary_size` words that most documents use. The model of the words
+    themselves has no such bound.
+    """
+    floods, grams = find_floods(docs), NGrams(order, _SHAPES)
     marked = _marked(docs, floods)
     vocabulary = _vocabulary(marked, vocabulary_size)
-
-    def count(texts: Texts, languages: pa.Array, originals: pa.Array) -> dict:
-        words, languages = texts.words(lower=False), languages.to_numpy()
-        hashes = words.hashes()
-        tokens = _tokens(words, hashes ^ languages[words.owners], vocabulary.value)
-        found, owners = grams.longest(tokens, words.counts)
-        models = _models(languages, originals.to_numpy(), own_half=True)[owners]
-        chosen, uses = arrays.tally(found ^ models)
-        return {"model": models[chosen], "gram": found[chosen], "uses": uses}
-
-    counted = _count(marked, count, "model long, gram long, uses long")
-    counts = counted.groupBy("model", "gram").agg(F.sum("uses").alias("uses"))
-    return LanguageModels(docs, marked, floods, vocabulary, grams, estimate(counts, grams))
+    corpus = _corpus(docs, marked, vocabulary)
+    fits = (partial(_weights, corpus, grams, view) for view in _VIEWS)
+    of_words, of_outlines = run_together(docs.sparkSession, *fits)
+    return LanguageModels(corpus, floods, vocabulary, grams, of_words.union(of_outlines))
 
 
 def _duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
@@ -161,17 +228,25 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     them, `n_symbols` the characters among `#*$%&|<>`, `n_dup_lines` the lines with a word that
     equal an earlier one, and `n_repeat_words` the words in eight-word windows that occur twice or
     more. A text fails the base rules if it is too short or too repetitive. Its end counts as a
-    token. Perplexity is null for a language that has no model.
+    token. Perplexity is null for a language that has no model. `outline_log_perplexity` is that of
+    the text's outline.
     """
-    vocabulary, grams, weights = fitted.vocabulary, fitted.grams, fitted.weights
-    marked = fitted.marked if docs is fitted.docs else _marked(docs, fitted.floods)
+    corpus, grams = fitted.corpus, fitted.grams
+    if docs is not corpus.docs:
+        corpus = _corpus(docs, _marked(docs, fitted.floods), fitted.vocabulary)
+    common = corpus.common
 
-    def read(texts: Texts, languages: pa.Array, originals: pa.Array) -> Reading:
+    def read(texts: Texts, languages: pa.Array, halves: pa.Array, rare_words: pa.Array) -> Reading:
         words, languages = texts.words(lower=False), languages.to_numpy()
-        hashes = words.hashes()
-        tokens = _tokens(words, hashes ^ languages[words.owners], vocabulary.value)
-        found, owners = grams.weighed(tokens, words.counts)
-        models = _models(languages, originals.to_numpy(), own_half=False)
+        hashes, others = words.hashes(), 1 - halves.to_numpy()
+        keys = hashes ^ languages[words.owners]
+        roles = _roles(keys, common.value, rare_words)
+
+        def weighed(view: str) -> tuple[np.ndarray, np.ndarray]:
+            tokens = _tokens(view, words, keys, roles, others)
+            return grams.weighed(tokens, words.counts, _models(view, languages, others))
+
+        found, owners = map(np.concatenate, zip(*map(weighed, _VIEWS)))
         word_bytes = np.diff(arrays.bounds_of(words.ends - words.starts)[words.bounds])
         facts = {
             "n_words": words.counts,
@@ -180,38 +255,39 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
             "n_dup_lines": _duplicate_lines(texts, words),
             "n_repeat_words": _repeated_words(words, hashes),
         }
-        return Reading(found ^ models[owners], owners, facts)
+        return Reading(found, owners, facts)
 
-    rows = marked.select("*", documents.text_hash())
+    rows = corpus.rows.select("*", documents.text_hash())
     fields = ", ".join(f"{name} long" for name in COUNTS)
-    n_words, log_prob = F.col("n_words"), F.col("log_prob")
+    n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return sum_weights(rows, weights, read, fields, "language", "original").withColumns(
-        {
-            "base_failed": (n_words < MIN_WORDS) | repetitive,
-            "log_perplexity": F.when(log_prob != 0, -log_prob / (n_words + 1)),
-        }
-    )
+    added = {"base_failed": (n_words < MIN_WORDS) | repetitive}
+    for view in _VIEWS:
+        log_prob = F.col(f"{view}log_prob")
+        added[f"{view}log_perplexity"] = F.when(log_prob != 0, -log_prob / (n_words + 1))
+    summed = sum_weights(rows, fitted.weights, read, fields, *_READ_WITH_TEXT)
+    return summed.drop("rare_words").withColumns(added)
 
 
 def language_norms(measured: DataFrame) -> DataFrame:
-    """Per `language`: the `centre` and `spread` of log perplexity, and a text's `usual_words`.
+    """Per `language`: the `centre` and `spread` of each log perplexity, and a text's `usual_words`.
 
     They are the quartiles of all documents that pass the base rules. Copies and most near copies
     count once, so that a much repeated text can't become the norm. Values are rounded first, which
     keeps the exact quantiles' histograms small.
     """
-    distinct = (
+    values, norms = [], []
+    for view in _VIEWS:
+        values.append(F.round(F.max(f"{view}log_perplexity"), 3).alias(f"{view}value"))
+        quartiles = F.percentile(f"{view}value", [0.25, 0.5, 0.75])
+        spread = F.greatest((quartiles[2] - quartiles[0]) * _SPREAD_PER_IQR, F.lit(_LEAST_SPREAD))
+        norms += [quartiles[1].alias(f"{view}centre"), spread.alias(f"{view}spread")]
+    return (
         measured.where(~F.col("base_failed") & ~F.col("copy"))
         .groupBy("language", "text_hash")
-        .agg(F.round(F.max("log_perplexity"), 3).alias("value"), F.max("n_words").alias("words"))
-    )
-    quartiles = F.percentile("value", [0.25, 0.5, 0.75])
-    spread = F.greatest((quartiles[2] - quartiles[0]) * _SPREAD_PER_IQR, F.lit(_LEAST_SPREAD))
-    return distinct.groupBy("language").agg(
-        quartiles[1].alias("centre"),
-        spread.alias("spread"),
-        F.exp(F.median(F.round(F.log("words"), 2))).alias("usual_words"),
+        .agg(*values, F.max("n_words").alias("words"))
+        .groupBy("language")
+        .agg(*norms, F.exp(F.median(F.round(F.log("words"), 2))).alias("usual_words"))
     )
 
 
@@ -220,25 +296,27 @@ def judge_quality(
 ) -> DataFrame:
     """`measure` with `perplexity`, its band from `lower` to `upper`, and the verdict `kept`.
 
-    The band reaches `width` spreads from the language's centre, and further for texts shorter than
-    usual, whose perplexity is noisier. A document is kept if it passes the base rules and lies in
-    its band, or has none. Null and empty texts fail the base rules. Every row is judged on its own
-    text and `lang`, whatever its id. Without `models`, they are fitted on `docs`.
+    The same three columns with the prefix `outline_` describe the text's outline. A band reaches
+    `width` spreads from the language's centre, and further for texts shorter than usual, whose
+    perplexity is noisier. A document is kept if it passes the base rules and lies in both bands, or
+    has none. Null and empty texts fail the base rules. Every row is judged on its own text and
+    `lang`, whatever its id. Without `models`, they are fitted on `docs`.
     """
     measured = measure(docs, models or fit_language_models(docs))
     noise = F.sqrt(F.greatest(F.col("usual_words") / (F.col("n_words") + 1), F.lit(1.0)))
-    reach = width * F.col("spread") * noise
-    lower, upper = F.col("centre") - reach, F.col("centre") + reach
-    within = F.coalesce(F.col("log_perplexity").between(lower, upper), F.lit(True))
+    logs, kept = [], ~F.col("base_failed")
+    for view in _VIEWS:
+        value, centre = F.col(f"{view}log_perplexity"), F.col(f"{view}centre")
+        reach = width * F.col(f"{view}spread") * noise
+        logs += [value, centre - reach, centre + reach]
+        kept &= F.coalesce(value.between(centre - reach, centre + reach), F.lit(True))
     return measured.join(lookup(language_norms(measured)), "language", "left").select(
         *documents.IDENTITY,
         "lang",
         *COUNTS,
         "base_failed",
-        F.exp("log_perplexity").alias("perplexity"),
-        F.exp(lower).alias("lower"),
-        F.exp(upper).alias("upper"),
-        (~F.col("base_failed") & within).alias("kept"),
+        *(F.exp(log).alias(name) for name, log in zip(BANDS, logs)),
+        kept.alias("kept"),
     )
 
 

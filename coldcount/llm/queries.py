@@ -119,7 +119,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the counts behind the base rules, whether it is kept, and its perplexity."""
     return quality.judge_quality(read_corpus(spark, sf_dir)).select(
-        "doc_id", *quality.COUNTS, "base_failed", "kept", "perplexity", "lower", "upper"
+        "doc_id", *quality.COUNTS, "base_failed", "kept", *quality.BANDS
     )
 
 

@@ -28,7 +28,7 @@ class Reading(NamedTuple):
     facts: Mapping[str, np.ndarray]
 
 
-def _split(table: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def split_by_use(table: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The most used rows, which fit into a broadcast, and the others if there are any."""
     room = broadcast_limit(table.sparkSession) // (8 * len(table.columns))
     grade = F.floor(F.log2(F.col("uses") + 1) * _GRADES_PER_DOUBLING)
@@ -48,7 +48,7 @@ def sum_weights(
     lacks weighs nothing. `read(texts, *others)` finds the keys and the facts.
     """
     names = [name for name in table.columns if name not in ("key", "uses")]
-    common, rare = _split(table)
+    common, rare = split_by_use(table)
     complete = rare is None
     shared = share(rows.sparkSession, arrays.SortedTable.from_arrow(common.drop("uses").toArrow()))
 

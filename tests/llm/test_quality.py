@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from coldcount.llm import quality
@@ -63,9 +64,8 @@ def test_summed_weights_are_modified_kneser_ney_probabilities(spark, order):
     random, grams = Random(order), NGrams(order, tokens=60)
     alphabet = range(FIRST_TOKEN, FIRST_TOKEN + grams.tokens)
     corpus = [random.choices(alphabet, [t**-2 for t in alphabet], k=size) for size in range(50)]
-    found, _ = grams.longest(np.array(sum(corpus, [])), np.arange(50))
-    counts = [(0, gram, uses) for gram, uses in Counter(found.tolist()).items()]
-    table = estimate(spark.createDataFrame(counts, "model long, gram long, uses long"), grams)
+    counts = grams.counted(np.array(sum(corpus, [])), np.arange(50), np.zeros(50, int))
+    table = estimate(spark.createDataFrame(pa.table(counts)), grams)
     weights = dict(rows_of(table, "key", "log_prob"))
 
     seen = Counter(gram for text in corpus for gram in ngrams(text, order))
@@ -73,7 +73,7 @@ def test_summed_weights_are_modified_kneser_ney_probabilities(spark, order):
     context = (FIRST_TOKEN,) * (order - 1)
     assert math.isclose(sum(probability((*context, token)) for token in (*alphabet, END)), 1)
     for text in [*corpus, random.choices(alphabet, k=200)]:
-        keys, _ = grams.weighed(np.array(text, int), np.array([len(text)]))
+        keys, _ = grams.weighed(np.array(text, int), np.array([len(text)]), np.zeros(1, int))
         expected = sum(math.log(probability(gram)) for gram in ngrams(text, order))
         assert math.isclose(sum(weights.get(key, 0) for key in keys.tolist()), expected)
 
@@ -128,6 +128,19 @@ def test_a_model_too_large_to_broadcast_gives_the_same(spark, settings, models,
     assert_same_rows(joined.collect(), judged.collect())
 
 
+def test_garbage_in_the_shape_of_real_words_is_rejected(spark, models):
+    uses = Counter(word for _, text, _ in CLEAN[:150] for word in text.split())
+    common, random, text = dict(uses.most_common(80)), Random(0), prose("probe", 300)
+    # Corrupted on purpose for the test: every rarer word becomes made-up letters.
+    garbled = [w if w in common else "".join(random.choices("qxzjwy", k=6)) for w in text.split()]
+    rows = [*CLEAN, (2000, text, "prose"), (2001, " ".join(garbled), "prose")]
+    judged = quality.judge_quality(documents(spark, rows), models)
+    clean, garbage = judged.where("doc_id >= 2000").orderBy("doc_id").collect()
+    assert clean.kept and not garbage.kept
+    assert not garbage.lower <= garbage.perplexity <= garbage.upper
+    assert garbage.outline_lower <= garbage.outline_perplexity <= garbage.outline_upper
+
+
 def test_rejected_rows_go_and_the_rest_are_unchanged(spark, models):
     eight, filler = prose("eight", 8), [f"f{n}" for n in range(38)]
     rows = [
