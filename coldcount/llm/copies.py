@@ -2,6 +2,10 @@
 
 A model that counted every copy would learn that text by heart. This is only about what is counted:
 every document is still scored.
+
+Documents that share a signature form a flood, whose original has the least ticket. That only makes
+them candidates: a copy has the same text as a document with a lesser ticket, or five-word shingles
+with a Jaccard similarity of 0.8 or more to those of one of its floods' originals.
 """
 
 import numpy as np
@@ -9,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
+from coldcount.llm.documents import text_hash
 from coldcount.llm.sieve import join_back
 from coldcount.llm.texts import Texts, Words, per_text
-from coldcount.operators.lookups import join_lookup
-from coldcount.scratch import stage
+from coldcount.operators.components import connected_roots
+from coldcount.operators.lookups import join_lookup, prepare_join
+from coldcount.scratch import checkpoint, stage
 
 _SHINGLE_WORDS = 5
 _SIGNATURES = 4
+_LEAST_JACCARD_PERCENT = 80
 
 
 def _signatures(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -37,7 +44,7 @@ def ticket() -> Column:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """A row with the document's `ticket` for each `key` among its signatures."""
+    """A stored row of the document's `ticket` and `text_hash` for each signature `key` it has."""
 
     def sign(texts: Texts) -> dict:
         words = texts.words(lower=False)
@@ -45,32 +52,86 @@ def _signed(docs: DataFrame) -> DataFrame:
         return {"keys": arrays.lists(rows.ravel(), np.full(len(rows), _SIGNATURES))}
 
     keys = per_text(sign, "keys array<long>", "text")["keys"].alias("keys")
-    return docs.select(ticket(), keys).select("ticket", F.explode_outer("keys").alias("key"))
+    rows = docs.select(ticket(), text_hash(), keys)
+    return stage(rows.withColumn("key", F.explode_outer("keys")).drop("keys"), "signatures")
 
 
-def _floods(signed: DataFrame) -> DataFrame:
+def _flooded(signed: DataFrame) -> DataFrame:
+    """The rows whose `key` several documents share, each with the ticket of its `original`."""
     keys = signed.groupBy("key").agg(F.min("ticket").alias("original"), F.count("*").alias("docs"))
-    return stage(keys.where(F.col("docs") > 1).drop("docs"), "floods")
-
-
-def _originals(signed: DataFrame, floods: DataFrame) -> DataFrame:
-    matched = join_lookup(signed, floods, ["key"])
-    least = matched.groupBy("ticket").agg(F.min("original").alias("original"))
-    return least.where(F.col("original") != F.col("ticket"))
-
+    floods = stage(keys.where(F.col("docs") > 1).drop("docs"), "floods")
+    return join_lookup(signed, floods, ["key"])
 
-def find_floods(docs: DataFrame) -> DataFrame:
-    """A stored table of the `original`'s ticket for each signature `key` that documents share."""
-    return _floods(_signed(docs))
 
-
-def find_originals(docs: DataFrame, floods: DataFrame) -> DataFrame:
-    """The `ticket` and `original` of each document that is in a flood but not its original."""
-    return _originals(stage(_signed(docs), "signatures"), floods)
-
-
-def mark_copies(docs: DataFrame, floods: DataFrame) -> DataFrame:
-    """`docs` with their `ticket`, their `original`'s or else their own, and whether a `copy`."""
-    joined = join_back(docs, [ticket()], find_originals(docs, floods), "left")
-    original = F.coalesce("original", "ticket").alias("original")
-    return joined.select("row.*", "ticket", original, F.col("original").isNotNull().alias("copy"))
+def _shingle_sets(texts: Texts) -> dict:
+    words = texts.words(lower=False)
+    starts = words.shingle_starts(_SHINGLE_WORDS)
+    hashes, owners = arrays.run_hashes(words.hashes(), _SHINGLE_WORDS)[starts], words.owners[starts]
+    once = np.sort(arrays.distinct_per_owner(hashes, owners))
+    return {"set": arrays.lists(hashes[once], np.bincount(owners[once], minlength=len(texts)))}
+
+
+def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of `ticket` and `original` that are alike enough when all shingles are compared."""
+    tickets = pairs.select(F.explode(F.array("ticket", "original")).alias("ticket")).distinct()
+    named = join_back(docs.select("doc_id", "text"), [ticket()], tickets, "left_semi")
+    texts = named.select("ticket", "row.text").dropDuplicates(["ticket"])
+    shingles = per_text(_shingle_sets, "set array<long>", "text")["set"]
+    sets = stage(texts.select("ticket", shingles.alias("own")), "shingle-sets")
+    with_original = prepare_join(pairs, sets.toDF("original", "other"), ["original"])
+    both = F.size("own") + F.size("other")
+    shared = F.size(F.array_intersect("own", "other")).cast("long")
+    alike = (both > 0) & (100 * shared >= _LEAST_JACCARD_PERCENT * (both - shared))
+    return with_original(join_lookup(pairs, sets, ["ticket"])).where(alike).select(*pairs.columns)
+
+
+def _copies(docs: DataFrame, flooded: DataFrame) -> DataFrame:
+    """Each copy's `ticket`, with every `original` that it resembles or else null."""
+    # Equal texts are in the same floods, so only the first of them needs to be compared.
+    firsts = flooded.groupBy("text_hash", "original").agg(F.min("ticket").alias("ticket"))
+    firsts = checkpoint(firsts.drop("text_hash"))
+    equal = flooded.select("ticket").subtract(firsts.select("ticket"))
+    near = _similar(docs, firsts.where(F.col("original") != F.col("ticket")))
+    return checkpoint(near.unionByName(equal, allowMissingColumns=True))
+
+
+def _families(flooded: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each flood's `key` and `family`: the least ticket that a chain of originals leads to."""
+    least = flooded.groupBy("ticket").agg(F.min("original").alias("original"))
+    links = least.unionByName(copies).where(F.col("original") < F.col("ticket"))
+    roots = connected_roots(links.toDF("node", "parent")).toDF("original", "root")
+    floods = flooded.where(F.col("original") == F.col("ticket")).select("key", "original")
+    rooted = floods.distinct().join(roots.hint("merge"), "original", "left")
+    return stage(rooted.select("key", F.coalesce("root", "original").alias("family")), "families")
+
+
+def find_copies(docs: DataFrame) -> DataFrame:
+    """The `ticket` of every document that is a copy."""
+    return _copies(docs, _flooded(_signed(docs))).select("ticket").distinct()
+
+
+def mark_copies(docs: DataFrame, floods: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """`docs` with their `ticket`, `family` and whether each is a `copy`, and the table of floods.
+
+    A family holds documents that share much of their text, copies or not. Given the `floods` of
+    another corpus, documents join its families instead of forming their own.
+    """
+    signed = _signed(docs)
+    flooded = _flooded(signed)
+    copies = _copies(docs, flooded)
+    if floods is None:
+        floods = _families(flooded, copies)
+    marks = (
+        join_lookup(signed, floods, ["key"])
+        .unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+        .groupBy("ticket")
+        .agg(F.min("family").alias("family"), F.max("copy").alias("copy"))
+        .where(F.col("copy") | (F.col("family") != F.col("ticket")))
+    )
+    marked = join_back(docs, [ticket()], marks, "left").select(
+        "row.*",
+        "ticket",
+        F.coalesce("family", "ticket").alias("family"),
+        F.col("copy").isNotNull().alias("copy"),
+    )
+    return marked, floods

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays, documents
-from coldcount.llm.copies import find_floods, mark_copies
+from coldcount.llm.copies import mark_copies
 from coldcount.llm.kneser_ney import FIRST_TOKEN, NGrams, estimate
 from coldcount.llm.sieve import join_back
 from coldcount.llm.texts import COUNTING_CHUNK_BYTES, Texts, Words, byte_class, from_texts, share
@@ -100,9 +100,10 @@ def _models(view: str, languages: np.ndarray, halves: np.ndarray) -> np.ndarray:
     return arrays.mix(languages + 2 * _VIEWS.index(view) + halves)
 
 
-def _marked(docs: DataFrame, floods: DataFrame) -> DataFrame:
+def _marked(docs: DataFrame, floods: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     rows = docs.select("doc_id", "text", "lang", F.xxhash64("lang").alias("language"))
-    return mark_copies(rows, floods).withColumn("half", F.col("original").bitwiseAND(1))
+    marked, floods = mark_copies(rows, floods)
+    return marked.withColumn("half", F.col("family").bitwiseAND(1)), floods
 
 
 def _vocabulary(marked: DataFrame, outline_size: int) -> DataFrame:
@@ -193,8 +194,8 @@ def fit_language_models(
     An outline keeps the `vocabulary_size` words that most documents use. The model of the words
     themselves has no such bound.
     """
-    floods, grams = find_floods(docs), NGrams(order, _SHAPES)
-    marked = _marked(docs, floods)
+    grams = NGrams(order, _SHAPES)
+    marked, floods = _marked(docs)
     vocabulary = _vocabulary(marked, vocabulary_size)
     corpus = _corpus(docs, marked, vocabulary)
     fits = (partial(_weights, corpus, grams, view) for view in _VIEWS)
@@ -233,7 +234,8 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     """
     corpus, grams = fitted.corpus, fitted.grams
     if docs is not corpus.docs:
-        corpus = _corpus(docs, _marked(docs, fitted.floods), fitted.vocabulary)
+        marked, _ = _marked(docs, fitted.floods)
+        corpus = _corpus(docs, marked, fitted.vocabulary)
     common = corpus.common
 
     def read(texts: Texts, languages: pa.Array, halves: pa.Array, rare_words: pa.Array) -> Reading:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldcount.llm import arrays
-from coldcount.llm.copies import find_floods, find_originals, ticket
+from coldcount.llm.copies import find_copies, ticket
 from coldcount.llm.texts import Texts, from_texts, per_text, share
 from coldcount.llm.toxicity_features import GRADES, dense_features, lift, plain_words, stems
 from coldcount.operators.lookups import lookup
@@ -52,8 +52,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     drawn = known.where(chance * known.count() < 2 * max_examples).orderBy(chance)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
     sample = stage(labelled, "labelled-texts").withColumn("ticket", ticket())
-    copies = lookup(find_originals(sample, find_floods(sample)).select("ticket"))
-    return sample.join(copies, "ticket", "left_anti")
+    return sample.join(lookup(find_copies(sample)), "ticket", "left_anti")
 
 
 def _count_terms(texts: Texts, labels: pa.Array) -> dict:
