@@ -103,6 +103,35 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(combined)
 
 
+def rough_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit values by all but their last bits, which carry the index.
+
+    Sorting plain numbers is several times faster than `argsort`.
+    """
+    bits = len(values).bit_length()
+    order = values >> bits << bits
+    order |= np.arange(len(values), dtype=values.dtype)
+    order.sort()
+    order &= (1 << bits) - 1
+    return order.view(np.int64)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of `hashes`, and the hashes in it. Quick if their leading bits vary."""
+    order = rough_order(hashes)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = np.argsort(ordered, kind="stable")
+        return order[exact], ordered[exact]
+    return order, ordered
+
+
+def hash_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of `hashes`, and where in that order each run of equal ones starts."""
+    order, ordered = sort_hashes(hashes)
+    return order, np.flatnonzero(changes(ordered))
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of one item for each distinct value, and how many items have that value."""
     order = np.argsort(values)
@@ -123,13 +152,12 @@ class SortedTable:
     """
 
     def __init__(self, keys: np.ndarray, columns: Mapping[str, np.ndarray]):
-        hashes = mix(keys).view(np.uint64)
-        order = np.argsort(hashes)
+        order, hashes = sort_hashes(mix(keys).view(np.uint64))
         bits = max(len(keys).bit_length(), 16)
         self._shift = np.uint64(64 - bits)
-        self._hashes = np.append(hashes[order], np.uint64(2**64 - 1))
-        leading = np.arange(1 << bits, dtype=np.uint64) << self._shift
-        self._directory = np.searchsorted(self._hashes, leading).astype(np.int32)
+        self._hashes = np.append(hashes, np.uint64(2**64 - 1))
+        sizes = np.bincount((hashes >> self._shift).view(np.int64) + 1, minlength=1 << bits)
+        self._directory = np.cumsum(sizes, dtype=np.int32)
         self.columns = {name: np.pad(values[order], (0, 1)) for name, values in columns.items()}
 
     @classmethod

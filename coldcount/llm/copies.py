@@ -18,7 +18,8 @@ from coldcount.llm.sieve import join_back
 from coldcount.llm.texts import Texts, Words, per_text
 from coldcount.operators.components import connected_roots
 from coldcount.operators.lookups import join_lookup, prepare_join
-from coldcount.scratch import checkpoint, stage
+from coldcount.scratch import checkpoint, stage, working_folder
+from coldcount.sources.parquet import write_table
 
 _SHINGLE_WORDS = 5
 _SIGNATURES = 4
@@ -71,13 +72,13 @@ def _shingle_sets(texts: Texts) -> dict:
     return {"set": arrays.lists(hashes[once], np.bincount(owners[once], minlength=len(texts)))}
 
 
-def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _similar(docs: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     """The pairs of `ticket` and `original` that are alike enough when all shingles are compared."""
     tickets = pairs.select(F.explode(F.array("ticket", "original")).alias("ticket")).distinct()
     named = join_back(docs.select("doc_id", "text"), [ticket()], tickets, "left_semi")
     texts = named.select("ticket", "row.text").dropDuplicates(["ticket"])
     shingles = per_text(_shingle_sets, "set array<long>", "text")["set"]
-    sets = stage(texts.select("ticket", shingles.alias("own")), "shingle-sets")
+    sets = write_table(texts.select("ticket", shingles.alias("own")), folder)
     with_original = prepare_join(pairs, sets.toDF("original", "other"), ["original"])
     both = F.size("own") + F.size("other")
     shared = F.size(F.array_intersect("own", "other")).cast("long")
@@ -91,8 +92,9 @@ def _copies(docs: DataFrame, flooded: DataFrame) -> DataFrame:
     firsts = flooded.groupBy("text_hash", "original").agg(F.min("ticket").alias("ticket"))
     firsts = checkpoint(firsts.drop("text_hash"))
     equal = flooded.select("ticket").subtract(firsts.select("ticket"))
-    near = _similar(docs, firsts.where(F.col("original") != F.col("ticket")))
-    return checkpoint(near.unionByName(equal, allowMissingColumns=True))
+    with working_folder(docs.sparkSession, "shingle-sets") as folder:
+        near = _similar(docs, firsts.where(F.col("original") != F.col("ticket")), folder)
+        return checkpoint(near.unionByName(equal, allowMissingColumns=True))
 
 
 def _families(flooded: DataFrame, copies: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ can therefore be split anywhere, and its parts looked up by different means.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -57,13 +57,19 @@ class NGrams:
         """The columns that hold an n-gram's tokens, from the last one backwards."""
         return [f"back_{back}" for back in range(self.order)]
 
+    def padded(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The texts, each between `order - 1` starts and an end. No n-gram ends with a start."""
+        bounds = arrays.bounds_of(counts + self.order)
+        ends, padded, inside = bounds[1:], np.full(bounds[-1], START), np.ones(bounds[-1], bool)
+        inside[(ends - counts - 1)[:, None] - np.arange(1, self.order)] = False
+        inside[ends - 1] = False
+        padded[inside], padded[ends - 1] = tokens, END
+        return padded
+
     def _longest(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[list, np.ndarray]:
         """The full n-gram that ends at each token and at each text's end, and the text it is in."""
-        starts = arrays.bounds_of(counts + self.order)
-        padded = np.full(starts[-1], START)
-        padded[arrays.ranges(starts[:-1] + self.order - 1, counts)] = tokens
-        padded[starts[1:] - 1] = END
-        at = arrays.ranges(starts[:-1] + self.order - 1, counts + 1)
+        padded = self.padded(tokens, counts)
+        at = np.flatnonzero(padded != START)
         return [padded[at - back] for back in range(self.order)], arrays.owners_of(counts + 1)
 
     def counted(self, tokens: np.ndarray, counts: np.ndarray, models: np.ndarray) -> dict:
@@ -109,22 +115,37 @@ def _adjusted_counts(counts: DataFrame, grams: NGrams) -> list[DataFrame]:
     ]
 
 
-def _discounts(levels: DataFrame) -> DataFrame:
+def discounts_from(number_seen: Callable[[int], Column]) -> Column:
     """The discounts for counts of 1, 2 and more; half the count where the data can't tell."""
-    n = {count: F.count_if(F.col("count") == count) for count in range(1, 5)}
+    n = {count: number_seen(count) for count in range(1, 5)}
     ratio = F.try_divide(n[1], n[1] + 2 * n[2])
 
     def discount(count: int) -> Column:
         estimate = count - (count + 1) * ratio * F.try_divide(n[count + 1], n[count])
         return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
-    three = F.array(discount(1), discount(2), discount(3)).alias("discounts")
+    return F.array(discount(1), discount(2), discount(3))
+
+
+def discount_of(count: str) -> Column:
+    """The one of the column `discounts` that applies to a count."""
+    return F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
+
+
+def uniform_share(grams: NGrams) -> Column:
+    """One over the size of a model's alphabet, as an aggregate of each `token` that it has seen."""
+    hashes = F.count_if(~F.col("token").between(END, FIRST_TOKEN + grams.tokens - 1))
+    return 1 / (hashes + grams.tokens + 1)
+
+
+def _discounts(levels: DataFrame) -> DataFrame:
+    three = discounts_from(lambda count: F.count_if(F.col("count") == count)).alias("discounts")
     return checkpoint(levels.groupBy("model", "length").agg(three))
 
 
 def _discounted(level: DataFrame, *totals: Column) -> tuple[DataFrame, DataFrame]:
     """Each n-gram with its `own` share and its context's `backoff` mass, and the contexts."""
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
+    discount = discount_of("count")
     contexts = level.groupBy("context").agg(
         F.sum("uses").alias("uses"),
         F.sum("count").alias("total"),
@@ -152,8 +173,7 @@ def estimate(counts: DataFrame, grams: NGrams) -> DataFrame:
 
     inherited = F.col("backoff") * F.col("lower")
     gain = F.log1p(F.col("own") / inherited)
-    hashes = F.count_if(~F.col("token").between(END, FIRST_TOKEN + grams.tokens - 1))
-    uniform = (1 / (hashes + grams.tokens + 1)).alias("lower")
+    uniform = uniform_share(grams).alias("lower")
     terms, contexts = _discounted(with_discounts(levels[0]), uniform)
     shorter = weights(contexts, "context", F.log(inherited))
     for level in levels[1:]:

@@ -9,9 +9,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldcount.session import with_setting
 from coldcount.sources import filesystem
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _lock = threading.Lock()
 
 
@@ -57,6 +59,11 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(filesystem.literal(path))
 
 
+def short_lived_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """Have Spark drop each action's shuffle files as it ends, not at some garbage collection."""
+    return with_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 @contextlib.contextmanager
 def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder below the shared one, removed when the block ends."""

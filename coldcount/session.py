@@ -1,6 +1,7 @@
 """The Spark session that the jobs are tuned for, and ways to keep its cores busy."""
 
-from collections.abc import Callable, Mapping, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -36,6 +37,18 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextlib.contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's tuning settings until the block ends."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if earlier != value:
+            spark.conf.set(name, earlier)
+
+
 def spread(scan: DataFrame, keys: Sequence[Column | str] = _ROW_KEY) -> DataFrame:
     """Deal rows out by `keys` ahead of heavy parsing, if `scan` has fewer splits than cores.
 

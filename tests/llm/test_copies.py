@@ -1,9 +1,11 @@
 """Which documents count as copies. Every text here is made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
 
-from coldcount.llm.copies import mark_copies
+from coldcount.llm.copies import find_copies, mark_copies
 from coldcount.llm.toxicity import fit_toxicity
+from coldcount.scratch import shared_folder
 from tests.llm.corpus import documents, edited, prose
 
 # Any two of these have a five-word Jaccard similarity of about a half.
@@ -31,6 +33,13 @@ def test_only_equal_and_verified_texts_are_copies(spark, tiny_broadcasts):
     assert len({row.family for row in rows if row.lang == "edited"}) == 1
 
 
+def test_shingles_leave_the_disk_once_they_are_compared(spark):
+    docs = documents(spark, [(n, edited(prose("edited", 300), n)) for n in range(5)])
+    copies = find_copies(docs)
+    assert not list(Path(shared_folder(spark)).glob("shingle-sets-*"))
+    assert copies.count() == 4
+
+
 def test_texts_that_share_a_passage_are_all_training_examples(spark):
     labels = spark.createDataFrame([(n, 1) for n, _ in SHARING], "doc_id long, toxic int")
     assert fit_toxicity(documents(spark, SHARING), labels).lexicon.base_rate == 40 / 41

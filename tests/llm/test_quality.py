@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from coldcount.llm import quality
 from coldcount.llm.kneser_ney import END, FIRST_TOKEN, START, NGrams, estimate
 from coldcount.operators.lookups import BROADCAST_SETTING
+from coldcount.scratch import shared_folder
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -164,5 +166,13 @@ def test_pairs_count_once_in_a_large_corpus(spark):
     assert sorted(doc_id % 399_990 for (doc_id,) in copies) == list(range(10))
 
 
+def test_judging_stores_less_than_the_texts_take(spark):
+    folder, rows = Path(shared_folder(spark)), [(n, prose(n, 1000), "prose") for n in range(200)]
+    earlier = set(folder.glob("*/*.parquet"))
+    assert quality.judge_quality(documents(spark, rows)).count() == len(rows)
+    stored = sum(file.stat().st_size for file in set(folder.glob("*/*.parquet")) - earlier)
+    assert 0 < stored < sum(len(text) for _, text, _ in rows)
+
+
 def test_no_documents(spark):
     assert quality.judge_quality(documents(spark, [])).collect() == []
