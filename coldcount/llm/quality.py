@@ -57,13 +57,14 @@ _ROLE_BITS = 3
 # The two ways to read a text, as the prefixes of their columns.
 _VIEWS = _WORDS, _OUTLINE = "", "outline_"
 BANDS = tuple(view + name for view in _VIEWS for name in ("perplexity", "lower", "upper"))
+_BLOCKS = ("block_0", "block_1")
 _BLOCK_BYTES = 1 << 20
 # Texts meet their rare words in a few parts, so that they are never all in a shuffle at once.
 _RARE_USES_PER_PART = 2_000_000
-_MOST_PARTS = 4
+_MOST_PARTS = 6
 # An outline's n-grams repeat so much that their shuffle is small.
 _TOKENS_PER_RECORD = {_WORDS: 1, _OUTLINE: 3}
-_MOST_WAVES = {_WORDS: 3, _OUTLINE: 1}
+_MOST_WAVES = {_WORDS: 5, _OUTLINE: 2}
 _FEW_TOKENS = 1 << 23
 # The standard deviation of a normal distribution, in interquartile ranges.
 _SPREAD_PER_IQR = 0.7413
@@ -71,7 +72,7 @@ _LEAST_SPREAD = 0.15
 
 
 class _Corpus(NamedTuple):
-    """`docs` as stored `rows` without texts, some with a `block` of tokens, `size` in all."""
+    """`docs` as stored `rows` without texts, some with each half's tokens, `size` in all."""
 
     docs: DataFrame
     rows: DataFrame
@@ -114,27 +115,29 @@ def _entries(keys: np.ndarray, common: arrays.SortedTable, rare_words: pa.Array)
     """Each word's token and roles. A common word's token is small, and a rare one's is its key."""
     at = common.find(keys)
     tokens, roles = common.columns["token"][at].astype(np.int64), common.columns["roles"][at]
-    rare_keys, rare_roles = (column.to_numpy() for column in rare_words.flatten().flatten())
-    if len(rare_keys):
+    if len(entries := rare_words.flatten().to_numpy()):
+        rare = arrays.SortedTable(entries >> _ROLE_BITS, {"roles": entries % (1 << _ROLE_BITS)})
         rest = np.flatnonzero(at < 0)
-        roles[rest] = arrays.SortedTable(rare_keys, {"roles": rare_roles}).get("roles", keys[rest])
+        roles[rest] = rare.get("roles", keys[rest] >> _ROLE_BITS)
         tokens[rest] = np.where(roles[rest], keys[rest], 0)
     return [tokens, roles]
 
 
 def _read_block(view: str, half: int, counted: bool, block: bytes) -> Columns:
     """The texts that a half's models count, or else score. A word they don't know is its shape."""
-    rows, languages, halves, copies, counts, tokens, traits = unpack(block)
-    chosen = (halves == half) & (copies == 0) if counted else halves != half
-    inside = np.repeat(chosen, counts)
-    traits, bit = traits[inside], _OUTLINE_BIT if view == _OUTLINE else half
-    tokens = np.where(traits >> bit & 1, tokens[inside], FIRST_TOKEN + (traits >> _ROLE_BITS))
-    return [tokens, counts[chosen], arrays.mix(languages[chosen]), rows[chosen]]
+    rows, languages, copies, counts, tokens, traits = unpack(block)
+    bit = _OUTLINE_BIT if view == _OUTLINE else half
+    tokens = np.where(traits & 1 << bit, tokens, FIRST_TOKEN + (traits >> _ROLE_BITS))
+    if not counted:
+        return [tokens, counts, arrays.mix(languages), rows]
+    once = copies == 0
+    return [tokens[np.repeat(once, counts)], counts[once], arrays.mix(languages[once]), rows[once]]
 
 
 def _seen_by(corpus: _Corpus, view: str, half: int, counted: bool) -> sliced_models.Corpus:
-    blocks, size = corpus.rows.select("block").dropna(), corpus.size // _TOKENS_PER_RECORD[view]
-    return sliced_models.Corpus(blocks, size // 2, partial(_read_block, view, half, counted))
+    blocks = corpus.rows.select(_BLOCKS[half if counted else 1 - half]).dropna()
+    size = corpus.size // 2 // _TOKENS_PER_RECORD[view]
+    return sliced_models.Corpus(blocks, size, partial(_read_block, view, half, counted))
 
 
 def _for_each_model(corpus: _Corpus, work: Callable[[str, int], object]) -> dict:
@@ -201,10 +204,9 @@ def _numbered(most_used: DataFrame) -> arrays.SortedTable:
 
 
 def _with_rare_words(marked: DataFrame, common: Broadcast, rare: DataFrame | None) -> DataFrame:
-    """Join the words that weren't broadcast to the documents that have them."""
+    """Give each document its words that weren't broadcast, as keys that end with their roles."""
     if rare is None:
-        nothing = F.lit(None).cast("array<struct<key: long, roles: long>>")
-        return marked.withColumn("rare_words", nothing)
+        return marked.withColumn("rare_words", F.lit(None).cast("array<long>"))
 
     def uncommon(texts: Texts, languages: pa.Array, tickets: pa.Array) -> dict:
         words = texts.words(lower=False)
@@ -213,11 +215,12 @@ def _with_rare_words(marked: DataFrame, common: Broadcast, rare: DataFrame | Non
         once = rest[arrays.distinct_per_owner(keys[rest], words.owners[rest])]
         return {"ticket": tickets.to_numpy()[words.owners[once]], "key": keys[once]}
 
+    entry = F.col("key").bitwiseAND(-1 << _ROLE_BITS).bitwiseOR(F.col("roles"))
     found = (
         from_texts(marked, uncommon, "ticket long, key long", "language", "ticket")
         .join(rare.hint("merge"), "key")
         .groupBy("ticket")
-        .agg(F.collect_set(F.struct("key", "roles")).alias("rare_words"))
+        .agg(F.collect_set(entry).alias("rare_words"))
     )
     return join_back(marked, [F.col("ticket")], found, "left").select("row.*", "rare_words")
 
@@ -232,7 +235,12 @@ def _corpus(docs: DataFrame, marked: DataFrame, vocabulary: _Vocabulary) -> _Cor
         hashes = words.hashes()
         tokens, roles = _entries(hashes ^ languages[words.owners], common.value, rare_words)
         traits = _shapes(words) << _ROLE_BITS | roles
-        block = pack([rows, languages, halves, copies, words.counts, tokens, traits])
+
+        def block(half: int) -> list:
+            chosen, inside = halves == half, halves[words.owners] == half
+            of_texts = [column[chosen] for column in (rows, languages, copies, words.counts)]
+            return [pack([*of_texts, tokens[inside], traits[inside]]), *[None] * (len(texts) - 1)]
+
         word_bytes = np.diff(arrays.bounds_of(words.ends - words.starts)[words.bounds])
         return {
             "n_words": words.counts,
@@ -240,10 +248,10 @@ def _corpus(docs: DataFrame, marked: DataFrame, vocabulary: _Vocabulary) -> _Cor
             "n_symbols": texts.count(_SYMBOLS),
             "n_dup_lines": _duplicate_lines(texts, words),
             "n_repeat_words": _repeated_words(words, hashes),
-            "block": [block, *[None] * (len(texts) - 1)],
+            **{name: block(half) for half, name in enumerate(_BLOCKS)},
         }
 
-    fields = ", ".join([*(f"{name} long" for name in COUNTS), "block binary"])
+    fields = ", ".join([*(f"{n} long" for n in COUNTS), *(f"{n} binary" for n in _BLOCKS)])
     inputs = ("text", "rare_words", "row", "language", "half", "copy")
     reading = per_text(read, fields, *inputs, chunk_bytes=_BLOCK_BYTES).alias("reading")
     rare_uses = 1 if rare is None else rare.select(F.sum("uses")).first()[0]
@@ -256,6 +264,7 @@ def _corpus(docs: DataFrame, marked: DataFrame, vocabulary: _Vocabulary) -> _Cor
             .select("*", "reading.*")
         )
         stored.append(stage(rows.drop("text", "rare_words", "reading"), "tokens"))
+    common.unpersist()
     rows = reduce(DataFrame.union, stored)
     return _Corpus(docs, rows, rows.select(F.sum(F.col("n_words") + 1)).first()[0] or 0)
 
@@ -327,7 +336,7 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     names = [f"{view}log_prob" for view in _VIEWS]
     sums = (F.sum(F.when(F.col("view") == name, F.col("log_prob"))).alias(name) for name in names)
     totals = terms.groupBy("row").agg(*sums).hint("merge")
-    rows = corpus.rows.drop("block").join(totals, "row", "left").fillna(0.0, names)
+    rows = corpus.rows.drop(*_BLOCKS).join(totals, "row", "left").fillna(0.0, names)
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     added = {"base_failed": (n_words < MIN_WORDS) | repetitive}

@@ -30,12 +30,14 @@ from coldcount.llm.kneser_ney import START, NGrams, discount_of, discounts_from,
 from coldcount.llm.packing import Columns, gathered, joined, pack, unpack
 from coldcount.llm.texts import share
 from coldcount.llm.weights import split_by_use
-from coldcount.scratch import short_lived_shuffles, stage
+from coldcount.scratch import short_lived_shuffles, stage, working_folder
+from coldcount.sources.parquet import write_table
 
 SLICE_SETTING = "spark.coldcount.sliceRecords"
 _LEAST_RECORDS, _MOST_RECORDS = 1 << 18, 1 << 21
 _HOT_SLICES = 8
-_WAVE_SLICES = 32
+_TASK_SLICES = 16
+_WAVE_SLICES = 64
 # What a slice is sent, in the order in which it needs them.
 _COUNTED, _CONTEXTS, _ASKED = range(3)
 # What fitting sums besides the `_CONTEXTS`.
@@ -147,7 +149,7 @@ class _Wave:
                 uses, at = np.diff(firsts, append=len(order)), order[firsts]
                 yield _cut(kind, slices[at], [uses, *(column[at] for column in records)])
 
-        return _mapped(corpus.blocks, deal, _PIECES)
+        return _mapped(_blocks(corpus), deal, _PIECES)
 
     def context_pieces(self, contexts: DataFrame) -> DataFrame:
         """Packed records of `key`, `grade` and `amount`, for each slice that shares their pivot."""
@@ -177,7 +179,7 @@ class _Wave:
                 yield from compute(batches(together))
 
         cores = pieces.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self.slices, max(cores, self.slices // _WAVE_SLICES))
+        tasks = min(self.slices, max(2 * cores, self.slices // _TASK_SLICES))
         dealt = pieces.repartitionById(tasks, F.col("slice").cast("int"))
         return _mapped(dealt.sortWithinPartitions("slice", "kind"), run, columns)
 
@@ -273,10 +275,17 @@ class _SliceModel:
 
 def _slice_records(corpus: Corpus) -> int:
     """The records of a slice or batch. Each batch sends each slice a piece, so both must grow."""
-    usual = min(max(50 * math.isqrt(corpus.size), _LEAST_RECORDS), _MOST_RECORDS)
+    usual = min(max(40 * math.isqrt(corpus.size), _LEAST_RECORDS), _MOST_RECORDS)
     return int(corpus.blocks.sparkSession.conf.get(SLICE_SETTING, str(usual)))
 
 
+def _blocks(corpus: Corpus) -> DataFrame:
+    """The blocks in tasks that each fill their batches, however many files hold them."""
+    cores = corpus.blocks.sparkSession.sparkContext.defaultParallelism
+    batches = corpus.size // _slice_records(corpus) + 1
+    return corpus.blocks.coalesce(min(batches, cores * math.ceil(batches / _TASK_SLICES / cores)))
+
+
 def _hot_pivots(corpus: Corpus, grams: NGrams) -> Columns:
     """The sorted pivots that would overfill a slice, and how many slices each should have."""
     most, size, read = _HOT_SLICES * _slice_records(corpus) // 2, corpus.size, corpus.read
@@ -290,7 +299,7 @@ def _hot_pivots(corpus: Corpus, grams: NGrams) -> Columns:
             often = uses > uses.sum() * most / size / 4
             yield [pivots[often], uses[often]]
 
-    totals = _mapped(corpus.blocks, frequent, "pivot long, uses long").groupBy("pivot")
+    totals = _mapped(_blocks(corpus), frequent, "pivot long, uses long").groupBy("pivot")
     hot = totals.agg(F.ceil(F.sum("uses") / most).alias("ways")).where(F.col("ways") > 1)
     return list(np.array(sorted(hot.collect()), np.int64).reshape(-1, 2).T)
 
@@ -320,17 +329,17 @@ def fit(corpus: Corpus, grams: NGrams, most_waves: int = 3) -> SlicedModels:
     Scoring takes up to `most_waves`, and fitting half as many. More need less disk and more time.
     """
     spark, hot, parts = corpus.blocks.sparkSession, _hot_pivots(corpus, grams), []
-    for wave in _waves(hot, math.ceil(most_waves / 2), corpus):
-        pieces = wave.ngram_pieces(corpus, grams, _COUNTED)
-        shares = wave.by_slice(pieces, functools.partial(_slice_sums, wave), _SUMS)
-        summed = shares.groupBy(shares.columns[:-1]).agg(F.sum("amount").alias("amount"))
-        with short_lived_shuffles(spark):
-            parts.append(stage(summed, "ngram-sums"))
-    sums = functools.reduce(DataFrame.union, parts)
     kind, model, amount = F.col("kind"), F.col("owner").alias("model"), F.col("amount")
-    tokens = sums.where(kind == _UNIGRAMS).groupBy(model, F.col("key").alias("token"))
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), working_folder(spark, "ngram-sums") as folder:
+        for wave in _waves(hot, math.ceil(most_waves / 2), corpus):
+            pieces = wave.ngram_pieces(corpus, grams, _COUNTED)
+            shares = wave.by_slice(pieces, functools.partial(_slice_sums, wave), _SUMS)
+            summed = shares.groupBy(shares.columns[:-1]).agg(F.sum(amount).alias("amount"))
+            parts.append(write_table(summed, f"{folder}/wave-{wave.number}"))
+        sums = functools.reduce(DataFrame.union, parts)
+        tokens = sums.where(kind == _UNIGRAMS).groupBy(model, F.col("key").alias("token"))
         counts = stage(tokens.agg(F.sum(amount).alias("count")), "unigram-counts")
+        sums = stage(sums.where(kind != _UNIGRAMS), "ngram-totals")
 
     count = F.col("count")
     seen = [F.count_if(count == 1), F.count_if(count == 2), F.count_if(count > 2)]
@@ -410,7 +419,9 @@ def log_probabilities(asked: Corpus, fitted: SlicedModels) -> DataFrame:
         if not complete:
             probability = F.col("known") + F.col("backoff") * F.zeroifnull("share")
             terms = (
-                terms.withColumn("key", F.coalesce("key", "row"))
+                terms.groupBy("row", "key", "known", "backoff")
+                .agg(*(F.sum(name).alias(name) for name in ("log_prob", "uses")))
+                .withColumn("key", F.coalesce("key", "row"))
                 .join(rare.drop("uses").hint("merge"), "key", "left")
                 .withColumn("log_prob", F.coalesce(F.col("uses") * F.log(probability), "log_prob"))
             )

@@ -130,6 +130,21 @@ def test_a_model_too_large_to_broadcast_gives_the_same(spark, settings, models,
     assert_same_rows(joined.collect(), judged.collect())
 
 
+def test_words_joined_in_parts_give_the_same(spark, settings, judged, monkeypatch):
+    monkeypatch.setattr(quality, "_RARE_USES_PER_PART", 1)
+    monkeypatch.setattr(quality, "_MOST_PARTS", 2)
+    settings({BROADCAST_SETTING: "12000"})
+    docs = documents(spark, ROWS)
+    fitted = quality.fit_language_models(docs, vocabulary_size=50)
+    assert fitted.vocabulary.rare is not None
+    assert_same_rows(quality.judge_quality(docs, fitted).collect(), judged.collect())
+
+
+def test_fitting_keeps_no_partial_counts_on_disk(spark, models):
+    labels = {folder.name.rpartition("-")[0] for folder in Path(shared_folder(spark)).iterdir()}
+    assert "unigram-counts" in labels and "ngram-sums" not in labels
+
+
 def test_garbage_in_the_shape_of_real_words_is_rejected(spark, models):
     uses = Counter(word for _, text, _ in CLEAN[:150] for word in text.split())
     common, random, text = dict(uses.most_common(80)), Random(0), prose("probe", 300)
