@@ -33,8 +33,9 @@ from coldcount.sources.inbox import Inbox, StagedReports
 from coldcount.sources.labelled_history import read_labelled_history
 from coldcount.sources.ledger import Ledger
 from coldcount.sources.parquet import small_table
+from coldcount.sources.receipts import Receipts
 from coldcount.sources.review import ReviewCopies
-from coldcount.sources.warehouse import Warehouse
+from coldcount.sources.warehouse import StoredSnapshot, Warehouse
 
 _log = logging.getLogger(__name__)
 
@@ -82,6 +83,20 @@ def _log_progress(milestone: Milestone) -> None:
     _log.info(milestone.value)
 
 
+def _store_snapshots(
+    rows: DataFrame, chosen: DataFrame, outputs: Outputs, profile: SiteProfile, force: bool
+) -> list[StoredSnapshot]:
+    """Store each date's snapshot and review copy, unless a stopped run has left just those."""
+    receipts = Receipts(outputs.warehouse, outputs.review, rows, chosen, profile)
+    stored = [] if force else receipts.valid()
+    left = chosen.where(~F.col("fecha_corte").isin([each.fecha_corte for each in stored]))
+    if not (stored and left.isEmpty()):
+        snapshots = fact_snapshots(rows, left, profile)
+        stored += outputs.warehouse.replace_snapshots(snapshots, left, outputs.review.write)
+        receipts.write(stored)
+    return sorted(stored)
+
+
 def run_load(
     inbox: Inbox,
     outputs: Outputs,
@@ -120,8 +135,7 @@ def run_load(
     warehouse, stored = outputs.warehouse, []
     if processed:
         chosen = checkpoint(latest_file_per_date(outcomes))
-        snapshots = fact_snapshots(reports.rows, chosen, profile)
-        stored = warehouse.replace_snapshots(snapshots, chosen, outputs.review.write)
+        stored = _store_snapshots(reports.rows, chosen, outputs, profile, force)
     dates = tuple(snapshot.fecha_corte for snapshot in stored)
     on_progress(Milestone.SNAPSHOTS_STORED)
 

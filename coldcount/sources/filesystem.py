@@ -1,6 +1,8 @@
 """The few file-system calls that DataFrames lack, for any store that Spark can reach."""
 
+import hashlib
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,20 @@ def partition_versions(spark: SparkSession, table: str, column: str) -> dict[str
     return versions
 
 
+def folder_states(spark: SparkSession, root: str, names: Iterable[str]) -> list[str]:
+    """For each named folder below `root`, a digest of its files' names, sizes and times."""
+    store, location = _resolve(spark, root)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def state(name: str) -> str:
+        folder = path(location, name)
+        files = store.listStatus(folder) if store.exists(folder) else ()
+        found = ((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+        return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
+    return list(map(state, names))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     store, location = _resolve(spark, path)

@@ -95,6 +95,26 @@ def test_a_run_stopped_at_any_point_is_repaired_by_the_next(outputs, capacity, u
     assert everything(outputs) == everything(undisturbed[0])
 
 
+def test_a_restart_rewrites_only_dates_whose_report_or_outputs_changed(outputs, capacity):
+    def stop(milestone):
+        if milestone is Milestone.SNAPSHOTS_STORED:
+            raise InterruptedError
+
+    inbox = {f"{day}.xlsx": [raw(updated=str(day))] for day in (MARCH_11, MARCH_12, MARCH_13)}
+    with pytest.raises(InterruptedError):
+        load(outputs, capacity, inbox, on_progress=stop)
+    untouched = files_of_date(outputs.warehouse, MARCH_11)
+    inbox[f"{MARCH_12}.xlsx"] = [raw(updated=str(MARCH_12), company="Edited")]
+    for file in stored_files(Path(outputs.review.path, "export_name=inventario_13-03-2026")):
+        file.unlink()
+
+    assert load(outputs, capacity, inbox).dates == (MARCH_11, MARCH_12, MARCH_13)
+    assert files_of_date(outputs.warehouse, MARCH_11) == untouched
+    expected = [(MARCH_11, "Acme"), (MARCH_12, "Edited"), (MARCH_13, "Acme")]
+    for table in (outputs.warehouse.read_fact(), outputs.review.read()):
+        assert rows_of(table, "fecha_corte", "cliente") == expected
+
+
 def test_a_long_backlog_loads_the_same(outputs, capacity, undisturbed, monkeypatch):
     monkeypatch.setattr("coldcount.sources.inbox._MAX_FILTER_NAMES", 2)
     load(outputs, capacity, MIXED_INBOX)
