@@ -1,14 +1,27 @@
 """Snappy Parquet tables."""
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coldcount.session import with_setting
 from coldcount.sources import filesystem
 
+_SORTED_SPLIT_BYTES = 32 * 1024 * 1024
+# A task reads whole row groups, so a copy that is read in `small_splits` needs small ones.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(_SORTED_SPLIT_BYTES // 4)}
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager:
+    """Bound what a task reads. A partitioned write sorts it, at over ten times its stored size."""
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    most = str(min(usual, _SORTED_SPLIT_BYTES))
+    return with_setting(spark, "spark.sql.files.maxPartitionBytes", most)
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""

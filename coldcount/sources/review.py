@@ -13,6 +13,7 @@ from coldcount.sources.parquet import empty_table
 
 # A spreadsheet holds this many records below its header.
 _SHEET_RECORDS = 2**20 - 1
+_RECORDS_PER_TASK = 250_000
 _PART_NAME = r"part-(\d+)-.*c(\d+)\.csv"
 _RECORDS = schema(schema(export_name=TEXT, record_number=LONG), INVENTORY)
 
@@ -32,16 +33,16 @@ class ReviewCopies:
         """Replace the copies of `inventory`'s dates, and keep the others.
 
         `source_row_num` counts each date's rows from 2. `inventory` is read twice, first for its
-        longest copy, so it should come from storage.
+        size and longest copy, so it should come from storage.
         """
         labelled = [F.col(name).alias(label) for name, label in DISPLAY_LABELS.items()]
         part = F.floor((F.col("source_row_num") - 2) / _SHEET_RECORDS).cast("int")
         records = inventory.select(*INVENTORY.names, "source_row_num")
-        last_part = records.select(F.max(part)).first()[0] or 0
-        cores = self.spark.sparkContext.defaultParallelism
-        task = F.pmod(F.unix_date("fecha_corte"), F.lit(cores)) + part
+        last_part, size = records.select(F.zeroifnull(F.max(part)), F.count("*")).first()
+        tasks = max(self.spark.sparkContext.defaultParallelism, size // _RECORDS_PER_TASK)
+        task = F.pmod(F.unix_date("fecha_corte"), F.lit(tasks)) + part
         (
-            records.repartitionById(cores + last_part, task)
+            records.repartitionById(tasks + last_part, task)
             .withColumn("export_name", export_name("fecha_corte"))
             .sortWithinPartitions("export_name", "source_row_num")
             .select("export_name", *labelled)

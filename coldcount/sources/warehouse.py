@@ -19,6 +19,7 @@ from coldcount.sources import filesystem, parquet
 
 FACT_TABLE = "fact_inventario"
 _REWRITES = "_rewrites"
+_FEW_ROWS = 500_000
 
 
 class SnapshotError(ValueError):
@@ -77,7 +78,8 @@ class Warehouse:
     def write_dates(self, fact: DataFrame) -> None:
         """Replace each date that `fact` has. Every task writes a file for each of its dates."""
         self.finish_rewrite()
-        parquet.replace_partitions(fact, self.path(FACT_TABLE), "fecha_corte")
+        with parquet.small_splits(self.spark):
+            parquet.replace_partitions(fact, self.path(FACT_TABLE), "fecha_corte")
 
     def rewrite_dates(self, fact: DataFrame) -> None:
         """`write_dates` for rows whose only source is the dates that they replace.
@@ -118,12 +120,14 @@ class Warehouse:
         if not declared:
             return []
         with working_folder(self.spark, "snapshots") as folder:
-            staged = parquet.write_table(snapshots, folder)
+            snapshots.write.options(**parquet.SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
+            staged = parquet.read_table(self.spark, folder, snapshots.schema)
             found = _storable(staged, files)
             for day, name, _ in found:
                 if (day, name) not in declared:
                     raise SnapshotError(f"The snapshot of {name} wasn't declared for {day}.")
-            store = partial(self.write_dates, spread(staged, ["fecha_corte"]))
+            few = sum(snapshot.rows_stored for snapshot in found) < _FEW_ROWS
+            store = partial(self.write_dates, spread(staged, ["fecha_corte"]) if few else staged)
             run_together(self.spark, store, *(partial(export, staged) for export in exports))
         return found
 

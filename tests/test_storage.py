@@ -2,6 +2,7 @@
 
 import csv
 import io
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -101,6 +102,17 @@ def test_a_review_copy_that_fits_a_sheet_is_one_file(spark, outputs, settings, p
     assert len(stored_files(outputs.review.path)) == 2
 
 
+def writing_tasks(folder):
+    return {file.name.split("-")[1] for file in stored_files(folder)}
+
+
+def test_more_review_records_are_sorted_by_more_tasks(spark, outputs, monkeypatch):
+    monkeypatch.setattr("coldcount.sources.review._RECORDS_PER_TASK", 1)
+    days = spark.sparkContext.defaultParallelism + 3
+    outputs.review.write(fact_of(spark, [pallet(MARCH_11 + timedelta(n)) for n in range(days)]))
+    assert len(writing_tasks(outputs.review.path)) == days
+
+
 def test_a_review_copy_replaces_only_its_own_date(spark, outputs):
     outputs.review.write(fact_of(spark, [pallet(), pallet(), pallet(MARCH_12)]))
     outputs.review.write(fact_of(spark, [pallet(lote="new")]))
