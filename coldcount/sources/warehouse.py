@@ -88,7 +88,7 @@ class Warehouse:
         """
         rewrites = self.path(_REWRITES)
         draft = f"{rewrites}/draft-{uuid.uuid4().hex}"
-        fact.write.parquet(draft)
+        fact.write.options(**parquet.SMALL_ROW_GROUPS).parquet(draft)
         filesystem.publish(self.spark, draft, f"{rewrites}/pending")
         filesystem.remove(self.spark, self.finish_rewrite())
 
@@ -99,7 +99,8 @@ class Warehouse:
         if not filesystem.exists(self.spark, pending):
             return None
         rows = parquet.read_table(self.spark, pending, FACT)
-        parquet.replace_partitions(rows, self.path(FACT_TABLE), "fecha_corte")
+        with parquet.small_splits(self.spark):
+            parquet.replace_partitions(rows, self.path(FACT_TABLE), "fecha_corte")
         filesystem.publish(self.spark, pending, finished)
         return finished
 

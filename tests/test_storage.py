@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from coldcount.plans.maintenance import refresh_dimensions
 from coldcount.queries.ledger import read_ledger
 from coldcount.schemas import DISPLAY_LABELS, FACT, LEDGER
+from coldcount.sources import parquet
 from coldcount.sources.ledger import Ledger
 from coldcount.sources.tables import read_history
 from coldcount.sources.warehouse import FACT_TABLE, SnapshotError
@@ -133,6 +134,23 @@ def test_history_survives_storage_as_snappy_date_folders(spark, odd_dir, outputs
     assert codecs == {"SNAPPY"}
 
 
+def numbered_pallets(spark, count, tasks):
+    ids = spark.range(count, numPartitions=tasks).select(F.sha1(F.col("id").cast("string")))
+    others = fact_of(spark, [pallet()]).drop("snapshot_row_id")
+    return ids.toDF("snapshot_row_id").crossJoin(F.broadcast(others)).select(FACT.names)
+
+
+def test_a_rewrite_sorts_a_bounded_share_in_each_task(spark, outputs, settings, monkeypatch):
+    monkeypatch.setattr("coldcount.sources.parquet._SORTED_SPLIT_BYTES", 200_000)
+    monkeypatch.setitem(parquet.SMALL_ROW_GROUPS, "parquet.block.size", "50000")
+    settings({"spark.sql.files.maxPartitionBytes": "1g"})
+    outputs.warehouse.rewrite_dates(numbered_pallets(spark, 30_000, tasks=1))
+    files = stored_files(outputs.warehouse.path(FACT_TABLE))
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == 30_000 and max(sizes) < 15_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
 @pytest.mark.parametrize(
     "rows",
     [
