@@ -20,6 +20,8 @@ from coldcount.sources import filesystem, parquet
 FACT_TABLE = "fact_inventario"
 _REWRITES = "_rewrites"
 _FEW_ROWS = 500_000
+_MOST_SORTED_ROWS = 2_000_000
+_LEAST_FILE_ROWS = 5_000
 
 
 class SnapshotError(ValueError):
@@ -46,6 +48,20 @@ def _storable(snapshots: DataFrame, files: DataFrame) -> list[StoredSnapshot]:
     return sorted(StoredSnapshot(*row[:3]) for row in found)
 
 
+def _needs_regrouping(fact: DataFrame) -> bool:
+    """Whether writing `fact` as it lies would overfill a task or scatter dates over tiny files."""
+    with parquet.small_splits(fact.sparkSession):
+        placed = fact.select("fecha_corte").withColumn("task", F.spark_partition_id())
+        files = placed.groupBy("task", "fecha_corte").count()
+        tasks = files.groupBy("task").agg(F.sum("count").alias("rows"))
+        totals = files.select(F.count("*"), F.count_distinct("fecha_corte"), F.sum("count"))
+        loads = tasks.select(F.struct(F.count("*"), F.max("rows"))).scalar()
+        written, dates, rows, (busy, largest) = totals.select("*", loads).first()
+    if busy <= 1 or largest > _MOST_SORTED_ROWS:
+        return True
+    return written > dates + busy and rows < written * _LEAST_FILE_ROWS
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables below `root`. Plain Parquet has no locks, so only one job may write at a time."""
@@ -105,8 +121,13 @@ class Warehouse:
         return finished
 
     def import_history(self, fact: DataFrame) -> None:
-        """`write_dates` for rows in any layout: they are grouped by date, and large dates split."""
-        self.write_dates(fact.select(FACT.names).hint("rebalance", "fecha_corte"))
+        """`write_dates` for rows in any layout.
+
+        Rows that measure as well placed aren't shuffled. Others are grouped by date first, and
+        large dates split.
+        """
+        fact = fact.select(FACT.names)
+        self.write_dates(fact.hint("rebalance", "fecha_corte") if _needs_regrouping(fact) else fact)
 
     def replace_snapshots(
         self, snapshots: DataFrame, files: DataFrame, *exports: Callable[[DataFrame], None]

@@ -140,6 +140,18 @@ def numbered_pallets(spark, count, tasks):
     return ids.toDF("snapshot_row_id").crossJoin(F.broadcast(others)).select(FACT.names)
 
 
+@pytest.mark.parametrize("grouped", [True, False])
+def test_only_a_scattered_history_is_shuffled_for_import(spark, outputs, grouped):
+    place = F.spark_partition_id() if grouped else F.crc32("snapshot_row_id") % 4
+    day = F.date_add(F.lit(MARCH_11), place.cast("int"))
+    history = numbered_pallets(spark, 400, tasks=4).withColumn("fecha_corte", day)
+    outputs.warehouse.import_history(history)
+    folder = outputs.warehouse.path(FACT_TABLE)
+    assert len(stored_files(folder)) == 4
+    assert len(writing_tasks(folder)) == (4 if grouped else 1)
+    assert rows_of(outputs.warehouse.read_fact()) == rows_of(history)
+
+
 def test_a_rewrite_sorts_a_bounded_share_in_each_task(spark, outputs, settings, monkeypatch):
     monkeypatch.setattr("coldcount.sources.parquet._SORTED_SPLIT_BYTES", 200_000)
     monkeypatch.setitem(parquet.SMALL_ROW_GROUPS, "parquet.block.size", "50000")
