@@ -180,3 +180,62 @@ class SortedTable:
     def get(self, column: str, keys: np.ndarray) -> np.ndarray:
         """The value of `column` under each key, or zero."""
         return self.columns[column][self.find(keys)]
+
+
+def _slots(keys: np.ndarray, table: np.ndarray, depth: int) -> np.ndarray:
+    slots = keys.view(np.uint64) * np.uint64(pow(int(_ODD), depth + 1, 2**64))
+    slots >>= 65 - len(table).bit_length()
+    return slots.view(np.int64)
+
+
+class KeyIndex:
+    """One position for each distinct key of an array, found by hashing rather than by a sort.
+
+    Keys that lose their slot to another go on to a smaller table, so the earliest are quickest to
+    find. Only the keys are pickled.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._tables = keys, []
+        self._positions = self._enter(keys, np.arange(len(keys), dtype=np.int32))
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def __reduce__(self):
+        return type(self), (self._keys,)
+
+    def _enter(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return positions
+        table = np.full(2 << len(keys).bit_length(), -1, np.int32)
+        slots = _slots(keys, table, len(self._tables))
+        table[slots[::-1]] = positions[::-1]
+        self._tables.append(table)
+        at = table.take(slots)
+        lost = np.flatnonzero(self._keys.take(at) != keys)
+        at[lost] = self._enter(keys[lost], positions[lost])
+        return at
+
+    def _search(self, keys: np.ndarray, depth: int) -> np.ndarray:
+        if depth == len(self._tables) or not len(keys):
+            return np.full(len(keys), -1)
+        table = self._tables[depth]
+        at = table.take(_slots(keys, table, depth)).astype(np.int64)
+        lost = np.flatnonzero((self._keys[at] != keys) & (at >= 0))
+        at[lost] = self._search(keys[lost], depth + 1)
+        return at
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or -1."""
+        return self._search(keys, 0)
+
+    def firsts(self) -> np.ndarray:
+        """The positions of the distinct keys, ascending."""
+        return np.flatnonzero(self._positions == np.arange(len(self), dtype=np.int32))
+
+    def sums(self, amounts: np.ndarray) -> np.ndarray:
+        """Each key's sum at its position. A last zero is there for the position -1 to pick."""
+        sums = np.zeros(len(self) + 1, amounts.dtype)
+        np.add.at(sums, self._positions.astype(np.int64), amounts)
+        return sums

@@ -82,7 +82,8 @@ def _similar(docs: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     with_original = prepare_join(pairs, sets.toDF("original", "other"), ["original"])
     both = F.size("own") + F.size("other")
     shared = F.size(F.array_intersect("own", "other")).cast("long")
-    alike = (both > 0) & (100 * shared >= _LEAST_JACCARD_PERCENT * (both - shared))
+    # Jaccard is shared / (both - shared). Spark intersects once for each mention of `shared`.
+    alike = (both > 0) & ((100 + _LEAST_JACCARD_PERCENT) * shared >= _LEAST_JACCARD_PERCENT * both)
     return with_original(join_lookup(pairs, sets, ["ticket"])).where(alike).select(*pairs.columns)
 
 

@@ -8,9 +8,11 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from coldcount.llm import arrays
+
 Columns = list[np.ndarray]
 _MOST_PLANES = 6
-# A column with hashes in it has only so many planes. The rest of each value is kept in one piece.
+# A column with hashes in it has only so many planes. The rest of the values is kept as runs.
 _LOW_PLANES = 3
 
 
@@ -22,20 +24,25 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
         width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
         planes = _LOW_PLANES if width > _MOST_PLANES else width
         parts = [codec.compress(values.view(np.uint8)[at::8].copy()) for at in range(planes)]
-        rest = codec.compress(values >> 8 * planes) if width > planes else b""
-        head.append([len(values), len(rest), *map(len, parts), *[0] * (_MOST_PLANES - planes)])
+        runs, rest = [], b""
+        if width > planes:
+            high = values >> 8 * planes
+            runs = np.flatnonzero(arrays.changes(high))
+            rest = codec.compress(np.concatenate([high[runs], np.diff(runs, append=len(high))]))
+        sizes = [*map(len, parts), *[0] * (_MOST_PLANES - planes)]
+        head.append([len(values), len(runs), len(rest), *sizes])
         packed += [rest, *parts]
     return b"".join([bytes([len(head)]), np.array(head, "<i4").tobytes(), *packed])
 
 
 def unpack(data: bytes) -> Columns:
     """The columns that were packed, as longs."""
-    head = np.frombuffer(data, "<i4", (_MOST_PLANES + 2) * data[0], 1).reshape(data[0], -1)
+    head = np.frombuffer(data, "<i4", (_MOST_PLANES + 3) * data[0], 1).reshape(data[0], -1)
     codec, start, columns = pa.Codec("zstd"), 1 + head.nbytes, []
-    for length, rest, *sizes in head.tolist():
+    for length, runs, rest, *sizes in head.tolist():
         if rest:
-            high = codec.decompress(data[start : start + rest], 8 * length)
-            values = np.frombuffer(high, "<i8") << 8 * _LOW_PLANES
+            both = np.frombuffer(codec.decompress(data[start : start + rest], 16 * runs), np.int64)
+            values = np.repeat((both[:runs] << 8 * _LOW_PLANES).astype("<i8"), both[runs:])
         else:
             values = np.zeros(length, "<i8")
         start += rest

@@ -10,7 +10,7 @@ shapes: how it is put together rather than what it is about. A document must pas
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldcount.llm import arrays, documents, sliced_models
+from coldcount.llm import arrays, documents, sliced_models, slices
 from coldcount.llm.copies import mark_copies
 from coldcount.llm.kneser_ney import FIRST_TOKEN, NGrams
 from coldcount.llm.packing import Columns, pack, unpack
@@ -30,9 +30,12 @@ from coldcount.llm.texts import (
     Texts,
     Words,
     byte_class,
+    chunks,
     from_texts,
     per_text,
     share,
+    small_batches,
+    whole_text,
 )
 from coldcount.llm.weights import split_by_use
 from coldcount.operators.lookups import lookup
@@ -64,7 +67,7 @@ _RARE_USES_PER_PART = 2_000_000
 _MOST_PARTS = 6
 # An outline's n-grams repeat so much that their shuffle is small.
 _TOKENS_PER_RECORD = {_WORDS: 1, _OUTLINE: 3}
-_MOST_WAVES = {_WORDS: 5, _OUTLINE: 2}
+_MOST_WAVES = {_WORDS: 3, _OUTLINE: 1}
 _FEW_TOKENS = 1 << 23
 # The standard deviation of a normal distribution, in interquartile ranges.
 _SPREAD_PER_IQR = 0.7413
@@ -79,6 +82,13 @@ class _Corpus(NamedTuple):
     size: int
 
 
+class _CommonWords(NamedTuple):
+    """The keys of the most used words, downwards, and their `roles` followed by a zero."""
+
+    keys: arrays.KeyIndex
+    roles: np.ndarray
+
+
 class _Vocabulary(NamedTuple):
     """The most used words in a broadcast, and a stored table of the others if there are any."""
 
@@ -111,10 +121,10 @@ def _shapes(words: Words) -> np.ndarray:
     return 2 * ends + (words.ends - words.starts > _LONG_WORD_BYTES)
 
 
-def _entries(keys: np.ndarray, common: arrays.SortedTable, rare_words: pa.Array) -> Columns:
+def _entries(keys: np.ndarray, common: _CommonWords, rare_words: pa.Array) -> Columns:
     """Each word's token and roles. A common word's token is small, and a rare one's is its key."""
-    at = common.find(keys)
-    tokens, roles = common.columns["token"][at].astype(np.int64), common.columns["roles"][at]
+    at = common.keys.find(keys)
+    tokens, roles = (_FIRST_WORD + at) * (at >= 0), common.roles[at]
     if len(entries := rare_words.flatten().to_numpy()):
         rare = arrays.SortedTable(entries >> _ROLE_BITS, {"roles": entries % (1 << _ROLE_BITS)})
         rest = np.flatnonzero(at < 0)
@@ -126,24 +136,27 @@ def _entries(keys: np.ndarray, common: arrays.SortedTable, rare_words: pa.Array)
 def _read_block(view: str, half: int, counted: bool, block: bytes) -> Columns:
     """The texts that a half's models count, or else score. A word they don't know is its shape."""
     rows, languages, copies, counts, tokens, traits = unpack(block)
-    bit = _OUTLINE_BIT if view == _OUTLINE else half
-    tokens = np.where(traits & 1 << bit, tokens, FIRST_TOKEN + (traits >> _ROLE_BITS))
-    if not counted:
-        return [tokens, counts, arrays.mix(languages), rows]
-    once = copies == 0
-    return [tokens[np.repeat(once, counts)], counts[once], arrays.mix(languages[once]), rows[once]]
+    # Copies come last in a block.
+    texts = len(rows) - copies.sum() * counted
+    size, bit = counts[:texts].sum(), _OUTLINE_BIT if view == _OUTLINE else half
+    tokens, traits = tokens[:size], traits[:size].astype(np.int16)
+    known = traits >> bit & 1
+    tokens *= known
+    tokens += (FIRST_TOKEN + (traits >> _ROLE_BITS)) * (1 - known)
+    return [tokens, counts[:texts], arrays.mix(languages[:texts]), rows[:texts]]
 
 
 def _seen_by(corpus: _Corpus, view: str, half: int, counted: bool) -> sliced_models.Corpus:
     blocks = corpus.rows.select(_BLOCKS[half if counted else 1 - half]).dropna()
     size = corpus.size // 2 // _TOKENS_PER_RECORD[view]
-    return sliced_models.Corpus(blocks, size, partial(_read_block, view, half, counted))
+    read = partial(_read_block, view, half, counted)
+    return sliced_models.Corpus(blocks, size, read, repetitive=view == _OUTLINE)
 
 
 def _for_each_model(corpus: _Corpus, work: Callable[[str, int], object]) -> dict:
     """`work(view, half)` for all four: at once for a small corpus, else in turn to save disk."""
     spark, names = corpus.rows.sparkSession, [(view, half) for view in _VIEWS for half in (0, 1)]
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), small_batches(spark):
         if corpus.size > _FEW_TOKENS:
             return {name: work(*name) for name in names}
         return dict(zip(names, run_together(spark, *(partial(work, *name) for name in names))))
@@ -155,52 +168,64 @@ def _marked(docs: DataFrame, floods: DataFrame | None = None) -> tuple[DataFrame
     return marked.withColumn("half", F.col("family").bitwiseAND(1)), floods
 
 
+def _widest(totals: DataFrame, size: int) -> DataFrame:
+    """Each language's words that most `docs` use. A histogram spares sorting all the others."""
+    downwards = Window.partitionBy("language").orderBy(F.desc("docs"))
+    wider = F.sum("count").over(downwards) - F.col("count")
+    reached = totals.groupBy("language", "docs").count().withColumn("wider", wider)
+    levels = lookup(reached.where(F.col("wider") < size).select("language", "docs"))
+    rank = F.row_number().over(downwards.orderBy(F.desc("docs"), "key"))
+    ranked = totals.join(levels, ["language", "docs"]).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= size)
+
+
 def _vocabulary(marked: DataFrame, outline_size: int) -> DataFrame:
     """A stored table of the `key`, `uses` and `roles` of every word that some model knows."""
+    ways = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def count(texts: Texts, languages: pa.Array, halves: pa.Array) -> dict:
+    def count(texts: Texts, languages: pa.Array, halves: pa.Array) -> Columns:
         words = texts.words(lower=False)
         languages, halves = languages.to_numpy()[words.owners], halves.to_numpy()[words.owners]
         found = words.hashes() ^ languages
         order, firsts = arrays.hash_runs(found)
         once = arrays.changes(words.owners[order])
         once[firsts] = True
-        return {
-            "language": languages[order[firsts]],
-            "key": found[order[firsts]],
-            "docs": np.add.reduceat(once, firsts, dtype=np.int64),
-            "uses": np.diff(firsts, append=len(order)),
-            "second": np.add.reduceat(halves[order], firsts),
-        }
-
-    rows = marked.where(~F.col("copy"))
-    columns = "language long, key long, docs long, uses long, second long"
-    counted = from_texts(rows, count, columns, "language", "half", chunk_bytes=COUNTING_CHUNK_BYTES)
-    sums = (F.sum(name).alias(name) for name in ("docs", "uses", "second"))
-    widest_first = Window.partitionBy("language").orderBy(F.desc("docs"), "key")
+        return [
+            np.add.reduceat(once, firsts, dtype=np.int64),
+            np.diff(firsts, append=len(order)),
+            np.add.reduceat(halves[order], firsts),
+            languages[order[firsts]],
+            found[order[firsts]],
+        ]
+
+    def deal(batches: slices.Batches) -> Iterator[list]:
+        parts = (count(*each) for batch in batches for each in chunks(batch, COUNTING_CHUNK_BYTES))
+        return slices.sum_pieces(slices.summed(parts, amounts=3), ways, amounts=3)
+
+    rows = marked.where(~F.col("copy")).select(whole_text("text"), "language", "half")
+    columns = "docs long, uses long, second long, language long, key long"
+    counted = slices.totals(slices.mapped(rows, deal, slices.PIECES), ways, columns, amounts=3)
 
     def role(bit: int, known: DataFrame) -> DataFrame:
         return known.select("key", "uses", F.lit(1 << bit).cast("long").alias("role"))
 
     with working_folder(marked.sparkSession, "word-counts") as folder:
-        totals = write_table(counted.groupBy("language", "key").agg(*sums), folder)
-        ranked = totals.withColumn("rank", F.row_number().over(widest_first))
+        totals = write_table(counted, folder)
         roles = (
             role(0, totals.where(F.col("uses") - F.col("second") > 1))
             .union(role(1, totals.where(F.col("second") > 1)))
-            .union(role(_OUTLINE_BIT, ranked.where(F.col("rank") <= outline_size)))
+            .union(role(_OUTLINE_BIT, _widest(totals, outline_size)))
         )
         merged = roles.groupBy("key", "uses").agg(F.bit_or("role").alias("roles"))
         return stage(merged, "vocabulary")
 
 
-def _numbered(most_used: DataFrame) -> arrays.SortedTable:
-    """The words' `roles`, and a `token` that is the smaller the more a word is used."""
+def _numbered(most_used: DataFrame) -> _CommonWords:
+    """The words in the order of their tokens, which are the smaller the more a word is used."""
     table = most_used.toArrow()
     keys, uses, roles = (table[name].to_numpy() for name in ("key", "uses", "roles"))
     order = np.lexsort((keys, -uses))
-    tokens = _FIRST_WORD + np.arange(len(keys), dtype=np.int32)
-    return arrays.SortedTable(keys[order], {"token": tokens, "roles": roles[order].astype(np.int8)})
+    return _CommonWords(arrays.KeyIndex(keys[order]), np.append(roles[order], 0).astype(np.int8))
 
 
 def _with_rare_words(marked: DataFrame, common: Broadcast, rare: DataFrame | None) -> DataFrame:
@@ -211,7 +236,7 @@ def _with_rare_words(marked: DataFrame, common: Broadcast, rare: DataFrame | Non
     def uncommon(texts: Texts, languages: pa.Array, tickets: pa.Array) -> dict:
         words = texts.words(lower=False)
         keys = words.hashes() ^ languages.to_numpy()[words.owners]
-        rest = np.flatnonzero(common.value.find(keys) < 0)
+        rest = np.flatnonzero(common.value.keys.find(keys) < 0)
         once = rest[arrays.distinct_per_owner(keys[rest], words.owners[rest])]
         return {"ticket": tickets.to_numpy()[words.owners[once]], "key": keys[once]}
 
@@ -237,7 +262,9 @@ def _corpus(docs: DataFrame, marked: DataFrame, vocabulary: _Vocabulary) -> _Cor
         traits = _shapes(words) << _ROLE_BITS | roles
 
         def block(half: int) -> list:
-            chosen, inside = halves == half, halves[words.owners] == half
+            chosen = np.flatnonzero(halves == half)
+            chosen = chosen[np.argsort(copies[chosen], kind="stable")]
+            inside = arrays.ranges(words.bounds[chosen], words.counts[chosen])
             of_texts = [column[chosen] for column in (rows, languages, copies, words.counts)]
             return [pack([*of_texts, tokens[inside], traits[inside]]), *[None] * (len(texts) - 1)]
 
@@ -278,7 +305,7 @@ def fit_language_models(
     themselves has no such bound.
     """
     spark, grams = docs.sparkSession, NGrams(order, _SHAPES)
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), small_batches(spark):
         marked, floods = _marked(docs)
         most_used, rare = split_by_use(_vocabulary(marked, vocabulary_size))
         vocabulary = _Vocabulary(share(spark, _numbered(most_used)), rare)
@@ -322,7 +349,7 @@ def measure(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     """
     corpus = fitted.corpus
     if docs is not corpus.docs:
-        with short_lived_shuffles(docs.sparkSession):
+        with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
             marked, _ = _marked(docs, fitted.floods)
             corpus = _corpus(docs, marked, fitted.vocabulary)
 

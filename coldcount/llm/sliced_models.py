@@ -5,29 +5,28 @@ All contexts of an n-gram end with the same token, its pivot. So packed n-grams
 slices by pivot, and a task counts a slice and scores the n-grams that ask for it. Only discounts
 and unigrams depend on all slices, and fitting sums those beforehand.
 
-A frequent pivot is split over several slices by the token that follows it. Each count then still
-lies in one slice, and fitting also sums the totals of that pivot's contexts. A large corpus goes in
-several waves of pivots, so that only one wave's shuffle is on disk at a time.
+Pivots fall into a fixed number of cells, whose n-grams are counted first so that slices can be
+filled evenly. A hot cell gets slices of its own, split by the token that follows the pivot. Each
+count then still lies in one slice, and fitting also sums the totals of that cell's contexts. A
+large corpus goes in several waves of cells, so that only one wave's shuffle is on disk at a time.
 """
 
 import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from coldcount.llm import arrays
+from coldcount.llm import arrays, slices
 from coldcount.llm.kneser_ney import START, NGrams, discount_of, discounts_from, uniform_share
 from coldcount.llm.packing import Columns, gathered, joined, pack, unpack
+from coldcount.llm.slices import PIECES, Batches, Kinds, cut, distinct, key_of, mapped, rows_in
 from coldcount.llm.texts import share
 from coldcount.llm.weights import split_by_use
 from coldcount.scratch import short_lived_shuffles, stage, working_folder
@@ -35,280 +34,296 @@ from coldcount.sources.parquet import write_table
 
 SLICE_SETTING = "spark.coldcount.sliceRecords"
 _LEAST_RECORDS, _MOST_RECORDS = 1 << 18, 1 << 21
-_HOT_SLICES = 8
+_CELLS = 1 << 16
+_HOT_SLICES = 2
 _TASK_SLICES = 16
-_WAVE_SLICES = 64
+_WAVE_SLICES = 32
+_TOKEN_FACTOR = 0x2545F4914F6CDD1D
 # What a slice is sent, in the order in which it needs them.
 _COUNTED, _CONTEXTS, _ASKED = range(3)
 # What fitting sums besides the `_CONTEXTS`.
 _UNIGRAMS, _COUNTS_OF_COUNTS = 3, 4
-_PIECES = "slice long, kind long, records binary"
-_SUMS = "kind long, owner long, key long, grade long, amount long"
+# The few distinct records of a repetitive corpus, which fitting keeps for scoring.
+_MERGED = 5
+_SUMS = "amount long, model long, kind long, length long, cell long, key long, grade long"
 
 
 class Corpus(NamedTuple):
     """A stored binary column of `blocks` of texts, whose n-grams make about `size` records.
 
-    `read(block)` gives the tokens, and for each text their number, its model and its row.
+    `read(block)` gives the tokens, and for each text their number, its model and its row. If the
+    n-grams are `repetitive`, it pays to merge equal ones before they are shuffled.
     """
 
     blocks: DataFrame
     size: int
     read: Callable[[bytes], Columns]
+    repetitive: bool = False
 
 
-def _key(models: np.ndarray, *places: np.ndarray) -> np.ndarray:
-    factors = arrays.mix(arrays.mix(np.arange(1, len(places) + 1))) | 1
-    return sum(map(np.multiply, places, factors), models)
-
-
-def _pivots(models: np.ndarray, places: Columns) -> np.ndarray:
-    return _key(models, places[:2][-1]) & (2**62 - 1)
-
-
-def _padded_pivots(
+def _padded_cells(
     grams: NGrams, tokens: np.ndarray, counts: np.ndarray, models: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The padded tokens, and the pivot of the n-gram that would end at each."""
+    """The padded tokens, and the cell of the n-gram that would end at each."""
     padded = grams.padded(tokens, counts)
-    places = [padded, np.roll(padded, 1)][: grams.order]
-    return padded, _pivots(np.repeat(models, counts + grams.order), places)
+    pivots = np.roll(padded.astype(np.uint16), min(grams.order - 1, 1))
+    return padded, pivots + np.repeat(models.astype(np.uint16), counts + grams.order)
 
 
-def _mapped(rows: DataFrame, compute: Callable[[Iterator], Iterator], columns: str) -> DataFrame:
-    """The batches of `columns` that `compute` makes of each partition's few large rows."""
-    kind = StructType.fromDDL(columns)
-    schema = to_arrow_schema(kind)
+def _cells(grams: NGrams, records: Columns) -> np.ndarray:
+    """The cell of each record of `uses`, `model` and the tokens backwards."""
+    return records[1] + records[min(grams.order + 1, 3)] & _CELLS - 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = ([cell.as_py() for cell in row] for each in batches for row in zip(*each.columns))
-        for made in compute(cells):
-            yield pa.record_batch(list(made), schema=schema)
 
-    return rows.mapInArrow(run, kind)
-
-
-def _cut(kind: int, slices: np.ndarray, records: Columns) -> list:
-    """The `_PIECES` of records that are sorted by slice."""
-    starts = np.flatnonzero(arrays.changes(slices))
-    spans = zip(starts, [*starts[1:], len(slices)])
-    packed = [pack([column[start:end] for column in records]) for start, end in spans]
-    return [slices[starts], np.full(len(starts), kind), pa.array(packed, pa.binary())]
+def _tasks(rows: DataFrame, shares: int) -> int:
+    """How many tasks should take so many slices or batches, filling all cores if they can."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shares, cores * math.ceil(shares / _TASK_SLICES / cores))
 
 
 @dataclass(frozen=True)
 class _Wave:
-    """One of so many `waves`, each with so many `slices`. The `hot` pivots take several `ways`."""
+    """The cells from `start` on, each with its `first` slice, and so many `ways` if it is hot."""
 
-    number: int
-    waves: int
-    slices: int
-    batch_records: int
-    hot: np.ndarray
+    start: int
+    first: np.ndarray
     ways: np.ndarray
+    batch_records: int
 
-    def holds(self, pivots: np.ndarray) -> np.ndarray:
-        return (pivots & 0xFFFF) * self.waves >> 16 == self.number
+    @property
+    def size(self) -> int:
+        """The number of slices."""
+        return int((self.first + np.maximum(self.ways, 1)).max())
 
-    def ways_of(self, pivots: np.ndarray) -> np.ndarray:
-        """How many slices share each hot pivot, and zero for the others."""
-        ways, possible = np.zeros(len(pivots), np.int64), np.zeros(1 << 16, bool)
-        possible[self.hot >> 46] = True
-        near = np.flatnonzero(possible[pivots >> 46])
-        at = np.searchsorted(self.hot[:-1], pivots[near])
-        ways[near] = np.minimum(self.ways, self.slices)[at] * (self.hot[at] == pivots[near])
-        return ways
+    def hot_cells(self, number: int) -> np.ndarray:
+        """The hot cell that a slice has a share of, or none."""
+        shared = (self.first <= number) & (number < self.first + self.ways)
+        return self.start + np.flatnonzero(shared)
 
-    def slice_of(self, pivots: np.ndarray, way: np.ndarray) -> np.ndarray:
-        place = ((pivots >> 32) * self.slices >> 30) + way
-        return place - self.slices * (place >= self.slices)
+    def _cut(self, kind: int, parts: Iterable[Columns], grams: NGrams) -> Iterator[list]:
+        def slice_of(records: Columns) -> np.ndarray:
+            cells = _cells(grams, records) - self.start
+            numbers, ways = self.first[cells], self.ways[cells]
+            hot = np.flatnonzero(ways > 0)
+            numbers[hot] += (records[2][hot] * _TOKEN_FACTOR >> 34 & 2**30 - 1) * ways[hot] >> 30
+            return numbers
+
+        return cut(kind, parts, slice_of, self.batch_records)
 
     def ngram_pieces(self, corpus: Corpus, grams: NGrams, kind: int) -> DataFrame:
         """Packed records of `uses`, `model`, the tokens backwards, and `row` if they are asked."""
-        read = corpus.read
+        read, repetitive = corpus.read, corpus.repetitive
 
         def chosen(block: bytes) -> Columns:
             tokens, counts, models, rows = read(block)
-            padded, pivots = _padded_pivots(grams, tokens, counts, models)
-            at = np.flatnonzero(self.holds(pivots) & (padded != START))
+            padded, cells = _padded_cells(grams, tokens, counts, models)
+            at = np.flatnonzero((cells - self.start < len(self.first)) & (padded != START))
             taken = np.diff(np.searchsorted(at, arrays.bounds_of(counts + grams.order)))
             places = (padded[at - back] for back in range(grams.order))
             asking = [np.repeat(rows, taken)] if kind == _ASKED else []
-            return [pivots[at], np.repeat(models, taken), *places, *asking]
-
-        def deal(blocks: Iterator) -> Iterator[list]:
-            for pivots, *records in gathered((chosen(*row) for row in blocks), self.batch_records):
-                way = (_key(*records[:2]) >> 34 & 2**30 - 1) * self.ways_of(pivots) >> 30
-                slices, keys = self.slice_of(pivots, way), _key(*records)
-                # Runs of one model and pivot compress well, and most repeats become neighbours.
-                runs = slices << 14 | (records[0] & 15) << 10 | records[min(2, grams.order)] & 1023
-                used = self.slices.bit_length() + 15
-                rest = (keys.view(np.uint64) >> used).view(np.int64)
-                order = arrays.rough_order(runs << 64 - used | rest)
-                firsts = np.flatnonzero(arrays.changes(keys[order]))
-                uses, at = np.diff(firsts, append=len(order)), order[firsts]
-                yield _cut(kind, slices[at], [uses, *(column[at] for column in records)])
-
-        return _mapped(_blocks(corpus), deal, _PIECES)
+            records = [np.ones_like(at), np.repeat(models, taken), *places, *asking]
+            return distinct(records) if repetitive else records
+
+        def deal(batches: Batches) -> Iterator[list]:
+            parts = (chosen(block) for (block,) in rows_in(batches))
+            if repetitive and kind == _COUNTED:
+                parts = slices.summed(parts)
+            return self._cut(kind, parts, grams)
+
+        return mapped(corpus.blocks.coalesce(_tasks(corpus.blocks, self.size)), deal, PIECES)
+
+    def merged_pieces(self, merged: DataFrame, grams: NGrams) -> DataFrame:
+        """The counted `ngram_pieces`, from records that fitting has kept rather than the texts."""
+
+        def chosen(packed: bytes) -> Columns:
+            records = unpack(packed)
+            cells = _cells(grams, records) - self.start
+            return [column[(cells >= 0) & (cells < len(self.first))] for column in records]
+
+        def deal(batches: Batches) -> Iterator[list]:
+            return self._cut(_COUNTED, (chosen(*row) for row in rows_in(batches)), grams)
+
+        return mapped(merged.coalesce(_tasks(merged, self.size)), deal, PIECES)
 
     def context_pieces(self, contexts: DataFrame) -> DataFrame:
-        """Packed records of `key`, `grade` and `amount`, for each slice that shares their pivot."""
+        """Packed `amount`, `model`, `length`, `key` and `grade`, for each slice of their cell."""
 
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def deal(batches: Batches) -> Iterator[list]:
             parts = ([column.to_numpy() for column in batch.columns] for batch in batches)
-            for pivots, *records in gathered(parts, self.batch_records):
-                ways = self.ways_of(pivots) * self.holds(pivots)
-                for way in range(ways.max()):
-                    at, slices = np.flatnonzero(ways > way), self.slice_of(pivots, way)
-                    at = at[np.argsort(slices[at], kind="stable")]
-                    pieces = _cut(_CONTEXTS, slices[at], [column[at] for column in records])
-                    yield pa.record_batch(pieces, names=["slice", "kind", "records"])
+            for cells, *records in gathered(parts, _LEAST_RECORDS):
+                for cell in np.unique(cells):
+                    packed = pack([column[cells == cell] for column in records])
+                    first, ways = self.first[cell - self.start], self.ways[cell - self.start]
+                    yield from ([[first + way], [_CONTEXTS], [packed]] for way in range(ways))
 
-        return contexts.select("owner", "key", "grade", "amount").mapInArrow(deal, _PIECES)
+        held = contexts.where(F.col("cell").between(self.start, self.start + len(self.first) - 1))
+        rows = held.select("cell", "amount", "model", "length", "key", "grade")
+        return mapped(rows.coalesce(math.ceil(self.ways.sum() / _TASK_SLICES)), deal, PIECES)
 
     def by_slice(self, pieces: DataFrame, compute: Callable, columns: str) -> DataFrame:
-        """What `compute` makes of each slice, which it gets as batches of a kind and records."""
+        """`slices.by_slice` over this wave's slices."""
+        return slices.by_slice(pieces, _tasks(pieces, self.size), compute, columns)
 
-        def batches(rows: Iterable) -> Iterator[tuple[int, Columns]]:
-            for kind, alike in groupby(rows, itemgetter(1)):
-                for records in gathered((unpack(row[2]) for row in alike), self.batch_records):
-                    yield kind, records
+    def counted(self, parts: Iterable[Columns]) -> Columns:
+        """A slice's counted records. If they fill several batches, repeats are merged meanwhile."""
+        batches = gathered(parts, self.batch_records)
+        return functools.reduce(lambda held, more: joined([distinct(held), more]), batches)
 
-        def run(rows: Iterator) -> Iterator[Columns]:
-            for _, together in groupby(rows, itemgetter(0)):
-                yield from compute(batches(together))
 
-        cores = pieces.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self.slices, max(2 * cores, self.slices // _TASK_SLICES))
-        dealt = pieces.repartitionById(tasks, F.col("slice").cast("int"))
-        return _mapped(dealt.sortWithinPartitions("slice", "kind"), run, columns)
+class _Level(NamedTuple):
+    """The distinct n-grams of one `length`, which stand `at` these positions of an `index`."""
 
+    length: int
+    index: arrays.KeyIndex
+    at: np.ndarray
+    counts: np.ndarray
+    models: np.ndarray
+    contexts: np.ndarray
+    tokens: np.ndarray
 
-def _distinct(records: Columns) -> Columns:
-    """One record for each model and n-gram, with the sum of the amounts in the first column."""
-    amounts, *gram = records
-    order, firsts = arrays.hash_runs(_key(*gram))
-    at = order[firsts]
-    return [np.add.reduceat(amounts[order], firsts), *(column[at] for column in gram)]
 
+def _keys(models: np.ndarray, tokens: np.ndarray, *before: np.ndarray) -> Columns:
+    """The keys of some n-grams, and those of their contexts."""
+    contexts = key_of(models, *before)
+    return [contexts + tokens * _TOKEN_FACTOR, contexts]
 
-def _levels(longest: Columns) -> Iterator[Columns]:
+
+def _levels(counted: Columns) -> Iterator[_Level]:
     """The n-grams of each length, downwards. Shorter ones count the distinct tokens before them."""
-    level = longest
-    yield level
-    while len(level) > 3:
-        level = _distinct([np.ones_like(level[0]), *level[1:-1]])
-        yield level
+    amounts, models, tokens, *before = counted
+    for length in range(len(before) + 1, 0, -1):
+        keys, contexts = _keys(models, tokens, *before)
+        index = arrays.KeyIndex(keys)
+        at = index.firsts()
+        columns = (index.sums(amounts), contexts, models, tokens, *before[:-1])
+        counts, contexts, models, tokens, *before = (column[at] for column in columns)
+        amounts = np.ones_like(at)
+        yield _Level(length, index, at, counts, models, contexts, tokens)
+
+
+def _slice_sums(counted: Columns, hot_cells: np.ndarray) -> Iterator[Columns]:
+    """A slice's share of the `_SUMS`."""
+    for length, _, _, counts, models, contexts, tokens in _levels(counted):
+        if length == 1:
+            yield np.broadcast_arrays(counts, models, _UNIGRAMS, length, 0, tokens, 0)
+            continue
+        changed = arrays.changes(models)
+        amounts = np.bincount(5 * (np.cumsum(changed) - 1) + np.minimum(counts, 5) - 1)
+        at = np.flatnonzero(amounts)
+        owners, grades = models[changed][at // 5], at % 5 + 1
+        yield np.broadcast_arrays(amounts[at], owners, _COUNTS_OF_COUNTS, length, 0, 0, grades)
+        for cell in hot_cells:
+            # Grade zero is a context's total; the others, its followers of count 1, 2 and more.
+            for amounts, grades in (counts, 0), (1, np.minimum(counts, 3)):
+                graded = np.broadcast_arrays(amounts, models, contexts, grades)
+                amounts, owners, *key = distinct(graded)
+                yield np.broadcast_arrays(amounts, owners, _CONTEXTS, length, cell, *key)
 
 
-def _context_totals(keys: np.ndarray, counts: np.ndarray) -> Columns:
-    """An index of each context, and its total count and followers of count 1, 2 and more."""
-    order, firsts = arrays.hash_runs(keys)
-    counts, numbers = counts[order], arrays.owners_of(np.diff(firsts, append=len(keys)))
-    totals = np.bincount(4 * numbers + np.minimum(counts, 3), minlength=4 * len(firsts))
-    totals[::4] = np.add.reduceat(counts, firsts)
-    return [order[firsts], totals.reshape(-1, 4)]
+class _Smoothing:
+    """Each model's discounts, and the probability that every unigram has at least."""
 
+    def __init__(self, levels: pa.Table):
+        self._index = arrays.KeyIndex(levels["model"].to_numpy() + levels["length"].to_numpy())
+        three = np.array(levels["discounts"].to_pylist(), float).reshape(-1, 3)
+        self._discounts = np.pad(three, ((0, 1), (1, 0))).ravel()
+        self._floors = np.append(levels["floor"].to_numpy(), 0)
 
-def _slice_sums(wave: _Wave, batches: Iterator[tuple[int, Columns]]) -> Iterator[Columns]:
-    """A slice's share of the `_SUMS`."""
-    held = []
-    for _, records in batches:
-        held = [_distinct(joined([*held, records]))]
-    for counts, models, *places in _levels(*held):
-        if len(places) == 1:
-            yield np.broadcast_arrays(_UNIGRAMS, models, places[0], 0, counts)
-            continue
-        grades = np.minimum(counts, 5)
-        order, firsts = arrays.hash_runs(_key(models, grades))
-        at, amounts = order[firsts], np.diff(firsts, append=len(order))
-        yield np.broadcast_arrays(_COUNTS_OF_COUNTS, models[at], len(places), grades[at], amounts)
-        pivots = _pivots(models, places)
-        if len(hot := np.flatnonzero(wave.ways_of(pivots))):
-            contexts = _key(models, *places[1:])[hot]
-            once, totals = _context_totals(contexts, counts[hot])
-            keys, owners = contexts[once], pivots[hot[once]]
-            at, grades = np.nonzero(totals)
-            yield np.broadcast_arrays(_CONTEXTS, owners[at], keys[at], grades, totals[at, grades])
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        firsts = np.flatnonzero(arrays.changes(keys))
+        return np.repeat(self._index.find(keys[firsts]), np.diff(firsts, append=len(keys)))
+
+    def discounts(self, models: np.ndarray, length: np.ndarray | int, counts: np.ndarray):
+        """What is taken from each count, which is nothing from zero."""
+        return self._discounts[4 * self._find(models + length) + np.minimum(counts, 3)]
+
+    def floors(self, models: np.ndarray) -> np.ndarray:
+        """Zero for a model that has counted nothing."""
+        return self._floors[self._find(models + 1)]
+
+    def masses(self, contexts: Columns) -> Columns:
+        """The total count, the sum of the discounts and the key of a hot cell's contexts."""
+        amounts, models, lengths, keys, grades = contexts
+        return [amounts * (grades == 0), amounts * self.discounts(models, lengths, grades), keys]
 
 
-def _find_runs(table: arrays.SortedTable, keys: np.ndarray) -> np.ndarray:
-    """`table.find` for keys that come in long runs."""
-    firsts = np.flatnonzero(arrays.changes(keys))
-    return np.repeat(table.find(keys[firsts]), np.diff(firsts, append=len(keys)))
+def _indexed(masses: Columns) -> tuple[arrays.KeyIndex, np.ndarray, np.ndarray]:
+    """An index of some contexts, with the total count and the sum of the discounts of each."""
+    *amounts, keys = masses
+    index = arrays.KeyIndex(keys)
+    return index, *map(index.sums, amounts)
 
 
 class _SliceModel:
     """The counts of a slice's n-grams of two tokens or more, and the totals of their contexts."""
 
-    def __init__(self, wave: _Wave, longest: Columns, shared: list[Columns]):
-        self._counts, parts = [], [[np.empty(0, np.int64), np.empty((0, 4), np.int64)]]
-        for _, (counts, models, *places) in zip(longest[3:], _levels(longest)):
-            self._counts.insert(0, arrays.SortedTable(_key(models, *places), {"count": counts}))
-            whole = wave.ways_of(_pivots(models, places)) == 0
-            contexts = _key(models, *places[1:])[whole]
-            once, totals = _context_totals(contexts, counts[whole])
-            parts.append([contexts[once], totals])
-        if shared:
-            keys, grades, amounts = joined(shared)
-            distinct, numbers = np.unique_inverse(keys)
-            totals = np.zeros((len(distinct), 4), np.int64)
-            totals[numbers, grades] = amounts
-            parts.append([distinct, totals])
-        keys, totals = joined(parts)
-        self._contexts = arrays.SortedTable(keys, dict(zip(("all", "1", "2", "3"), totals.T)))
-
-    def terms(self, models: np.ndarray, places: Columns, discounts: arrays.SortedTable) -> Columns:
+    def __init__(self, counted: Columns, shared: list[Columns], smoothing: _Smoothing):
+        self._levels, contexts = [], shared and _indexed(joined(shared))
+        for level in islice(_levels(counted), len(counted) - 3):
+            taken = smoothing.discounts(level.models, level.length, level.counts)
+            kept = np.zeros(len(level.index) + 1)
+            kept[level.at] = level.counts - taken
+            if not shared:
+                masses = [level.counts, taken, level.contexts]
+                # The shortest contexts are the pivots, which are few enough for a small index.
+                contexts = _indexed(distinct(masses, 2) if level.length == 2 else masses)
+            self._levels.insert(0, (level.index, kept, *contexts))
+
+    def terms(self, models: np.ndarray, places: Columns) -> Columns:
         """`own` and `backoff`, so that a probability is `own + backoff *` that of the unigram."""
         own, backoff = np.zeros(len(models)), np.ones(len(models))
-        for length, table in enumerate(self._counts, 2):
-            gram, context = _key(models, *places[:length]), _key(models, *places[1:length])
-            at, level = self._contexts.find(context), _find_runs(discounts, models + length)
-            total, *followers = (column[at] for column in self._contexts.columns.values())
-            three = [column[level] for column in discounts.columns.values()]
-            counts, divisor = table.get("count", gram), np.maximum(total, 1)
-            freed = np.where(total, sum(map(np.multiply, three, followers)) / divisor, 1)
-            kept = counts - np.select([counts == 1, counts == 2, counts > 2], three)
-            own, backoff = kept / divisor + freed * own, freed * backoff
+        for length, (grams, kept, contexts, totals, taken) in enumerate(self._levels, 2):
+            keys, context_keys = _keys(models, *places[:length])
+            at = contexts.find(context_keys)
+            seen = np.flatnonzero(at >= 0)
+            at = at[seen]
+            total = totals[at].astype(float)
+            freed = taken[at] / total
+            own[seen] = kept[grams.find(keys[seen])] / total + freed * own[seen]
+            backoff[seen] *= freed
         return [own, backoff]
 
 
 def _slice_records(corpus: Corpus) -> int:
-    """The records of a slice or batch. Each batch sends each slice a piece, so both must grow."""
+    """The counted records of a slice. Each batch sends each slice a piece, so both must grow."""
     usual = min(max(40 * math.isqrt(corpus.size), _LEAST_RECORDS), _MOST_RECORDS)
     return int(corpus.blocks.sparkSession.conf.get(SLICE_SETTING, str(usual)))
 
 
-def _blocks(corpus: Corpus) -> DataFrame:
-    """The blocks in tasks that each fill their batches, however many files hold them."""
-    cores = corpus.blocks.sparkSession.sparkContext.defaultParallelism
-    batches = corpus.size // _slice_records(corpus) + 1
-    return corpus.blocks.coalesce(min(batches, cores * math.ceil(batches / _TASK_SLICES / cores)))
-
-
-def _hot_pivots(corpus: Corpus, grams: NGrams) -> Columns:
-    """The sorted pivots that would overfill a slice, and how many slices each should have."""
-    most, size, read = _HOT_SLICES * _slice_records(corpus) // 2, corpus.size, corpus.read
-    if size <= most:
-        return [np.empty(0, np.int64)] * 2
-
-    def frequent(blocks: Iterator) -> Iterator[Columns]:
-        for (block,) in blocks:
-            padded, pivots = _padded_pivots(grams, *read(block)[:3])
-            pivots, uses = np.unique_counts(pivots[padded != START])
-            often = uses > uses.sum() * most / size / 4
-            yield [pivots[often], uses[often]]
-
-    totals = _mapped(_blocks(corpus), frequent, "pivot long, uses long").groupBy("pivot")
-    hot = totals.agg(F.ceil(F.sum("uses") / most).alias("ways")).where(F.col("ways") > 1)
-    return list(np.array(sorted(hot.collect()), np.int64).reshape(-1, 2).T)
-
-
-def _waves(hot: Columns, most: int, *corpora: Corpus) -> list[_Wave]:
-    records = max(map(_slice_records, corpora))
-    slices = max(math.ceil(sum(each.size for each in corpora) / records), 1)
-    waves = min(math.ceil(slices / _WAVE_SLICES), most)
-    return [_Wave(wave, waves, math.ceil(slices / waves), records, *hot) for wave in range(waves)]
+def _cell_loads(corpus: Corpus, grams: NGrams) -> np.ndarray:
+    """About how many of the corpus's records are in each cell."""
+    shares, read = math.ceil(corpus.size / _slice_records(corpus)), corpus.read
+    if shares <= _HOT_SLICES:
+        return np.full(_CELLS, corpus.size / _CELLS)
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        uses = np.zeros(_CELLS, np.int64)
+        for (block,) in rows_in(batches):
+            padded, cells = _padded_cells(grams, *read(block)[:3])
+            uses += np.bincount(cells[padded != START], minlength=_CELLS)
+        yield [np.flatnonzero(uses), uses[uses > 0]]
+
+    blocks = corpus.blocks.coalesce(_tasks(corpus.blocks, math.ceil(shares / _HOT_SLICES)))
+    table = mapped(blocks, count, "cell long, uses long").groupBy("cell").sum("uses").toArrow()
+    uses = np.bincount(table[0].to_numpy(), table[1].to_numpy(), _CELLS)
+    return uses * corpus.size / max(uses.sum(), 1)
+
+
+def _waves(loads: np.ndarray, hot: Columns, records: int, most: int) -> list[_Wave]:
+    """Up to `most` waves of like size, whose slices get about so many `records`."""
+    ways, total = np.zeros(_CELLS, np.int32), loads.sum() + 1
+    ways[hot[0]] = hot[1]
+    count = min(math.ceil(total / records / _WAVE_SLICES), most)
+    starts = {0, *np.searchsorted(np.cumsum(loads[:-1]), np.arange(count) * total / count).tolist()}
+    bounds, waves = [*sorted(starts), _CELLS], []
+    for start, end in zip(bounds, bounds[1:]):
+        own = ways[start:end]
+        sizes = np.where(own, 0, loads[start:end])
+        # A cell goes by its middle, which leaves a large one alone in its slice.
+        cold = np.cumsum(arrays.changes((np.cumsum(sizes) - sizes / 2) // records)) - 1
+        first = np.where(own, cold[-1] + 1 + np.cumsum(own) - own, cold).astype(np.int32)
+        waves.append(_Wave(start, first, own, min(_HOT_SLICES * records, _MOST_RECORDS)))
+    return waves
 
 
 class SlicedModels(NamedTuple):
@@ -317,7 +332,9 @@ class SlicedModels(NamedTuple):
     corpus: Corpus
     grams: NGrams
     most_waves: int
+    loads: np.ndarray
     hot: Columns
+    merged: DataFrame | None
     contexts: DataFrame
     unigrams: DataFrame
     levels: pa.Table
@@ -328,17 +345,36 @@ def fit(corpus: Corpus, grams: NGrams, most_waves: int = 3) -> SlicedModels:
 
     Scoring takes up to `most_waves`, and fitting half as many. More need less disk and more time.
     """
-    spark, hot, parts = corpus.blocks.sparkSession, _hot_pivots(corpus, grams), []
-    kind, model, amount = F.col("kind"), F.col("owner").alias("model"), F.col("amount")
+    spark, records, parts = corpus.blocks.sparkSession, _slice_records(corpus), []
+    loads, sum_slices = _cell_loads(corpus, grams), corpus.size // (_TASK_SLICES * records) + 1
+    ways = np.ceil(loads / (_HOT_SLICES * records)).astype(np.int64)
+    hot = [np.flatnonzero(ways > 1), ways[ways > 1]]
+    keeps = corpus.repetitive and corpus.size > records
+
+    def share_out(wave: _Wave, every: Iterator[tuple[int, Kinds]]) -> Iterator[list]:
+        sums = slices.RunningSums()
+        for number, kinds in every:
+            counted = wave.counted(next(kinds)[1])
+            if keeps:
+                counted = distinct(counted)
+                yield [[number], [_MERGED], [pack(counted)]]
+            for shares in _slice_sums(counted, wave.hot_cells(number)):
+                yield from slices.sum_pieces(sums.add(shares), sum_slices)
+        yield from slices.sum_pieces(sums.drain(), sum_slices)
+
+    kind, amount = F.col("kind"), F.col("amount")
     with short_lived_shuffles(spark), working_folder(spark, "ngram-sums") as folder:
-        for wave in _waves(hot, math.ceil(most_waves / 2), corpus):
+        for wave in _waves(loads, hot, records, math.ceil(most_waves / 2)):
             pieces = wave.ngram_pieces(corpus, grams, _COUNTED)
-            shares = wave.by_slice(pieces, functools.partial(_slice_sums, wave), _SUMS)
-            summed = shares.groupBy(shares.columns[:-1]).agg(F.sum(amount).alias("amount"))
-            parts.append(write_table(summed, f"{folder}/wave-{wave.number}"))
-        sums = functools.reduce(DataFrame.union, parts)
-        tokens = sums.where(kind == _UNIGRAMS).groupBy(model, F.col("key").alias("token"))
-        counts = stage(tokens.agg(F.sum(amount).alias("count")), "unigram-counts")
+            shares = wave.by_slice(pieces, functools.partial(share_out, wave), PIECES)
+            parts.append(write_table(shares, f"{folder}/wave-{wave.start}"))
+        pieces, merged = functools.reduce(DataFrame.union, parts), None
+        if keeps:
+            merged = stage(pieces.where(kind == _MERGED).select("records"), "merged-ngrams")
+        summed = slices.totals(pieces.where(kind != _MERGED), sum_slices, _SUMS)
+        sums = write_table(summed, f"{folder}/all")
+        tokens = sums.where(kind == _UNIGRAMS).select("model", "key", amount)
+        counts = stage(tokens.toDF("model", "token", "count"), "unigram-counts")
         sums = stage(sums.where(kind != _UNIGRAMS), "ngram-totals")
 
     count = F.col("count")
@@ -351,7 +387,7 @@ def fit(corpus: Corpus, grams: NGrams, most_waves: int = 3) -> SlicedModels:
         (freed * uniform_share(grams)).alias("floor"),
     )
     three = discounts_from(lambda times: F.sum(amount * (F.col("grade") == times).cast("long")))
-    longer = sums.where(kind == _COUNTS_OF_COUNTS).groupBy(model, F.col("key").alias("length"))
+    longer = sums.where(kind == _COUNTS_OF_COUNTS).groupBy("model", "length")
     every = shortest.unionByName(longer.agg(three.alias("discounts")), allowMissingColumns=True)
     levels = stage(every.fillna(0), "discounts")
     unigrams = counts.join(F.broadcast(levels.where(F.col("length") == 1)), "model").select(
@@ -359,16 +395,16 @@ def fit(corpus: Corpus, grams: NGrams, most_waves: int = 3) -> SlicedModels:
         count.alias("uses"),
         ((count - discount_of("count")) / F.col("total")).alias("share"),
     )
-    contexts = sums.where(kind == _CONTEXTS)
-    return SlicedModels(corpus, grams, most_waves, hot, contexts, unigrams, levels.toArrow())
+    tables = merged, sums.where(kind == _CONTEXTS), unigrams, levels.toArrow()
+    return SlicedModels(corpus, grams, most_waves, loads, hot, *tables)
 
 
-def _level_tables(levels: pa.Table) -> tuple[arrays.SortedTable, arrays.SortedTable]:
-    """Under `model + length`, the discounts and the probability that every unigram has at least."""
-    keys = levels["model"].to_numpy() + levels["length"].to_numpy()
-    three = np.array(levels["discounts"].to_pylist(), float).reshape(-1, 3).T
-    floors = {"floor": levels["floor"].to_numpy()}
-    return arrays.SortedTable(keys, dict(zip("123", three))), arrays.SortedTable(keys, floors)
+def _packed_shares(unigrams: DataFrame) -> bytes:
+    """Keys and shares, the likeliest first, which is both small and quick to search."""
+    table = unigrams.select("key", "share").toArrow()
+    keys, shares = (column.to_numpy() for column in table.columns)
+    order = np.argsort(-shares)
+    return pack([keys[order], np.append(shares[order], 0).view(np.int64)])
 
 
 def log_probabilities(asked: Corpus, fitted: SlicedModels) -> DataFrame:
@@ -379,41 +415,53 @@ def log_probabilities(asked: Corpus, fitted: SlicedModels) -> DataFrame:
     spark, grams = asked.blocks.sparkSession, fitted.grams
     common, rare = split_by_use(fitted.unigrams)
     complete = rare is None
-    table = arrays.SortedTable.from_arrow(common.drop("uses").toArrow())
-    shared = share(spark, (table, *_level_tables(fitted.levels)))
-
-    def answer(model: _SliceModel, records: Columns) -> Iterator[Columns]:
-        unigrams, discounts, floors = shared.value
-        uses, models, *places, rows = records
-        own, backoff = model.terms(models, places, discounts)
-        keys, floor = models ^ places[0], floors.columns["floor"][_find_runs(floors, models + 1)]
-        at = unigrams.find(keys)
-        known = own + backoff * (floor + unigrams.columns["share"][at])
-        # These still lack their unigram's share, which a join will add.
-        unsettled = (floor > 0) & (at < 0) & (not complete)
-        yield [column[unsettled] for column in (rows, 0 * known, keys, uses, known, backoff)]
-        settled = (floor > 0) & ~unsettled
-        texts, numbers = np.unique_inverse(rows[settled])
-        sums = np.bincount(numbers, uses[settled] * np.log(known[settled]), len(texts))
-        yield [texts, sums, *[pa.nulls(len(texts))] * 4]
-
-    def score(wave: _Wave, batches: Iterator[tuple[int, Columns]]) -> Iterator[Columns]:
-        longest, contexts, model = [np.empty(0, np.int64)] * (grams.order + 2), [], None
-        for kind, records in batches:
+    shared = share(spark, (_packed_shares(common), _Smoothing(fitted.levels)))
+
+    def terms_of(wave: _Wave, kinds: Kinds) -> Iterator[Columns]:
+        """The `uses`, `model`, token, `row`, `own` and `backoff` of what a slice is asked."""
+        counted, contexts = [np.empty(0, np.int64)] * (grams.order + 2), []
+        _, smoothing = shared.value
+        for kind, parts in kinds:
             if kind == _COUNTED:
-                longest = _distinct(joined([longest, records]))
+                counted = wave.counted(parts)
             elif kind == _CONTEXTS:
-                contexts.append(records)
+                contexts = list(slices.summed(map(smoothing.masses, parts), amounts=2))
             else:
-                model = model or _SliceModel(wave, longest, contexts)
-                yield from answer(model, records)
+                model, counted = _SliceModel(counted, contexts, smoothing), None
+                for uses, models, *places, rows in gathered(parts, slices.CACHED_RECORDS):
+                    yield [uses, models, places[0], rows, *model.terms(models, places)]
+
+    def as_rows(sums: Columns) -> list:
+        log_probs, rows = sums
+        return [rows, log_probs, *[pa.nulls(len(rows))] * 4]
+
+    def score(wave: _Wave, every: Iterator[tuple[int, Kinds]]) -> Iterator[list]:
+        packed, smoothing = shared.value
+        keys, bits = unpack(packed)
+        unigrams, shares, sums = arrays.KeyIndex(keys), bits.view(float), slices.RunningSums()
+        for _, kinds in every:
+            for uses, models, tokens, rows, own, backoff in terms_of(wave, kinds):
+                keys, floor = models ^ tokens, smoothing.floors(models)
+                at, settled = unigrams.find(keys), floor > 0
+                known = own + backoff * (floor + shares[at])
+                if not complete:
+                    # These still lack their unigram's share, which a join will add.
+                    rest, settled = settled & (at < 0), settled & (at >= 0)
+                    yield [column[rest] for column in (rows, 0 * known, keys, uses, known, backoff)]
+                log_probs = uses[settled] * np.log(known[settled])
+                yield from map(as_rows, sums.add([log_probs, rows[settled]]))
+        yield from map(as_rows, sums.drain())
 
     columns = "row long, log_prob double, key long, uses long, known double, backoff double"
-    parts = []
-    for wave in _waves(fitted.hot, fitted.most_waves, fitted.corpus, asked):
-        pieces = wave.ngram_pieces(fitted.corpus, grams, _COUNTED)
-        pieces = pieces.union(wave.ngram_pieces(asked, grams, _ASKED))
-        if len(wave.hot):
+    loads = fitted.loads + max(asked.size - fitted.corpus.size, 0) / _CELLS
+    records, parts = max(map(_slice_records, (fitted.corpus, asked))), []
+    for wave in _waves(loads, fitted.hot, records, fitted.most_waves):
+        pieces = wave.ngram_pieces(asked, grams, _ASKED)
+        if fitted.merged is None:
+            pieces = pieces.union(wave.ngram_pieces(fitted.corpus, grams, _COUNTED))
+        else:
+            pieces = pieces.union(wave.merged_pieces(fitted.merged, grams))
+        if wave.ways.any():
             pieces = pieces.union(wave.context_pieces(fitted.contexts))
         terms = wave.by_slice(pieces, functools.partial(score, wave), columns)
         if not complete:

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -14,9 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coldcount.llm import arrays
+from coldcount.session import with_setting
 
 CHUNK_BYTES = 1 << 19
 COUNTING_CHUNK_BYTES = 1 << 22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends after the row that fills it, and should still be one chunk for counting.
+_BATCH_BYTES = 4_000_000
 
 
 def byte_class(members: Callable[[bytes], bool]) -> bytes:
@@ -97,6 +102,20 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def batch_bytes(spark: SparkSession, most: int = _BATCH_BYTES) -> str:
+    """The `BATCH_SETTING` that suits texts, or the session's if that is lower.
+
+    Spark's own is 64 MiB, and a task holds several copies of a batch, all outside the JVM's heap.
+    """
+    usual = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    return str(min(usual, most))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Send Python batches of at most `batch_bytes` until the block ends."""
+    return with_setting(spark, BATCH_SETTING, batch_bytes(spark))
+
+
 def chunks(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
     """Cut a batch between rows. Each chunk is its first column as `Texts`, then the others."""
     ends = np.cumsum(pc.binary_length(batch.column(0)).to_numpy() + 1, dtype=np.int64)

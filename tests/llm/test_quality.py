@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coldcount.llm import quality
+from coldcount.llm import quality, texts
 from coldcount.llm.kneser_ney import END, FIRST_TOKEN, START, NGrams, estimate
 from coldcount.operators.lookups import BROADCAST_SETTING
 from coldcount.scratch import shared_folder
@@ -189,5 +189,22 @@ def test_judging_stores_less_than_the_texts_take(spark):
     assert 0 < stored < sum(len(text) for _, text, _ in rows)
 
 
+def test_long_texts_reach_python_a_few_at_a_time(spark, settings, monkeypatch):
+    cut, setting = texts.chunks, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def bounded(batch, *size):
+        if batch.nbytes > 5_000_000:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes.")
+        return cut(batch, *size)
+
+    monkeypatch.setattr(texts, "chunks", bounded)
+    settings({setting: "64m"})
+    earlier = spark.conf.get(setting)
+    text = "repeat(concat(sha2(string(id), 512), ' '), 500) AS text"
+    docs = spark.range(0, 150, 1, 1).selectExpr("id AS doc_id", text, "'hex' AS lang")
+    assert quality.judge_quality(docs).count() == 150
+    assert spark.conf.get(setting) == earlier
+
+
 def test_no_documents(spark):
     assert quality.judge_quality(documents(spark, [])).collect() == []

@@ -1,6 +1,8 @@
 """Scoring by slices against the table of weights. Every text here is made up for the tests."""
 
+import pickle
 import time
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -8,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coldcount.llm import arrays, sliced_models
+from coldcount.llm import arrays, sliced_models, slices
 from coldcount.llm.kneser_ney import FIRST_TOKEN, NGrams, estimate
-from coldcount.llm.packing import pack, unpack
+from coldcount.llm.packing import joined, pack, unpack
 from coldcount.operators.lookups import BROADCAST_SETTING
 from coldcount.scratch import short_lived_shuffles, stage
 from tests.support.compare import rows_of
@@ -55,6 +57,57 @@ def test_waves_split_pivots_and_joined_unigrams_change_no_score(spark, settings,
     assert found == pytest.approx({r: s for r, s in zip(asked[3].tolist(), sums) if s}, rel=1e-10)
 
 
+def expected_scores(spark, grams, counted, asked):
+    tokens, counts, models, _ = map(np.concatenate, zip(*counted))
+    table = estimate(spark.createDataFrame(pa.table(grams.counted(tokens, counts, models))), grams)
+    weights = dict(rows_of(table, "key", "log_prob"))
+    keys, owners = grams.weighed(*asked[:3])
+    sums = np.bincount(owners, [weights.get(key, 0) for key in keys.tolist()])
+    return {row: total for row, total in zip(asked[3].tolist(), sums) if total}
+
+
+@pytest.mark.parametrize("order", [2, 4])
+def test_a_repetitive_corpus_is_not_read_again_to_score(spark, settings, order):
+    grams, counted, asked = NGrams(order, tokens=10), [block(0, 2), block(1, 2)], block(2, 3)
+    settings({sliced_models.SLICE_SETTING: "20"})
+    fitted = sliced_models.fit(corpus_of(spark, counted)._replace(repetitive=True), grams)
+    unreadable = fitted._replace(corpus=fitted.corpus._replace(read=None))
+    terms = sliced_models.log_probabilities(corpus_of(spark, [asked]), unreadable)
+    found = dict(terms.groupBy("row").sum("log_prob").collect())
+    assert found == pytest.approx(expected_scores(spark, grams, counted, asked), rel=1e-10)
+
+
+def test_no_slice_gets_more_than_twice_its_share():
+    loads, records = 1e6 / np.arange(1, 2**16 + 1), 50_000
+    ways = np.ceil(loads / (2 * records)).astype(int)
+    waves = sliced_models._waves(loads, [np.flatnonzero(ways > 1), ways[ways > 1]], records, 3)
+    assert [wave.start for wave in waves] + [len(loads)] == [
+        0,
+        *(wave.start + len(wave.first) for wave in waves),
+    ]
+    for wave in waves:
+        cold = np.flatnonzero(wave.ways == 0)
+        assert np.bincount(wave.first[cold], loads[wave.start + cold]).max() <= 2 * records
+        assert not any(len(wave.hot_cells(number)) for number in set(wave.first[cold]))
+
+
+def test_running_sums_lose_nothing_when_they_overflow(monkeypatch):
+    monkeypatch.setattr(slices, "_HELD_RECORDS", 64)
+    keys = np.random.default_rng(0).zipf(1.2, 5000)
+    parts = list(slices.summed([np.ones_like(part), part] for part in np.split(keys, 100)))
+    assert len(parts) > 1 and max(len(part[0]) for part in parts) < 3 * 64
+    amounts, found = slices.distinct(joined(parts))
+    assert dict(zip(found.tolist(), amounts.tolist())) == Counter(keys.tolist())
+
+
+def test_an_index_finds_its_keys_and_no_others():
+    keys = np.arange(-100_000, 100_000)
+    held = np.tile(keys[::2], 2)
+    at = pickle.loads(pickle.dumps(arrays.KeyIndex(held))).find(keys)
+    assert (held[at[::2]] == keys[::2]).all() and (at[1::2] == -1).all()
+    assert (arrays.KeyIndex(keys[:0]).find(keys) == -1).all()
+
+
 def test_shuffle_files_go_when_their_action_ends(spark):
     env = spark.sparkContext._jsc.sc().env()
     folders = [Path(each.getPath()) for each in env.blockManager().diskBlockManager().localDirs()]
