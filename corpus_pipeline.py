@@ -2,21 +2,43 @@
 
 Each stage takes `(spark, docs, sf_dir)`, works on everything the one before it kept, and, but for
 the last, returns the columns that it was given. An empty table passes through as empty.
+
+The stages share their executors, which keep much of the memory that an earlier stage took. So each
+stage limits the session's batches for Python, and leaves them so, as its result is computed later.
 """
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldcount.llm import bpe, decontamination, line_dedup, quality, simhash
 from coldcount.llm.queries import BPE_FILE, read_corpus, token_digests
+from coldcount.llm.texts import BATCH_SETTING, batch_bytes
 from coldcount.scratch import stage
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# Encoding takes some forty times the size of a batch.
+_BATCH_BYTES = 2_000_000
+
+
+def _in_small_batches(apply: Stage) -> Stage:
+    @functools.wraps(apply)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, batch_bytes(spark, _BATCH_BYTES))
+        return apply(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those outside their language's perplexity band."""
     return quality.drop_low_quality(docs)
 
 
+@_in_small_batches
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that match an earlier one, and documents left without a word by that.
 
@@ -25,16 +47,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_in_small_batches
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each SimHash group. Empty texts are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
+@_in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text. Empty texts stay."""
     return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, with digests of them and of their decoding. Null gives no ids."""
     encoded = bpe.encode_documents(docs, bpe.tokenizer_file(BPE_FILE), round_trip=True)

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, folder):
     assert_same_rows(encoded, [(doc_id, library_ids(text)) for doc_id, text, _ in final])
 
 
+def test_a_result_that_is_computed_later_still_goes_in_small_batches(spark, settings, folder):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    docs = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat(' a', 10000) AS text")
+    encoded = corpus_pipeline.tokenize(spark, docs, folder)
+    found = [size for (size,) in encoded.mapInArrow(sizes, "size long").collect()]
+    assert max(found) < 5_000_000 < sum(found)
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
